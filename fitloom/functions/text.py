@@ -11,8 +11,6 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fitloom.functions.numeric import finite_or_null_sql
-
 BLANKS = r"[ \t]*+"
 INTEGER = BLANKS + r"[+-]?+[0-9]++" + BLANKS
 NUMBER = BLANKS + r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+" + BLANKS
@@ -56,12 +54,9 @@ def split_quoted(line: Column, separator: str) -> Column:
     return F.when(line.contains('"'), unquoted).otherwise(split_plain(line, separator))
 
 
-def cast_sql(field: str, sql_type: str) -> str:
-    """SQL that converts a field matching its type's pattern; null if it is empty or out of range."""
-    if sql_type == "string":
-        return field
-    value = f"try_cast({field} AS {sql_type})"
-    return finite_or_null_sql(value) if sql_type == "double" else value
+def in_range_sql(value: str, sql_type: str) -> str:
+    """SQL test that the ``try_cast`` of a field which matches its type's pattern did not overflow."""
+    return f"abs({value}) < double('inf')" if sql_type == "double" else f"{value} IS NOT NULL"
 
 
 def ranking_line(rank: Column | str, member: Column | str) -> Column:

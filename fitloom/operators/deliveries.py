@@ -74,7 +74,8 @@ def _fitting_types(name: str) -> Column:
     field = F.col(name)
 
     def bit_if_in_range(sql_type: str) -> Column:
-        return F.expr(f"if({text.cast_sql(name, sql_type)} IS NULL, 0, {_TYPE_BITS[sql_type]})")
+        in_range = text.in_range_sql(f"try_cast({name} AS {sql_type})", sql_type)
+        return F.expr(f"if({in_range}, {_TYPE_BITS[sql_type]}, 0)")
 
     as_integer = bit_if_in_range("int") + bit_if_in_range("bigint") + bit_if_in_range("double")
     return (

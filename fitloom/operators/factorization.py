@@ -7,10 +7,10 @@ take part as several shards that are reunited afterwards.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 from fitloom.functions.draws import DEFAULT_SEED, uniform
 from fitloom.functions.vectors import dot, elements_sql
 from fitloom.operators.ratings import PROFILE, RATING_COLUMNS, SIDES, USER, by_side
-from fitloom.operators.skew import HotKeys, join_lookups
+from fitloom.operators.skew import HotKeys, join_lookups, shard_count
 from fitloom.sources.scratch import materialize
 from fitloom.sources.tables import small_table
 from fitloom.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 FACTOR_COLUMNS = ("side", "member_id", "n_ratings", "factors")
 MAX_INDEX = 2**31 - 1
 
@@ -34,6 +36,8 @@ _NUMBERING_BUCKETS = 8191
 _RATINGS_PER_BLOCK = (25_000, 10_000_000)
 # Every task of the fit holds one buffer per pair of blocks.
 _MAX_BLOCKS = 2000
+# Beyond this the penalty is lost in rounding, and Spark ML's Cholesky solver fails on a singular matrix.
+_MAX_RATING = 100_000
 _CHECKPOINT_INTERVAL = 5
 
 
@@ -83,31 +87,38 @@ class RatingMatrix:
 
     def __init__(self, ratings: DataFrame):
         self._ratings = ratings.select(*RATING_COLUMNS)
-        self.n_ratings = ratings.count()
-        hot = [HotKeys(ratings, f"{side}_id", self.n_ratings) for side in SIDES]
-        self._has_shards = any(keys.found for keys in hot)
-        self._sharded = reduce(lambda table, keys: keys.scatter(table, "rating_id"), hot, self._ratings)
-        self._shards = materialize(_number_shards(self._sharded))
+        self._shards = materialize(_number_shards(ratings))
+        self.n_ratings, self._has_hot_members, self._suits_spark_ml = self._shards.selectExpr(
+            f"coalesce(sum(n_ratings) FILTER (WHERE side = '{USER}' AND shard = 0), 0)",
+            "max(n_shards) > 1",
+            f"max(index) <= {MAX_INDEX} AND max(largest_rating) <= {_MAX_RATING}",
+        ).first()
+        self._cells = materialize(self._index_ratings()) if self._suits_spark_ml else None
 
     def factorize(self, settings: FactorSettings = FactorSettings()) -> FactorModel:
         """Learn a vector for every user and profile. Save the model before scoring with it."""
         if self.n_ratings == 0:
             factors = small_table(self._ratings.sparkSession, [], _FACTOR_SCHEMA)
-        elif self._shards.agg(F.max("index")).first()[0] > MAX_INDEX:
+        elif not self._suits_spark_ml:
             factors = self._alternate_with_joins(settings)
-        elif self._has_shards:
+        elif self._has_hot_members:
             factors = self._reunite(self._fit_shards(settings), settings)
         else:
             factors = self._fit_shards(settings)
         return FactorModel(factors.select(*FACTOR_COLUMNS), settings.rank)
 
-    def _fit_shards(self, settings: FactorSettings) -> DataFrame:
-        cells = self._sharded
+    def _index_ratings(self) -> DataFrame:
+        """Replace ids by the indexes of shards. No shard is large, so these joins cannot be skewed."""
+        cells = self._ratings
         for side in SIDES:
-            indexes = self._shards.where(F.col("side") == side).selectExpr(
-                f"member_id AS {side}_id", f"shard AS {side}_id_shard", f"int(index) AS {side}_index"
-            )
-            cells = cells.join(indexes, [f"{side}_id", f"{side}_id_shard"])
+            key = f"{side}_id"
+            shards = self._shards.where(F.col("side") == side).withColumnRenamed("member_id", key)
+            hot = HotKeys(key, shards.where("shard = 0") if self._has_hot_members else None)
+            indexes = shards.selectExpr(key, f"shard AS {hot.shard}", f"int(index) AS {side}_index")
+            cells = hot.scatter(cells, "rating_id").join(indexes, [key, hot.shard])
+        return cells.selectExpr("user_index", "profile_index", "float(rating) AS rating")
+
+    def _fit_shards(self, settings: FactorSettings) -> DataFrame:
         n_blocks = self._count_blocks()
         learned = ALS(
             rank=settings.rank,
@@ -119,7 +130,7 @@ class RatingMatrix:
             numUserBlocks=n_blocks,
             numItemBlocks=n_blocks,
             checkpointInterval=_CHECKPOINT_INTERVAL,
-        ).fit(cells)
+        ).fit(self._cells)
         users = learned.userFactors.withColumn("side", F.lit(USER))
         vectors = users.unionByName(learned.itemFactors.withColumn("side", F.lit(PROFILE)))
         vectors = vectors.selectExpr("side", "id AS index", "CAST(features AS array<double>) AS factors")
@@ -138,19 +149,19 @@ class RatingMatrix:
         of a profile learn nearly the same vector; they are averaged. The last half-iteration, which solves
         the users, is then repeated exactly against those profiles.
         """
-        means = ", ".join(f"sum(n_ratings * {x}) / sum(n_ratings)" for x in elements_sql("factors", settings.rank))
+        means = ", ".join(f"avg({x})" for x in elements_sql("factors", settings.rank))
         profiles = materialize(
             shard_factors.where(F.col("side") == PROFILE)
-            .groupBy("side", "member_id")
-            .agg(F.expr(f"array({means}) AS factors"), F.sum("n_ratings").alias("n_ratings"))
+            .groupBy("side", "member_id", "n_ratings")
+            .agg(F.expr(f"array({means}) AS factors"))
         )
         return profiles.unionByName(self._solve(USER, profiles, settings))
 
     def _alternate_with_joins(self, settings: FactorSettings) -> DataFrame:
-        """The same method for more members than Spark ML can index. Slower, as each step moves the ratings."""
+        """The same method without Spark ML's limits. It is slower, as every step moves the ratings."""
+        log.warning("Over %d members, or a rating beyond %d: factorizing with joins", MAX_INDEX, _MAX_RATING)
         start = F.array(*(uniform("member_id", f"factor {axis}", settings.seed) for axis in range(settings.rank)))
-        users = self._shards.where(F.col("side") == USER).select("side", "member_id").distinct()
-        users = materialize(users.withColumn("factors", start))
+        users = self._shards.where(f"side = '{USER}' AND shard = 0").withColumn("factors", start)
         for _ in range(settings.iterations):
             profiles = materialize(self._solve(PROFILE, users, settings))
             users = materialize(self._solve(USER, profiles, settings))
@@ -167,7 +178,7 @@ def fold_in(ratings: DataFrame, model: FactorModel, penalty: float, side: str =
     Only the sums of a member's normal equations reach Python, never the member's ratings.
     """
     key, other = f"{side}_id", PROFILE if side == USER else USER
-    hot = HotKeys(ratings, key)
+    hot = HotKeys.count(ratings, key)
     usable = join_lookups(ratings, "rating_id", {f"{other}_id": model.vectors(other)})
 
     terms = [*elements_sql(f"{other}_factors", model.rank), "rating"]
@@ -186,18 +197,19 @@ def fold_in(ratings: DataFrame, model: FactorModel, penalty: float, side: str =
     return solved.select(F.lit(side).alias("side"), "*")
 
 
-def _number_shards(sharded: DataFrame) -> DataFrame:
-    """``n_ratings`` and a small unique ``index`` per side, member and shard.
+def _number_shards(ratings: DataFrame) -> DataFrame:
+    """One row per side, member and ``shard``, with the member's ``n_ratings`` and a small unique ``index``.
 
     Shards are numbered within hash buckets and the buckets interleaved. That is repeatable, nearly dense,
     and needs neither a global sort nor a window over the whole table.
     """
-    shard = F.when(F.col("side") == USER, F.col("user_id_shard")).otherwise(F.col("profile_id_shard"))
-    place = F.row_number().over(Window.partitionBy("side", "bucket").orderBy("member_id", "shard"))
+    place = F.row_number().over(Window.partitionBy("bucket", "side").orderBy("member_id", "shard"))
     return (
-        by_side(sharded, "user_id_shard", "profile_id_shard")
-        .groupBy("side", "member_id", shard.alias("shard"))
-        .agg(F.count("*").alias("n_ratings"))
+        by_side(ratings, "rating")
+        .groupBy("side", "member_id")
+        .agg(F.count("*").alias("n_ratings"), F.max(F.abs("rating")).alias("largest_rating"))
+        .withColumn("n_shards", shard_count(ratings.sparkSession, F.col("n_ratings")))
+        .withColumn("shard", F.expr("explode(sequence(0, n_shards - 1))"))
         .withColumn("bucket", F.pmod(F.xxhash64("member_id", "shard"), F.lit(_NUMBERING_BUCKETS)))
         .withColumn("index", (place.cast("bigint") - 1) * _NUMBERING_BUCKETS + F.col("bucket"))
         .drop("bucket")
@@ -215,7 +227,10 @@ def _equation_solver(rank: int, penalty: float) -> Callable[[Iterator[pa.RecordB
             sums = np.empty((len(n), rank + 1, rank + 1))
             sums[:, rows, columns] = sums[:, columns, rows] = products
             gram = sums[:, :rank, :rank] + penalty * n[:, None, None] * np.eye(rank)
-            factors = np.linalg.solve(gram, sums[:, :rank, rank:])[..., 0]
+            try:
+                factors = np.linalg.solve(gram, sums[:, :rank, rank:])[..., 0]
+            except np.linalg.LinAlgError:
+                factors = (np.linalg.pinv(gram, hermitian=True) @ sums[:, :rank, rank:])[..., 0]
             residual = np.column_stack([factors, -np.ones(len(n))])
             squared_errors = np.einsum("mi,mij,mj->m", residual, sums, residual).clip(min=0)
             yield pa.record_batch(

@@ -29,8 +29,8 @@ def latest_by_key(table: DataFrame, keys: Sequence[str], order_by: Sequence[str]
 
     This is an aggregation and not a window, so each task sends on one row per key.
     """
-    others = [name for name in table.columns if name not in keys]
-    newest = F.max_by(F.struct(*map(quoted, others)), F.struct(*map(quoted, order_by))).alias("newest")
+    others = [name for name in table.columns if name not in (*keys, *order_by)]
+    newest = F.max(F.struct(*map(quoted, [*order_by, *others]))).alias("newest")
     reduced = table.groupBy(*map(quoted, keys)).agg(newest, *extra)
     own = [quoted(name) if name in keys else f"newest.{quoted(name)}" for name in table.columns]
     return reduced.select(*own, *map(quoted, reduced.columns[len(keys) + 1 :]))

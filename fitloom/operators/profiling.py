@@ -12,6 +12,7 @@ from pyspark.sql.types import DataType, NumericType
 from fitloom.functions.names import quoted
 from fitloom.functions.numeric import finite_or_null_sql
 from fitloom.operators.ordering import running_totals
+from fitloom.sources.scratch import materialize
 from fitloom.sources.tables import small_table
 
 STATISTICS = ("mean_value", "stddev_value", "min_value", "max_value")
@@ -56,19 +57,9 @@ def per_column(results: DataFrame, columns: Sequence[str]) -> DataFrame:
     return names.join(results, "position", "left").drop("position")
 
 
-def value_statistics() -> list[Column]:
-    """The aggregates of a column summary, over the output of :func:`stack_values`."""
-    measures = (F.avg, F.stddev_samp, F.min, F.max)
-    return [
-        F.count("value").alias("n_values"),
-        F.count_if(F.isnull("value")).alias("n_missing"),
-        *(measure("value").alias(name) for measure, name in zip(measures, STATISTICS)),
-    ]
-
-
 def column_statistics(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The summary of each column by ``position``, in one aggregation that also works on a stream."""
-    return stack_values(table, columns).groupBy("position").agg(*value_statistics())
+    return stack_values(table, columns).groupBy("position").agg(*_value_statistics())
 
 
 def name_statistics(statistics: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -82,15 +73,15 @@ def summarize(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def summarize_groups(table: DataFrame, columns: Sequence[str], group: str) -> DataFrame:
-    """Summarize each column per group and, on the rows where ``overall`` is true, over the whole table."""
-    key = quoted(group)
-    return (
-        stack_values(table, columns, keep=[group])
-        .groupingSets([["position", key], ["position"]], "position", key)
-        .agg((F.grouping(key) == 1).alias("overall"), *value_statistics())
-        .withColumn("column_name", name_at(columns))
-        .drop("position")
-    )
+    """Summarize each column per group and, on the rows where ``overall`` is true, over the whole table.
+
+    The table is read once: the overall rows are pooled from the groups' moments.
+    """
+    cells = stack_values(table, columns, keep=[group])
+    per_group = materialize(cells.groupBy(quoted(group), "position").agg(*_value_statistics()))
+    overall = name_statistics(_pool_statistics(per_group), columns).withColumn("overall", F.lit(True))
+    named = per_group.withColumns({"column_name": name_at(columns), "overall": F.lit(False)}).drop("position")
+    return named.unionByName(overall, allowMissingColumns=True)
 
 
 def quantile_edges(table: DataFrame, columns: Sequence[str], n_bins: int) -> DataFrame:
@@ -141,3 +132,31 @@ def compare_distributions(left: DataFrame, right: DataFrame, columns: Sequence[s
 def count_by(table: DataFrame, *columns: str) -> DataFrame:
     """``n_rows`` per class, per part of a split, or per any other combination of values."""
     return table.groupBy(*map(quoted, columns)).agg(F.count("*").alias("n_rows"))
+
+
+def _value_statistics() -> list[Column]:
+    """The aggregates of a column summary, over the output of :func:`stack_values`."""
+    measures = (F.avg, F.stddev_samp, F.min, F.max)
+    return [
+        F.count("value").alias("n_values"),
+        F.count_if(F.isnull("value")).alias("n_missing"),
+        *(measure("value").alias(name) for measure, name in zip(measures, STATISTICS)),
+    ]
+
+
+def _pool_statistics(per_group: DataFrame) -> DataFrame:
+    """Merge the groups' statistics per column. The scatter is that within the groups plus that between them."""
+    pooled_mean = "sum(n_values * mean_value) OVER (PARTITION BY position) / sum(n_values) OVER (PARTITION BY position)"
+    scatter = "(n_values - 1) * pow(coalesce(stddev_value, 0), 2) + n_values * pow(mean_value - pooled_mean, 2)"
+    return (
+        per_group.withColumn("pooled_mean", F.when(F.col("n_values") > 0, F.expr(pooled_mean)))
+        .groupBy("position")
+        .agg(
+            F.expr("sum(n_values) AS n_values"),
+            F.expr("sum(n_missing) AS n_missing"),
+            F.expr("max(pooled_mean) AS mean_value"),
+            F.expr(f"sqrt(try_divide(sum({scatter}), sum(n_values) - 1)) AS stddev_value"),
+            F.expr("min(min_value) AS min_value"),
+            F.expr("max(max_value) AS max_value"),
+        )
+    )

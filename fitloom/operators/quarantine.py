@@ -8,7 +8,7 @@ takes one pass over the input and one commit, and leaves the two in the folders
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.sources.formats import MALFORMED, WELL_FORMED, LineFormat, parse_lines
+from fitloom.sources.formats import MALFORMED, LineFormat, is_blank, parse_lines
 from fitloom.sources.workspace import Workspace
 
 QUARANTINED = "quarantined"
@@ -25,23 +25,21 @@ def screen_lines(lines: DataFrame, line_format: LineFormat, usable: Column | Non
 
     Blank lines and headers are left out. Only rejected lines keep their ``line_text``.
     """
-    parsed = parse_lines(lines, line_format)
+    line = F.col("line_text")
+    parsed = parse_lines(lines.where(~is_blank(line) & ~line_format.is_header(line)), line_format)
     reason = F.when(F.col("kind") == MALFORMED, MALFORMED)
-    screened = _with_verdict(
-        parsed.where(F.col("kind").isin(WELL_FORMED, MALFORMED)),
-        reason if usable is None else reason.otherwise(_unless(usable)),
-    )
+    screened = _with_verdict(parsed, reason if usable is None else reason.otherwise(_unless(usable)))
     return screened.withColumn("line_text", F.when(F.col(QUARANTINED), F.col("line_text"))).drop("kind")
 
 
 def accepted(screened: DataFrame) -> DataFrame:
     """The usable rows of a screened table."""
-    return screened.where(~F.col(QUARANTINED)).drop(QUARANTINED, "reason", "line_text")
+    return screened.where(~_is_quarantined()).drop(QUARANTINED, "reason", "line_text")
 
 
 def rejected(screened: DataFrame) -> DataFrame:
     """The quarantined rows of a screened table, with their ``reason``."""
-    return screened.where(F.col(QUARANTINED)).drop(QUARANTINED)
+    return screened.where(_is_quarantined()).drop(QUARANTINED)
 
 
 def incomplete_rows(table: DataFrame, usable: Column) -> DataFrame:
@@ -54,6 +52,11 @@ def store_screened(workspace: Workspace, name: str, screened: DataFrame, *partit
     return accepted(workspace.write(name, screened, [QUARANTINED, *partition_by]))
 
 
+def _is_quarantined() -> Column:
+    """A reader that infers the partition column from the folder names gets it as text."""
+    return F.col(QUARANTINED).cast("boolean")
+
+
 def _unless(usable: Column) -> Column:
     return F.when(~usable.eqNullSafe(True), INCOMPLETE)
 

@@ -1,57 +1,57 @@
 """Exact top-k search by dot product for all users at once, without scoring all pairs.
 
-Let the candidates' vectors have mean ``c`` and covariance ``L @ L.T``, and call ``|inv(L) @ (v - c)|`` the
-radius of candidate ``v``. By the Cauchy-Schwarz inequality, user ``u`` can score it no higher than
-``u @ c + |L.T @ u| * radius``. Only candidates far out can therefore be anyone's favourites:
+A user ``u`` can score a candidate ``v`` no higher than ``|u| * |v|``, so only candidates with long vectors can
+be anyone's favourites (Teflioudi, Gemulla and Mykytiuk, "LEMP", SIGMOD 2015):
 
-1. Every user is scored against the few thousand outermost candidates.
-2. A user's k-th best score so far gives the least radius that could still match it. Users for whom that
-   reaches further in are scored against just the candidates beyond that radius.
+1. Every user is scored against the few thousand longest candidates.
+2. A user's k-th best score so far gives the least length that could still match it. The users for whom
+   shorter candidates remain in the running are scored against just those.
 
-Radii are rounded down to shells. Users are dealt into groups and candidates into blocks, both of bounded
-size, and one task multiplies one group with one block. How much is skipped depends on the vectors; the
-result never does. The bound is that of LEMP (Teflioudi, Gemulla and Mykytiuk, SIGMOD 2015) after whitening.
+Lengths are rounded down to shells. Users are dealt into groups and candidates into blocks, both of bounded
+size, and one task multiplies one group with one block. How much is skipped depends on how much the lengths
+vary; the result never does.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.numeric import double_sql
-from fitloom.functions.vectors import elements_sql
-from fitloom.operators.correlation import means_and_covariances
+from fitloom.functions.vectors import dot
 from fitloom.operators.ordering import top_k
 from fitloom.operators.skew import join_lookups
 from fitloom.sources.scratch import materialize
 from fitloom.sources.tables import small_table
 
 _MATCH_SCHEMA = "user_id bigint, rank_no int, profile_id bigint, score double"
-_SHELLS_PER_UNIT = 16
-_N_SHELLS = 256
-_USERS_PER_PRODUCT = 128
+_SHELLS_PER_MEAN_LENGTH = 128
+_N_SHELLS = 512
+_USERS_PER_GROUP = 4096
+_USERS_PER_PRODUCT = 32
 _ROUNDING_SLACK = 1e-9
 
 
 def best_matches(
-    users: DataFrame, candidates: DataFrame, excluded: DataFrame, rank: int, k: int, block_size: int = 2048
+    users: DataFrame, candidates: DataFrame, excluded: DataFrame, rank: int, k: int, block_size: int = 8192
 ) -> DataFrame:
     """Each user's ``k`` best candidates: ``user_id``, ``rank_no``, ``profile_id`` and ``score``.
 
     ``users`` has ``user_id`` and ``user_factors``, ``candidates`` has ``profile_id`` and ``profile_factors``,
     and ``excluded`` lists the pairs of ids that must not be returned. Ties go to the lower ``profile_id``.
     """
-    candidates = materialize(candidates)
-    axes = candidates.selectExpr(*elements_sql("profile_factors", rank))
-    moments = means_and_covariances(axes, axes.columns)
-    if moments is None:
+    candidates = materialize(candidates.withColumn("length", _length("profile_factors", rank)))
+    mean_length = candidates.agg(F.avg("length")).first()[0]
+    if mean_length is None:
         return small_table(users.sparkSession, [], _MATCH_SCHEMA)
-    cloud = _Cloud(*moments)
 
-    candidates = candidates.withColumn("shell", cloud.candidate_shell())
+    def shell(length: Column) -> Column:
+        unclipped = length * (_SHELLS_PER_MEAN_LENGTH / (mean_length or 1.0))
+        return F.least(F.greatest(unclipped, F.lit(0)), F.lit(_N_SHELLS - 1)).cast("int")
+
+    candidates = candidates.withColumn("shell", shell(F.col("length")))
     sizes = _shell_sizes(candidates)
     is_outer = np.cumsum(sizes[::-1])[::-1] - sizes < block_size
     lowest_outer = int(is_outer.argmax())
@@ -61,10 +61,11 @@ def best_matches(
     if sizes[~is_outer].any():
         matches = materialize(matches)
         bars = matches.where(F.col("rank_no") == k).groupBy("user_id").agg(F.max("score").alias("bar"))
+        shortest_useful = F.try_divide(F.col("bar") * (1 - _ROUNDING_SLACK), _length("user_factors", rank))
         unsettled = materialize(
             users.join(bars, "user_id", "left")
             .fillna(-math.inf, ["bar"])
-            .withColumn("shell", cloud.innermost_useful_shell())
+            .withColumn("shell", shell(shortest_useful))
             .where(F.col("shell") < lowest_outer)
         )
         theirs = join_lookups(excluded, "profile_id", {"user_id": unsettled.select("user_id")}, "left_semi")
@@ -72,36 +73,8 @@ def best_matches(
     return top_k(matches, k, [F.desc("score"), "profile_id"], within=["user_id"])
 
 
-class _Cloud:
-    """The shape of the candidates' vectors, and the shells that follow from it."""
-
-    def __init__(self, mean: np.ndarray, covariance: np.ndarray):
-        # The bound holds for any invertible matrix, so a flat cloud may be thickened a little.
-        thickening = 1e-6 * (covariance.trace() + mean @ mean) or 1.0
-        self._mean = mean
-        self._spread = np.linalg.cholesky(covariance + thickening * np.eye(len(mean)))
-
-    def candidate_shell(self) -> Column:
-        vector = elements_sql("profile_factors", len(self._mean))
-        offsets = [f"({x} - {double_sql(center)})" for x, center in zip(vector, self._mean)]
-        return _shell(_length_sql(np.tril(np.linalg.inv(self._spread)), offsets))
-
-    def innermost_useful_shell(self) -> Column:
-        vector = elements_sql("user_factors", len(self._mean))
-        lead = f"bar - {_ROUNDING_SLACK} * (1 + abs(bar)) - ({_weighted_sum_sql(self._mean, vector)})"
-        return _shell(f"coalesce(try_divide({lead}, {_length_sql(self._spread.T, vector)}), 0)")
-
-
-def _weighted_sum_sql(weights: np.ndarray, terms: Sequence[str]) -> str:
-    return " + ".join(f"{double_sql(weight)} * {term}" for weight, term in zip(weights, terms) if weight) or "0"
-
-
-def _length_sql(matrix: np.ndarray, vector: Sequence[str]) -> str:
-    return "sqrt({})".format(" + ".join(f"pow({_weighted_sum_sql(row, vector)}, 2)" for row in matrix))
-
-
-def _shell(radius_sql: str) -> Column:
-    return F.expr(f"int(greatest(0, least({_N_SHELLS - 1}, {_SHELLS_PER_UNIT} * {radius_sql})))")
+def _length(vector: str, rank: int) -> Column:
+    return F.sqrt(dot(vector, vector, rank))
 
 
 def _shell_sizes(table: DataFrame) -> np.ndarray:
@@ -122,7 +95,7 @@ def _search(
     user_sizes = _shell_sizes(users)
     users_through, candidates_through = np.cumsum(user_sizes), np.cumsum(candidate_sizes[::-1])[::-1]
     cores = users.sparkSession.sparkContext.defaultParallelism
-    per_group = min(block_size, max(_USERS_PER_PRODUCT, math.ceil(user_sizes.sum() / cores)))
+    per_group = min(_USERS_PER_GROUP, max(block_size // 4, math.ceil(user_sizes.sum() / cores), 1))
     per_block = math.ceil(candidate_sizes.sum() / max(1, candidate_sizes.sum() // block_size))
 
     n_blocks, n_groups = -(-candidates_through // per_block), -(-users_through // per_group)
@@ -136,8 +109,9 @@ def _search(
         .agg(F.collect_set("profile_id").alias("excluded"))
     )
     partners = F.expr("explode(sequence(0L, n_partners - 1))")
-    visitors = users.withColumn("block", partners).join(exclusions, ["user_id", "block"], "left")
-    hosts = candidates.withColumn("group", partners)
+    visitors = users.select("group", partners.alias("block"), "user_id", "user_factors", "bar")
+    visitors = visitors.join(exclusions, ["user_id", "block"], "left")
+    hosts = candidates.select(partners.alias("group"), "block", "profile_id", "profile_factors")
     cell = ["group", "block"]
     return visitors.groupBy(*cell).cogroup(hosts.groupBy(*cell)).applyInArrow(_cell_searcher(k), _MATCH_SCHEMA)
 
@@ -174,17 +148,22 @@ def _cell_searcher(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         for batch in users.to_batches(_USERS_PER_PRODUCT):
             tastes = batch["user_factors"].flatten().to_numpy().reshape(-1, vectors.shape[1])
             scores = tastes @ vectors.T
-            excluded = batch["excluded"]
-            scores[excluded.value_parent_indices().to_numpy(), ids.searchsorted(excluded.flatten())] = -np.inf
+
+            # A group is sent only the part of a block that it needs, so an excluded candidate may be absent.
+            excluded, excluders = batch["excluded"].flatten().to_numpy(), batch["excluded"].value_parent_indices()
+            places = ids.searchsorted(excluded).clip(max=len(ids) - 1)
+            present = ids[places] == excluded
+            scores[excluders.to_numpy()[present], places[present]] = -np.inf
 
             bar = np.maximum(np.partition(scores, kth, axis=1)[:, kth], batch["bar"].to_numpy())
-            rows, columns = np.nonzero(scores > (bar - _ROUNDING_SLACK * (1 + np.abs(bar)))[:, None])
+            reaches_bar = scores > (bar - _ROUNDING_SLACK * (1 + np.abs(bar)))[:, None]
+            rows, columns = np.divmod(np.flatnonzero(reaches_bar), len(ids))
             # A matrix product may round equal vectors differently; scoring the shortlist again keeps ties exact.
             exact = (tastes[rows] * vectors[columns]).cumsum(axis=1)[:, -1]
             rank_no = np.arange(1, len(rows) + 1) - rows.searchsorted(rows)
             best = np.lexsort((columns, -exact, rows))[rank_no <= k]
             fields = [batch["user_id"].to_numpy()[rows[best]], rank_no[rank_no <= k], ids[columns[best]], exact[best]]
             found.append(pa.record_batch(fields, schema=schema))
-        return pa.Table.from_batches(found, schema)
+        return pa.Table.from_batches(found, schema).combine_chunks()
 
     return search

@@ -4,6 +4,8 @@ Two session settings tune them: ``spark.fitloom.broadcastBytes``, the most that
 ``spark.fitloom.rowsPerShard``, the most rows of one key that should meet in one task.
 """
 
+from __future__ import annotations
+
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,24 +39,32 @@ def fits_broadcast(table: DataFrame) -> bool:
     return n_bytes <= setting(table.sparkSession, BROADCAST_BYTES)
 
 
+def shard_count(spark: SparkSession, n_rows: Column) -> Column:
+    """Into how many shards a key with that many rows is cut."""
+    return F.ceil(n_rows / setting(spark, ROWS_PER_SHARD)).cast("int")
+
+
 class HotKeys:
     """The values of an integer key that hold too many rows for one task, and into how many shards each is cut.
 
     Only the 100,000 heaviest are listed, which bounds the broadcast. Any other key holds less than a
-    100,000th of the rows and simply stays in one shard.
+    100,000th of the rows and simply stays in its first shard.
     """
 
-    def __init__(self, table: DataFrame, key: str, n_rows: int | None = None):
-        """Count the rows of each key, unless ``n_rows`` shows that the whole table fits one shard."""
-        limit = setting(table.sparkSession, ROWS_PER_SHARD)
-        heaviest = []
-        if n_rows is None or n_rows > limit:
-            shards = table.groupBy(key).agg(F.ceil(F.count("*") / limit).cast("int").alias("n_shards"))
-            heaviest = shards.where("n_shards > 1").orderBy(F.desc("n_shards"), key).take(_MAX_HOT_KEYS)
+    def __init__(self, key: str, shards: DataFrame | None = None):
+        """``shards`` has the key and its ``n_shards``. Without it no key is hot."""
         self.key = key
         self.shard = f"{key}_shard"
-        self.found = bool(heaviest)
-        self._listing = small_table(table.sparkSession, heaviest, f"{quoted(key)} bigint, n_shards int")
+        self._listing = None
+        if shards is not None:
+            hot = shards.where("n_shards > 1").select(key, "n_shards")
+            if heaviest := hot.orderBy(F.desc("n_shards"), key).take(_MAX_HOT_KEYS):
+                self._listing = small_table(shards.sparkSession, heaviest, f"{quoted(key)} bigint, n_shards int")
+
+    @classmethod
+    def count(cls, table: DataFrame, key: str) -> HotKeys:
+        """Find the hot keys of a table, reading only that column."""
+        return cls(key, table.groupBy(key).agg(shard_count(table.sparkSession, F.count("*")).alias("n_shards")))
 
     def scatter(self, table: DataFrame, row_key: str) -> DataFrame:
         """Deal each row to one shard of its key. The same row always gets the same shard, also on a retry."""
@@ -65,7 +75,7 @@ class HotKeys:
         return self._with_shard(table, "explode(sequence(0, n_shards - 1))")
 
     def _with_shard(self, table: DataFrame, shard_sql: str) -> DataFrame:
-        if not self.found:
+        if self._listing is None:
             return table.withColumn(self.shard, F.lit(0))
         listed = table.join(F.broadcast(self._listing), self.key, "left").fillna(1, ["n_shards"])
         return listed.withColumn(self.shard, F.expr(shard_sql)).drop("n_shards")
@@ -83,7 +93,7 @@ def join_lookups(facts: DataFrame, row_key: str, lookups: Mapping[str, DataFrame
         if fits_broadcast(lookup):
             joined = joined.join(F.broadcast(lookup), key, how)
         else:
-            hot = HotKeys(facts, key)
+            hot = HotKeys.count(facts, key)
             joined = hot.scatter(joined, row_key).join(hot.replicate(lookup), [key, hot.shard], how).drop(hot.shard)
     return joined
 

@@ -46,7 +46,7 @@ class CsvFormat(LineFormat):
     separator: str = ","
 
     def is_header(self, line: Column) -> Column:
-        return line.rlike(rf'\A("?){re.escape(self.first_heading)}\1(?:{re.escape(self.separator)}|\z)')
+        return F.substring_index(line, self.separator, 1).isin(self.first_heading, f'"{self.first_heading}"')
 
     def split(self, line: Column) -> Column:
         pattern = re.escape(self.separator).join(map(self._field_pattern, self.columns.values()))
@@ -54,13 +54,14 @@ class CsvFormat(LineFormat):
 
     def values_sql(self) -> dict[str, str]:
         return {
-            name: text.cast_sql(f"if(fields[{position}] = '', NULL, fields[{position}])", sql_type)
+            name: f"try_cast(if(fields[{position}] = '', NULL, fields[{position}]) AS {sql_type})"
             for position, (name, sql_type) in enumerate(self.columns.items())
         }
 
     def in_range_sql(self) -> str:
         return " AND ".join(
-            f"({quoted(name)} IS NOT NULL OR fields[{position}] = '')" for position, name in enumerate(self.columns)
+            f"({text.in_range_sql(quoted(name), sql_type)} OR get(fields, {position}) = '')"
+            for position, (name, sql_type) in enumerate(self.columns.items())
         )
 
     def _field_pattern(self, sql_type: str) -> str:
@@ -92,12 +93,12 @@ class RecordFormat(LineFormat):
 
     def values_sql(self) -> dict[str, str]:
         return {
-            name: text.cast_sql(f"fields[{position}]", sql_type)
+            name: f"try_cast(fields[{position}] AS {sql_type})"
             for position, (name, sql_type) in enumerate(self.columns.items())
         }
 
     def in_range_sql(self) -> str:
-        return " AND ".join(f"{quoted(name)} IS NOT NULL" for name in self.columns)
+        return " AND ".join(text.in_range_sql(quoted(name), sql_type) for name, sql_type in self.columns.items())
 
 
 @dataclass(frozen=True)
@@ -125,17 +126,24 @@ class PointFormat(LineFormat):
         return "array_min(coords) > double('-inf') AND array_max(coords) < double('inf')"
 
 
+def is_blank(line: Column) -> Column:
+    return text.strip_blanks(line) == ""
+
+
 def parse_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     """Add the format's typed columns and ``kind``, one of ``LINE_KINDS``, to a table with ``line_text``.
 
     The typed columns mean something only on well-formed lines. There is no shuffle, and streams work too.
     """
     line = F.col("line_text")
-    # Exploding a one-element array keeps the optimizer from copying the split into every later filter.
-    split = lines.select("*", F.explode(F.array(line_format.split(line))).alias("fields"))
-    typed = split.selectExpr("*", *(f"{sql} AS {quoted(name)}" for name, sql in line_format.values_sql().items()))
+    values = ", ".join(f"{sql} AS {quoted(name)}" for name, sql in line_format.values_sql().items())
+    # As a plain projection, the casts would be copied into every later filter, and would swell the stage's
+    # generated method until the JVM refuses to compile it. Inside a generator they run once per line.
+    typed = lines.withColumn("split", line_format.split(line)).selectExpr(
+        *map(quoted, lines.columns), f"inline(transform(array(split), fields -> struct({values}, fields)))"
+    )
     kind = (
-        F.when(text.strip_blanks(line) == "", BLANK)
+        F.when(is_blank(line), BLANK)
         .when(line_format.is_header(line), HEADER)
         .when(F.expr(f"fields IS NOT NULL AND {line_format.in_range_sql()}"), WELL_FORMED)
         .otherwise(MALFORMED)

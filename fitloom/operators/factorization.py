@@ -116,7 +116,8 @@ class RatingMatrix:
             hot = HotKeys(key, shards.where("shard = 0") if self._has_hot_members else None)
             indexes = shards.selectExpr(key, f"shard AS {hot.shard}", f"int(index) AS {side}_index")
             cells = hot.scatter(cells, "rating_id").join(indexes, [key, hot.shard])
-        return cells.selectExpr("user_index", "profile_index", "float(rating) AS rating")
+        # Every fit sorts its blocks by user, which is much cheaper when they arrive as sorted runs.
+        return cells.selectExpr("user_index", "profile_index", "float(rating)").sortWithinPartitions("user_index")
 
     def _fit_shards(self, settings: FactorSettings) -> DataFrame:
         n_blocks = self._count_blocks()

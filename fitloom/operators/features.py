@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -14,6 +15,7 @@ from pyspark.sql.types import StringType
 from fitloom.functions.names import column, quoted
 from fitloom.functions.numeric import finite_sql
 from fitloom.operators.profiling import count_by
+from fitloom.sources.tables import spread
 
 # The only texts that a flag may hold. They are encoded as 1 and 0.
 FLAG_SET, FLAG_UNSET = "Yes", "No"
@@ -55,6 +57,18 @@ class FeatureSet:
         """The features of an encoded row, in order, as an array of doubles."""
         return F.expr("array({})".format(", ".join(f"double({quoted(name)})" for name in self.features)))
 
+    def training_table(self, examples: DataFrame) -> DataFrame:
+        """Encoded rows as Spark ML takes them: ``label``, and ``features`` with names and with flags as categories."""
+        attributes: dict[str, list[dict]] = {}
+        for index, name in enumerate(self.features):
+            if name in self.flags:
+                attributes.setdefault("nominal", []).append({"idx": index, "name": name, "num_vals": 2})
+            else:
+                attributes.setdefault("numeric", []).append({"idx": index, "name": name})
+        metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(self.features)}}
+        packed = spread(examples.select("label", self.vector().alias("features")), "features")
+        return packed.select("label", array_to_vector("features").alias("features", metadata=metadata))
+
     def invalid_values(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per value that makes its row incomplete: ``column_name``, ``reason`` and ``bad_text``."""
         findings = [self._finding(name) for name in (*self.features, self.label)]
@@ -74,9 +88,10 @@ class FeatureSet:
     def _finding(self, name: str) -> Column:
         value, is_flag = quoted(name), name in self.flags
         fault = "unknown_flag" if is_flag else "not_finite"
+        reason = f"CASE WHEN {value} IS NULL THEN 'missing' WHEN NOT {self._valid_sql(name)} THEN '{fault}' END"
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.expr(f"CASE WHEN {value} IS NULL THEN 'missing' WHEN NOT {self._valid_sql(name)} THEN '{fault}' END AS reason"),
+            F.expr(f"{reason} AS reason"),
             F.expr(f"string({value if is_flag else 'NULL'}) AS bad_text"),
         )
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import ratio_or_zero, sum_or_zero
+from fitloom.operators.ordering import running_totals
 from fitloom.operators.profiling import count_by
 
 
@@ -83,7 +84,10 @@ def two_class_report(scored: DataFrame, **row_counts: Column) -> DataFrame:
     counts the label's rows that meet it, tested or not.
     """
     label = F.col("label")
-    counts = [F.array(*(F.count_if(rows & (label == value)) for value in (0, 1))).alias(name) for name, rows in row_counts.items()]
+    counts = [
+        F.array(*(F.count_if(condition & (label == value)) for value in (0, 1))).alias(name)
+        for name, condition in row_counts.items()
+    ]
     both_labels = """stack(2, 0, tn, fp, tn, tn + fn, 1, fn, tp, tp, tp + fp)
                      AS (label, predicted_0, predicted_1, n_correct, n_predicted)"""
     n_test = F.expr("predicted_0 + predicted_1")
@@ -103,6 +107,35 @@ def two_class_report(scored: DataFrame, **row_counts: Column) -> DataFrame:
     )
 
 
+def threshold_metrics(scored: DataFrame, score: str) -> DataFrame:
+    """For each score as ``threshold``: what flagging the rows at or above it catches of label 1.
+
+    ``lift`` is how many times likelier a flagged row is to have label 1 than any row.
+    """
+    tallies = scored.groupBy(F.col(score).alias("threshold")).agg(
+        F.count("*").alias("n"), F.sum("label").alias("positive")
+    )
+    totals = running_totals(tallies.withColumn("falling", -F.col("threshold")), ["falling"], ["n", "positive"])
+    precision = ratio_or_zero("running_positive", "running_n")
+    return totals.select(
+        "threshold",
+        F.col("running_n").alias("n_flagged"),
+        F.col("running_positive").alias("n_caught"),
+        precision.alias("precision"),
+        ratio_or_zero("running_positive", "total_positive").alias("recall"),
+        ratio_or_zero(precision, ratio_or_zero("total_positive", "total_n")).alias("lift"),
+    )
+
+
+def errors_by_value(scored: DataFrame, actual: str, predicted: str) -> DataFrame:
+    """Per true value: ``n_rows``, ``mean_predicted`` and ``rmse``. Shows how far a model shrinks the extremes."""
+    return scored.groupBy(actual).agg(
+        F.count("*").alias("n_rows"),
+        F.avg(predicted).alias("mean_predicted"),
+        F.sqrt(F.avg((F.col(predicted) - F.col(actual)) ** 2)).alias("rmse"),
+    )
+
+
 def rating_errors(predicted: Column, actual: str = "rating") -> list[Column]:
     """Aggregates ``n_total``, ``n_scored``, ``rmse`` and ``rmse_all_rows``; the last two are null over no rows.
 

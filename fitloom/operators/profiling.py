@@ -30,9 +30,28 @@ def columns_of_type(
 
 
 def describe_schema(table: DataFrame) -> DataFrame:
-    """One row per column: ``column_no`` from 1, ``column_name``, ``data_type`` and ``nullable``."""
+    """One row per column: ``column_no`` from 1, ``column_name``, ``data_type`` and ``nullable``. Reads no data."""
     rows = [(no, field.name, field.dataType.simpleString(), field.nullable) for no, field in enumerate(table.schema, 1)]
-    return small_table(table.sparkSession, rows, "column_no int, column_name string, data_type string, nullable boolean")
+    schema = "column_no int, column_name string, data_type string, nullable boolean"
+    return small_table(table.sparkSession, rows, schema)
+
+
+def describe_columns(table: DataFrame) -> DataFrame:
+    """One row per column of any type: its place, name and type, its nulls and, for text, its first and last value."""
+    no_text = F.lit(None).cast("string")
+    descriptions = [
+        F.struct(
+            F.lit(no).alias("column_no"),
+            F.lit(name).alias("column_name"),
+            F.lit(data_type).alias("data_type"),
+            F.expr("count(*) AS n_rows"),
+            F.expr(f"count(*) - count({quoted(name)}) AS n_null"),
+            (F.min(quoted(name)) if data_type == "string" else no_text).alias("min_text"),
+            (F.max(quoted(name)) if data_type == "string" else no_text).alias("max_text"),
+        )
+        for no, (name, data_type) in enumerate(table.dtypes, 1)
+    ]
+    return table.agg(F.array(*descriptions).alias("columns")).select(F.inline("columns"))
 
 
 def fingerprint() -> Column:

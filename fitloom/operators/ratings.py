@@ -64,6 +64,19 @@ def count_raters(ratings: DataFrame) -> DataFrame:
     return pairs.groupBy("profile_id").agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_raters"))
 
 
+def join_predictions(ratings: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Attach ``predicted`` from a table of pairs, made by any system, to the ratings. Unmatched ones vanish.
+
+    Repeated predictions of a pair are averaged first, so a pair rated m times gives m rows and not m squared.
+    The join goes by a hash of the pair, which lets a hot pair be sharded like any hot key.
+    """
+    pair_hash = F.xxhash64(*(F.col(key).cast("bigint") for key in PAIR)).alias("pair_hash")
+    once_per_pair = predictions.groupBy(*PAIR).agg(F.avg("predicted").alias("predicted"))
+    lookup = materialize(once_per_pair.select(pair_hash, F.struct(*PAIR).alias("pair"), "predicted"))
+    joined = join_lookups(ratings.select("*", pair_hash), "rating_id", {"pair_hash": lookup})
+    return joined.where(F.struct(*PAIR) == F.col("pair")).select(*ratings.columns, "predicted")
+
+
 @dataclass(frozen=True)
 class MeanModel:
     """The mean of all training ratings, and per ``side`` and ``member_id`` the ``n_ratings`` and ``rating_sum``."""

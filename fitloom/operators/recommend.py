@@ -5,6 +5,8 @@ A request has ``request_id``, ``user_id`` and the ``pool`` that the user wants t
 because filtering a finished top ten would leave it short.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from fitloom.operators.factorization import FactorModel
 from fitloom.operators.ordering import top_k
 from fitloom.operators.ratings import PAIR, PROFILE, USER
 from fitloom.operators.skew import join_lookups, join_pools
+from fitloom.session import run_together
 from fitloom.sources.scratch import materialize
 
 
@@ -26,28 +29,40 @@ def candidate_pairs(requests: DataFrame, members: DataFrame) -> DataFrame:
     return join_pools(requests.where(F.col("user_id").isNotNull()), members, "pool", "profile_id")
 
 
-def recommend(requests: DataFrame, members: DataFrame, model: FactorModel, k: int) -> DataFrame:
-    """Per request, the ``k`` members of its pool with the highest predicted rating, ``score``."""
-    seekers = materialize(requests.join(model.vectors(USER), "user_id"))
-    pairs = candidate_pairs(seekers, materialize(members.join(model.vectors(PROFILE), "profile_id")))
+def ratings_of_seekers(ratings: DataFrame, requests: DataFrame) -> DataFrame:
+    """The ratings given by users who have made a request."""
+    return join_lookups(ratings, "rating_id", {"user_id": requests.select("user_id").distinct()}, "left_semi")
+
+
+def recommend(
+    requests: DataFrame, members: DataFrame, model: FactorModel, k: int, rated: DataFrame | None = None
+) -> DataFrame:
+    """Per request, the ``k`` members of its pool with the highest predicted rating, ``score``.
+
+    Given the ratings ``rated``, the user and the profiles they rated are left out.
+    """
+    seekers = requests.join(model.vectors(USER), "user_id")
+    pairs = _stored_pairs(seekers, members.join(model.vectors(PROFILE), "profile_id"))
+    if rated is not None:
+        pairs = _only_strangers(pairs, requests, rated)
     scored = pairs.select("request_id", *PAIR, dot("user_factors", "profile_factors", model.rank).alias("score"))
     return _best_per_request(scored, F.col("score"), k)
 
 
 def recommend_mutual(requests: DataFrame, members: DataFrame, model: FactorModel, k: int) -> DataFrame:
     """Per request, the ``k`` other members of its pool for whom the lower of both directions' scores is highest."""
-    as_users = model.vectors(USER).withColumnRenamed("user_id", "profile_id")
-    two_sided = as_users.join(model.vectors(PROFILE), "profile_id")
-    as_seekers = two_sided.selectExpr(
-        "profile_id AS user_id", "user_factors AS seeker_taste", "profile_factors AS seeker_appeal"
-    )
-    seekers = materialize(requests.join(as_seekers, "user_id"))
-    pairs = candidate_pairs(seekers, materialize(members.join(two_sided, "profile_id")))
+    tastes, appeals = model.vectors(USER), model.vectors(PROFILE)
+
+    def with_both_sides(table: DataFrame, key: str, role: str) -> DataFrame:
+        return table.join(tastes.toDF(key, f"{role}_taste"), key).join(appeals.toDF(key, f"{role}_appeal"), key)
+
+    seekers = with_both_sides(requests, "user_id", "seeker")
+    pairs = _stored_pairs(seekers, with_both_sides(members, "profile_id", "candidate"))
     scored = pairs.where("user_id <> profile_id").select(
         "request_id",
         *PAIR,
-        dot("seeker_taste", "profile_factors", model.rank).alias("seeker_score"),
-        dot("user_factors", "seeker_appeal", model.rank).alias("candidate_score"),
+        dot("seeker_taste", "candidate_appeal", model.rank).alias("seeker_score"),
+        dot("candidate_taste", "seeker_appeal", model.rank).alias("candidate_score"),
     )
     return _best_per_request(scored, F.least("seeker_score", "candidate_score"), k)
 
@@ -58,26 +73,34 @@ def recommend_popular(requests: DataFrame, members: DataFrame, rated: DataFrame,
     Members also need ``n_ratings`` and ``mean_rating``. Means that agree to nine decimals are tied, so the
     order in which they were summed does not matter; then more ratings win, then the lower id.
     """
-    askers = {"user_id": requests.select("user_id").distinct()}
-    already_rated = join_lookups(rated, "rating_id", askers, "left_semi").select(*PAIR).distinct()
-    unrated = (
-        candidate_pairs(requests, members).where("user_id <> profile_id").join(already_rated, list(PAIR), "left_anti")
-    )
-    order = [F.round("mean_rating", 9).desc(), F.desc("n_ratings"), "profile_id"]
-    best = top_k(unrated, k, order, within=["request_id"])
+    pairs = candidate_pairs(requests, members.withColumn("merit", F.round("mean_rating", 9)))
+    order = [F.desc("merit"), F.desc("n_ratings"), "profile_id"]
+    best = top_k(_only_strangers(pairs, requests, rated), k, order, within=["request_id"])
     return best.select("request_id", "user_id", "rank_no", "profile_id", "n_ratings", "mean_rating")
 
 
 def unanswered_requests(requests: DataFrame, model: FactorModel, answers: DataFrame) -> DataFrame:
     """The requests that got no list, with the ``reason``: ``no_user``, ``unknown_user`` or ``no_candidates``."""
     reason = F.when(F.isnull("user_id"), "no_user").when(F.isnull("known"), "unknown_user").otherwise("no_candidates")
+    known = model.vectors(USER).join(requests, "user_id", "left_semi").selectExpr("user_id", "true AS known")
     return (
         requests.join(answers, "request_id", "left_anti")
-        .join(model.vectors(USER).select("user_id", F.lit(True).alias("known")), "user_id", "left")
+        .join(known, "user_id", "left")
         .select(*requests.columns, reason.alias("reason"))
     )
 
 
+def _stored_pairs(seekers: DataFrame, candidates: DataFrame) -> DataFrame:
+    """:func:`candidate_pairs` of two stored sides, since the pairs are made once to rank and once to count."""
+    sides = run_together(seekers.sparkSession, [partial(materialize, side) for side in (seekers, candidates)])
+    return candidate_pairs(*sides)
+
+
+def _only_strangers(pairs: DataFrame, requests: DataFrame, rated: DataFrame) -> DataFrame:
+    known = ratings_of_seekers(rated, requests).select(*PAIR).distinct()
+    return pairs.where("user_id <> profile_id").join(known, list(PAIR), "left_anti")
+
+
 def _best_per_request(scored: DataFrame, score: Column, k: int) -> DataFrame:
     """Rank by falling score, ties to the lower id, and add the request's ``n_candidates``."""
     best = top_k(scored, k, [score.desc(), "profile_id"], within=["request_id"])

@@ -7,7 +7,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,8 +58,8 @@ def fit_elastic_net(
     if examples.isEmpty():
         log.warning("There are no complete rows to learn %s from", feature_set.label)
         return LinearModel(0.0, dict.fromkeys(feature_set.features, 0.0))
-    training = examples.select("label", array_to_vector(feature_set.vector()).alias("features"))
-    model = LinearRegression(maxIter=iterations, regParam=penalty, elasticNetParam=l1_share).fit(training)
+    learner = LinearRegression(maxIter=iterations, regParam=penalty, elasticNetParam=l1_share)
+    model = learner.fit(feature_set.training_table(examples))
     return LinearModel(model.intercept, dict(zip(feature_set.features, model.coefficients.toArray().tolist())))
 
 

@@ -12,7 +12,6 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import astuple, dataclass, fields, replace
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,22 +152,12 @@ def fit_tree(
         return Tree([Node(ROOT, prediction=classes[0] if classes else 0)])
 
     label_metadata = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
-    training = examples.select(
-        class_index("label", classes).cast("double").alias("label", metadata=label_metadata),
-        array_to_vector(feature_set.vector()).alias("features", metadata=_feature_metadata(feature_set)),
-    )
+    indexed_label = _class_index("label", classes).cast("double").alias("label", metadata=label_metadata)
+    training = feature_set.training_table(examples).select(indexed_label, "features")
     learner = DecisionTreeClassifier(impurity="gini", maxDepth=max_depth, maxBins=max_bins, seed=seed)
     return Tree(_learned_nodes(learner.fit(training), feature_set, classes))
 
 
-def class_index(label: str, classes: Sequence[int]) -> Column:
-    """The position of a row's label among the declared classes. Any other label fails the job."""
-    value = quoted(label)
-    branches = " ".join(f"WHEN {int(known)} THEN {position}" for position, known in enumerate(classes))
-    message = f"format_string('Label %s is outside the declared classes {list(classes)}', {value})"
-    return F.expr(f"CASE {value} {branches} ELSE raise_error({message}) END")
-
-
 def confusion_by_depth(tree: Tree, examples: DataFrame, depths: Iterable[int]) -> dict[int, Counter]:
     """For each depth, the examples per ``(label, prediction)`` if the tree were cut off there.
 
@@ -239,14 +228,12 @@ def best_splits(examples: DataFrame, features: Sequence[str]) -> DataFrame:
     return per_column(best, features).withColumnRenamed("column_name", "feature")
 
 
-def _feature_metadata(feature_set: FeatureSet) -> dict:
-    attributes: dict[str, list[dict]] = {}
-    for index, name in enumerate(feature_set.features):
-        if name in feature_set.flags:
-            attributes.setdefault("nominal", []).append({"idx": index, "name": name, "num_vals": 2})
-        else:
-            attributes.setdefault("numeric", []).append({"idx": index, "name": name})
-    return {"ml_attr": {"attrs": attributes, "num_attrs": len(feature_set.features)}}
+def _class_index(label: str, classes: Sequence[int]) -> Column:
+    """The position of a row's label among the declared classes. Any other label fails the job."""
+    value = quoted(label)
+    branches = " ".join(f"WHEN {int(known)} THEN {position}" for position, known in enumerate(classes))
+    message = f"format_string('Label %s is outside the declared classes {list(classes)}', {value})"
+    return F.expr(f"CASE {value} {branches} ELSE raise_error({message}) END")
 
 
 def _learned_nodes(

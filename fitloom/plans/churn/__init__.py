@@ -15,10 +15,16 @@ from fitloom.plans.churn.prepare import (
     churn_value_validation,
 )
 from fitloom.plans.churn.reports import churn_final_test_report, churn_rebalanced_report, churn_report
-from fitloom.plans.churn.scoring import churn_batch_scores, churn_metrics_by_state, churn_rule_scores
+from fitloom.plans.churn.scoring import (
+    churn_alert_thresholds,
+    churn_batch_scores,
+    churn_metrics_by_state,
+    churn_rule_scores,
+)
 from fitloom.plans.churn.training import churn_depth_cross_validation, churn_tree_nodes, churn_tree_split_features
 
 __all__ = [
+    "churn_alert_thresholds",
     "churn_batch_scores",
     "churn_best_splits",
     "churn_class_balance",

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.operators.metrics import two_class_metrics
+from fitloom.operators.metrics import threshold_metrics, two_class_metrics
 from fitloom.operators.trees import Node, Tree, load_tree, save_tree
 from fitloom.plans.churn.training import CHURNED, STAYED, TREE_DEPTH, fit_churn_tree, read_examples
 from fitloom.plans.inputs import CHURN
-from fitloom.sources.tables import read_table
+from fitloom.sources.tables import as_table, read_table
 from fitloom.sources.workspace import Workspace
 
 # The tree in production: heavy daytime callers leave, and so do light ones who keep calling the help desk.
@@ -23,6 +23,8 @@ DEPLOYED_TREE = Tree(
     ]
 )
 
+_OF_CHURNERS = {"precision": "churn_precision", "recall": "churn_recall"}
+
 
 def score_subscribers(subscribers: DataFrame, tree: Tree) -> DataFrame:
     """Add ``label``, ``scorable`` and, on scorable rows, ``churn_probability``. Works on streams too."""
@@ -44,6 +46,17 @@ def churn_batch_scores(
     return workspace.write("scores", scored.select("row_id", "label", "scorable", prediction, "churn_probability"))
 
 
+def churn_alert_thresholds(spark: SparkSession, data_dir: str, *, max_depth: int = 4) -> DataFrame:
+    """Show for every possible alert threshold how many subscribers it would flag and how many churners catch.
+
+    Rebalancing moves the trade-off between the two by one fixed step. This table, measured on the final set,
+    lets a retention team pick the point that matches the number of calls it can make.
+    """
+    tree = fit_churn_tree(read_examples(spark, data_dir), max_depth)
+    final = CHURN.examples(read_table(spark, data_dir, "subscribers_final"))
+    return threshold_metrics(final.withColumn("score", tree.positive_share()), "score").withColumnsRenamed(_OF_CHURNERS)
+
+
 def churn_rule_scores(spark: SparkSession, data_dir: str, *, nodes: DataFrame | str | None = None) -> DataFrame:
     """Apply exported rules to every subscriber without retraining.
 
@@ -60,12 +73,8 @@ def churn_metrics_by_state(spark: SparkSession, data_dir: str, *, nodes: DataFra
     """Find the states in which a tree, by default the deployed one, misses churners or raises false alarms."""
     final = CHURN.encode(read_table(spark, data_dir, "subscribers_final"))
     scored = final.withColumn("prediction", _tree(spark, nodes).predict()).dropna(subset=["label", "prediction"])
-    return two_class_metrics(scored, by=["state_code"]).withColumnsRenamed(
-        {"precision": "churn_precision", "recall": "churn_recall"}
-    )
+    return two_class_metrics(scored, by=["state_code"]).withColumnsRenamed(_OF_CHURNERS)
 
 
 def _tree(spark: SparkSession, nodes: DataFrame | str | None) -> Tree:
-    if nodes is None:
-        return DEPLOYED_TREE
-    return Tree.from_table(spark.read.parquet(nodes) if isinstance(nodes, str) else nodes)
+    return DEPLOYED_TREE if nodes is None else Tree.from_table(as_table(spark, nodes))

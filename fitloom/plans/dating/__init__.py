@@ -7,10 +7,17 @@ from fitloom.plans.dating.matrix import (
     ratings_bucket_split,
     user_top_rated,
 )
-from fitloom.plans.dating.models import new_user_fold_in, rating_factors, rating_model_grid, rating_validation_scores
+from fitloom.plans.dating.models import (
+    new_user_fold_in,
+    rating_factors,
+    rating_model_grid,
+    rating_prediction_audit,
+    rating_validation_scores,
+)
 from fitloom.plans.dating.recommendations import (
     all_user_recommendations,
     mutual_recommendations,
+    recommendation_exposure,
     seeker_candidate_pairs,
     seeker_popular_fallback,
     seeker_recommendations,
@@ -29,10 +36,12 @@ __all__ = [
     "rating_factors",
     "rating_matrix_summary",
     "rating_model_grid",
+    "rating_prediction_audit",
     "rating_validation_scores",
     "ratings_bucket_split",
     "ratings_split_coverage",
     "ratings_upsert_latest",
+    "recommendation_exposure",
     "recommender_report",
     "seeker_candidate_pairs",
     "seeker_popular_fallback",

@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.operators.factorization import FactorModel, FactorSettings, RatingMatrix, fold_in
-from fitloom.operators.metrics import rating_errors
+from fitloom.operators.metrics import errors_by_value, rating_errors
 from fitloom.operators.profiling import fingerprint
-from fitloom.operators.ratings import RATING_COLUMNS, USER
+from fitloom.operators.ratings import RATING_COLUMNS, USER, join_predictions
 from fitloom.operators.skew import join_lookups
 from fitloom.plans.common import report
 from fitloom.plans.dating import data
 from fitloom.session import run_together
 from fitloom.sources.scratch import materialize
-from fitloom.sources.tables import small_table
+from fitloom.sources.tables import as_table, small_table
 from fitloom.sources.workspace import Workspace
 
 
@@ -46,6 +46,22 @@ def rating_validation_scores(
     return scores.where(F.col("predicted").isNotNull())
 
 
+def rating_prediction_audit(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, predictions: DataFrame | str | None = None
+) -> DataFrame:
+    """Check a table of predicted pairs against the validation ratings, separately for each rating given.
+
+    ``predictions`` is a table with ``user_id``, ``profile_id`` and ``predicted``, or its path, such as a serving
+    system logs. By default they come from :func:`rating_validation_scores`. A good overall error can hide that
+    the highest ratings, which recommendations depend on, are predicted worst.
+    """
+    if predictions is None:
+        predictions = rating_validation_scores(spark, data_dir, out_dir=out_dir)
+    deliveries = data.read_deliveries(spark, data_dir).where(~data.in_training_by_clock())
+    validation = materialize(data.once_per_rating(deliveries.select(*RATING_COLUMNS)))
+    return errors_by_value(join_predictions(validation, as_table(spark, predictions)), "rating", "predicted")
+
+
 def rating_model_grid(
     spark: SparkSession,
     data_dir: str,

@@ -1,13 +1,18 @@
-"""Lists of members to recommend. Jobs that use the factor model store it as ``factors`` and score from that copy."""
+"""Lists of members to recommend.
+
+Jobs that use the factor model fit it on all ratings, store it as ``factors`` and score from that copy. Given
+``model_dir``, the ``out_dir`` of an earlier run, they use the model stored there instead of fitting one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.operators import recommend
-from fitloom.operators.factorization import FactorSettings, RatingMatrix
+from fitloom.operators.factorization import FactorModel, FactorSettings, RatingMatrix
 from fitloom.operators.ratings import PAIR, PROFILE, USER
 from fitloom.operators.search import best_matches
 from fitloom.plans.dating import data
+from fitloom.sources.tables import as_table
 from fitloom.sources.workspace import Workspace
 
 
@@ -22,17 +27,21 @@ def seeker_recommendations(
     data_dir: str,
     *,
     out_dir: str | None = None,
+    model_dir: str | None = None,
     k: int = data.LIST_LENGTH,
+    exclude_rated: bool = False,
     settings: FactorSettings = FactorSettings(),
 ) -> DataFrame:
     """Recommend to each seeker the members of the wanted gender with the highest predicted rating.
 
+    The seeker and profiles they have rated are candidates like any other, unless ``exclude_rated`` is set.
     Stores the ``recommendations``, and the requests that got none, with the reason, as ``unanswered``.
     """
     workspace = Workspace(spark, out_dir)
-    model = RatingMatrix(data.store_ratings(spark, data_dir)).factorize(settings).save(workspace)
+    model = _model(workspace, data_dir, model_dir, settings)
     requests, members = data.read_requests(spark, data_dir), data.read_members(spark, data_dir)
-    lists = workspace.write("recommendations", recommend.recommend(requests, members, model, k))
+    rated = data.read_deliveries(spark, data_dir) if exclude_rated else None
+    lists = workspace.write("recommendations", recommend.recommend(requests, members, model, k, rated))
     workspace.write("unanswered", recommend.unanswered_requests(requests, model, lists))
     return lists
 
@@ -42,11 +51,12 @@ def mutual_recommendations(
     data_dir: str,
     *,
     out_dir: str | None = None,
+    model_dir: str | None = None,
     k: int = data.LIST_LENGTH,
     settings: FactorSettings = FactorSettings(),
 ) -> DataFrame:
     """Recommend to each seeker the eligible members whom they would like and who would like them back."""
-    model = RatingMatrix(data.store_ratings(spark, data_dir)).factorize(settings).save(Workspace(spark, out_dir))
+    model = _model(Workspace(spark, out_dir), data_dir, model_dir, settings)
     return recommend.recommend_mutual(data.read_requests(spark, data_dir), data.read_members(spark, data_dir), model, k)
 
 
@@ -55,6 +65,7 @@ def all_user_recommendations(
     data_dir: str,
     *,
     out_dir: str | None = None,
+    model_dir: str | None = None,
     gender: str = "F",
     k: int = data.LIST_LENGTH,
     settings: FactorSettings = FactorSettings(),
@@ -65,16 +76,34 @@ def all_user_recommendations(
     a single Parquet row group.
     """
     workspace = Workspace(spark, out_dir)
-    ratings = data.store_ratings(spark, data_dir)
-    model = RatingMatrix(ratings).factorize(settings).save(workspace)
+    model = _model(workspace, data_dir, model_dir, settings)
     users = model.vectors(USER)
     eligible = recommend.pool_members(data.read_members(spark, data_dir), gender)
     candidates = model.vectors(PROFILE).join(eligible, "profile_id", "left_semi")
-    excluded = ratings.select(*PAIR).unionByName(users.selectExpr("user_id", "user_id AS profile_id"))
+    rated = data.read_deliveries(spark, data_dir).select(*PAIR)
+    excluded = rated.unionByName(users.selectExpr("user_id", "user_id AS profile_id"))
     lists = best_matches(users, candidates, excluded, model.rank, k)
     return workspace.write("recommendations", lists.orderBy("user_id", "rank_no"))
 
 
+def recommendation_exposure(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, lists: DataFrame | str | None = None
+) -> DataFrame:
+    """Count in how many users' lists each profile stands, to find the members who would be flooded with interest.
+
+    ``lists`` is a table that :func:`all_user_recommendations` stored, or its path. By default that job runs first.
+    """
+    if lists is None:
+        lists = all_user_recommendations(spark, data_dir, out_dir=out_dir)
+    lists = as_table(spark, lists)
+    n_users = lists.agg(F.expr("count_if(rank_no = 1)")).scalar()
+    return (
+        lists.groupBy("profile_id")
+        .agg(F.count("*").alias("n_lists"), F.expr("count_if(rank_no = 1) AS n_first"))
+        .withColumn("user_share", F.col("n_lists") / n_users)
+    )
+
+
 def seeker_popular_fallback(
     spark: SparkSession, data_dir: str, *, k: int = data.LIST_LENGTH, min_ratings: int = 5
 ) -> DataFrame:
@@ -88,3 +117,9 @@ def seeker_popular_fallback(
     members = data.read_members(spark, data_dir).join(reputations, "profile_id")
     requests, rated = data.read_requests(spark, data_dir), data.read_deliveries(spark, data_dir)
     return recommend.recommend_popular(requests, members, rated, k)
+
+
+def _model(workspace: Workspace, data_dir: str, model_dir: str | None, settings: FactorSettings) -> FactorModel:
+    if model_dir:
+        return FactorModel.load(Workspace(workspace.spark, model_dir))
+    return RatingMatrix(data.store_ratings(workspace.spark, data_dir)).factorize(settings).save(workspace)

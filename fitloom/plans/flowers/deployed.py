@@ -57,7 +57,11 @@ def flower_cluster_species(spark: SparkSession, data_dir: str, *, centers: Cente
 def flower_cluster_outliers(
     spark: SparkSession, data_dir: str, *, centers: Centers = DEPLOYED_CENTERS, k: int = 10
 ) -> DataFrame:
-    """List the points of each cluster that add most to its cost; they are often slips in measuring."""
+    """List the points of each cluster that add most to its cost; they are often slips in measuring.
+
+    Squared distances that agree to six decimals are tied, and the lower id goes first.
+    """
     assigned = assign_clusters(read_complete_flowers(spark, data_dir), centers)
-    farthest = top_k(assigned, k, [F.round("squared_distance", 6).desc(), "point_id"], within=["cluster_id"])
+    millionths = F.rint(F.col("squared_distance") * 1e6)
+    farthest = top_k(assigned, k, [millionths.desc(), "point_id"], within=["cluster_id"])
     return farthest.select("cluster_id", "rank_no", "point_id", F.sqrt("squared_distance").alias("distance"))

@@ -52,6 +52,8 @@ RATING_RECORDS = RecordFormat({"user_id": "bigint", "profile_id": "bigint", "rat
 GENDER_RECORDS = RecordFormat({"profile_id": "bigint", "gender": "string"})
 FLOWER_POINTS = PointFormat(header_marker="sepallength")
 
+TYPED_TABLES = ("subscribers", "subscribers_final", "wines", "ratings", "profiles", "seekers", "flowers")
+
 LINE_FORMATS = {
     "churn_lines": SUBSCRIBER_CSV,
     "wine_lines": WINE_CSV,

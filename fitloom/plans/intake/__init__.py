@@ -1,6 +1,6 @@
 """Jobs that check delivered text files and load them into typed tables."""
 
-from fitloom.plans.intake.audit import csv_schema_report, input_file_audit
+from fitloom.plans.intake.audit import csv_schema_report, input_file_audit, table_schema_report
 from fitloom.plans.intake.load import (
     churn_csv_ingest,
     flower_lines_ingest,
@@ -16,5 +16,6 @@ __all__ = [
     "gender_lookup_load",
     "input_file_audit",
     "rating_lines_ingest",
+    "table_schema_report",
     "wine_csv_ingest",
 ]

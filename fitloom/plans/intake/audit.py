@@ -1,12 +1,14 @@
-"""Checks to run on delivered files before anything is trained on them."""
+"""Checks to run on delivered files and tables before anything is trained on them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.operators.deliveries import audit_files, infer_file_schemas
+from fitloom.operators.profiling import describe_columns
 from fitloom.plans.common import union_named
-from fitloom.plans.inputs import LINE_FORMATS
+from fitloom.plans.inputs import LINE_FORMATS, TYPED_TABLES
 from fitloom.sources.formats import CsvFormat
 from fitloom.sources.lines import read_lines
+from fitloom.sources.tables import read_table
 
 
 def input_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,3 +29,9 @@ def csv_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
         if isinstance(layout, CsvFormat)
     }
     return union_named(schemas, "source_table")
+
+
+def table_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the columns of every typed table with their types and gaps, to catch a changed or emptied column."""
+    tables = {name: describe_columns(read_table(spark, data_dir, name)) for name in TYPED_TABLES}
+    return union_named(tables, "source_table")

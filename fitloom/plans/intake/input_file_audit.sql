@@ -41,7 +41,8 @@ WITH churn_fields AS (
     FROM (SELECT line_id, string_split(line_text, ',') AS f FROM rating_lines)
     WHERE regexp_full_match(f[1], '[ \t]*[+-]?[0-9]+[ \t]*') AND user_id IS NOT NULL
         AND regexp_full_match(f[2], '[ \t]*[+-]?[0-9]+[ \t]*') AND profile_id IS NOT NULL
-        AND regexp_full_match(f[3], '[ \t]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*') AND isfinite(rating)
+        AND regexp_full_match(f[3], '[ \t]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*')
+        AND isfinite(rating)
 ), gender_rows AS (
     SELECT line_id, TRY_CAST(f[1] AS BIGINT) AS profile_id, f[2] AS gender
     FROM (SELECT line_id, string_split(trim(line_text, ' ' || chr(9)), ',') AS f FROM gender_lines)

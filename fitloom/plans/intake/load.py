@@ -11,6 +11,7 @@ from fitloom.operators.ordering import latest_by_key
 from fitloom.operators.quarantine import screen_lines, store_screened
 from fitloom.plans.inputs import LINE_FORMATS
 from fitloom.sources.lines import read_lines
+from fitloom.sources.tables import spread
 from fitloom.sources.workspace import Workspace
 
 # Subscriber files are told apart by how their names start.
@@ -64,4 +65,4 @@ def flower_lines_ingest(spark: SparkSession, data_dir: str, *, out_dir: str | No
 
 
 def _screen(spark: SparkSession, data_dir: str, name: str, usable: Column | None) -> DataFrame:
-    return screen_lines(read_lines(spark, data_dir, name), LINE_FORMATS[name], usable)
+    return screen_lines(spread(read_lines(spark, data_dir, name), "line_id"), LINE_FORMATS[name], usable)

@@ -7,6 +7,7 @@ from fitloom.plans.wine.linear import (
     wine_confusion_matrix,
     wine_elastic_net_weights,
     wine_penalty_path,
+    wine_regression_errors,
     wine_regression_scores,
 )
 from fitloom.plans.wine.prepare import wine_indexed_features, wine_label_index, wine_train_test_split
@@ -22,6 +23,7 @@ __all__ = [
     "wine_penalty_path",
     "wine_preview",
     "wine_quality_report",
+    "wine_regression_errors",
     "wine_regression_scores",
     "wine_sampled_correlation",
     "wine_summary_by_grade",

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.draws import DEFAULT_SEED
-from fitloom.operators.metrics import class_metrics, confusion_matrix
+from fitloom.operators.metrics import class_metrics, confusion_matrix, errors_by_value
 from fitloom.operators.regression import COEFFICIENT_SCHEMA, LinearModel, elastic_net_path, fit_elastic_net
 from fitloom.plans.inputs import WINE
-from fitloom.plans.wine.prepare import TRAIN, TRAIN_SHARE, read_examples, with_split
+from fitloom.plans.wine.prepare import TEST, TRAIN, TRAIN_SHARE, read_examples, with_split
 from fitloom.sources.tables import small_table
 from fitloom.sources.workspace import Workspace
 
@@ -67,6 +67,14 @@ def wine_regression_scores(
     return wines.select("sample_id", "quality", "split_name", model.predict().alias("predicted_quality"))
 
 
+def wine_regression_errors(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, penalty: float = PENALTY
+) -> DataFrame:
+    """Break the elastic net's test error down by grade, showing how its penalty pulls rare grades to the middle."""
+    scores = wine_regression_scores(spark, data_dir, out_dir=out_dir, penalty=penalty)
+    return errors_by_value(scores.where(F.col("split_name") == TEST), "quality", "predicted_quality")
+
+
 def wine_confusion_matrix(spark: SparkSession, data_dir: str, *, model: LinearModel = DEPLOYED_MODEL) -> DataFrame:
     """Count tasted against predicted grades for a linear grading model, as a full grid."""
     matrix = confusion_matrix(_graded(spark, data_dir, model))

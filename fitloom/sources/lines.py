@@ -44,4 +44,4 @@ def number_lines(text: DataFrame, after: int = 0) -> DataFrame:
     offsets = running_totals(splits, order_by=split, amounts=["n_lines"]).select(
         *split, (F.col("running_n_lines") - F.col("last_place") + after).alias("offset")
     )
-    return landed.join(offsets, split).selectExpr("place + offset AS line_id", "file_name", "line_text")
+    return landed.join(materialize(offsets), split).selectExpr("place + offset AS line_id", "file_name", "line_text")

@@ -2,7 +2,6 @@
 
 import tempfile
 import uuid
-from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,13 +31,7 @@ def materialize(table: DataFrame) -> DataFrame:
     gives the optimizer a real size to choose joins by. The files last until the application ends.
     """
     spark = table.sparkSession
-    location = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
-    table.write.parquet(location)
-    return spark.read.schema(table.schema).parquet(location)
-
-
-@lru_cache(maxsize=4)
-def _scratch_folder(spark: SparkSession) -> SharedPath:
-    folder = SharedPath(spark, f"{shared_folder(spark)}/fitloom-scratch-{uuid.uuid4().hex}")
+    folder = SharedPath(spark, f"{shared_folder(spark)}/fitloom-scratch/{uuid.uuid4().hex}")
     folder.create_temporary_folder()
-    return folder
+    table.write.parquet(str(folder), mode="append")
+    return spark.read.schema(table.schema).parquet(str(folder))

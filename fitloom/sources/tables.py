@@ -1,6 +1,8 @@
 """Typed input tables, and model-sized tables made from Python values."""
 
+import math
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,10 @@ from pyspark.sql.types import StructType
 
 from fitloom.sources.files import SharedPath
 
+_FEW_FILES = 64
+_MIN_BYTES_PER_SPLIT = 4 * 2**20
+_MIN_BYTES_PER_PART = 2**17
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` or, failing that, ``<name>.csv``. Either may be a folder."""
@@ -27,6 +33,30 @@ def read_csv(spark: SparkSession, path: str, separator: str = ",", schema: str |
     return spark.read.csv(path, schema, sep=separator, header=True, inferSchema=schema is None, mode="FAILFAST")
 
 
+def file_sizes(table: DataFrame) -> dict[str, int]:
+    """The bytes of each file that the table reads. This asks about each in turn, so it is for few files."""
+    return {path: SharedPath(table.sparkSession, unquote(path)).size() for path in table.inputFiles()}
+
+
+def spread(table: DataFrame, key: str) -> DataFrame:
+    """Deal a compact table out over the cores, ahead of work that is heavy per row.
+
+    Spark gives each task at least a few megabytes of files, which for well-compressed text can be half a
+    million lines while the other cores idle. A table that fills the cluster by itself is not shuffled.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if len(table.inputFiles()) > min(cores // 2, _FEW_FILES):
+        return table
+    n_bytes = sum(file_sizes(table).values())
+    n_parts = min(cores, n_bytes // _MIN_BYTES_PER_PART)
+    return table.repartition(n_parts, key) if n_parts > 1.5 * math.ceil(n_bytes / _MIN_BYTES_PER_SPLIT) else table
+
+
+def as_table(spark: SparkSession, table: DataFrame | str) -> DataFrame:
+    """An argument that may be a table or the path of a Parquet one."""
+    return spark.read.parquet(table) if isinstance(table, str) else table
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few rows, such as a model's weights. Going through Arrow avoids Python workers."""
     struct = StructType.fromDDL(schema)

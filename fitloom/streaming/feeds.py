@@ -2,14 +2,13 @@
 
 import math
 from collections.abc import Callable
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from fitloom.sources.files import SharedPath
 from fitloom.sources.lines import number_lines, with_origin
-from fitloom.sources.tables import read_table
+from fitloom.sources.tables import file_sizes, read_table
 from fitloom.sources.workspace import Workspace
 
 MIN_BATCHES = 3
@@ -81,7 +80,7 @@ def _replay_name(name: str) -> str:
 
 def _cut_into_pieces(workspace: Workspace, name: str, table: DataFrame, min_batches: int) -> SharedPath:
     """Copy the table once, without a shuffle, into enough files to keep the cluster busy in every batch."""
-    source = {path: SharedPath(workspace.spark, unquote(path)).size() for path in table.inputFiles()}
+    source = file_sizes(table)
     if not workspace.has(_replay_name(name)):
         rows_per_batch = table.count() / min_batches
         cores = workspace.spark.sparkContext.defaultParallelism

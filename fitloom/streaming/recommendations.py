@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from fitloom.operators.factorization import FactorModel, FactorSettings, RatingMatrix, fold_in
 from fitloom.operators.ratings import PROFILE, RATING_COLUMNS
-from fitloom.operators.recommend import recommend
-from fitloom.operators.skew import join_lookups
+from fitloom.operators.recommend import ratings_of_seekers, recommend
 from fitloom.plans.dating import data
 from fitloom.plans.dating.stores import member_table
 from fitloom.session import run_together
@@ -75,7 +74,6 @@ def _last_fit(workspace: Workspace) -> int | None:
 
 def _with_fresh_seekers(model: FactorModel, requests: DataFrame, ratings: DataFrame, penalty: float) -> FactorModel:
     """The model's profiles, and vectors for the seekers that reflect all their ratings up to now."""
-    seekers = {"user_id": requests.select("user_id").distinct()}
-    theirs = materialize(join_lookups(ratings, "rating_id", seekers, "left_semi"))
+    theirs = materialize(ratings_of_seekers(ratings, requests))
     profiles = FactorModel(model.factors.where(F.col("side") == PROFILE), model.rank)
     return profiles.with_members(fold_in(theirs, model, penalty))

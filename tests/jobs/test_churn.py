@@ -34,7 +34,8 @@ def assert_measures_follow_from_counts(report):
         assert row.n_test == row.predicted_0 + row.predicted_1
         assert row.class_precision == pytest.approx(n_correct / max(n_predicted, 1))
         assert row.class_recall == pytest.approx(n_correct / max(row.n_test, 1))
-        assert row.accuracy * (stayed.n_test + churned.n_test) == pytest.approx(stayed.predicted_0 + churned.predicted_1)
+    accuracy = (stayed.predicted_0 + churned.predicted_1) / (stayed.n_test + churned.n_test)
+    assert stayed.accuracy == churned.accuracy == pytest.approx(accuracy)
 
 
 def by_stage(report):
@@ -197,3 +198,15 @@ def test_every_subscriber_is_either_prepared_or_quarantined(spark, data_dir, out
     assert_same_rows(prepared.collect(), expected)
     assert rows(workspace.read("quarantine").select("source_table", "row_id")) == left_out
     assert workspace.read("labelled_features").schema["features"].metadata["feature_names"] == list(CHURN.features)
+
+
+def test_alert_thresholds_count_what_each_would_flag(spark, data_dir):
+    thresholds = churn.churn_alert_thresholds(spark, data_dir, max_depth=4).collect()
+    scores = churn.churn_batch_scores(spark, data_dir, max_depth=4).dropna().toPandas()
+
+    expected = []
+    for threshold in set(scores.churn_probability):
+        flagged = scores[scores.churn_probability >= threshold].label
+        measures = flagged.mean(), flagged.sum() / scores.label.sum(), flagged.mean() / scores.label.mean()
+        expected.append((threshold, len(flagged), flagged.sum(), *measures))
+    assert_same_rows(thresholds, expected)

@@ -11,6 +11,7 @@ import pytest
 from fitloom.operators.factorization import RatingMatrix
 from fitloom.operators.quarantine import rejected
 from fitloom.plans import dating, intake
+from tests.awkward import HUGE_FIELDS, line_table
 from tests.support import (
     assert_binomial,
     assert_matches_sql,
@@ -18,6 +19,7 @@ from tests.support import (
     complete_ratings,
     factor_vectors,
     job_sql_frame,
+    ratings_per_member,
     read_frame,
     requests_with_pools,
     ridge_solution,
@@ -53,8 +55,7 @@ def test_every_member_gets_factors_that_fit_the_ratings(spark, data_dir):
     factors = dating.rating_factors(spark, data_dir)
     ratings = complete_ratings(data_dir)
 
-    expected = [(side, *count) for side in ("user", "profile") for count in ratings[f"{side}_id"].value_counts().items()]
-    assert_same_rows(factors.drop("factors").collect(), expected)
+    assert_same_rows(factors.drop("factors").collect(), ratings_per_member(ratings))
     assert rows(factors.selectExpr("size(factors)").distinct()) == [(8,)]
     assert rmse(errors(ratings, *factor_vectors(factors))) < 0.5 * ratings.rating.std()
 
@@ -179,15 +180,77 @@ def test_report_runs_from_files_to_a_numbered_list(spark, data_dir, out_dir, wor
     ((n_ratings, n_train, n_validation, n_scored, error, error_all_rows),) = {row[3:] for row in report}
     assert n_ratings == n_train + n_validation == len(ratings) and n_scored <= n_validation
     assert_binomial(n_train, n_ratings, 0.6)
-    assert error < 0.75 * ratings.rating.std()
     assert error_all_rows == pytest.approx(error * np.sqrt(n_scored / n_validation))
     assert all(rejected(workspace.read(name)).count() > 0 for name in ("rating_lines", "gender_lines"))
 
 
+def test_report_shows_the_model_beating_the_mean(spark, sample_dir):
+    ratings = job_sql_frame(intake.rating_lines_ingest, sample_dir)
+
+    assert dating.recommender_report(spark, sample_dir).first().rmse < 0.75 * ratings.rating.std()
+
+
 def test_report_is_empty_for_an_unknown_seeker(spark, awkward_dir):
     assert dating.recommender_report(spark, awkward_dir, seeker=123_456).isEmpty()
 
 
+def test_report_counts_ratings_of_any_size(spark, awkward_dir, tmp_path):
+    lines = [*read_frame(awkward_dir, "rating_lines").line_text, *(f"1,2,{huge}" for huge in HUGE_FIELDS * 3)]
+    genders = pq.read_table(f"{awkward_dir}/gender_lines.parquet")
+    data_dir = write_tables(tmp_path, rating_lines=line_table({"a.dat": lines}), gender_lines=genders)
+
+    report = dating.recommender_report(spark, data_dir).toPandas()
+
+    assert len(report) == 10 and np.isfinite(report.to_numpy()).all()
+    assert set(report.n_ratings) == {len(job_sql_frame(intake.rating_lines_ingest, data_dir))}
+
+
+def test_a_stored_model_serves_lists_without_those_already_rated(spark, awkward_dir, out_dir):
+    users, profiles = factor_vectors(dating.rating_factors(spark, awkward_dir, out_dir=out_dir))
+    ratings = complete_ratings(awkward_dir)
+
+    with patch.object(RatingMatrix, "factorize", side_effect=AssertionError("refitted")):
+        lists = dating.seeker_recommendations(spark, awkward_dir, model_dir=out_dir, exclude_rated=True)
+
+    expected = []
+    for request_id, user_id, pool in requests_with_pools(awkward_dir):
+        if user_id in users:
+            strangers = (pool & profiles.keys()) - {user_id, *ratings[ratings.user_id == user_id].profile_id}
+            scores = {member: users[user_id] @ profiles[member] for member in strangers}
+            expected += [(request_id, user_id, *best, len(strangers)) for best in top_ten(scores)]
+    assert_same_rows(lists.collect(), expected)
+
+
+def test_audit_counts_each_matched_rating_once_however_often_its_pair_is_predicted(spark, awkward_dir, as_if_huge):
+    _, validation = split_by_clock(complete_ratings(awkward_dir))
+    deliveries = spark.read.parquet(f"{awkward_dir}/ratings.parquet")
+    logged = deliveries.where("user_id <> 2").selectExpr("user_id", "profile_id", "pmod(profile_id, 9) AS predicted")
+
+    audit = dating.rating_prediction_audit(spark, awkward_dir, predictions=logged)
+
+    matched = validation[validation.user_id != 2]
+    by_rating = (matched.profile_id % 9).groupby(matched.rating)
+    expected = [(value, len(own), own.mean(), np.sqrt(((own - value) ** 2).mean())) for value, own in by_rating]
+    assert_same_rows(audit.collect(), expected)
+
+
+def test_audit_of_the_factor_model_shows_higher_predictions_for_higher_ratings(spark, sample_dir):
+    audit = dating.rating_prediction_audit(spark, sample_dir).where("n_rows >= 200").orderBy("rating").toPandas()
+
+    assert len(audit) >= 8 and audit.mean_predicted.is_monotonic_increasing
+
+
+def test_exposure_counts_the_lists_that_hold_each_profile(spark, awkward_dir, out_dir, workspace):
+    exposure = dating.recommendation_exposure(spark, awkward_dir, out_dir=out_dir).collect()
+
+    lists = workspace.read("recommendations").toPandas()
+    expected = [
+        (member, len(own), (own.rank_no == 1).sum(), len(own) / lists.user_id.nunique())
+        for member, own in lists.groupby("profile_id")
+    ]
+    assert_same_rows(exposure, expected)
+
+
 def test_buckets_spread_even_the_busiest_members(spark, data_dir, out_dir, workspace):
     dealt = dating.ratings_bucket_split(spark, data_dir, out_dir=out_dir).toPandas()
 
@@ -217,8 +280,10 @@ def test_upsert_resumes_and_ignores_a_replay(spark, awkward_dir, out_dir, worksp
 def test_an_older_delivery_does_not_replace_newer_records(spark, awkward_dir, out_dir, tmp_path):
     log = pq.read_table(f"{awkward_dir}/profiles.parquet")
     is_new = pc.field("record_id") >= 70
-    dating.profiles_upsert(spark, write_tables(tmp_path / "new", profiles=log.filter(is_new)), out_dir=out_dir)
+    newer = write_tables(tmp_path / "newer", profiles=log.filter(is_new))
+    older = write_tables(tmp_path / "older", profiles=log.filter(~is_new))
 
-    merged = dating.profiles_upsert(spark, write_tables(tmp_path / "old", profiles=log.filter(~is_new)), out_dir=out_dir)
+    dating.profiles_upsert(spark, newer, out_dir=out_dir)
+    merged = dating.profiles_upsert(spark, older, out_dir=out_dir)
 
     assert_matches_sql(merged, dating.profiles_upsert, awkward_dir)

@@ -1,10 +1,12 @@
 """What the loading jobs store, from line tables and from real text files."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from fitloom.operators.quarantine import accepted, rejected
 from fitloom.plans import intake
-from tests.support import assert_matches_sql, job_sql_frame, read_frame, rows, stopped_at
+from fitloom.plans.inputs import TYPED_TABLES
+from tests.support import assert_matches_sql, assert_same_rows, job_sql_frame, read_frame, rows, stopped_at
 
 LOADS = [
     (intake.churn_csv_ingest, "churn_lines"),
@@ -45,3 +47,17 @@ def test_text_files_load_like_their_line_table(spark, sample_dir, tmp_path):
         (tmp_path / "wine_lines" / file_name).write_text("\n".join(lines.line_text) + "\n", encoding="utf-8")
 
     assert_matches_sql(intake.wine_csv_ingest(spark, str(tmp_path)), intake.wine_csv_ingest, sample_dir)
+
+
+def test_table_report_describes_every_column(spark, data_dir):
+    report = intake.table_schema_report(spark, data_dir)
+
+    expected = []
+    for name in TYPED_TABLES:
+        table = pq.read_table(f"{data_dir}/{name}.parquet")
+        for column_no, (column_name, values) in enumerate(zip(table.column_names, table.columns), 1):
+            texts = [value for value in values.to_pylist() if isinstance(value, str)]
+            extremes = min(texts, default=None), max(texts, default=None)
+            expected.append((name, column_no, column_name, len(table), values.null_count, *extremes))
+    assert_same_rows(report.drop("data_type").collect(), expected)
+    assert ("coords", "array<double>") in rows(report.select("column_name", "data_type"))

@@ -40,7 +40,9 @@ def test_completeness_filters_reach_the_scan(spark, sample_dir):
     assert "IsNotNull(user_id)" in pushed and "LessThan(rating,Infinity)" in pushed
 
 
-@pytest.mark.parametrize("job", [dating.user_top_rated, dating.seeker_popular_fallback, flowers.flower_cluster_outliers])
+@pytest.mark.parametrize(
+    "job", [dating.user_top_rated, dating.seeker_popular_fallback, flowers.flower_cluster_outliers]
+)
 def test_groups_are_cut_to_their_best_before_the_shuffle(spark, sample_dir, job):
     plan = physical_plan(job(spark, sample_dir))
 

@@ -39,11 +39,9 @@ def assert_is_elastic_net_minimum(wines, weights, intercept, penalty):
 
 
 def best_possible_gain(wines):
-    splits = ((name, value) for name in MEASUREMENTS for value in np.unique(wines[name])[:-1])
+    splits = (wines[name] <= value for name in MEASUREMENTS for value in np.unique(wines[name])[:-1])
     labels = wines[["label"]]
-    return max(
-        gini_gain({1: labels, 2: labels[wines[name] <= value], 3: labels[wines[name] > value]}) for name, value in splits
-    )
+    return max(gini_gain({1: labels, 2: labels[goes_left], 3: labels[~goes_left]}) for goes_left in splits)
 
 
 def test_report_runs_from_files_to_models(spark, sample_dir, out_dir, workspace):
@@ -182,3 +180,12 @@ def test_sampled_correlations_are_near_those_of_the_whole_table(spark, sample_di
     assert_binomial(n_sample, len(table), 0.1)
     errors = sampled.pivot(index="column_a", columns="column_b", values="r") - table.where(np.isfinite(table)).corr()
     assert len(sampled) == 121 and (errors.abs() <= 5 / np.sqrt(n_sample)).to_numpy().mean() >= 0.9
+
+
+def test_regression_errors_break_the_test_scores_down_by_grade(spark, data_dir):
+    errors = wine.wine_regression_errors(spark, data_dir).collect()
+    scores = wine.wine_regression_scores(spark, data_dir).where("split_name = 'test'").toPandas()
+
+    by_grade = scores.groupby("quality").predicted_quality
+    expected = [(grade, len(own), own.mean(), np.sqrt(((own - grade) ** 2).mean())) for grade, own in by_grade]
+    assert_same_rows(errors, expected)

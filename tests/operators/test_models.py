@@ -24,7 +24,8 @@ def points(spark, *coords):
 
 
 def test_the_exact_path_is_where_spark_ml_converges(spark):
-    examples = spark.range(500).selectExpr("id % 17 AS a", "a + id % 5 AS b", "id % 3 AS c", "a - b / 2 + id % 2 AS label")
+    features = spark.range(500).selectExpr("id", "id % 17 AS a", "a + id % 5 AS b", "id % 3 AS c")
+    examples = features.selectExpr("*", "a - b / 2 + id % 2 AS label")
 
     (step,) = elastic_net_path(examples, THREE_FEATURES, [0.05], l1_share=0.8)
 
@@ -86,7 +87,9 @@ def test_class_metrics_agree_with_spark_ml(scored):
 def test_a_two_class_report_tests_only_rows_with_a_prediction(spark):
     table = small_table(spark, [(0, 0), (0, None), (1, 0), (1, None), (1, None)], "label int, prediction int")
 
-    assert rows(two_class_report(table, n_rows=F.lit(True))) == [(0, 2, 1, 1, 0, 0.5, 1, 0.5), (1, 3, 1, 1, 0, 0, 0, 0.5)]
+    report = two_class_report(table, n_rows=F.lit(True))
+
+    assert rows(report) == [(0, 2, 1, 1, 0, 0.5, 1, 0.5), (1, 3, 1, 1, 0, 0, 0, 0.5)]
 
 
 def test_unscored_ratings_lower_only_the_error_over_all_rows(spark):

@@ -18,7 +18,7 @@ def facts(spark):
 
 
 def largest_task_share(table) -> float:
-    sizes = [row["count"] for row in table.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    sizes = table.select(F.spark_partition_id().alias("task")).toPandas().task.value_counts()
     return max(sizes) / sum(sizes)
 
 

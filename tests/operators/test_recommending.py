@@ -10,7 +10,14 @@ from fitloom.operators.metrics import rating_errors
 from fitloom.operators.search import best_matches
 from fitloom.plans.dating.data import store_ratings
 from fitloom.sources.tables import small_table
-from tests.support import assert_same_rows, complete_ratings, factor_vectors, ridge_solution, top_ten
+from tests.support import (
+    assert_same_rows,
+    complete_ratings,
+    factor_vectors,
+    ratings_per_member,
+    ridge_solution,
+    top_ten,
+)
 
 RANK = 4
 
@@ -23,8 +30,7 @@ def ratings(spark, awkward_dir):
 def assert_fits(model, ratings, awkward_dir):
     """Every member has one vector, the fit is close, and the users are exactly optimal for the profiles."""
     frame = complete_ratings(awkward_dir)
-    counts = [(side, *count) for side in ("user", "profile") for count in frame[f"{side}_id"].value_counts().items()]
-    assert_same_rows(model.factors.drop("factors").collect(), counts)
+    assert_same_rows(model.factors.drop("factors").collect(), ratings_per_member(frame))
     assert model.predict(ratings).agg(*rating_errors(F.col("predicted"))).first().rmse < 0.25 * frame.rating.std()
     users, profiles = factor_vectors(model.factors)
     for user_id, own in frame.groupby("user_id"):

@@ -93,7 +93,12 @@ def test_alerts_equal_batch_scores_of_the_saved_tree(spark, data_dir, out_dir, w
     assert alerts.count() == len(complete_rows(read_frame(data_dir, "subscribers_final").assign(churn=False), CHURN))
     quarantined = rejected(spark.read.parquet(f"{out_dir}/alerts"))
     assert_same_rows(quarantined.select("record.*").collect(), final.join(alerts, "row_id", "left_anti").collect())
-    rates = alerts.join(final, "row_id").toPandas().groupby("churn").alert.mean()
+
+
+def test_alerts_catch_most_churners_and_few_stayers(spark, sample_dir):
+    alerts = streaming.stream_churn_alerts(spark, sample_dir).toPandas()
+
+    rates = alerts.merge(read_frame(sample_dir, "subscribers_final")).groupby("churn").alert.mean()
     assert rates[True] >= 0.5 and rates[False] <= 0.3
 
 

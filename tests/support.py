@@ -93,8 +93,13 @@ def squared_distances(points, centers) -> np.ndarray:
 
 def factor_vectors(factors) -> list[dict[int, np.ndarray]]:
     """The users' and the profiles' vectors by id."""
-    members = factors.collect()
-    return [{row.member_id: np.array(row.factors) for row in members if row.side == side} for side in ("user", "profile")]
+    members, sides = factors.collect(), ("user", "profile")
+    return [{row.member_id: np.array(row.factors) for row in members if row.side == side} for side in sides]
+
+
+def ratings_per_member(ratings: pd.DataFrame) -> list[tuple]:
+    """Side, id and number of ratings of every user and profile."""
+    return [(side, *count) for side in ("user", "profile") for count in ratings[f"{side}_id"].value_counts().items()]
 
 
 def ridge_solution(ratings: pd.DataFrame, profiles: dict[int, np.ndarray], penalty: float = 0.1) -> np.ndarray:

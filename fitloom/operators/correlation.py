@@ -62,7 +62,8 @@ def correlation_matrix(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n_pairs`` and ``r`` for every ordered pair ``column_a``, ``column_b``. ``r`` is null if a side is constant."""
     cells = [(x, y, min(i, j), max(i, j)) for i, x in enumerate(columns) for j, y in enumerate(columns)]
     grid = small_table(table.sparkSession, cells, "column_a string, column_b string, a bigint, b bigint")
-    return grid.join(_correlations(table, columns), ["a", "b"], "left").selectExpr(
+    one_row_per_pair = _correlations(table, columns)
+    return grid.join(F.broadcast(one_row_per_pair), ["a", "b"], "left").selectExpr(
         "column_a", "column_b", "coalesce(n, 0) AS n_pairs", "r"
     )
 

@@ -60,7 +60,7 @@ class FactorModel:
 
     @classmethod
     def load(cls, workspace: Workspace, name: str = "factors") -> FactorModel:
-        return cls(workspace.read(name), workspace.latest(name).manifest["rank"])
+        return cls(workspace.read(name), workspace.require(name).manifest["rank"])
 
     def save(self, workspace: Workspace, name: str = "factors", **notes: int) -> FactorModel:
         """Store the model and return the stored copy, so that all scores come from the published factors."""

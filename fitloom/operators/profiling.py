@@ -71,9 +71,9 @@ def name_at(columns: Sequence[str], position: str = "position") -> Column:
 
 
 def per_column(results: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace ``position`` by ``column_name``, adding a row of nulls for each column that has no result."""
+    """Replace ``position`` by ``column_name``, given at most one row per column. Missing rows become nulls."""
     names = small_table(results.sparkSession, enumerate(columns), "position int, column_name string")
-    return names.join(results, "position", "left").drop("position")
+    return names.join(F.broadcast(results), "position", "left").drop("position")
 
 
 def column_statistics(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -106,7 +106,8 @@ def summarize_groups(table: DataFrame, columns: Sequence[str], group: str) -> Da
 def quantile_edges(table: DataFrame, columns: Sequence[str], n_bins: int) -> DataFrame:
     """The ``n_bins - 1`` values that cut each column into about equally filled bins.
 
-    Tasks' sketches are merged in two steps, so that no task has to read one sketch per input split.
+    Tasks' sketches are merged in two steps, so that no task has to read one sketch per input split. The
+    sketches are randomized: on large tables two runs may pick slightly different edges.
     """
     shares = F.lit([edge_no / n_bins for edge_no in range(1, n_bins)])
     sketches = (

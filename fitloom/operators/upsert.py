@@ -33,16 +33,18 @@ def merge_log(
     """Merge a log into a table, in batches of rising ``sequence``, and return the table.
 
     Batches are named after the log's content. A stopped run therefore continues with the first batch it
-    had not finished, while a different log is merged in full on top of what is stored.
+    had not finished, while a different log is merged in full on top of what is stored. The first log
+    ends up as one plain Parquet folder; later ones add parts and leave it as it is.
     """
     lowest, highest, digest = log.agg(F.min(sequence), F.max(sequence), fingerprint()).first()
     lowest, highest = lowest or 0, highest or 0
     cuts = [lowest + (highest - lowest) * number // n_batches for number in range(1, n_batches)]
 
+    is_first_log = all(batch_id.startswith(digest) for batch_id in table.batch_ids())
     quarantine.add(digest, incomplete_rows(log, usable))
     for number, (after, through) in enumerate(pairwise([None, *cuts, highest]), 1):
         batch = log.where(usable & (F.col(sequence) <= through))
         if after is not None:
             batch = batch.where(F.col(sequence) > after)
-        table.add(f"{digest} {number}/{n_batches}", batch, compact=number == n_batches)
+        table.add(f"{digest} {number}/{n_batches}", batch, compact=is_first_log and number == n_batches)
     return table.read()

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 
 from fitloom.sources.workspace import Version, Workspace
 
-_PARTS_PER_FOLD = 4
-
-Part = tuple[str, int]
+_FOLD_RATIO = 2
 
 
 class BatchTable:
@@ -17,9 +15,9 @@ class BatchTable:
     ``combine`` reduces rows to one per key, for instance by keeping the newest or adding up totals. It
     must accept its own output, so that rows can be reduced in any grouping.
 
-    A batch is stored as a part of its own and the parts are combined on reading, so a small batch never
-    rewrites a large table. Whenever four parts hold equally many batches they are folded into one: the
-    number of parts, and how often a row is rewritten, both stay logarithmic in the number of batches.
+    A batch is stored as a part of its own under ``<name>/parts`` and the parts are combined on reading, so a
+    small batch never rewrites a large table. A part is folded together with all later ones once they hold
+    twice its bytes. The number of parts, and how often a row is rewritten, thus grow only logarithmically.
     """
 
     def __init__(
@@ -30,63 +28,58 @@ class BatchTable:
         partition_by: Sequence[str] = (),
     ):
         self._workspace = workspace
-        self._name = name
+        self._output = f"{name}/parts"
         self._combine = combine
         self._partition_by = partition_by
 
-    def exists(self) -> bool:
-        """Whether any batch has been added."""
-        return self._workspace.has(self._name)
+    def batch_ids(self) -> list[int | str]:
+        """The batches that have been added, oldest first."""
+        newest = self._workspace.latest(self._output)
+        return newest.manifest["batch_ids"] if newest else []
 
     def add(self, batch_id: int | str, rows: DataFrame, compact: bool = False) -> None:
-        """Add a batch, unless it is there already. ``compact`` leaves the whole table in one folder."""
-        version = self._workspace.latest(self._name)
-        batches = version.manifest["batches"] if version else []
-        if batch_id in batches:
+        """Add a batch, unless it is there already. ``compact`` leaves the whole table in one part."""
+        newest = self._workspace.latest(self._output)
+        batch_ids, sizes = [], {}
+        if newest:
+            batch_ids = newest.manifest["batch_ids"]
+            sizes = {**newest.manifest["older_parts"], newest.name: newest.folder.size()}
+        if batch_id in batch_ids:
             return
-        parts = _parts(version) if version else []
-        n_kept = 0 if compact else _count_unfolded(parts) if self._combine else len(parts)
-        kept, folded = parts[:n_kept], parts[n_kept:]
+
+        folded = list(sizes) if compact else _outgrown_parts(sizes) if self._combine else []
         if folded:
-            rows = rows.unionByName(self._scan(version, folded))
+            rows = rows.unionByName(self._scan(newest, folded))
         self._workspace.write(
-            self._name,
+            self._output,
             self._combine(rows) if self._combine else rows,
             self._partition_by,
-            batches=[*batches, batch_id],
-            older_parts=kept,
-            n_batches=1 + sum(n_batches for _, n_batches in folded),
+            batch_ids=[*batch_ids, batch_id],
+            older_parts={part: size for part, size in sizes.items() if part not in folded},
         )
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current table. ``narrow`` may select rows by key before the parts are combined."""
-        version = self._workspace.latest(self._name)
-        if version is None:
-            raise FileNotFoundError(f"No batch has been added to {self._name!r} yet")
-        parts = _parts(version)
-        rows = narrow(self._scan(version, parts))
-        return self._combine(rows) if self._combine and len(parts) > 1 else rows
+        newest = self._workspace.require(self._output)
+        older_parts = newest.manifest["older_parts"]
+        rows = narrow(self._scan(newest, [*older_parts, newest.name]))
+        return self._combine(rows) if self._combine and older_parts else rows
 
     def read_newest_part(self) -> DataFrame:
         """The rows that were written last. In an append-only table they are the newest batch."""
-        return self._workspace.read(self._name)
+        return self._workspace.read(self._output)
 
-    def _scan(self, version: Version, parts: Sequence[Part]) -> DataFrame:
-        folders = [f"{self._workspace.root}/{self._name}/{part}" for part, _ in parts]
-        reader = self._workspace.spark.read.schema(version.schema).option("ignoreInvalidPartitionPaths", True)
+    def _scan(self, newest: Version, parts: Sequence[str]) -> DataFrame:
+        folders = [f"{self._workspace.root}/{self._output}/{part}" for part in parts]
+        reader = self._workspace.spark.read.schema(newest.schema).option("ignoreInvalidPartitionPaths", True)
         return reader.parquet(*folders)
 
 
-def _parts(version: Version) -> list[Part]:
-    """Folder name and number of batches of every part of the table, oldest first."""
-    return [*map(tuple, version.manifest["older_parts"]), (version.name, version.manifest["n_batches"])]
-
-
-def _count_unfolded(parts: Sequence[Part]) -> int:
-    """How many of the oldest parts stay as they are when one more batch arrives."""
-    sizes = [n_batches for _, n_batches in parts]
-    peers, size = _PARTS_PER_FOLD - 1, 1
-    while sizes[-peers:] == [size] * peers:
-        del sizes[-peers:]
-        size *= _PARTS_PER_FOLD
-    return len(sizes)
+def _outgrown_parts(sizes: dict[str, int]) -> list[str]:
+    """Given the parts' bytes, oldest first: the oldest part that its successors have outgrown, and those."""
+    later_bytes = sum(sizes.values())
+    for position, size in enumerate(sizes.values()):
+        later_bytes -= size
+        if later_bytes >= _FOLD_RATIO * size:
+            return list(sizes)[position:]
+    return []

@@ -58,6 +58,13 @@ class Workspace:
                 return Version(version, folder, json.loads(manifest.read_text()))
         return None
 
+    def require(self, name: str) -> Version:
+        """The newest finished version of an output that must exist."""
+        version = self.latest(name)
+        if version is None:
+            raise FileNotFoundError(f"{self.root} holds no finished output named {name!r}")
+        return version
+
     def has(self, name: str) -> bool:
         return self.latest(name) is not None
 
@@ -72,21 +79,21 @@ class Workspace:
         return self._table(self._publish(name, lambda folder: writer.parquet(str(folder)), manifest))
 
     def read(self, name: str) -> DataFrame:
-        return self._table(self._require(name))
+        return self._table(self.require(name))
 
     def write_text(self, name: str, text: str) -> None:
         """Store a short text for people to read."""
         self._publish(name, lambda folder: (folder / _TEXT_FILE).create_text(text), {})
 
     def read_text(self, name: str) -> str:
-        return (self._require(name).folder / _TEXT_FILE).read_text()
+        return (self.require(name).folder / _TEXT_FILE).read_text()
 
     def write_json(self, name: str, content: Any) -> None:
         """Store a model-sized value, such as cluster centers, without starting a Spark job."""
         self._publish(name, lambda folder: None, {"content": content})
 
     def read_json(self, name: str) -> Any:
-        return self._require(name).manifest["content"]
+        return self.require(name).manifest["content"]
 
     def resume(self, name: str, inputs: Any, step: Callable[[], Any]) -> Any:
         """The JSON result of a step: as an earlier run stored it for equal ``inputs``, or else computed and stored."""
@@ -100,7 +107,7 @@ class Workspace:
         self._publish(name, lambda folder: model.save(str(folder)), {})
 
     def load_model(self, name: str, model_class: type[MLReadable]) -> Any:
-        return model_class.load(str(self._require(name).folder))
+        return model_class.load(str(self.require(name).folder))
 
     def _attempts(self, name: str) -> list[str]:
         return [child for child in (self.root / name).child_names() if _VERSION_NAME.fullmatch(child)]
@@ -113,11 +120,5 @@ class Workspace:
         (folder / _MANIFEST).create_text(json.dumps(manifest))
         return Version(version, folder, manifest)
 
-    def _require(self, name: str) -> Version:
-        version = self.latest(name)
-        if version is None:
-            raise FileNotFoundError(f"{self.root} holds no finished output named {name!r}")
-        return version
-
     def _table(self, version: Version) -> DataFrame:
         return self.spark.read.schema(version.schema).parquet(str(version.folder))

@@ -49,7 +49,7 @@ def stream_gender_counts(
         changes = lines.select("profile_id", "gender", "line_id")
         mentioned = changes.select("profile_id").distinct()
         before = changes.limit(0)
-        if lookup.exists():
+        if lookup.batch_ids():
             before = lookup.read(lambda rows: rows.join(mentioned, "profile_id", "left_semi"))
         after = latest_by_key(before.unionByName(changes), ["profile_id"], ["line_id"])
         moves = after.selectExpr("gender", "1L AS n_members").union(before.selectExpr("gender", "-1L"))

@@ -25,7 +25,7 @@ class SeenIds:
     def new_rows(self, batch: DataFrame) -> DataFrame:
         """One row for each id of the batch that has not been remembered yet."""
         once_each = batch.dropDuplicates([self._key])
-        if not self._words.exists():
+        if not self._words.batch_ids():
             return once_each
         lowest, highest = batch.agg(F.min(self._word_no), F.max(self._word_no)).first()
         words = self._words.read(lambda rows: rows.where(F.col("word_no").between(lowest or 0, highest or 0)))

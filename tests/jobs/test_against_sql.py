@@ -3,33 +3,18 @@
 import pytest
 
 from fitloom.catalog import JOBS, equivalent_sql
-from fitloom.plans import churn, dating
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, running_ahead
 
 JOBS_WITH_SQL = [job for job in JOBS.values() if equivalent_sql(job)]
 
 
-@pytest.mark.parametrize("job", JOBS_WITH_SQL)
-def test_job_matches_its_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), job, data_dir)
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def comparisons(spark, request):
+    folder = request.getfixturevalue(request.param)
+    with running_ahead(lambda job: assert_matches_sql(job(spark, folder), job, folder), JOBS_WITH_SQL) as outcomes:
+        yield outcomes
 
 
 @pytest.mark.parametrize("job", JOBS_WITH_SQL)
-def test_job_matches_its_sql_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), job, empty_dir)
-
-
-@pytest.mark.parametrize(
-    "job",
-    [
-        churn.churn_best_splits,
-        churn.churn_final_set_shift,
-        dating.rating_baseline_pairs,
-        dating.rating_baseline_rmse,
-        dating.ratings_split_coverage,
-        dating.seeker_candidate_pairs,
-        dating.seeker_popular_fallback,
-    ],
-)
-def test_job_matches_its_sql_when_nothing_can_be_broadcast(spark, awkward_dir, as_if_huge, job):
-    assert_matches_sql(job(spark, awkward_dir), job, awkward_dir)
+def test_job_matches_its_sql(comparisons, job):
+    comparisons[job].result()

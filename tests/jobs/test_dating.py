@@ -11,6 +11,7 @@ import pytest
 from fitloom.operators.factorization import RatingMatrix
 from fitloom.operators.quarantine import rejected
 from fitloom.plans import dating, intake
+from fitloom.sources.batch_table import BatchTable
 from tests.awkward import HUGE_FIELDS, line_table
 from tests.support import (
     assert_binomial,
@@ -272,9 +273,9 @@ def test_upsert_resumes_and_ignores_a_replay(spark, awkward_dir, out_dir, worksp
 
     assert_matches_sql(job(spark, awkward_dir, out_dir=out_dir), job, awkward_dir)
     assert_matches_sql(job(spark, awkward_dir, out_dir=out_dir), job, awkward_dir)
-    assert workspace.latest(table).name == "v00000004"
+    assert workspace.latest(f"{table}/parts").name == "v00000004"
     assert_matches_sql(job(spark, awkward_dir, out_dir=out_dir, n_batches=5), job, awkward_dir)
-    assert workspace.read("quarantine").distinct().count() == n_unusable
+    assert BatchTable(workspace, "quarantine").read().distinct().count() == n_unusable
 
 
 def test_an_older_delivery_does_not_replace_newer_records(spark, awkward_dir, out_dir, tmp_path):

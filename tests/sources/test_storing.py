@@ -1,5 +1,6 @@
 """Workspaces, batch tables and scratch space."""
 
+import math
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -56,10 +57,22 @@ def test_batches_count_once_and_are_folded_into_few_parts(spark, workspace):
         totals.add(batch_id, spark.range(1, numPartitions=1).selectExpr(f"{batch_id % 2} AS key", "1L AS n"))
 
     assert rows(totals.read()) == [(0, 9), (1, 9)]
-    assert len({Path(file).parent for file in totals.read().inputFiles()}) == 3
+    assert len({Path(file).parent for file in totals.read().inputFiles()}) <= math.log(18, 1.5)
     assert rows(totals.read(lambda table: table.where("key = 1"))) == [(1, 9)]
 
 
+def test_small_batches_leave_a_large_part_untouched(spark, workspace):
+    totals = totals_table(workspace, "totals", "key", n="sum")
+    totals.add("load", spark.range(50_000).selectExpr("id AS key", "1L AS n"))
+    loaded = set(totals.read().inputFiles())
+
+    for batch_id in range(5):
+        totals.add(batch_id, spark.range(1).selectExpr("id AS key", "1L AS n"))
+
+    assert loaded < set(totals.read().inputFiles())
+    assert rows(totals.read().where("n > 1")) == [(0, 6)]
+
+
 def test_an_append_only_table_keeps_repeated_rows_of_different_batches(spark, workspace):
     log = BatchTable(workspace, "log")
     for batch_id in ("a", "b", "a"):

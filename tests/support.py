@@ -1,6 +1,8 @@
 """Helpers for working out expected results without Spark, comparing them, and interrupting jobs."""
 
 import math
+import re
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -146,13 +148,23 @@ def physical_plan(table) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def running_ahead(step, cases):
+    """Start the step for every case, a few at a time, and give each case's future. Tiny jobs mostly wait."""
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {case: pool.submit(step, case) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 @contextmanager
 def stopped_at(output: str, version: int = 1):
     """Expect the job inside to die after writing that version of an output, just before committing it."""
     create_text = SharedPath.create_text
 
     def create_or_stop(path, text):
-        if f"/{output}/v{version:08d}/" in str(path):
+        if re.search(f"/{output}(/parts)?/v{version:08d}/", str(path)):
             raise RuntimeError("simulated stop")
         create_text(path, text)
 

@@ -5,7 +5,7 @@ Every column is described by its own finite values; null, NaN and infinite ones
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
@@ -38,20 +38,18 @@ def describe_schema(table: DataFrame) -> DataFrame:
 
 def describe_columns(table: DataFrame) -> DataFrame:
     """One row per column of any type: its place, name and type, its nulls and, for text, its first and last value."""
-    no_text = F.lit(None).cast("string")
-    descriptions = [
-        F.struct(
-            F.lit(no).alias("column_no"),
-            F.lit(name).alias("column_name"),
-            F.lit(data_type).alias("data_type"),
-            F.expr("count(*) AS n_rows"),
-            F.expr(f"count(*) - count({quoted(name)}) AS n_null"),
-            (F.min(quoted(name)) if data_type == "string" else no_text).alias("min_text"),
-            (F.max(quoted(name)) if data_type == "string" else no_text).alias("max_text"),
-        )
-        for no, (name, data_type) in enumerate(table.dtypes, 1)
-    ]
-    return table.agg(F.array(*descriptions).alias("columns")).select(F.inline("columns"))
+    measures = []
+    for name, data_type in table.dtypes:
+        first, last = (f"{end}({quoted(name)})" if data_type == "string" else "string(NULL)" for end in ("min", "max"))
+        measures.append(f"struct(count(*) - count({quoted(name)}) AS n_null, {first} AS min_text, {last} AS max_text)")
+    totals = table.selectExpr("count(*) AS n_rows", f"array({', '.join(measures)}) AS measures")
+    return totals.selectExpr("n_rows", "posexplode(measures) AS (position, measured)").select(
+        (F.col("position") + 1).alias("column_no"),
+        name_at(table.columns).alias("column_name"),
+        name_at([data_type for _, data_type in table.dtypes]).alias("data_type"),
+        "n_rows",
+        "measured.*",
+    )
 
 
 def fingerprint() -> Column:
@@ -76,31 +74,44 @@ def per_column(results: DataFrame, columns: Sequence[str]) -> DataFrame:
     return names.join(F.broadcast(results), "position", "left").drop("position")
 
 
-def column_statistics(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The summary of each column by ``position``, in one aggregation that also works on a stream."""
-    return stack_values(table, columns).groupBy("position").agg(*_value_statistics())
-
-
-def name_statistics(statistics: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Turn :func:`column_statistics` into one row for every ``column_name``."""
+def summarize(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per column: counts of values and gaps, mean, sample standard deviation, minimum and maximum."""
+    statistics = stack_values(table, columns).groupBy("position").agg(*_value_statistics())
     return per_column(statistics, columns).fillna(0, ["n_values", "n_missing"])
 
 
-def summarize(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column: counts of values and gaps, mean, sample standard deviation, minimum and maximum."""
-    return name_statistics(column_statistics(table, columns), columns)
+def pool_summaries(summaries: DataFrame) -> DataFrame:
+    """Merge summaries of separate sets of rows into what :func:`summarize` gives for all of them together.
+
+    A column's scatter is that within the sets plus that between their means, which loses no precision.
+    """
+    same_column = Window.partitionBy("column_name")
+    mean = F.try_divide(F.expr("sum(n_values * mean_value)").over(same_column), F.sum("n_values").over(same_column))
+    scatter = "(n_values - 1) * pow(coalesce(stddev_value, 0), 2) + n_values * pow(mean_value - pooled_mean, 2)"
+    return (
+        summaries.withColumn("pooled_mean", mean)
+        .groupBy("column_name")
+        .agg(
+            F.expr("sum(n_values) AS n_values"),
+            F.expr("sum(n_missing) AS n_missing"),
+            F.expr("max(pooled_mean) AS mean_value"),
+            F.expr(f"sqrt(try_divide(sum({scatter}), sum(n_values) - 1)) AS stddev_value"),
+            F.expr("min(min_value) AS min_value"),
+            F.expr("max(max_value) AS max_value"),
+        )
+    )
 
 
 def summarize_groups(table: DataFrame, columns: Sequence[str], group: str) -> DataFrame:
     """Summarize each column per group and, on the rows where ``overall`` is true, over the whole table.
 
-    The table is read once: the overall rows are pooled from the groups' moments.
+    The table is read once: the overall rows are pooled from those of the groups.
     """
-    cells = stack_values(table, columns, keep=[group])
-    per_group = materialize(cells.groupBy(quoted(group), "position").agg(*_value_statistics()))
-    overall = name_statistics(_pool_statistics(per_group), columns).withColumn("overall", F.lit(True))
-    named = per_group.withColumns({"column_name": name_at(columns), "overall": F.lit(False)}).drop("position")
-    return named.unionByName(overall, allowMissingColumns=True)
+    statistics = stack_values(table, columns, keep=[group]).groupBy(quoted(group), "position").agg(*_value_statistics())
+    per_group = materialize(statistics.withColumn("column_name", name_at(columns)).drop("position"))
+    of_no_rows = summarize(table.limit(0), columns)
+    overall = pool_summaries(per_group.drop(group).unionByName(of_no_rows)).withColumn("overall", F.lit(True))
+    return per_group.withColumn("overall", F.lit(False)).unionByName(overall, allowMissingColumns=True)
 
 
 def quantile_edges(table: DataFrame, columns: Sequence[str], n_bins: int) -> DataFrame:
@@ -162,21 +173,3 @@ def _value_statistics() -> list[Column]:
         F.count_if(F.isnull("value")).alias("n_missing"),
         *(measure("value").alias(name) for measure, name in zip(measures, STATISTICS)),
     ]
-
-
-def _pool_statistics(per_group: DataFrame) -> DataFrame:
-    """Merge the groups' statistics per column. The scatter is that within the groups plus that between them."""
-    pooled_mean = "sum(n_values * mean_value) OVER (PARTITION BY position) / sum(n_values) OVER (PARTITION BY position)"
-    scatter = "(n_values - 1) * pow(coalesce(stddev_value, 0), 2) + n_values * pow(mean_value - pooled_mean, 2)"
-    return (
-        per_group.withColumn("pooled_mean", F.when(F.col("n_values") > 0, F.expr(pooled_mean)))
-        .groupBy("position")
-        .agg(
-            F.expr("sum(n_values) AS n_values"),
-            F.expr("sum(n_missing) AS n_missing"),
-            F.expr("max(pooled_mean) AS mean_value"),
-            F.expr(f"sqrt(try_divide(sum({scatter}), sum(n_values) - 1)) AS stddev_value"),
-            F.expr("min(min_value) AS min_value"),
-            F.expr("max(max_value) AS max_value"),
-        )
-    )

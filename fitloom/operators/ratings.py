@@ -72,9 +72,11 @@ def join_predictions(ratings: DataFrame, predictions: DataFrame) -> DataFrame:
     """
     pair_hash = F.xxhash64(*(F.col(key).cast("bigint") for key in PAIR)).alias("pair_hash")
     once_per_pair = predictions.groupBy(*PAIR).agg(F.avg("predicted").alias("predicted"))
-    lookup = materialize(once_per_pair.select(pair_hash, F.struct(*PAIR).alias("pair"), "predicted"))
+    own_ids = (F.col(key).alias(f"predicted_{key}") for key in PAIR)
+    lookup = materialize(once_per_pair.select(pair_hash, *own_ids, "predicted"))
     joined = join_lookups(ratings.select("*", pair_hash), "rating_id", {"pair_hash": lookup})
-    return joined.where(F.struct(*PAIR) == F.col("pair")).select(*ratings.columns, "predicted")
+    same_pair = " AND ".join(f"{key} = predicted_{key}" for key in PAIR)
+    return joined.where(same_pair).select(*ratings.columns, "predicted")
 
 
 @dataclass(frozen=True)

@@ -3,9 +3,9 @@
 A user ``u`` can score a candidate ``v`` no higher than ``|u| * |v|``, so only candidates with long vectors can
 be anyone's favourites (Teflioudi, Gemulla and Mykytiuk, "LEMP", SIGMOD 2015):
 
-1. Every user is scored against the few thousand longest candidates.
-2. A user's k-th best score so far gives the least length that could still match it. The users for whom
-   shorter candidates remain in the running are scored against just those.
+1. Every user is scored against a first tier of candidates, the few thousand longest.
+2. A user's k-th best score so far gives the least length that could still match it. Only the users for whom
+   shorter candidates remain in the running go on to the next, larger tier, and meet just those candidates.
 
 Lengths are rounded down to shells. Users are dealt into groups and candidates into blocks, both of bounded
 size, and one task multiplies one group with one block. How much is skipped depends on how much the lengths
@@ -29,6 +29,7 @@ from fitloom.sources.tables import small_table
 _MATCH_SCHEMA = "user_id bigint, rank_no int, profile_id bigint, score double"
 _SHELLS_PER_MEAN_LENGTH = 128
 _N_SHELLS = 512
+_TIER_GROWTH = 16
 _USERS_PER_GROUP = 4096
 _USERS_PER_PRODUCT = 32
 _ROUNDING_SLACK = 1e-9
@@ -44,8 +45,9 @@ def best_matches(
     """
     candidates = materialize(candidates.withColumn("length", _length("profile_factors", rank)))
     mean_length = candidates.agg(F.avg("length")).first()[0]
+    best = small_table(users.sparkSession, [], _MATCH_SCHEMA)
     if mean_length is None:
-        return small_table(users.sparkSession, [], _MATCH_SCHEMA)
+        return best
 
     def shell(length: Column) -> Column:
         unclipped = length * (_SHELLS_PER_MEAN_LENGTH / (mean_length or 1.0))
@@ -53,24 +55,30 @@ def best_matches(
 
     candidates = candidates.withColumn("shell", shell(F.col("length")))
     sizes = _shell_sizes(candidates)
-    is_outer = np.cumsum(sizes[::-1])[::-1] - sizes < block_size
-    lowest_outer = int(is_outer.argmax())
-
-    everyone = users.withColumns({"shell": F.lit(lowest_outer), "bar": F.lit(-math.inf)})
-    matches = _search(everyone, candidates, sizes * is_outer, excluded, k, block_size)
-    if sizes[~is_outer].any():
-        matches = materialize(matches)
-        bars = matches.where(F.col("rank_no") == k).groupBy("user_id").agg(F.max("score").alias("bar"))
-        shortest_useful = F.try_divide(F.col("bar") * (1 - _ROUNDING_SLACK), _length("user_factors", rank))
-        unsettled = materialize(
-            users.join(bars, "user_id", "left")
+    waiting = users.withColumns({"shell": F.lit(0), "bar": F.lit(-math.inf)})
+    shortest_useful = F.try_divide(F.col("bar") * (1 - _ROUNDING_SLACK), _length("user_factors", rank))
+    tier_size = block_size
+    while True:
+        in_tier = np.cumsum(sizes[::-1])[::-1] - sizes < tier_size
+        found = _search(waiting, candidates, sizes * in_tier, excluded, k, block_size)
+        best = top_k(best.unionByName(found), k, [F.desc("score"), "profile_id"], within=["user_id"])
+        sizes, tier_size = sizes * ~in_tier, tier_size * _TIER_GROWTH
+        if not sizes.any():
+            return best
+
+        best = materialize(best)
+        bars = best.where(F.col("rank_no") == k).selectExpr("user_id", "score AS bar")
+        waiting = materialize(
+            waiting.drop("bar")
+            .join(bars, "user_id", "left")
             .fillna(-math.inf, ["bar"])
             .withColumn("shell", shell(shortest_useful))
-            .where(F.col("shell") < lowest_outer)
+            .where(F.col("shell") <= int(np.flatnonzero(sizes)[-1]))
         )
-        theirs = join_lookups(excluded, "profile_id", {"user_id": unsettled.select("user_id")}, "left_semi")
-        matches = matches.unionByName(_search(unsettled, candidates, sizes * ~is_outer, theirs, k, block_size))
-    return top_k(matches, k, [F.desc("score"), "profile_id"], within=["user_id"])
+        if waiting.isEmpty():
+            return best
+        still_waiting = {"user_id": waiting.select("user_id")}
+        excluded = materialize(join_lookups(excluded, "profile_id", still_waiting, "left_semi"))
 
 
 def _length(vector: str, rank: int) -> Column:

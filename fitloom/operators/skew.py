@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
@@ -23,10 +23,6 @@ _MAX_HOT_KEYS = 100_000
 _WORD_BYTES = 8
 
 
-def setting(spark: SparkSession, name: str) -> int:
-    return int(spark.conf.get(name, str(_DEFAULTS[name])))
-
-
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table of numbers, strings and arrays of numbers, and tell whether it may be broadcast."""
     sizes = [str(_WORD_BYTES * (len(table.columns) + 1))]
@@ -36,12 +32,12 @@ def fits_broadcast(table: DataFrame) -> bool:
         elif isinstance(field.dataType, ArrayType):
             sizes.append(f"{_WORD_BYTES} * coalesce(array_size({quoted(field.name)}) + 2, 0)")
     n_bytes = table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
-    return n_bytes <= setting(table.sparkSession, BROADCAST_BYTES)
+    return n_bytes <= _setting(table.sparkSession, BROADCAST_BYTES)
 
 
 def shard_count(spark: SparkSession, n_rows: Column) -> Column:
     """Into how many shards a key with that many rows is cut."""
-    return F.ceil(n_rows / setting(spark, ROWS_PER_SHARD)).cast("int")
+    return F.ceil(n_rows / _setting(spark, ROWS_PER_SHARD)).cast("int")
 
 
 class HotKeys:
@@ -111,3 +107,7 @@ def join_pools(requests: DataFrame, members: DataFrame, pool: str, member_key: s
     copied = requests.withColumn("pool_part", F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1))))
     # The optimizer does not see how much the copying adds, and might broadcast the copies.
     return dealt.join(copied.hint("merge"), [pool, "pool_part"]).drop("pool_part")
+
+
+def _setting(spark: SparkSession, name: str) -> int:
+    return int(spark.conf.get(name, str(_DEFAULTS[name])))

@@ -72,8 +72,8 @@ def all_user_recommendations(
 ) -> DataFrame:
     """Precompute for every user the best profiles of one gender, other than their own, that they have not rated.
 
-    The search is exact. ``recommendations`` is stored in order of user, so reading one user's list touches
-    a single Parquet row group.
+    The search is exact. ``recommendations`` is stored in order of user, so a user's list lies in one file and
+    a filter on ``user_id`` skips the others.
     """
     workspace = Workspace(spark, out_dir)
     model = _model(workspace, data_dir, model_dir, settings)
@@ -83,7 +83,8 @@ def all_user_recommendations(
     rated = data.read_deliveries(spark, data_dir).select(*PAIR)
     excluded = rated.unionByName(users.selectExpr("user_id", "user_id AS profile_id"))
     lists = best_matches(users, candidates, excluded, model.rank, k)
-    return workspace.write("recommendations", lists.orderBy("user_id", "rank_no"))
+    by_user = lists.repartitionByRange("user_id").sortWithinPartitions("user_id", "rank_no")
+    return workspace.write("recommendations", by_user)
 
 
 def recommendation_exposure(

@@ -63,8 +63,10 @@ def recommender_report(
     }
     measures = {"rmse": errors.rmse, "rmse_all_rows": errors.rmse_all_rows}
     report(workspace, "validation", counts | measures)
-    return best.drop("line").select(
-        "*",
+    return best.orderBy("rank_no").select(
+        "rank_no",
+        "profile_id",
+        "score",
         *(F.lit(value).cast("bigint").alias(name) for name, value in counts.items()),
         *(F.lit(value).cast("double").alias(name) for name, value in measures.items()),
     )

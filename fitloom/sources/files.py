@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def count_files(table: DataFrame) -> int:
+    """How many files the table reads. Unlike ``inputFiles``, this does not fetch a million names one by one."""
+    return len(table._jdf.inputFiles())
 
 
 class SharedPath:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fitloom.sources.files import SharedPath
+from fitloom.sources.files import SharedPath, count_files
 
 _FEW_FILES = 64
 _MIN_BYTES_PER_SPLIT = 4 * 2**20
@@ -45,7 +45,7 @@ def spread(table: DataFrame, key: str) -> DataFrame:
     million lines while the other cores idle. A table that fills the cluster by itself is not shuffled.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    if len(table.inputFiles()) > min(cores // 2, _FEW_FILES):
+    if count_files(table) > min(cores // 2, _FEW_FILES):
         return table
     n_bytes = sum(file_sizes(table).values())
     n_parts = min(cores, n_bytes // _MIN_BYTES_PER_PART)

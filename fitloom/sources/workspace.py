@@ -45,9 +45,11 @@ class Workspace:
     """Named, versioned outputs under ``root``, or under a new folder in the cluster's shared folder."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
+        if not root:
+            root = f"{shared_folder(spark)}/fitloom-output-{uuid.uuid4().hex}"
+            log.info("Outputs are kept in %s", root)
         self.spark = spark
-        self.root = SharedPath(spark, root or f"{shared_folder(spark)}/fitloom-output-{uuid.uuid4().hex}")
-        log.info("Outputs are kept in %s", self.root)
+        self.root = SharedPath(spark, root)
 
     def latest(self, name: str) -> Version | None:
         """The newest finished version of an output, if there is one."""

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from fitloom.sources.files import SharedPath
+from fitloom.sources.files import SharedPath, count_files
 from fitloom.sources.lines import number_lines, with_origin
 from fitloom.sources.tables import file_sizes, read_table
 from fitloom.sources.workspace import Workspace
@@ -15,7 +15,7 @@ MIN_BATCHES = 3
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-_MIN_ROWS_PER_PIECE = 50_000
+_MIN_ROWS_PER_PIECE = 20_000
 _MAX_FILES_PER_BATCH = 10_000
 _LINE_IDS_PER_BATCH = 2**42
 
@@ -29,7 +29,7 @@ def open_feed(workspace: Workspace, data_dir: str, name: str, min_batches: int =
     """
     spark = workspace.spark
     table, folder = read_table(spark, data_dir, name), SharedPath(spark, f"{data_dir}/{name}.parquet")
-    if workspace.has(_replay_name(name)) or not folder.is_folder() or len(table.inputFiles()) < min_batches:
+    if workspace.has(_replay_name(name)) or not folder.is_folder() or count_files(table) < min_batches:
         folder = _cut_into_pieces(workspace, name, table, min_batches)
         table = workspace.read(_replay_name(name))
     return _paced_reader(table, min_batches).schema(table.schema).parquet(str(folder))
@@ -67,7 +67,7 @@ def catch_up(workspace: Workspace, writer: DataStreamWriter) -> None:
 
 
 def _paced_reader(table: DataFrame, min_batches: int) -> DataStreamReader:
-    n_files = len(table.inputFiles())
+    n_files = count_files(table)
     per_batch = math.ceil(n_files / min_batches)
     if per_batch * (min_batches - 1) >= n_files:
         per_batch -= 1

@@ -2,25 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitloom.operators.profiling import column_statistics, name_statistics
+from fitloom.operators.profiling import pool_summaries, summarize
 from fitloom.plans.inputs import WINE
+from fitloom.sources.batch_table import BatchTable
 from fitloom.sources.workspace import Workspace
-from fitloom.streaming.feeds import MIN_BATCHES, catch_up, open_feed
+from fitloom.streaming.feeds import MIN_BATCHES, for_each_batch, open_feed
 
 
 def stream_wine_summary(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, min_batches: int = MIN_BATCHES
 ) -> DataFrame:
-    """Keep the summary of every laboratory column current, publishing a version of ``summary`` after each batch.
+    """Keep the summary of every laboratory column current, publishing the whole ``summary`` after each batch.
 
-    The stream's state is one row of running moments per column, however many samples have passed.
+    The published rows are all the state there is: each batch is summarized and pooled with them. A streaming
+    aggregation would instead commit one state store per shuffle partition, to hold these twelve rows.
     """
     workspace = Workspace(spark, out_dir)
-    columns = [*WINE.features, WINE.label]
+    summary = BatchTable(workspace, "summary", pool_summaries)
 
-    def publish(statistics: DataFrame, batch_id: int) -> None:
-        workspace.write("summary", name_statistics(statistics, columns).coalesce(1), batch_id=batch_id)
+    def publish(wines: DataFrame, batch_id: int) -> None:
+        summary.add(batch_id, summarize(wines, [*WINE.features, WINE.label]), compact=True)
 
-    running = column_statistics(open_feed(workspace, data_dir, "wines", min_batches), columns)
-    catch_up(workspace, running.writeStream.outputMode("complete").foreachBatch(publish))
-    return workspace.read("summary")
+    for_each_batch(workspace, open_feed(workspace, data_dir, "wines", min_batches), publish)
+    return summary.read()

@@ -1,10 +1,12 @@
 """Factorization on all its paths, and the pruned search against brute force."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fitloom.operators import factorization
+from fitloom.operators import factorization, search
 from fitloom.operators.factorization import FactorModel, FactorSettings, RatingMatrix
 from fitloom.operators.metrics import rating_errors
 from fitloom.operators.search import best_matches
@@ -110,7 +112,14 @@ def assert_search_is_exact(spark, make_vectors, n_candidates, block_size):
 
 @pytest.mark.parametrize(
     ("make_vectors", "n_candidates", "block_size"),
-    [(varied, 600, 40), (varied, 60, 4), (varied, 7, 40), (equally_long, 300, 40), (full_of_ties, 600, 40)],
+    [
+        (varied, 600, 40),
+        (varied, 600, 12),
+        (varied, 60, 4),
+        (varied, 7, 40),
+        (equally_long, 300, 40),
+        (full_of_ties, 600, 40),
+    ],
 )
 def test_search_equals_brute_force(spark, make_vectors, n_candidates, block_size):
     assert_search_is_exact(spark, make_vectors, n_candidates, block_size)
@@ -118,3 +127,15 @@ def test_search_equals_brute_force(spark, make_vectors, n_candidates, block_size
 
 def test_search_equals_brute_force_when_nothing_can_be_broadcast(spark, as_if_huge):
     assert_search_is_exact(spark, varied, 600, 40)
+
+
+def test_candidates_too_short_for_any_list_are_never_scored(spark):
+    users = spark.range(50).selectExpr("id AS user_id", "array(1D, id / 500) AS user_factors")
+    candidates = spark.range(2000).selectExpr("id AS profile_id", "array(double(id), 0D) AS profile_factors")
+    nothing = small_table(spark, [], "user_id bigint, profile_id bigint")
+
+    with patch.object(search, "_search", wraps=search._search) as tiers:
+        found = best_matches(users, candidates, nothing, rank=2, k=1, block_size=100).collect()
+
+    assert [row.profile_id for row in found] == [1999] * 50
+    assert sum(call.args[2].sum() for call in tiers.call_args_list) < 120

@@ -17,15 +17,20 @@ WITH both_sets AS (
         eve_minutes, eve_calls, night_minutes, night_calls, intl_minutes, intl_calls, service_calls
     ]::DOUBLE[] AS v
     FROM both_sets
-), shares AS (
-    SELECT *,
-        count(*) FILTER (is_train) OVER so_far / nullif(count(*) FILTER (is_train) OVER whole, 0)
-            - count(*) FILTER (NOT is_train) OVER so_far / nullif(count(*) FILTER (NOT is_train) OVER whole, 0) AS gap
+), tallies AS (
+    SELECT i, x, count(*) FILTER (is_train) AS in_train, count(*) FILTER (NOT is_train) AS in_final
     FROM (SELECT is_train, generate_subscripts(v, 1) AS i, unnest(v) AS x FROM vectors)
     WHERE isfinite(x)
+    GROUP BY i, x
+), shares AS (
+    SELECT *,
+        sum(in_train) OVER so_far / nullif(sum(in_train) OVER whole, 0)
+            - sum(in_final) OVER so_far / nullif(sum(in_final) OVER whole, 0) AS gap
+    FROM tallies
     WINDOW whole AS (PARTITION BY i), so_far AS (PARTITION BY i ORDER BY x)
 )
-SELECT column_name, count(*) FILTER (is_train) AS n_train, count(*) FILTER (NOT is_train) AS n_final,
-    avg(x) FILTER (is_train) AS mean_train, avg(x) FILTER (NOT is_train) AS mean_final, max(abs(gap)) AS max_gap
+SELECT column_name, coalesce(sum(in_train), 0)::BIGINT AS n_train, coalesce(sum(in_final), 0)::BIGINT AS n_final,
+    sum(x * in_train) / nullif(n_train, 0) AS mean_train, sum(x * in_final) / nullif(n_final, 0) AS mean_final,
+    max(abs(gap)) AS max_gap
 FROM names LEFT JOIN shares USING (i)
 GROUP BY column_name

@@ -18,6 +18,7 @@ class SharedPath:
         self._location = str(location).rstrip("/")
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._is_temporary = False
 
     def __str__(self) -> str:
         return self._location
@@ -67,3 +68,12 @@ class SharedPath:
             raise FileExistsError(self._location)
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+        self._is_temporary = True
+
+    def remove_temporary_folder(self) -> None:
+        """Remove early the folder that this very object created. Any other path is refused."""
+        if not self._is_temporary:
+            raise PermissionError(f"{self} is no temporary folder of this run")
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+        self._is_temporary = False

@@ -2,11 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.sources.files import SharedPath
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_scope: ContextVar[list[SharedPath] | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives each of them.
@@ -28,10 +35,37 @@ def materialize(table: DataFrame) -> DataFrame:
     """Write the table to scratch Parquet files and return it as read from them.
 
     This cuts the lineage in a way that survives lost executors, lets later steps prune columns, and
-    gives the optimizer a real size to choose joins by. The files last until the application ends.
+    gives the optimizer a real size to choose joins by. The files last until the enclosing
+    :func:`scratch_scope` ends or, outside any, until the application does.
+    """
+    return _write(table, _scope.get())
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Keep a job of many steps from piling up disk.
+
+    Inside the block, Spark drops the shuffle files of each query once it is done, and at its end the tables
+    materialized in it are removed. The block is given a function that materializes a result to outlive it.
     """
+    outer, made = _scope.get(), []
+    token, cleanup = _scope.set(made), spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield lambda table: _write(table, outer)
+    finally:
+        if cleanup != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+        _scope.reset(token)
+        for folder in made:
+            folder.remove_temporary_folder()
+
+
+def _write(table: DataFrame, scope: list[SharedPath] | None) -> DataFrame:
     spark = table.sparkSession
     folder = SharedPath(spark, f"{shared_folder(spark)}/fitloom-scratch/{uuid.uuid4().hex}")
     folder.create_temporary_folder()
+    if scope is not None:
+        scope.append(folder)
     table.write.parquet(str(folder), mode="append")
     return spark.read.schema(table.schema).parquet(str(folder))

@@ -1,0 +1,71 @@
+"""NumPy helpers for many short sequences that lie end to end in one array."""
+
+import numpy as np
+
+# The multipliers of the SplitMix64 finalizer.
+_MIX_FIRST, _MIX_SECOND = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit integers one to one, so that every bit of a result depends on every bit of its input."""
+    values = values.astype(np.uint64)
+    values ^= values >> 30
+    values *= _MIX_FIRST
+    values ^= values >> 27
+    values *= _MIX_SECOND
+    values ^= values >> 31
+    return values
+
+
+def share_out(hashes: np.ndarray, n_parts: int) -> np.ndarray:
+    """Into which of ``n_parts`` equal ranges each hash falls. Only its upper 32 bits matter."""
+    return ((hashes >> 32) * np.uint64(n_parts) >> 32).view(np.int64)
+
+
+def offsets_of(lengths: np.ndarray) -> np.ndarray:
+    """Where each sequence starts, followed by where the last one ends."""
+    offsets = np.zeros(len(lengths) + 1, np.int64)
+    np.cumsum(lengths, out=offsets[1:])
+    return offsets
+
+
+def owners(lengths: np.ndarray) -> np.ndarray:
+    """For each element, the number of its sequence."""
+    return np.repeat(np.arange(len(lengths)), lengths)
+
+
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
+    """``start, start + 1, ...`` for each length, end to end."""
+    offsets = offsets_of(lengths)
+    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+
+
+def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The integer sum of each sequence, modulo 2**64."""
+    return np.diff(offsets_of(values.astype(np.int64))[offsets])
+
+
+def sums_by(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
+    """The integer sum of the values of each numbered group."""
+    return np.bincount(groups, values, n_groups).astype(np.int64)
+
+
+def first_of_run(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row differs from the one before it."""
+    is_first = np.ones(len(columns[0]), bool)
+    is_first[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return is_first
+
+
+def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The maximal runs that half-open spans cover, in order. Spans that touch form one run."""
+    starts, ends = np.sort(starts), np.sort(ends)
+    opens = np.ones(len(starts), bool)
+    opens[1:] = starts[1:] > ends[:-1]
+    return starts[opens], ends[np.roll(opens, -1)]
+
+
+def outside(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each of ``size`` positions lies in none of the spans, which are disjoint and in order."""
+    lengths = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=size)
+    return np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)

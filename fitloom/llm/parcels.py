@@ -1,0 +1,145 @@
+"""Shuffling columns of integers in compressed parcels.
+
+A corpus has as many windows as words, and one shuffle row for each would weigh several times the text. So a
+task sends all its keys for one shard as a single row. A shard answers in the order asked, which spares the
+answers from naming any key, document or position. Spark does the routing, by grouping on ``to``.
+"""
+
+import struct
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from fitloom.llm.arrays import first_of_run, offsets_of
+
+PARCELS = "to long, sender long, kind string, payload binary"
+
+_GROUPS_PER_TASK = 4
+_HEADER = "<qH"
+
+
+def pack(*columns: np.ndarray) -> bytes:
+    """Compress integer columns of equal length. Bytes of equal significance are kept together, zero ones dropped."""
+    widths, planes = _byte_planes(columns)
+    return _compress(widths, planes)
+
+
+def unpack(*payloads: bytes) -> np.ndarray:
+    """The columns of one or more payloads, end to end, as the rows of an ``int64`` matrix."""
+    offsets = offsets_of(_lengths(payloads))
+    n_columns, header_size = struct.unpack_from(_HEADER, payloads[0])[1], struct.calcsize(_HEADER)
+    values = np.zeros((n_columns, offsets[-1], 8), np.uint8)
+    for payload, start, end in zip(payloads, offsets[:-1], offsets[1:], strict=True):
+        widths = payload[header_size : header_size + n_columns]
+        raw = pa.decompress(payload[header_size + n_columns :], sum(widths) * (end - start), "zstd")
+        planes = iter(np.frombuffer(raw, np.uint8).reshape(sum(widths), end - start))
+        for column_no, width in enumerate(widths):
+            for byte_no in range(width):
+                values[column_no, start:end, byte_no] = next(planes)
+    return values.view("<i8")[..., 0]
+
+
+class Route:
+    """Where each of a task's records goes. The same route puts the answers back in the records' order."""
+
+    def __init__(self, destinations: np.ndarray):
+        narrow = destinations.astype(np.min_scalar_type(destinations.max(initial=0)))
+        self._order = np.argsort(narrow, kind="stable")
+        self._firsts = np.flatnonzero(first_of_run(narrow[self._order]))
+        self._destinations = destinations[self._order[self._firsts]]
+
+    def send(self, sender: int, kind: str, *columns: np.ndarray) -> pa.Table:
+        widths, planes = _byte_planes([column[self._order] for column in columns])
+        payloads = [_compress(widths, part) for part in np.split(planes, self._firsts, axis=1)[1:]]
+        return _parcels(self._destinations, sender, kind, payloads)
+
+    def match(self, answers: np.ndarray) -> np.ndarray:
+        matched = np.empty_like(answers)
+        for column, answer in zip(matched, answers, strict=True):
+            column[self._order] = answer
+        return matched
+
+
+class Inbox:
+    """The parcels that reached one numbered group. They are read by sender, whatever order they arrived in."""
+
+    def __init__(self, number: int, parcels: pa.Table):
+        self.number = number
+        self._parcels = parcels.sort_by("sender")
+
+    def has(self, kind: str) -> bool:
+        return len(self._of(kind)) > 0
+
+    def read(self, kind: str, n_columns: int) -> np.ndarray:
+        payloads = self._of(kind)["payload"].to_pylist()
+        return unpack(*payloads) if payloads else np.zeros((n_columns, 0), np.int64)
+
+    def answer(self, kind: str, *columns: np.ndarray) -> pa.Table:
+        """Return to the senders one value per column for each record read, as parcels of the same kind."""
+        asked = self._of(kind)
+        widths, planes = _byte_planes(columns)
+        parts = np.split(planes, offsets_of(_lengths(asked["payload"].to_pylist()))[:-1], axis=1)[1:]
+        return _parcels(asked["sender"].to_numpy(), self.number, kind, [_compress(widths, part) for part in parts])
+
+    def keep(self, kind: str, *columns: np.ndarray) -> pa.Table:
+        """A parcel from this group to itself, for a later step."""
+        return _parcels([self.number], self.number, kind, [pack(*columns)])
+
+    def _of(self, kind: str) -> pa.Table:
+        return self._parcels.filter(pc.equal(self._parcels["kind"], kind))
+
+
+def receive(parcels: DataFrame, n_groups: int, handle: Callable[[Inbox], pa.Table], schema: str = PARCELS) -> DataFrame:
+    """Call ``handle`` once for every group that parcels are addressed to."""
+    return map_groups(parcels, n_groups, lambda number, rows: handle(Inbox(number, rows)), schema)
+
+
+def map_groups(rows: DataFrame, n_groups: int, handle: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Call ``handle`` with each value of ``to`` and its rows."""
+    return _grouped(rows, n_groups).applyInArrow(lambda key, own: handle(key[0].as_py(), own), schema)
+
+
+def map_cogroups(
+    left: DataFrame, right: DataFrame, n_groups: int, handle: Callable[[int, pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Call ``handle`` with each value of ``to`` and its rows in either table."""
+    both = _grouped(left, n_groups).cogroup(_grouped(right, n_groups))
+    return both.applyInArrow(lambda key, own, other: handle(key[0].as_py(), own, other), schema)
+
+
+def _grouped(rows: DataFrame, n_groups: int):
+    """Compressed bytes understate the work, so the tasks follow the number of groups and are not coalesced."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, n_groups // _GROUPS_PER_TASK), "to").groupBy("to")
+
+
+def _byte_planes(columns: Sequence[np.ndarray]) -> tuple[bytes, np.ndarray]:
+    widths, planes = [], []
+    for column in columns:
+        values = column.astype("<u8")
+        widths.append(max(1, (int(values.max(initial=0)).bit_length() + 7) // 8))
+        planes += [values.view(np.uint8)[byte_no::8].copy() for byte_no in range(widths[-1])]
+    return bytes(widths), np.stack(planes)
+
+
+def _compress(widths: bytes, planes: np.ndarray) -> bytes:
+    header = struct.pack(_HEADER, planes.shape[1], len(widths))
+    return header + widths + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _lengths(payloads: Sequence[bytes]) -> np.ndarray:
+    return np.array([struct.unpack_from(_HEADER, payload)[0] for payload in payloads], np.int64)
+
+
+def _parcels(destinations: Sequence[int], sender: int, kind: str, payloads: list[bytes]) -> pa.Table:
+    return pa.table(
+        {
+            "to": pa.array(destinations, pa.int64()),
+            "sender": pa.array([sender] * len(payloads), pa.int64()),
+            "kind": pa.array([kind] * len(payloads), pa.string()),
+            "payload": pa.array(payloads, pa.binary()),
+        }
+    )

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from fitloom.llm.arrays import first_of_run
+from fitloom.functions.arrays import first_of_run
 from fitloom.llm.text import Texts
 
 _GRAM_BYTES = 32

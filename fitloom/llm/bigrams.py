@@ -14,10 +14,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fitloom.llm.arrays import share_out, sums_by
+from fitloom.functions.arrays import share_out, sums_by
 from fitloom.llm.blocks import Block, Blocks
-from fitloom.llm.parcels import PARCELS, Inbox, Route, pack, receive, unpack
 from fitloom.llm.text import LOWER_CASE, Texts, Words
+from fitloom.operators.parcels import PARCELS, Inbox, Route, pack, receive, unpack
 
 _END_HASH = 0
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.names import column
-from fitloom.llm.parcels import PARCELS, Inbox, map_cogroups, map_groups
+from fitloom.operators.parcels import PARCELS, Inbox, map_cogroups, map_groups
 
 BLOCK_BYTES = "spark.fitloom.blockBytes"
 

@@ -11,8 +11,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fitloom.llm.arrays import mix, share_out
-from fitloom.llm.parcels import Inbox, Route, receive
+from fitloom.functions.arrays import mix, share_out
+from fitloom.operators.parcels import Inbox, Route, receive
 
 _KIND = "counts"
 _KEY_MASK = 2**32 - 1

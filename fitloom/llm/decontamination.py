@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.functions.arrays import merge_spans
 from fitloom.functions.names import column
-from fitloom.llm.arrays import merge_spans
 from fitloom.llm.text import SPANS, Texts, Words, spans_by_row, unused_name, with_measures
 from fitloom.llm.wu_manber import PhraseSearch
 from fitloom.sources.scratch import materialize

@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from fitloom.llm.arrays import sums_by
+from fitloom.functions.arrays import sums_by
 from fitloom.llm.bigrams import Grid
-from fitloom.llm.parcels import PARCELS, Inbox, receive
 from fitloom.llm.seating import PitmanYor
+from fitloom.operators.parcels import PARCELS, Inbox, receive
 from fitloom.sources.scratch import materialize, scratch_scope
 
 # Sums over a shard's words, which it notes beside one of its parcels.

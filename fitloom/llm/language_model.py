@@ -8,11 +8,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.llm.arrays import offsets_of, sums
+from fitloom.functions.arrays import offsets_of, sums
 from fitloom.llm.bigrams import EncodedBlock, Grid, count_pairs, encode, send_from
 from fitloom.llm.blocks import Blocks
 from fitloom.llm.gibbs import Sampling, sample_seatings
-from fitloom.llm.parcels import Inbox, map_cogroups, receive
+from fitloom.operators.parcels import Inbox, map_cogroups, receive
 from fitloom.sources.scratch import materialize, scratch_scope
 
 _SCORES = (

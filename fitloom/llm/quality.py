@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.functions.arrays import merge_spans, sums, sums_by
 from fitloom.functions.names import column
-from fitloom.llm.arrays import merge_spans, sums, sums_by
 from fitloom.llm.quantiles import QuantileSketch
 from fitloom.llm.text import Texts, Words, unused_name, with_measures
 from fitloom.operators.skew import join_lookups

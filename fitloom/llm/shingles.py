@@ -7,11 +7,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fitloom.llm.arrays import first_of_run, mix, offsets_of, sums
+from fitloom.functions.arrays import first_of_run, mix, offsets_of, sums
 from fitloom.llm.blocks import Block, Blocks
 from fitloom.llm.count_min import CountMin
-from fitloom.llm.parcels import Inbox
 from fitloom.llm.text import LOWER_CASE, Texts, Words, lists_by_row
+from fitloom.operators.parcels import Inbox
 
 _SCHEMA = (
     "doc_id long, row_hash long, size long, set_high long, set_low long, commonness double,"

@@ -6,11 +6,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fitloom.llm.arrays import first_of_run, merge_spans, ranges, share_out
+from fitloom.functions.arrays import first_of_run, merge_spans, ranges, share_out
 from fitloom.llm.blocks import Block, Blocks
 from fitloom.llm.count_min import CountMin
-from fitloom.llm.parcels import Inbox, Route, receive
 from fitloom.llm.text import Texts, Words
+from fitloom.operators.parcels import Inbox, Route, receive
 
 _KIND = "windows"
 _LAST_ID = 2**63 - 1

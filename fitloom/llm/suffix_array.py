@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from fitloom.llm.arrays import first_of_run
+from fitloom.functions.arrays import first_of_run
 
 # A smallest difference cover modulo 64: every remainder is the difference of two of its members.
 PERIOD = 64

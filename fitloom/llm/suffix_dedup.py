@@ -8,13 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.functions.arrays import merge_spans, ranges, sums_by
 from fitloom.llm.anchors import Segments, find_segments
-from fitloom.llm.arrays import merge_spans, ranges, sums_by
 from fitloom.llm.blocks import Block, Blocks
 from fitloom.llm.count_min import CountMin
-from fitloom.llm.parcels import Inbox, map_groups
 from fitloom.llm.suffix_array import SuffixSorter, strings_at
 from fitloom.llm.text import SPANS, Texts, spans_by_row
+from fitloom.operators.parcels import Inbox, map_groups
 from fitloom.sources.scratch import materialize, scratch_scope
 
 _SPLIT_FACTOR = 8

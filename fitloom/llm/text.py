@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from fitloom.functions.arrays import first_of_run, mix, offsets_of, outside, owners, ranges, sums_by
 from fitloom.functions.names import column
-from fitloom.llm.arrays import first_of_run, mix, offsets_of, outside, owners, ranges, sums_by
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SPANS = "array<struct<start: long, end: long>>"

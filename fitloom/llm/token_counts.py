@@ -11,7 +11,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.llm.arrays import sums
+from fitloom.functions.arrays import sums
 from fitloom.llm.text import unused_name, with_measures
 
 _SPACE_MARK = "▁"

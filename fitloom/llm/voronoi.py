@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from fitloom.llm.arrays import owners
+from fitloom.functions.arrays import owners
 
 SLACK = 1e-9
 

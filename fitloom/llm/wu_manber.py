@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from fitloom.llm.arrays import mix, ranges, share_out
+from fitloom.functions.arrays import mix, ranges, share_out
 from fitloom.llm.text import Texts, Words
 
 _STRIPE_WORDS = 256

@@ -6,10 +6,10 @@ import pyarrow.compute as pc
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fitloom.llm.arrays import merge_spans, mix, outside
+from fitloom.functions.arrays import merge_spans, mix, outside
 from fitloom.llm.count_min import CountMin
-from fitloom.llm.parcels import PARCELS, Inbox, Route, pack, unpack
 from fitloom.llm.text import Texts, Words
+from fitloom.operators.parcels import PARCELS, Inbox, Route, pack, unpack
 from tests.llm.corpus import windows_of, words_of
 
 TEXTS = st.lists(st.none() | st.text("ab é\n\t\x00", max_size=60) | st.text("ab ", max_size=90), min_size=1)

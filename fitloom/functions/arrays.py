@@ -1,6 +1,8 @@
 """NumPy helpers for many short sequences that lie end to end in one array."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # The multipliers of the SplitMix64 finalizer.
 _MIX_FIRST, _MIX_SECOND = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
@@ -69,3 +71,13 @@ def outside(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Whether each of ``size`` positions lies in none of the spans, which are disjoint and in order."""
     lengths = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=size)
     return np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)
+
+
+def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """An Arrow column of equally long lists, as the rows of a matrix."""
+    return pc.list_flatten(lists).to_numpy().reshape(-1, width)
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix, as an Arrow column of lists."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())

@@ -1,44 +1,42 @@
 """Matrix factorization of explicit ratings by alternating least squares.
 
-Spark ML does the fitting, but it takes only 32-bit ids and keeps all ratings of a member in one task.
-:class:`RatingMatrix` lifts both limits: it numbers the members, and lets a member with very many ratings
-take part as several shards that are reunited afterwards.
+The ratings are stored once in equal blocks, in the order of users and again in that of profiles, so a member with
+very many ratings simply runs over several blocks. In each half-step a block sums the normal equations of its
+members, and the shard that owns a member adds those sums up, solves once, and sends the vector to the blocks that
+need it. This is the same exact method at every size: blocks change only the order in which sums are added.
+
+Spark ML's ``ALS`` is not used, because it takes only 32-bit ids and holds all ratings of a member in one task.
 """
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.draws import DEFAULT_SEED, uniform
+from fitloom.functions.arrays import as_lists, as_matrix, mix, offsets_of, share_out, sums_by
+from fitloom.functions.draws import DEFAULT_SEED
 from fitloom.functions.vectors import dot, elements_sql
-from fitloom.operators.ratings import PROFILE, RATING_COLUMNS, SIDES, USER, by_side
-from fitloom.operators.skew import HotKeys, join_lookups, shard_count
+from fitloom.operators.least_squares import solve, start_vectors, sum_equations
+from fitloom.operators.parcels import PARCELS, Inbox, Route, map_cogroups, parcel
+from fitloom.operators.ratings import PROFILE, SIDES, USER
+from fitloom.operators.skew import join_lookups, rows_per_shard
 from fitloom.sources.scratch import materialize
-from fitloom.sources.tables import small_table
 from fitloom.sources.workspace import Workspace
 
-log = logging.getLogger(__name__)
-
 FACTOR_COLUMNS = ("side", "member_id", "n_ratings", "factors")
-MAX_INDEX = 2**31 - 1
 
 _FACTOR_SCHEMA = "side string, member_id bigint, n_ratings bigint, factors array<double>"
-_NUMBERING_BUCKETS = 8191
-_RATINGS_PER_BLOCK = (25_000, 10_000_000)
-# Every task of the fit holds one buffer per pair of blocks.
-_MAX_BLOCKS = 2000
-# Beyond this the penalty is lost in rounding, and Spark ML's Cholesky solver fails on a singular matrix.
-_MAX_RATING = 100_000
-_CHECKPOINT_INTERVAL = 5
+_OTHER_SIDE = {USER: PROFILE, PROFILE: USER}
+_FEWEST_RATINGS_PER_BLOCK = 100_000
+_ITERATIONS_PER_QUERY = 2
 
 
 @dataclass(frozen=True)
@@ -83,164 +81,153 @@ class FactorModel:
 
 
 class RatingMatrix:
-    """Ratings made ready for any number of fits. They are read several times, so pass a stored table."""
+    """Ratings stored in blocks, ready for any number of fits. They are read several times, so pass a stored table.
+
+    A block holds at most about ``spark.fitloom.rowsPerShard`` ratings.
+    """
 
     def __init__(self, ratings: DataFrame):
-        self._ratings = ratings.select(*RATING_COLUMNS)
-        self._shards = materialize(_number_shards(ratings))
-        self.n_ratings, self._has_hot_members, self._suits_spark_ml = self._shards.selectExpr(
-            f"coalesce(sum(n_ratings) FILTER (WHERE side = '{USER}' AND shard = 0), 0)",
-            "max(n_shards) > 1",
-            f"max(index) <= {MAX_INDEX} AND max(largest_rating) <= {_MAX_RATING}",
-        ).first()
-        self._cells = materialize(self._index_ratings()) if self._suits_spark_ml else None
-
-    def factorize(self, settings: FactorSettings = FactorSettings()) -> FactorModel:
-        """Learn a vector for every user and profile. Save the model before scoring with it."""
-        if self.n_ratings == 0:
-            factors = small_table(self._ratings.sparkSession, [], _FACTOR_SCHEMA)
-        elif not self._suits_spark_ml:
-            factors = self._alternate_with_joins(settings)
-        elif self._has_hot_members:
-            factors = self._reunite(self._fit_shards(settings), settings)
-        else:
-            factors = self._fit_shards(settings)
-        return FactorModel(factors.select(*FACTOR_COLUMNS), settings.rank)
-
-    def _index_ratings(self) -> DataFrame:
-        """Replace ids by the indexes of shards. No shard is large, so these joins cannot be skewed."""
-        cells = self._ratings
-        for side in SIDES:
-            key = f"{side}_id"
-            shards = self._shards.where(F.col("side") == side).withColumnRenamed("member_id", key)
-            hot = HotKeys(key, shards.where("shard = 0") if self._has_hot_members else None)
-            indexes = shards.selectExpr(key, f"shard AS {hot.shard}", f"int(index) AS {side}_index")
-            cells = hot.scatter(cells, "rating_id").join(indexes, [key, hot.shard])
-        # Every fit sorts its blocks by user, which is much cheaper when they arrive as sorted runs.
-        return cells.selectExpr("user_index", "profile_index", "float(rating)").sortWithinPartitions("user_index")
-
-    def _fit_shards(self, settings: FactorSettings) -> DataFrame:
-        n_blocks = self._count_blocks()
-        learned = ALS(
-            rank=settings.rank,
-            maxIter=settings.iterations,
-            regParam=settings.penalty,
-            seed=settings.seed,
-            userCol="user_index",
-            itemCol="profile_index",
-            numUserBlocks=n_blocks,
-            numItemBlocks=n_blocks,
-            checkpointInterval=_CHECKPOINT_INTERVAL,
-        ).fit(self._cells)
-        users = learned.userFactors.withColumn("side", F.lit(USER))
-        vectors = users.unionByName(learned.itemFactors.withColumn("side", F.lit(PROFILE)))
-        vectors = vectors.selectExpr("side", "id AS index", "CAST(features AS array<double>) AS factors")
-        return vectors.join(self._shards, ["side", "index"])
-
-    def _count_blocks(self) -> int:
-        """One block per core, but fewer for little data and more where a block would strain memory."""
-        most, fewest = (math.ceil(self.n_ratings / size) for size in _RATINGS_PER_BLOCK)
-        cores = self._ratings.sparkSession.sparkContext.defaultParallelism
-        return min(max(min(cores, most), fewest), _MAX_BLOCKS)
-
-    def _reunite(self, shard_factors: DataFrame, settings: FactorSettings) -> DataFrame:
-        """One vector per member again.
-
-        A shard is a large random sample of its member's ratings and the penalty is per rating, so all shards
-        of a profile learn nearly the same vector; they are averaged. The last half-iteration, which solves
-        the users, is then repeated exactly against those profiles.
-        """
-        means = ", ".join(f"avg({x})" for x in elements_sql("factors", settings.rank))
-        profiles = materialize(
-            shard_factors.where(F.col("side") == PROFILE)
-            .groupBy("side", "member_id", "n_ratings")
-            .agg(F.expr(f"array({means}) AS factors"))
-        )
-        return profiles.unionByName(self._solve(USER, profiles, settings))
+        spark, self.n_ratings = ratings.sparkSession, ratings.count()
+        for_all_cores = min(spark.sparkContext.defaultParallelism, self.n_ratings // _FEWEST_RATINGS_PER_BLOCK)
+        self._n_blocks = max(math.ceil(self.n_ratings / rows_per_shard(spark)), for_all_cores, 1)
+        self._stored = materialize(self._in_blocks(ratings, USER).union(self._in_blocks(ratings, PROFILE)))
 
-    def _alternate_with_joins(self, settings: FactorSettings) -> DataFrame:
-        """The same method without Spark ML's limits. It is slower, as every step moves the ratings."""
-        log.warning("Over %d members, or a rating beyond %d: factorizing with joins", MAX_INDEX, _MAX_RATING)
-        start = F.array(*(uniform("member_id", f"factor {axis}", settings.seed) for axis in range(settings.rank)))
-        users = self._shards.where(f"side = '{USER}' AND shard = 0").withColumn("factors", start)
-        for _ in range(settings.iterations):
-            profiles = materialize(self._solve(PROFILE, users, settings))
-            users = materialize(self._solve(USER, profiles, settings))
-        return users.unionByName(profiles)
+    def factorize(self, settings: FactorSettings = FactorSettings(), start: FactorModel | None = None) -> FactorModel:
+        """Learn a vector for every user and profile. Save the model before scoring with it.
 
-    def _solve(self, side: str, fixed: DataFrame, settings: FactorSettings) -> DataFrame:
-        return fold_in(self._ratings, FactorModel(fixed, settings.rank), settings.penalty, side).drop("rmse")
+        Users start from their vectors in ``start`` if they have one, and otherwise from a hash of their id.
+        """
+        if settings.iterations < 1 or (start and start.rank != settings.rank):
+            raise ValueError("A fit takes at least one iteration, and a start of its own rank")
+        known = self._stored.limit(0)
+        if start:
+            known = start.vectors(USER).mapInArrow(partial(_send_known, self._n_blocks, start.rank), PARCELS)
+
+        profiles = self._equations(PROFILE, self._at_owners(USER, known, partial(_send_start, settings)))
+        for iteration in range(1, settings.iterations):
+            profiles = self._half_step(USER, self._half_step(PROFILE, profiles, settings), settings)
+            if (settings.iterations - 1 - iteration) % _ITERATIONS_PER_QUERY == 0:
+                profiles = materialize(profiles)
+
+        final = {USER: self._half_step(PROFILE, profiles, settings), PROFILE: profiles}
+        solved = (self._at_owners(side, final[side], partial(_publish, settings), _FACTOR_SCHEMA) for side in SIDES)
+        return FactorModel(DataFrame.union(*solved), settings.rank)
+
+    def _in_blocks(self, ratings: DataFrame, side: str) -> DataFrame:
+        rows = ratings.selectExpr(f"bigint({side}_id) AS own", f"bigint({_OTHER_SIDE[side]}_id) AS other", "*")
+        ranged = rows.repartitionByRange(self._n_blocks, "own", "rating_id").select("own", "other", "rating")
+        return ranged.mapInArrow(partial(_store_block, side, self._n_blocks), PARCELS)
+
+    def _half_step(self, side: str, equations: DataFrame, settings: FactorSettings) -> DataFrame:
+        """Solve the equations of one side, and form those of the other."""
+        return self._equations(_OTHER_SIDE[side], self._at_owners(side, equations, partial(_send_solved, settings)))
+
+    def _equations(self, side: str, vectors: DataFrame) -> DataFrame:
+        return self._meet(side, ["runs", "ratings"], vectors, _send_equations, PARCELS)
+
+    def _at_owners(self, side: str, parcels: DataFrame, handle: Callable, schema: str = PARCELS) -> DataFrame:
+        return self._meet(side, ["members", "wanted"], parcels, handle, schema)
+
+    def _meet(self, side: str, kinds: list[str], parcels: DataFrame, handle: Callable, schema: str) -> DataFrame:
+        """Bring parcels together with stored ones, which all steps of one query fetch from the same shuffle."""
+        stored = self._stored.where(F.col("kind").isin([f"{side} {kind}" for kind in kinds]))
+        return map_cogroups(
+            stored, parcels, self._n_blocks, lambda no, *both: handle(side, Inbox(no, pa.concat_tables(both))), schema
+        )
 
 
 def fold_in(ratings: DataFrame, model: FactorModel, penalty: float, side: str = USER) -> DataFrame:
     """The best vectors for one side of the ratings while the model's vectors of the other side stay fixed.
 
     Gives ``FACTOR_COLUMNS`` and each member's ``rmse``; ratings whose other side is unknown are ignored.
-    Only the sums of a member's normal equations reach Python, never the member's ratings.
+    Only the sums of a member's normal equations are shuffled and reach Python, never the member's ratings.
     """
-    key, other = f"{side}_id", PROFILE if side == USER else USER
-    hot = HotKeys.count(ratings, key)
-    usable = join_lookups(ratings, "rating_id", {f"{other}_id": model.vectors(other)})
-
+    other = _OTHER_SIDE[side]
     terms = [*elements_sql(f"{other}_factors", model.rank), "rating"]
     products = ", ".join(f"sum(t{i} * t{j})" for i, j in zip(*np.triu_indices(len(terms))))
     equations = (
-        hot.scatter(usable, "rating_id")
-        .selectExpr(key, hot.shard, *(f"{term} AS t{i}" for i, term in enumerate(terms)))
-        # A row of partial sums is several times wider than a rating, so the ratings are brought together first.
-        .repartition(key, hot.shard)
-        .groupBy(F.col(key).alias("member_id"))
+        join_lookups(ratings, "rating_id", {f"{other}_id": model.vectors(other)})
+        .selectExpr(f"bigint({side}_id) AS member_id", *(f"{term} AS t{i}" for i, term in enumerate(terms)))
+        .groupBy("member_id")
         .agg(F.count("*").alias("n_ratings"), F.expr(f"array({products}) AS products"))
     )
-    solved = equations.mapInArrow(
-        _equation_solver(model.rank, penalty), "member_id bigint, n_ratings bigint, factors array<double>, rmse double"
-    )
-    return solved.select(F.lit(side).alias("side"), "*")
+    return equations.mapInArrow(partial(_solve_batches, side, model.rank, penalty), f"{_FACTOR_SCHEMA}, rmse double")
 
 
-def _number_shards(ratings: DataFrame) -> DataFrame:
-    """One row per side, member and ``shard``, with the member's ``n_ratings`` and a small unique ``index``.
+def _owners(member_ids: np.ndarray, n_owners: int) -> np.ndarray:
+    return share_out(mix(member_ids), n_owners)
 
-    Shards are numbered within hash buckets and the buckets interleaved. That is repeatable, nearly dense,
-    and needs neither a global sort nor a window over the whole table.
-    """
-    place = F.row_number().over(Window.partitionBy("bucket", "side").orderBy("member_id", "shard"))
-    return (
-        by_side(ratings, "rating")
-        .groupBy("side", "member_id")
-        .agg(F.count("*").alias("n_ratings"), F.max(F.abs("rating")).alias("largest_rating"))
-        .withColumn("n_shards", shard_count(ratings.sparkSession, F.col("n_ratings")))
-        .withColumn("shard", F.expr("explode(sequence(0, n_shards - 1))"))
-        .withColumn("bucket", F.pmod(F.xxhash64("member_id", "shard"), F.lit(_NUMBERING_BUCKETS)))
-        .withColumn("index", (place.cast("bigint") - 1) * _NUMBERING_BUCKETS + F.col("bucket"))
-        .drop("bucket")
-    )
+
+def _store_block(side: str, n_owners: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep a partition's ratings in runs by member, and tell the owners whom it holds and whose vectors it wants."""
+    if not (batches := list(batches)):
+        return
+    block_no, rows = TaskContext.get().partitionId(), pa.Table.from_batches(batches).sort_by("own")
+    members, n_ratings = np.unique(rows["own"].to_numpy(), return_counts=True)
+    others, places = np.unique(rows["other"].to_numpy(), return_inverse=True)
+    owners, wanted = _owners(members, n_owners), Route(_owners(others, n_owners))
+    (among_answers,) = wanted.match(np.arange(len(others))[None])
+    ratings = rows["rating"].to_numpy().astype(float).view(np.int64)
+    for parcels in (
+        parcel(block_no, f"{side} runs", n_ratings, owners),
+        parcel(block_no, f"{side} ratings", among_answers[places], ratings),
+        Route(owners).send(block_no, f"{side} members", members, n_ratings),
+        wanted.send(block_no, f"{_OTHER_SIDE[side]} wanted", others),
+    ):
+        yield from parcels.to_batches()
+
+
+def _send_equations(side: str, inbox: Inbox) -> pa.Table:
+    (n_ratings, owners), (places, ratings) = inbox.read(f"{side} runs", 2), inbox.read(f"{side} ratings", 2)
+    terms = np.vstack([inbox.read(f"{_OTHER_SIDE[side]} wanted", 1).take(places, axis=1), ratings]).view(float)
+    equations = sum_equations(terms, offsets_of(n_ratings)[:-1])
+    return Route(owners).send(inbox.number, "equations", *(product.view(np.int64) for product in equations))
+
+
+def _solve_owned(settings: FactorSettings, side: str, inbox: Inbox) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted ids, rating counts and vectors of a shard's members, from the sums of all their blocks."""
+    ids, counts = inbox.read(f"{side} members", 2)
+    ids, member_nos = np.unique(ids, return_inverse=True)
+    equations = np.column_stack([np.bincount(member_nos, part) for part in inbox.read("equations", 1).view(float)])
+    n_ratings = sums_by(member_nos, counts, len(ids))
+    return ids, n_ratings, solve(equations, n_ratings, settings.rank, settings.penalty)[0]
+
+
+def _answer_wanted(side: str, inbox: Inbox, ids: np.ndarray, vectors: np.ndarray) -> pa.Table:
+    (wanted,) = inbox.read(f"{side} wanted", 1)
+    return inbox.answer(f"{side} wanted", *vectors[np.searchsorted(ids, wanted)].view(np.int64).T)
+
+
+def _send_solved(settings: FactorSettings, side: str, inbox: Inbox) -> pa.Table:
+    ids, _, vectors = _solve_owned(settings, side, inbox)
+    return _answer_wanted(side, inbox, ids, vectors)
+
+
+def _send_known(n_owners: int, rank: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids, vectors = batch["user_id"].to_numpy(), as_matrix(batch["user_factors"], rank)
+        yield from Route(_owners(ids, n_owners)).send(0, "known", ids, *vectors.view(np.int64).T).to_batches()
+
+
+def _send_start(settings: FactorSettings, side: str, inbox: Inbox) -> pa.Table:
+    known = inbox.read("known", settings.rank + 1)
+    ids = np.union1d(inbox.read(f"{side} members", 2)[0], known[0])
+    vectors = start_vectors(ids, settings.rank, settings.seed)
+    vectors[np.searchsorted(ids, known[0])] = known[1:].view(float).T
+    return _answer_wanted(side, inbox, ids, vectors)
+
+
+def _publish(settings: FactorSettings, side: str, inbox: Inbox) -> pa.Table:
+    return _factor_rows(side, *_solve_owned(settings, side, inbox))
+
+
+def _solve_batches(side: str, rank: int, penalty: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        n_ratings, equations = batch["n_ratings"].to_numpy(), as_matrix(batch["products"], math.comb(rank + 2, 2))
+        factors, errors = solve(equations, n_ratings, rank, penalty)
+        rows = _factor_rows(side, batch["member_id"].to_numpy(), n_ratings, factors)
+        yield from rows.append_column("rmse", pa.array(errors)).to_batches()
 
 
-def _equation_solver(rank: int, penalty: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task function that solves a whole Arrow batch of ridge regressions at once."""
-
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, columns = np.triu_indices(rank + 1)
-        for batch in batches:
-            n = batch["n_ratings"].to_numpy()
-            products = batch["products"].flatten().to_numpy().reshape(-1, len(rows))
-            sums = np.empty((len(n), rank + 1, rank + 1))
-            sums[:, rows, columns] = sums[:, columns, rows] = products
-            gram = sums[:, :rank, :rank] + penalty * n[:, None, None] * np.eye(rank)
-            try:
-                factors = np.linalg.solve(gram, sums[:, :rank, rank:])[..., 0]
-            except np.linalg.LinAlgError:
-                factors = (np.linalg.pinv(gram, hermitian=True) @ sums[:, :rank, rank:])[..., 0]
-            residual = np.column_stack([factors, -np.ones(len(n))])
-            squared_errors = np.einsum("mi,mij,mj->m", residual, sums, residual).clip(min=0)
-            yield pa.record_batch(
-                {
-                    "member_id": batch["member_id"].cast(pa.int64()),
-                    "n_ratings": n,
-                    "factors": pa.ListArray.from_arrays(np.arange(len(n) + 1) * rank, factors.ravel()),
-                    "rmse": np.sqrt(squared_errors / n),
-                }
-            )
-
-    return solve
+def _factor_rows(side: str, ids: np.ndarray, n_ratings: np.ndarray, factors: np.ndarray) -> pa.Table:
+    return pa.table([pa.repeat(side, len(ids)), ids, n_ratings, as_lists(factors)], FACTOR_COLUMNS)

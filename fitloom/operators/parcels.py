@@ -42,6 +42,11 @@ def unpack(*payloads: bytes) -> np.ndarray:
     return values.view("<i8")[..., 0]
 
 
+def parcel(number: int, kind: str, *columns: np.ndarray) -> pa.Table:
+    """A parcel from a group to itself, for a later step."""
+    return _parcels([number], number, kind, [pack(*columns)])
+
+
 class Route:
     """Where each of a task's records goes. The same route puts the answers back in the records' order."""
 
@@ -85,8 +90,8 @@ class Inbox:
         return _parcels(asked["sender"].to_numpy(), self.number, kind, [_compress(widths, part) for part in parts])
 
     def keep(self, kind: str, *columns: np.ndarray) -> pa.Table:
-        """A parcel from this group to itself, for a later step."""
-        return _parcels([self.number], self.number, kind, [pack(*columns)])
+        """A :func:`parcel` for this group."""
+        return parcel(self.number, kind, *columns)
 
     def _of(self, kind: str) -> pa.Table:
         return self._parcels.filter(pc.equal(self._parcels["kind"], kind))

@@ -6,20 +6,21 @@ Two session settings tune them: ``spark.fitloom.broadcastBytes``, the most that
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from fitloom.functions.names import quoted
+from fitloom.sources.scratch import materialize
 from fitloom.sources.tables import small_table
 
 BROADCAST_BYTES = "spark.fitloom.broadcastBytes"
 ROWS_PER_SHARD = "spark.fitloom.rowsPerShard"
 
 _DEFAULTS = {BROADCAST_BYTES: 32 * 2**20, ROWS_PER_SHARD: 1_000_000}
-_MAX_HOT_KEYS = 100_000
+_BROADCAST_HOT_KEYS = 100_000
 _WORD_BYTES = 8
 
 
@@ -35,46 +36,42 @@ def fits_broadcast(table: DataFrame) -> bool:
     return n_bytes <= _setting(table.sparkSession, BROADCAST_BYTES)
 
 
-def shard_count(spark: SparkSession, n_rows: Column) -> Column:
-    """Into how many shards a key with that many rows is cut."""
-    return F.ceil(n_rows / _setting(spark, ROWS_PER_SHARD)).cast("int")
+def rows_per_shard(spark: SparkSession) -> int:
+    return _setting(spark, ROWS_PER_SHARD)
 
 
 class HotKeys:
-    """The values of an integer key that hold too many rows for one task, and into how many shards each is cut.
+    """The values of a table's integer key that hold too many rows for one task, and into how many shards each is cut.
 
-    Only the 100,000 heaviest are listed, which bounds the broadcast. Any other key holds less than a
-    100,000th of the rows and simply stays in its first shard.
+    All are listed. Up to 100,000 are broadcast; a longer list is stored and joined, with Spark splitting the skew.
     """
 
-    def __init__(self, key: str, shards: DataFrame | None = None):
-        """``shards`` has the key and its ``n_shards``. Without it no key is hot."""
+    def __init__(self, table: DataFrame, key: str):
         self.key = key
         self.shard = f"{key}_shard"
+        n_shards = F.ceil(F.count("*") / rows_per_shard(table.sparkSession)).cast("int")
+        hot = table.groupBy(key).agg(n_shards.alias(self.shard)).where(F.col(self.shard) > 1)
+        first = hot.take(_BROADCAST_HOT_KEYS + 1)
         self._listing = None
-        if shards is not None:
-            hot = shards.where("n_shards > 1").select(key, "n_shards")
-            if heaviest := hot.orderBy(F.desc("n_shards"), key).take(_MAX_HOT_KEYS):
-                self._listing = small_table(shards.sparkSession, heaviest, f"{quoted(key)} bigint, n_shards int")
-
-    @classmethod
-    def count(cls, table: DataFrame, key: str) -> HotKeys:
-        """Find the hot keys of a table, reading only that column."""
-        return cls(key, table.groupBy(key).agg(shard_count(table.sparkSession, F.count("*")).alias("n_shards")))
+        if len(first) > _BROADCAST_HOT_KEYS:
+            self._listing = materialize(hot)
+        elif first:
+            schema = f"{quoted(key)} bigint, {quoted(self.shard)} int"
+            self._listing = F.broadcast(small_table(table.sparkSession, first, schema))
 
     def scatter(self, table: DataFrame, row_key: str) -> DataFrame:
         """Deal each row to one shard of its key. The same row always gets the same shard, also on a retry."""
-        return self._with_shard(table, f"int(pmod(xxhash64({quoted(row_key)}, {quoted(self.key)}), n_shards))")
+        return self._with_shard(table, lambda n_shards: F.pmod(F.xxhash64(row_key, self.key), n_shards).cast("int"))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Copy each row to all shards of its key."""
-        return self._with_shard(table, "explode(sequence(0, n_shards - 1))")
+        return self._with_shard(table, lambda n_shards: F.explode(F.sequence(F.lit(0), n_shards - 1)))
 
-    def _with_shard(self, table: DataFrame, shard_sql: str) -> DataFrame:
+    def _with_shard(self, table: DataFrame, shard: Callable[[Column], Column]) -> DataFrame:
         if self._listing is None:
             return table.withColumn(self.shard, F.lit(0))
-        listed = table.join(F.broadcast(self._listing), self.key, "left").fillna(1, ["n_shards"])
-        return listed.withColumn(self.shard, F.expr(shard_sql)).drop("n_shards")
+        listed = table.join(self._listing, self.key, "left")
+        return listed.withColumn(self.shard, shard(F.coalesce(self.shard, F.lit(1))))
 
 
 def join_lookups(facts: DataFrame, row_key: str, lookups: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
@@ -89,11 +86,20 @@ def join_lookups(facts: DataFrame, row_key: str, lookups: Mapping[str, DataFrame
         if fits_broadcast(lookup):
             joined = joined.join(F.broadcast(lookup), key, how)
         else:
-            hot = HotKeys.count(facts, key)
+            hot = HotKeys(facts, key)
             joined = hot.scatter(joined, row_key).join(hot.replicate(lookup), [key, hot.shard], how).drop(hot.shard)
     return joined
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join rows with a summary that has one row per key.
+
+    Spark splits the skewed partitions of a join only if both sides come straight from a shuffle, and an aggregate
+    on the join's own keys does not. So the summary is stored first.
+    """
+    return rows.join(materialize(summary), keys, how)
+
+
 def join_pools(requests: DataFrame, members: DataFrame, pool: str, member_key: str) -> DataFrame:
     """Pair each request with the members of the pool it names, where a few pools hold all members.
 

@@ -41,12 +41,11 @@ def recommend(
 
     Given the ratings ``rated``, the user and the profiles they rated are left out.
     """
-    seekers = requests.join(model.vectors(USER), "user_id")
-    pairs = _stored_pairs(seekers, members.join(model.vectors(PROFILE), "profile_id"))
-    if rated is not None:
-        pairs = _only_strangers(pairs, requests, rated)
-    scored = pairs.select("request_id", *PAIR, dot("user_factors", "profile_factors", model.rank).alias("score"))
-    return _best_per_request(scored, F.col("score"), k)
+    seekers, candidates = _stored(
+        requests.join(model.vectors(USER), "user_id"), members.join(model.vectors(PROFILE), "profile_id")
+    )
+    excluded = None if rated is None else _acquaintances(requests, rated)
+    return _best_per_request(seekers, candidates, excluded, k, score=dot("user_factors", "profile_factors", model.rank))
 
 
 def recommend_mutual(requests: DataFrame, members: DataFrame, model: FactorModel, k: int) -> DataFrame:
@@ -56,15 +55,13 @@ def recommend_mutual(requests: DataFrame, members: DataFrame, model: FactorModel
     def with_both_sides(table: DataFrame, key: str, role: str) -> DataFrame:
         return table.join(tastes.toDF(key, f"{role}_taste"), key).join(appeals.toDF(key, f"{role}_appeal"), key)
 
-    seekers = with_both_sides(requests, "user_id", "seeker")
-    pairs = _stored_pairs(seekers, with_both_sides(members, "profile_id", "candidate"))
-    scored = pairs.where("user_id <> profile_id").select(
-        "request_id",
-        *PAIR,
-        dot("seeker_taste", "candidate_appeal", model.rank).alias("seeker_score"),
-        dot("candidate_taste", "seeker_appeal", model.rank).alias("candidate_score"),
+    return _best_per_request(
+        *_stored(with_both_sides(requests, "user_id", "seeker"), with_both_sides(members, "profile_id", "candidate")),
+        _themselves(requests).distinct(),
+        k,
+        seeker_score=dot("seeker_taste", "candidate_appeal", model.rank),
+        candidate_score=dot("candidate_taste", "seeker_appeal", model.rank),
     )
-    return _best_per_request(scored, F.least("seeker_score", "candidate_score"), k)
 
 
 def recommend_popular(requests: DataFrame, members: DataFrame, rated: DataFrame, k: int) -> DataFrame:
@@ -75,7 +72,8 @@ def recommend_popular(requests: DataFrame, members: DataFrame, rated: DataFrame,
     """
     pairs = candidate_pairs(requests, members.withColumn("merit", F.round("mean_rating", 9)))
     order = [F.desc("merit"), F.desc("n_ratings"), "profile_id"]
-    best = top_k(_only_strangers(pairs, requests, rated), k, order, within=["request_id"])
+    strangers = pairs.join(_acquaintances(requests, rated), list(PAIR), "left_anti")
+    best = top_k(strangers, k, order, within=["request_id"])
     return best.select("request_id", "user_id", "rank_no", "profile_id", "n_ratings", "mean_rating")
 
 
@@ -90,22 +88,36 @@ def unanswered_requests(requests: DataFrame, model: FactorModel, answers: DataFr
     )
 
 
-def _stored_pairs(seekers: DataFrame, candidates: DataFrame) -> DataFrame:
-    """:func:`candidate_pairs` of two stored sides, since the pairs are made once to rank and once to count."""
-    sides = run_together(seekers.sparkSession, [partial(materialize, side) for side in (seekers, candidates)])
-    return candidate_pairs(*sides)
+def _stored(*tables: DataFrame) -> list[DataFrame]:
+    return run_together(tables[0].sparkSession, [partial(materialize, table) for table in tables])
+
+
+def _themselves(requests: DataFrame) -> DataFrame:
+    return requests.selectExpr("user_id", "user_id AS profile_id")
 
 
-def _only_strangers(pairs: DataFrame, requests: DataFrame, rated: DataFrame) -> DataFrame:
-    known = ratings_of_seekers(rated, requests).select(*PAIR).distinct()
-    return pairs.where("user_id <> profile_id").join(known, list(PAIR), "left_anti")
+def _acquaintances(requests: DataFrame, rated: DataFrame) -> DataFrame:
+    """The distinct pairs of a seeker and themselves or a profile that they rated."""
+    return ratings_of_seekers(rated, requests).select(*PAIR).union(_themselves(requests)).distinct()
 
 
-def _best_per_request(scored: DataFrame, score: Column, k: int) -> DataFrame:
-    """Rank by falling score, ties to the lower id, and add the request's ``n_candidates``."""
-    best = top_k(scored, k, [score.desc(), "profile_id"], within=["request_id"])
-    sizes = scored.groupBy("request_id").agg(F.count("*").alias("n_candidates"))
-    scores = [name for name in scored.columns if name not in ("request_id", *PAIR)]
+def _best_per_request(
+    seekers: DataFrame, candidates: DataFrame, excluded: DataFrame | None, k: int, **scores: Column
+) -> DataFrame:
+    """Rank by the lowest of the scores, falling, ties to the lower id, and add the request's ``n_candidates``.
+
+    That number is the size of the request's pool less its distinct ``excluded`` pairs, so no pair is made twice.
+    """
+    pairs = candidate_pairs(seekers, candidates)
+    tallies = seekers.join(candidates.groupBy("pool").count(), "pool").select("request_id", "count")
+    if excluded is not None:
+        pairs = pairs.join(excluded, list(PAIR), "left_anti")
+        left_out = seekers.join(excluded, "user_id").join(candidates, ["profile_id", "pool"], "left_semi")
+        tallies = tallies.union(left_out.selectExpr("request_id", "-1L"))
+
+    scored = pairs.select("request_id", *PAIR, *(score.alias(name) for name, score in scores.items()))
+    best = top_k(scored, k, [F.array_min(F.array(*scores)).desc(), "profile_id"], within=["request_id"])
+    sizes = tallies.groupBy("request_id").agg(F.sum("count").alias("n_candidates"))
     return best.join(sizes, "request_id").select(
         "request_id", "user_id", "rank_no", "profile_id", *scores, "n_candidates"
     )

@@ -1,177 +1,215 @@
 """Exact top-k search by dot product for all users at once, without scoring all pairs.
 
-A user ``u`` can score a candidate ``v`` no higher than ``|u| * |v|``, so only candidates with long vectors can
-be anyone's favourites (Teflioudi, Gemulla and Mykytiuk, "LEMP", SIGMOD 2015):
+The candidates lie in one k-d tree. Its top cuts them into cells of bounded size, and the task that holds a cell
+builds the rest, down to a few candidates per leaf.
 
-1. Every user is scored against a first tier of candidates, the few thousand longest.
-2. A user's k-th best score so far gives the least length that could still match it. Only the users for whom
-   shorter candidates remain in the running go on to the next, larger tier, and meet just those candidates.
+1. Each user visits the most promising cell. Their k-th best score there is the bar to beat.
+2. They then visit only those other cells, and within any cell only those leaves, whose box reaches the bar.
 
-Lengths are rounded down to shells. Users are dealt into groups and candidates into blocks, both of bounded
-size, and one task multiplies one group with one block. How much is skipped depends on how much the lengths
-vary; the result never does.
+Boxes are drawn in axes along which the users' tastes vary independently, which keeps their corners close to real
+candidates. The axes and the top's cuts come from bounded samples and affect only the cost: the boxes enclose
+every candidate, so the result is exact.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.vectors import dot
+from fitloom.functions.arrays import as_lists, as_matrix, ranges
+from fitloom.functions.vectors import elements_sql
+from fitloom.operators.box_tree import BoxTree, Splits, enclose, halve
 from fitloom.operators.ordering import top_k
 from fitloom.operators.skew import join_lookups
+from fitloom.session import run_together
 from fitloom.sources.scratch import materialize
 from fitloom.sources.tables import small_table
 
 _MATCH_SCHEMA = "user_id bigint, rank_no int, profile_id bigint, score double"
-_SHELLS_PER_MEAN_LENGTH = 128
-_N_SHELLS = 512
-_TIER_GROWTH = 16
-_USERS_PER_GROUP = 4096
-_USERS_PER_PRODUCT = 32
-_ROUNDING_SLACK = 1e-9
+# The top has at most 2**16 cells, so it may be broadcast. A cell that is still too large is searched in pieces.
+_MAX_TOP_DEPTH = 16
+_SAMPLE_PER_CELL, _SAMPLED_USERS = 16, 4096
+_LEAF_SIZE = 2
+# Within a cell, this many promising candidates for each place in the list are scored first, to set a bar.
+_GUESSES_PER_PLACE = 5
+_USERS_AT_ONCE = 512
+
+CellChoice = Callable[[np.ndarray, np.ndarray], Iterable[tuple[np.ndarray, np.ndarray]]]
 
 
 def best_matches(
-    users: DataFrame, candidates: DataFrame, excluded: DataFrame, rank: int, k: int, block_size: int = 8192
+    users: DataFrame, candidates: DataFrame, excluded: DataFrame, rank: int, k: int, cell_size: int = 2**15
 ) -> DataFrame:
     """Each user's ``k`` best candidates: ``user_id``, ``rank_no``, ``profile_id`` and ``score``.
 
     ``users`` has ``user_id`` and ``user_factors``, ``candidates`` has ``profile_id`` and ``profile_factors``,
     and ``excluded`` lists the pairs of ids that must not be returned. Ties go to the lower ``profile_id``.
     """
-    candidates = materialize(candidates.withColumn("length", _length("profile_factors", rank)))
-    mean_length = candidates.agg(F.avg("length")).first()[0]
-    best = small_table(users.sparkSession, [], _MATCH_SCHEMA)
-    if mean_length is None:
-        return best
-
-    def shell(length: Column) -> Column:
-        unclipped = length * (_SHELLS_PER_MEAN_LENGTH / (mean_length or 1.0))
-        return F.least(F.greatest(unclipped, F.lit(0)), F.lit(_N_SHELLS - 1)).cast("int")
-
-    candidates = candidates.withColumn("shell", shell(F.col("length")))
-    sizes = _shell_sizes(candidates)
-    waiting = users.withColumns({"shell": F.lit(0), "bar": F.lit(-math.inf)})
-    shortest_useful = F.try_divide(F.col("bar") * (1 - _ROUNDING_SLACK), _length("user_factors", rank))
-    tier_size = block_size
-    while True:
-        in_tier = np.cumsum(sizes[::-1])[::-1] - sizes < tier_size
-        found = _search(waiting, candidates, sizes * in_tier, excluded, k, block_size)
-        best = top_k(best.unionByName(found), k, [F.desc("score"), "profile_id"], within=["user_id"])
-        sizes, tier_size = sizes * ~in_tier, tier_size * _TIER_GROWTH
-        if not sizes.any():
-            return best
-
-        best = materialize(best)
+    spark = users.sparkSession
+    steps = [
+        partial(materialize, candidates),
+        partial(materialize, excluded.distinct()),
+        partial(_sample, users, "user", rank, _SAMPLED_USERS),
+    ]
+    candidates, excluded, tastes = run_together(spark, steps)
+    if not len(tastes) or not (n_candidates := candidates.count()):
+        return small_table(spark, [], _MATCH_SCHEMA)
+
+    index = _Index(candidates, n_candidates, excluded, TasteAxes(tastes), cell_size)
+    best = index.search(users.withColumn("bar", F.lit(-math.inf)), partial(_first_cell, index.top), k)
+    if index.top.n_leaves > 1:
+        best = materialize(_best(best, k))
         bars = best.where(F.col("rank_no") == k).selectExpr("user_id", "score AS bar")
-        waiting = materialize(
-            waiting.drop("bar")
-            .join(bars, "user_id", "left")
-            .fillna(-math.inf, ["bar"])
-            .withColumn("shell", shell(shortest_useful))
-            .where(F.col("shell") <= int(np.flatnonzero(sizes)[-1]))
+        waiting = users.join(bars, "user_id", "left").fillna(-math.inf, ["bar"])
+        best = best.unionByName(index.search(waiting, partial(_other_cells, index.top), k))
+    return _best(best, k)
+
+
+class TasteAxes:
+    """A change of axes that keeps all dot products, and gives the users' directions equal spread along each axis."""
+
+    def __init__(self, tastes: np.ndarray):
+        self.rank = tastes.shape[1]
+        directions = tastes / np.maximum(np.linalg.norm(tastes, axis=1, keepdims=True), 1e-300)
+        variances, axes = np.linalg.eigh(directions.T @ directions / len(tastes))
+        spreads = np.sqrt(np.maximum(variances, 1e-6))
+        self.for_users, self.for_candidates = axes / spreads, axes * spreads
+
+
+class Cell:
+    """The candidates that one task holds, in a tree. ``n_scored`` counts the pairs scored so far."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, axes: TasteAxes):
+        by_id = np.argsort(ids)
+        self._ids, self._vectors, self._axes, self.n_scored = ids[by_id], vectors[by_id], axes, 0
+        points = self._vectors @ axes.for_candidates
+        self._order, self._offsets, _ = halve(points, max(1, len(ids) // _LEAF_SIZE).bit_length() - 1)
+        self._tree = BoxTree(*enclose(points[self._order], self._offsets))
+
+    def search(self, users: pa.RecordBatch, k: int) -> pa.Table:
+        """The best ``k`` for users with ``user_factors``, a ``bar`` worth reaching and a list of ``excluded`` ids."""
+        tastes = as_matrix(users["user_factors"], self._axes.rank)
+        excluded = np.searchsorted(self._ids, users["excluded"].flatten().to_numpy())
+        excluded += users["excluded"].value_parent_indices().to_numpy() * len(self._ids)
+        score = partial(self._score_leaves, tastes, excluded, k)
+        queries, bars = tastes @ self._axes.for_users, users["bar"].to_numpy().copy()
+
+        n_leaves = math.ceil(_GUESSES_PER_PLACE * k * self._tree.n_leaves / len(self._ids))
+        rows, _, scores, rank_nos = score(*self._tree.most_promising(queries, n_leaves))
+        np.maximum.at(bars, rows[rank_nos == k], scores[rank_nos == k])
+        found = [score(rows[:0], rows[:0]), *(score(*pairs) for pairs in self._tree.reaching(queries, bars))]
+        rows, places, scores, rank_nos = _top(*(np.concatenate(parts) for parts in list(zip(*found))[:3]), k)
+        columns = [users["user_id"].to_numpy()[rows], rank_nos.astype(np.int32), self._ids[places], scores]
+        return pa.table(columns, ["user_id", "rank_no", "profile_id", "score"])
+
+    def _score_leaves(self, tastes: np.ndarray, excluded: np.ndarray, k: int, rows: np.ndarray, leaves: np.ndarray):
+        sizes = self._offsets[leaves + 1] - self._offsets[leaves]
+        rows, places = np.repeat(rows, sizes), self._order[ranges(self._offsets[leaves], sizes)]
+        allowed = ~np.isin(rows * len(self._ids) + places, excluded)
+        rows, places = rows[allowed], places[allowed]
+        self.n_scored += len(rows)
+        # Adding the terms strictly from left to right gives equal vectors equal scores.
+        return _top(rows, places, (tastes[rows] * self._vectors[places]).cumsum(axis=1)[:, -1], k)
+
+
+class _Index:
+    """The candidates by ``cell`` and ``piece``, the exclusions of each user in each, and the top of the tree."""
+
+    def __init__(self, candidates: DataFrame, n_candidates: int, excluded: DataFrame, axes: TasteAxes, cell_size: int):
+        self._axes, self._cell_size = axes, cell_size
+        depth = min(max(1, n_candidates // cell_size).bit_length() - 1, _MAX_TOP_DEPTH)
+        sample = _sample(candidates, "profile", axes.rank, _SAMPLE_PER_CELL << depth)
+        place = partial(_place_candidates, axes, halve(sample @ axes.for_candidates, depth)[2])
+        schema = "profile_id long, profile_factors array<double>, cell long, point array<double>"
+        placed = materialize(candidates.select("profile_id", "profile_factors").mapInArrow(place, schema))
+
+        corners = (F.array(*(end(F.expr(x)) for x in elements_sql("point", axes.rank))) for end in (F.min, F.max))
+        cells = placed.groupBy("cell").agg(F.ceil(F.count("*") / (4 * cell_size)), *corners).collect()
+        low, high = np.full((2, 2**depth, axes.rank), np.nan)
+        for cell, _, *own in cells:
+            low[cell], high[cell] = own
+        self.top = BoxTree(low, high)
+
+        pieces = small_table(placed.sparkSession, (cell[:2] for cell in cells), "cell long, n_pieces long")
+        self._pieces = F.broadcast(pieces)
+        self._candidates = placed.join(self._pieces, "cell").selectExpr(
+            "cell", "pmod(xxhash64(profile_id), n_pieces) AS piece", "profile_id", "profile_factors"
+        )
+        # A list holds candidates of a single piece, so it stays short however much its user has excluded.
+        located = join_lookups(excluded, "user_id", {"profile_id": self._candidates.drop("profile_factors")})
+        listed = F.collect_list("profile_id").alias("excluded")
+        self._exclusions = located.groupBy("user_id", "cell", "piece").agg(listed)
+
+    def search(self, users: DataFrame, choose: CellChoice, k: int) -> DataFrame:
+        """Each user's best in every piece of the chosen cells. A popular cell serves its users in many groups."""
+        route = partial(_route_users, self._axes, choose)
+        schema = "user_id long, user_factors array<double>, bar double, cell long"
+        visits = materialize(users.select("user_id", "user_factors", "bar").mapInArrow(route, schema))
+        groups = F.broadcast(visits.groupBy("cell").agg(F.ceil(F.count("*") / self._cell_size).alias("n_groups")))
+        visitors = (
+            visits.join(groups, "cell")
+            .join(self._pieces, "cell")
+            .withColumn("group", F.expr("pmod(xxhash64(user_id), n_groups)"))
+            .withColumn("piece", F.expr("explode(sequence(0L, n_pieces - 1))"))
+            .join(self._exclusions, ["user_id", "cell", "piece"], "left")
+            .drop("n_groups", "n_pieces")
         )
-        if waiting.isEmpty():
-            return best
-        still_waiting = {"user_id": waiting.select("user_id")}
-        excluded = materialize(join_lookups(excluded, "profile_id", still_waiting, "left_semi"))
+        # Both sides derive from the candidates, and only fresh aliases let Spark tell their columns apart.
+        hosts = self._candidates.join(groups, "cell").selectExpr(
+            *(f"{name} AS {name}" for name in self._candidates.columns), "explode(sequence(0L, n_groups - 1)) AS group"
+        )
+        meetings = visitors.groupBy("cell", "piece", "group").cogroup(hosts.groupBy("cell", "piece", "group"))
+        search = partial(_search_cell, self._axes, k)
+        return meetings.applyInArrow(lambda own, other: search(own, other), _MATCH_SCHEMA)
 
 
-def _length(vector: str, rank: int) -> Column:
-    return F.sqrt(dot(vector, vector, rank))
+def _sample(vectors: DataFrame, side: str, rank: int, n_rows: int) -> np.ndarray:
+    chosen = vectors.orderBy(F.xxhash64(f"{side}_id")).limit(n_rows)
+    return as_matrix(chosen.toArrow()[f"{side}_factors"], rank)
 
 
-def _shell_sizes(table: DataFrame) -> np.ndarray:
-    sizes = np.zeros(_N_SHELLS, dtype=np.int64)
-    for shell, n_rows in table.groupBy("shell").count().collect():
-        sizes[shell] = n_rows
-    return sizes
+def _best(matches: DataFrame, k: int) -> DataFrame:
+    return top_k(matches, k, [F.desc("score"), "profile_id"], within=["user_id"])
 
 
-def _search(
-    users: DataFrame, candidates: DataFrame, candidate_sizes: np.ndarray, excluded: DataFrame, k: int, block_size: int
-) -> DataFrame:
-    """Each user's best per block, among the candidates in the user's shell or further out.
+def _top(rows: np.ndarray, places: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The ``k`` best entries of each row, followed by their ranks."""
+    order = np.lexsort((places, -scores, rows))
+    rank_nos = np.arange(1, len(rows) + 1) - np.searchsorted(rows[order], rows[order])
+    best = order[rank_nos <= k]
+    return rows[best], places[best], scores[best], rank_nos[rank_nos <= k]
 
-    Shells whose entry in ``candidate_sizes`` is 0 are skipped. Users are lined up from the inside and
-    candidates from the outside, so each row needs a leading run of the other side's groups or blocks.
-    """
-    user_sizes = _shell_sizes(users)
-    users_through, candidates_through = np.cumsum(user_sizes), np.cumsum(candidate_sizes[::-1])[::-1]
-    cores = users.sparkSession.sparkContext.defaultParallelism
-    per_group = min(_USERS_PER_GROUP, max(block_size // 4, math.ceil(user_sizes.sum() / cores), 1))
-    per_block = math.ceil(candidate_sizes.sum() / max(1, candidate_sizes.sum() // block_size))
-
-    n_blocks, n_groups = -(-candidates_through // per_block), -(-users_through // per_group)
-    users = _deal(users, "user_id", "group", user_sizes, users_through, per_group, n_blocks)
-    candidates = _deal(candidates, "profile_id", "block", candidate_sizes, candidates_through, per_block, n_groups)
-
-    # A list holds candidates of a single block, so it stays short however much its user has excluded.
-    exclusions = (
-        join_lookups(excluded, "user_id", {"profile_id": candidates.select("profile_id", "block")})
-        .groupBy("user_id", "block")
-        .agg(F.collect_set("profile_id").alias("excluded"))
-    )
-    partners = F.expr("explode(sequence(0L, n_partners - 1))")
-    visitors = users.select("group", partners.alias("block"), "user_id", "user_factors", "bar")
-    visitors = visitors.join(exclusions, ["user_id", "block"], "left")
-    hosts = candidates.select(partners.alias("group"), "block", "profile_id", "profile_factors")
-    cell = ["group", "block"]
-    return visitors.groupBy(*cell).cogroup(hosts.groupBy(*cell)).applyInArrow(_cell_searcher(k), _MATCH_SCHEMA)
-
-
-def _deal(
-    table: DataFrame, key: str, slot: str, sizes: np.ndarray, through: np.ndarray, per_slot: int, n_partners: np.ndarray
-) -> DataFrame:
-    """Line the rows up by shell, at random within one, and cut the line into slots of about ``per_slot`` rows.
 
-    By shell, ``through`` counts the rows up to its end, and ``n_partners`` the slots of the other side it must meet.
-    """
+def _first_cell(top: BoxTree, queries: np.ndarray, bars: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    yield top.most_promising(queries, 1)
+
+
+def _other_cells(top: BoxTree, queries: np.ndarray, bars: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    _, visited = top.most_promising(queries, 1)
+    for rows, cells in top.reaching(queries, bars):
+        yield rows[cells != visited[rows]], cells[cells != visited[rows]]
+
+
+def _place_candidates(axes: TasteAxes, splits: Splits, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        points = as_matrix(batch["profile_factors"], axes.rank) @ axes.for_candidates
+        yield batch.append_column("cell", pa.array(splits.leaves(points))).append_column("point", as_lists(points))
+
+
+def _route_users(axes: TasteAxes, choose: CellChoice, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        # Summed term by term, a query is the same in both rounds, whichever rows share its batch.
+        queries = sum(map(np.outer, as_matrix(batch["user_factors"], axes.rank).T, axes.for_users))
+        for rows, cells in choose(queries, batch["bar"].to_numpy()):
+            yield batch.take(rows).append_column("cell", pa.array(cells))
+
 
-    def by_shell(values: np.ndarray) -> str:
-        return "array({})[shell]".format(", ".join(f"{value}L" for value in values))
-
-    place = f"{by_shell(through - sizes)} + pmod(xxhash64({key}), {by_shell(np.maximum(sizes, 1))})"
-    return table.selectExpr(
-        "*", f"({place}) div {per_slot} AS `{slot}`", f"{by_shell(n_partners * (sizes > 0))} AS n_partners"
-    ).where("n_partners > 0")
-
-
-def _cell_searcher(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The task function that finds, for one group of users, the best of one block that reach their ``bar``."""
-    schema = pa.schema({"user_id": pa.int64(), "rank_no": pa.int32(), "profile_id": pa.int64(), "score": pa.float64()})
-
-    def search(users: pa.Table, candidates: pa.Table) -> pa.Table:
-        if users.num_rows == 0 or candidates.num_rows == 0:
-            return schema.empty_table()
-        candidates = candidates.sort_by("profile_id")
-        ids = candidates["profile_id"].to_numpy()
-        vectors = candidates["profile_factors"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-        kth = -min(k, len(ids))
-        found = []
-        for batch in users.to_batches(_USERS_PER_PRODUCT):
-            tastes = batch["user_factors"].flatten().to_numpy().reshape(-1, vectors.shape[1])
-            scores = tastes @ vectors.T
-
-            # A group is sent only the part of a block that it needs, so an excluded candidate may be absent.
-            excluded, excluders = batch["excluded"].flatten().to_numpy(), batch["excluded"].value_parent_indices()
-            places = ids.searchsorted(excluded).clip(max=len(ids) - 1)
-            present = ids[places] == excluded
-            scores[excluders.to_numpy()[present], places[present]] = -np.inf
-
-            bar = np.maximum(np.partition(scores, kth, axis=1)[:, kth], batch["bar"].to_numpy())
-            reaches_bar = scores > (bar - _ROUNDING_SLACK * (1 + np.abs(bar)))[:, None]
-            rows, columns = np.divmod(np.flatnonzero(reaches_bar), len(ids))
-            # A matrix product may round equal vectors differently; scoring the shortlist again keeps ties exact.
-            exact = (tastes[rows] * vectors[columns]).cumsum(axis=1)[:, -1]
-            rank_no = np.arange(1, len(rows) + 1) - rows.searchsorted(rows)
-            best = np.lexsort((columns, -exact, rows))[rank_no <= k]
-            fields = [batch["user_id"].to_numpy()[rows[best]], rank_no[rank_no <= k], ids[columns[best]], exact[best]]
-            found.append(pa.record_batch(fields, schema=schema))
-        return pa.Table.from_batches(found, schema).combine_chunks()
-
-    return search
+def _search_cell(axes: TasteAxes, k: int, users: pa.Table, candidates: pa.Table) -> pa.Table:
+    if len(users) == 0:
+        return pa.table({})
+    cell = Cell(candidates["profile_id"].to_numpy(), as_matrix(candidates["profile_factors"], axes.rank), axes)
+    return pa.concat_tables(cell.search(batch, k) for batch in users.to_batches(_USERS_AT_ONCE))

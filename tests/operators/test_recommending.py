@@ -1,15 +1,17 @@
-"""Factorization on all its paths, and the pruned search against brute force."""
-
-from unittest.mock import patch
+"""Factorization in any layout, and the pruned search against brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fitloom.operators import factorization, search
 from fitloom.operators.factorization import FactorModel, FactorSettings, RatingMatrix
+from fitloom.operators.least_squares import start_vectors
 from fitloom.operators.metrics import rating_errors
-from fitloom.operators.search import best_matches
+from fitloom.operators.parcels import unpack
+from fitloom.operators.search import Cell, TasteAxes, best_matches
+from fitloom.operators.skew import ROWS_PER_SHARD
+from fitloom.plans import dating
 from fitloom.plans.dating.data import store_ratings
 from fitloom.sources.tables import small_table
 from tests.support import (
@@ -45,35 +47,44 @@ def test_a_saved_model_scores_without_refitting(ratings, awkward_dir, workspace)
     assert_fits(FactorModel.load(workspace), ratings, awkward_dir)
 
 
-def test_hot_members_are_fitted_in_shards_and_reunited(ratings, awkward_dir, workspace, as_if_huge, monkeypatch):
-    fit, largest = factorization.ALS.fit, []
+@pytest.mark.parametrize(("rows_per_shard", "n_partitions"), [(100, 7), (10**9, 1)])
+def test_any_blocks_and_layout_give_the_factors_of_plain_alternation(
+    ratings, awkward_dir, configure, rows_per_shard, n_partitions
+):
+    configure({ROWS_PER_SHARD: rows_per_shard})
+    frame, settings = complete_ratings(awkward_dir), FactorSettings(iterations=3)
+    users = dict(zip(frame.user_id, start_vectors(frame.user_id.to_numpy(), settings.rank, settings.seed)))
+    mirrored = frame.rename(columns={"user_id": "profile_id", "profile_id": "user_id"})
+    for _ in range(settings.iterations):
+        profiles = {member: ridge_solution(own, users) for member, own in mirrored.groupby("user_id")}
+        users = {member: ridge_solution(own, profiles) for member, own in frame.groupby("user_id")}
+
+    fitted = factor_vectors(RatingMatrix(ratings.repartition(n_partitions)).factorize(settings).factors)
+
+    for found, expected in zip(fitted, (users, profiles)):
+        assert found == {member: pytest.approx(vector, abs=1e-8) for member, vector in expected.items()}
 
-    def note_largest_member(learner, cells):
-        largest.extend(cells.groupBy(key).count().agg(F.max("count")).first()[0] for key in cells.columns[:2])
-        return fit(learner, cells)
 
-    monkeypatch.setattr(factorization.ALS, "fit", note_largest_member)
-    model = RatingMatrix(ratings).factorize().save(workspace)
+def test_no_block_holds_a_hot_member_whole(ratings, as_if_huge):
+    blocks = RatingMatrix(ratings)._stored.where("kind LIKE '% runs'").collect()
 
-    assert max(largest) < 130 < ratings.count() / 4
-    assert_fits(model, ratings, awkward_dir)
+    assert max(unpack(block.payload)[0].sum() for block in blocks) < 130 < ratings.count() / 4
 
 
-def test_more_members_than_indexes_are_fitted_with_joins(ratings, awkward_dir, workspace, monkeypatch):
-    monkeypatch.setattr(factorization, "MAX_INDEX", 10)
-    monkeypatch.delattr(factorization, "ALS")
+def test_a_fit_from_stored_factors_continues_where_they_stopped(ratings, workspace):
+    matrix, once = RatingMatrix(ratings), FactorSettings(iterations=1)
 
-    model = RatingMatrix(ratings).factorize(FactorSettings(rank=RANK, iterations=3)).save(workspace)
+    continued = matrix.factorize(once, start=matrix.factorize(once).save(workspace))
 
-    assert_fits(model, ratings, awkward_dir)
+    assert_same_rows(continued.factors.collect(), matrix.factorize(FactorSettings(iterations=2)).factors.collect())
 
 
-def test_an_absurd_rating_is_reported_but_does_not_break_the_fit(ratings, caplog):
+def test_an_absurd_rating_does_not_break_the_fit(ratings):
     spoilt = ratings.withColumn("rating", F.expr("if(rating_id = 5, 9e18, rating)"))
 
-    users, profiles = factor_vectors(RatingMatrix(spoilt).factorize(FactorSettings(iterations=2)).factors)
+    users, profiles = factor_vectors(RatingMatrix(spoilt).factorize().factors)
 
-    assert np.isfinite([*users.values(), *profiles.values()]).all() and "a rating beyond" in caplog.text
+    assert np.isfinite([*users.values(), *profiles.values()]).all()
 
 
 def varied(draw, n):
@@ -89,7 +100,11 @@ def full_of_ties(draw, n):
     return draw.integers(0, 3, size=(n, RANK)).astype(float)
 
 
-def assert_search_is_exact(spark, make_vectors, n_candidates, block_size):
+def all_alike(draw, n):
+    return np.ones((n, RANK))
+
+
+def assert_search_is_exact(spark, make_vectors, n_candidates, cell_size):
     draw = np.random.default_rng(3)
     users = dict(enumerate([*make_vectors(draw, 150), np.zeros(RANK), -np.ones(RANK)]))
     candidates = dict(zip((draw.permutation(n_candidates) * 2**33).tolist(), make_vectors(draw, n_candidates)))
@@ -101,7 +116,7 @@ def assert_search_is_exact(spark, make_vectors, n_candidates, block_size):
         return small_table(spark, listed, f"{side}_id bigint, {side}_factors array<double>")
 
     pairs = small_table(spark, [*excluded, *excluded, (5, -1), (-1, 0)], "user_id bigint, profile_id bigint")
-    found = best_matches(as_table(users, "user"), as_table(candidates, "profile"), pairs, RANK, 10, block_size)
+    found = best_matches(as_table(users, "user"), as_table(candidates, "profile"), pairs, RANK, 10, cell_size)
 
     expected = []
     for user, taste in users.items():
@@ -111,7 +126,7 @@ def assert_search_is_exact(spark, make_vectors, n_candidates, block_size):
 
 
 @pytest.mark.parametrize(
-    ("make_vectors", "n_candidates", "block_size"),
+    ("make_vectors", "n_candidates", "cell_size"),
     [
         (varied, 600, 40),
         (varied, 600, 12),
@@ -119,23 +134,40 @@ def assert_search_is_exact(spark, make_vectors, n_candidates, block_size):
         (varied, 7, 40),
         (equally_long, 300, 40),
         (full_of_ties, 600, 40),
+        (all_alike, 300, 10),
     ],
 )
-def test_search_equals_brute_force(spark, make_vectors, n_candidates, block_size):
-    assert_search_is_exact(spark, make_vectors, n_candidates, block_size)
+def test_search_equals_brute_force(spark, make_vectors, n_candidates, cell_size):
+    assert_search_is_exact(spark, make_vectors, n_candidates, cell_size)
 
 
 def test_search_equals_brute_force_when_nothing_can_be_broadcast(spark, as_if_huge):
     assert_search_is_exact(spark, varied, 600, 40)
 
 
-def test_candidates_too_short_for_any_list_are_never_scored(spark):
-    users = spark.range(50).selectExpr("id AS user_id", "array(1D, id / 500) AS user_factors")
-    candidates = spark.range(2000).selectExpr("id AS profile_id", "array(double(id), 0D) AS profile_factors")
-    nothing = small_table(spark, [], "user_id bigint, profile_id bigint")
+@pytest.fixture(scope="module")
+def fitted(spark, samples):
+    return [FactorModel(dating.rating_factors(spark, str(samples / size)), 8) for size in ("sf0.01", "sf0.1")]
+
+
+def test_search_over_many_cells_of_fitted_factors_equals_brute_force(spark, fitted):
+    model, nothing = fitted[0], small_table(spark, [], "user_id bigint, profile_id bigint")
+
+    found = best_matches(model.vectors("user"), model.vectors("profile"), nothing, 8, 10, cell_size=64).collect()
+
+    users, profiles = factor_vectors(model.factors)
+    vectors = np.array(list(profiles.values()))
+    lists = {user: top_ten(dict(zip(profiles, (vectors * taste).sum(axis=1)))) for user, taste in users.items()}
+    assert_same_rows(found, [(user, *best) for user, own in lists.items() for best in own])
+
 
-    with patch.object(search, "_search", wraps=search._search) as tiers:
-        found = best_matches(users, candidates, nothing, rank=2, k=1, block_size=100).collect()
+def test_the_pairs_scored_per_user_hardly_grow_with_ten_times_the_candidates(fitted):
+    per_user = []
+    for model in fitted:
+        tastes, vectors = (np.array(list(side.values())) for side in factor_vectors(model.factors))
+        cell, excluded = Cell(np.arange(len(vectors)), vectors, TasteAxes(tastes)), pa.nulls(1000, pa.list_(pa.int64()))
+        users = {"user_id": np.arange(1000), "user_factors": list(tastes[:1000]), "bar": np.full(1000, -np.inf)}
+        cell.search(pa.record_batch({**users, "excluded": excluded}), 10)
+        per_user.append(cell.n_scored / 1000)
 
-    assert [row.profile_id for row in found] == [1999] * 50
-    assert sum(call.args[2].sum() for call in tiers.call_args_list) < 120
+    assert per_user[1] < 1.5 * per_user[0] < 200

@@ -1,5 +1,6 @@
 """Stored tables with one row per key, kept current batch by batch."""
 
+import hashlib
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -7,11 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.operators.ordering import latest_by_key
-from fitloom.operators.profiling import fingerprint
 from fitloom.operators.quarantine import incomplete_rows
+from fitloom.session import run_together
 from fitloom.sources.batch_table import BatchTable
+from fitloom.sources.tables import list_files, read_table, small_table
 from fitloom.sources.workspace import Workspace
 
+_FILE_SCHEMA = "path string, length bigint, modified bigint"
+
 
 def latest_table(workspace: Workspace, name: str, keys: Sequence[str], order_by: Sequence[str]) -> BatchTable:
     """A stored table in which a row replaces that of its key only if it is greater in ``order_by``.
@@ -28,23 +32,57 @@ def totals_table(workspace: Workspace, name: str, key: str, **measures: str) ->
 
 
 def merge_log(
-    log: DataFrame, sequence: str, usable: Column, table: BatchTable, quarantine: BatchTable, n_batches: int
+    workspace: Workspace,
+    data_dir: str,
+    name: str,
+    table: BatchTable,
+    *,
+    columns: Sequence[str],
+    sequence: str,
+    usable: Column,
+    n_batches: int,
 ) -> DataFrame:
-    """Merge a log into a table, in batches of rising ``sequence``, and return the table.
+    """Merge the files of a log that are new or have changed into a table, and return the table.
 
-    Batches are named after the log's content. A stopped run therefore continues with the first batch it
-    had not finished, while a different log is merged in full on top of what is stored. The first log
-    ends up as one plain Parquet folder; later ones add parts and leave it as it is.
+    Their ``usable`` rows are cut at quantiles of ``sequence`` into equally filled batches. The cuts are stored as
+    ``delivery``, so a stopped run continues with the first batch it had not finished. The other rows go to
+    ``quarantine``, once per value of ``sequence``. Last, the files are noted in ``merged_files``, never to be
+    read again. The first delivery ends up as one plain Parquet folder; later ones add parts and leave it as it is.
     """
-    lowest, highest, digest = log.agg(F.min(sequence), F.max(sequence), fingerprint()).first()
-    lowest, highest = lowest or 0, highest or 0
-    cuts = [lowest + (highest - lowest) * number // n_batches for number in range(1, n_batches)]
-
-    is_first_log = all(batch_id.startswith(digest) for batch_id in table.batch_ids())
-    quarantine.add(digest, incomplete_rows(log, usable))
-    for number, (after, through) in enumerate(pairwise([None, *cuts, highest]), 1):
-        batch = log.where(usable & (F.col(sequence) <= through))
-        if after is not None:
-            batch = batch.where(F.col(sequence) > after)
-        table.add(f"{digest} {number}/{n_batches}", batch, compact=is_first_log and number == n_batches)
+    spark = workspace.spark
+    merged = BatchTable(workspace, "merged_files", combine=lambda rows: rows)
+    files = list_files(spark, data_dir, name).selectExpr("path", "length", "unix_millis(modificationTime) AS modified")
+    if delivery_no := merged.next_batch_id():
+        files = files.join(merged.read(), files.columns, "left_anti")
+    arrived = sorted(map(tuple, files.collect()))
+    if delivery_no and not arrived:
+        return table.read()
+
+    log = read_table(spark, data_dir, name, only=[path for path, *_ in arrived]).select(*columns)
+
+    def set_aside() -> None:
+        quarantine = BatchTable(workspace, "quarantine", combine=lambda rows: rows)
+        rows = incomplete_rows(log, usable).dropDuplicates([sequence])
+        if batch_id := quarantine.next_batch_id():
+            rows = rows.join(quarantine.read(), sequence, "left_anti").select(*rows.columns)
+        quarantine.add(batch_id, rows)
+
+    def plan_batches() -> list:
+        levels = [number / n_batches for number in range(1, n_batches + 1)]
+        cuts = log.where(usable).agg(F.percentile_approx(sequence, levels)).first()[0] or [0] * n_batches
+        return [table.next_batch_id(), cuts[:-1]]
+
+    def merge_batches() -> None:
+        digest = hashlib.sha256(repr(arrived).encode()).hexdigest()
+        first_id, cuts = workspace.resume("delivery", [digest, n_batches], plan_batches)
+        for batch_id, (after, through) in enumerate(pairwise([None, *cuts, None]), first_id):
+            batch = log.where(usable)
+            if after is not None:
+                batch = batch.where(F.col(sequence) > after)
+            if through is not None:
+                batch = batch.where(F.col(sequence) <= through)
+            table.add(batch_id, batch, compact=delivery_no == 0 and through is None)
+
+    run_together(spark, [merge_batches, set_aside])
+    merged.add(delivery_no, small_table(spark, arrived, _FILE_SCHEMA))
     return table.read()

@@ -1,6 +1,6 @@
 """Stored tables of members and ratings that are kept current from their logs.
 
-Give the same ``out_dir`` to resume a stopped run, or to merge a later delivery into the same table.
+Give the same ``out_dir`` to resume a stopped run, or to merge just the files that have arrived since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,6 @@ from fitloom.operators.ratings import PAIR
 from fitloom.operators.upsert import latest_table, merge_log
 from fitloom.plans.dating.data import is_complete_rating
 from fitloom.sources.batch_table import BatchTable
-from fitloom.sources.tables import read_table
 from fitloom.sources.workspace import Workspace
 
 
@@ -22,9 +21,16 @@ def member_table(workspace: Workspace) -> BatchTable:
 def profiles_upsert(spark: SparkSession, data_dir: str, *, out_dir: str | None = None, n_batches: int = 3) -> DataFrame:
     """Merge the profile log into the table ``members``. Records without a member id go to ``quarantine``."""
     workspace = Workspace(spark, out_dir)
-    records = read_table(spark, data_dir, "profiles").select("profile_id", "gender", "record_id")
-    members, quarantine = member_table(workspace), BatchTable(workspace, "quarantine")
-    return merge_log(records, "record_id", F.isnotnull("profile_id"), members, quarantine, n_batches)
+    return merge_log(
+        workspace,
+        data_dir,
+        "profiles",
+        member_table(workspace),
+        columns=["profile_id", "gender", "record_id"],
+        sequence="record_id",
+        usable=F.isnotnull("profile_id"),
+        n_batches=n_batches,
+    )
 
 
 def ratings_upsert_latest(
@@ -35,7 +41,13 @@ def ratings_upsert_latest(
     The time of rating decides and not the order of arrival, so a late row never replaces a newer opinion.
     """
     workspace = Workspace(spark, out_dir)
-    ratings = read_table(spark, data_dir, "ratings").select(*PAIR, "rating_id", "rating", "rated_at")
-    current = latest_table(workspace, "current_ratings", PAIR, ["rated_at", "rating_id"])
-    quarantine = BatchTable(workspace, "quarantine")
-    return merge_log(ratings, "rating_id", is_complete_rating(), current, quarantine, n_batches)
+    return merge_log(
+        workspace,
+        data_dir,
+        "ratings",
+        latest_table(workspace, "current_ratings", PAIR, ["rated_at", "rating_id"]),
+        columns=[*PAIR, "rating_id", "rating", "rated_at"],
+        sequence="rating_id",
+        usable=is_complete_rating(),
+        n_batches=n_batches,
+    )

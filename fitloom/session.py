@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,8 +30,8 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]], at_once:
     """Run steps that do not depend on each other concurrently, and return their results in order.
 
     A model fit is a chain of short stages that leaves executors idle in between, so several fits share
-    a cluster well. The steps inherit the caller's job group, so cancelling it stops them too.
+    a cluster well. The steps inherit the caller's scratch scope and job group, so cancelling it stops them too.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

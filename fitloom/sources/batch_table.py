@@ -32,20 +32,17 @@ class BatchTable:
         self._combine = combine
         self._partition_by = partition_by
 
-    def batch_ids(self) -> list[int | str]:
-        """The batches that have been added, oldest first."""
+    def next_batch_id(self) -> int:
+        """One more than the id of the last batch added; 0 for a table that has none."""
         newest = self._workspace.latest(self._output)
-        return newest.manifest["batch_ids"] if newest else []
+        return newest.manifest["batch_id"] + 1 if newest else 0
 
-    def add(self, batch_id: int | str, rows: DataFrame, compact: bool = False) -> None:
-        """Add a batch, unless it is there already. ``compact`` leaves the whole table in one part."""
+    def add(self, batch_id: int, rows: DataFrame, compact: bool = False) -> None:
+        """Add a batch, unless it or a later one is there already. ``compact`` leaves the whole table in one part."""
         newest = self._workspace.latest(self._output)
-        batch_ids, sizes = [], {}
-        if newest:
-            batch_ids = newest.manifest["batch_ids"]
-            sizes = {**newest.manifest["older_parts"], newest.name: newest.folder.size()}
-        if batch_id in batch_ids:
+        if newest and batch_id <= newest.manifest["batch_id"]:
             return
+        sizes = {**newest.manifest["older_parts"], newest.name: newest.folder.size()} if newest else {}
 
         folded = list(sizes) if compact else _outgrown_parts(sizes) if self._combine else []
         if folded:
@@ -54,7 +51,7 @@ class BatchTable:
             self._output,
             self._combine(rows) if self._combine else rows,
             self._partition_by,
-            batch_ids=[*batch_ids, batch_id],
+            batch_id=batch_id,
             older_parts={part: size for part, size in sizes.items() if part not in folded},
         )
 

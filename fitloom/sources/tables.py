@@ -1,6 +1,7 @@
 """Typed input tables, and model-sized tables made from Python values."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
@@ -12,19 +13,30 @@ from pyspark.sql.types import StructType
 from fitloom.sources.files import SharedPath, count_files
 
 _FEW_FILES = 64
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 _MIN_BYTES_PER_SPLIT = 4 * 2**20
 _MIN_BYTES_PER_PART = 2**17
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` or, failing that, ``<name>.csv``. Either may be a folder."""
-    parquet, csv = (SharedPath(spark, f"{data_dir}/{name}.{kind}") for kind in ("parquet", "csv"))
-    if not parquet.exists() and csv.exists():
-        return read_csv(spark, str(csv))
-    return spark.read.parquet(str(parquet))
+def read_table(spark: SparkSession, data_dir: str, name: str, only: Sequence[str] = ()) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet`` or, failing that, ``<name>.csv``. Either may be a folder.
+
+    ``only`` narrows a folder down to some of the paths that :func:`list_files` gives.
+    """
+    location = _locate(spark, data_dir, name)
+    reader, paths = spark.read, [str(location)]
+    if only and location.is_folder():
+        reader, paths = reader.option("basePath", paths[0]), [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in only]
+    return read_csv(spark, paths) if str(location).endswith(".csv") else reader.parquet(*paths)
+
 
+def list_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of each file of a table. None of them is opened."""
+    files = spark.read.format("binaryFile").load(str(_locate(spark, data_dir, name)))
+    return files.select("path", "length", "modificationTime")
 
-def read_csv(spark: SparkSession, path: str, separator: str = ",", schema: str | None = None) -> DataFrame:
+
+def read_csv(spark: SparkSession, path: str | list[str], separator: str = ",", schema: str | None = None) -> DataFrame:
     """Read trusted CSV files with a header, failing on the first malformed line.
 
     Without ``schema`` the types are inferred, which costs one more pass. For deliveries that may be dirty,
@@ -62,3 +74,8 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _locate(spark: SparkSession, data_dir: str, name: str) -> SharedPath:
+    parquet, csv = (SharedPath(spark, f"{data_dir}/{name}.{kind}") for kind in ("parquet", "csv"))
+    return csv if not parquet.exists() and csv.exists() else parquet

@@ -49,7 +49,7 @@ def stream_gender_counts(
         changes = lines.select("profile_id", "gender", "line_id")
         mentioned = changes.select("profile_id").distinct()
         before = changes.limit(0)
-        if lookup.batch_ids():
+        if lookup.next_batch_id():
             before = lookup.read(lambda rows: rows.join(mentioned, "profile_id", "left_semi"))
         after = latest_by_key(before.unionByName(changes), ["profile_id"], ["line_id"])
         moves = after.selectExpr("gender", "1L AS n_members").union(before.selectExpr("gender", "-1L"))
@@ -74,10 +74,8 @@ def stream_daily_rating_stats(
     days = totals_table(workspace, "days", "rating_date", n_ratings="sum", **of_ratings)
 
     def add_up(deliveries: DataFrame, batch_id: int) -> None:
-        measures = (f"rating AS {name}" for name in of_ratings)
-        singles = seen.new_rows(deliveries).selectExpr("rating_date", "1L AS n_ratings", *measures)
-        days.add(batch_id, singles, compact=True)
-        seen.remember(batch_id, deliveries)
+        singles = ["rating_date", "1L AS n_ratings", *(f"rating AS {name}" for name in of_ratings)]
+        seen.pass_on_new(batch_id, deliveries, lambda new: days.add(batch_id, new.selectExpr(*singles), compact=True))
 
     complete = open_feed(workspace, data_dir, "ratings", min_batches).where(is_complete_rating())
     for_each_batch(workspace, complete.selectExpr("rating_id", "date(rated_at) AS rating_date", "rating"), add_up)

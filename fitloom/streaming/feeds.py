@@ -21,15 +21,15 @@ _LINE_IDS_PER_BATCH = 2**42
 
 
 def open_feed(workspace: Workspace, data_dir: str, name: str, min_batches: int = MIN_BATCHES) -> DataFrame:
-    """A table as a stream that delivers its present rows in at least ``min_batches`` batches.
+    """A table as a stream.
 
-    A folder with enough Parquet files is followed where it lies, and later runs pick up the files added since.
-    A table of fewer files is replayed from a copy in pieces that is kept in the workspace. Pass
-    ``min_batches=1`` to follow a landing folder from its very first file.
+    A folder of Parquet files is followed where it lies, however few they are, and later runs pick up the files
+    added since. Its present files come in ``min_batches`` batches or more, or one by one if there are fewer.
+    A table that is a single file cannot grow; it is replayed from a copy in pieces that is kept in the workspace.
     """
     spark = workspace.spark
     table, folder = read_table(spark, data_dir, name), SharedPath(spark, f"{data_dir}/{name}.parquet")
-    if workspace.has(_replay_name(name)) or not folder.is_folder() or count_files(table) < min_batches:
+    if workspace.has(_replay_name(name)) or not folder.is_folder():
         folder = _cut_into_pieces(workspace, name, table, min_batches)
         table = workspace.read(_replay_name(name))
     return _paced_reader(table, min_batches).schema(table.schema).parquet(str(folder))

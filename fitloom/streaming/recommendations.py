@@ -1,5 +1,8 @@
 """Keeping the seekers' lists fresh while ratings and profile changes arrive."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from fitloom.plans.dating import data
 from fitloom.plans.dating.stores import member_table
 from fitloom.session import run_together
 from fitloom.sources.batch_table import BatchTable
-from fitloom.sources.scratch import materialize
+from fitloom.sources.scratch import materialize, scratch_scope
 from fitloom.sources.workspace import Workspace
 from fitloom.streaming.feeds import MIN_BATCHES, for_each_batch, open_feed
 from fitloom.streaming.seen_ids import SeenIds
@@ -22,54 +25,51 @@ def stream_recommendation_refresh(
     *,
     out_dir: str | None = None,
     min_batches: int = MIN_BATCHES,
-    refit_every: int = 2,
+    refit_growth: float = 1.5,
+    refit_iterations: int = 3,
     k: int = data.LIST_LENGTH,
     settings: FactorSettings = FactorSettings(),
 ) -> DataFrame:
     """Keep the seekers' top lists fresh as ratings and profile changes stream in, refitting from time to time.
 
-    Each batch adds its new ``ratings`` and updates the ``members``. The first batch, and every
-    ``refit_every``-th after it, refits the ``factors`` on all ratings so far. In between, only the seekers'
-    own vectors are solved again, so that their newest ratings and everyone's changes of gender count at once.
-    Every batch publishes a version of ``recommendations``; the newest is returned. Its ``batch_no`` and
-    ``model_batch_no`` tell how fresh the list and the model behind it are.
+    Each batch adds its new ``ratings`` and updates the ``members``. Once a run has caught up, however long its
+    backlog was, it publishes and returns one version of ``recommendations``. The ``factors`` are refitted only when
+    the ratings have grown ``refit_growth``-fold, for ``refit_iterations`` from the stored ones, so all fits together
+    cost a few times the last. In between, only the seekers' own vectors are solved again, so that their newest
+    ratings and everyone's changes of gender count at once. ``batch_no`` and ``model_batch_no`` tell how fresh
+    the list and the model behind it are.
     """
     workspace = Workspace(spark, out_dir)
-    ratings, members = BatchTable(workspace, "ratings"), member_table(workspace)
+    ratings, members = BatchTable(workspace, "ratings", combine=lambda rows: rows), member_table(workspace)
     seen = SeenIds(workspace, "seen_rating_ids", "rating_id")
 
-    def store_ratings(events: DataFrame, batch_id: int) -> None:
+    def take_in(events: DataFrame, batch_id: int) -> None:
         deliveries = events.where(F.isnotnull("rating_id")).select(*RATING_COLUMNS)
-        ratings.add(batch_id, seen.new_rows(deliveries))
-        seen.remember(batch_id, deliveries)
-
-    def refresh(events: DataFrame, batch_id: int) -> None:
         records = events.where(F.isnotnull("record_id")).select("profile_id", "gender", "record_id")
-        run_together(spark, [lambda: store_ratings(events, batch_id), lambda: members.add(batch_id, records)])
-
-        requests, fitted_at = data.read_requests(spark, data_dir), _last_fit(workspace)
-        if fitted_at is None or batch_id - fitted_at >= refit_every:
-            RatingMatrix(ratings.read()).factorize(settings).save(workspace, batch_id=batch_id)
-            fitted_at = batch_id
-        model = FactorModel.load(workspace)
-        if fitted_at < batch_id:
-            model = _with_fresh_seekers(model, requests, ratings.read(), settings.penalty)
-
-        lists = recommend(requests, data.as_members(members.read()), model, k)
-        dated = lists.selectExpr("*", f"{batch_id + 1}L AS batch_no", f"{fitted_at + 1}L AS model_batch_no")
-        workspace.write("recommendations", dated)
+        store_ratings = partial(seen.pass_on_new, batch_id, deliveries, partial(ratings.add, batch_id))
+        run_together(spark, [store_ratings, partial(members.add, batch_id, records)])
 
     rating_feed = open_feed(workspace, data_dir, "ratings", min_batches).where(data.is_complete_rating())
     profile_feed = open_feed(workspace, data_dir, "profiles", min_batches).where(F.isnotnull("profile_id"))
     events = rating_feed.select(*RATING_COLUMNS).unionByName(profile_feed, allowMissingColumns=True)
-    for_each_batch(workspace, events, refresh)
-    return workspace.read("recommendations")
+    for_each_batch(workspace, events, take_in)
 
+    batch_no, history, requests = ratings.next_batch_id(), ratings.read(), data.read_requests(spark, data_dir)
+    with scratch_scope(spark):
+        n_ratings, stored = history.count(), workspace.latest("factors")
+        n_fitted = stored.manifest["n_ratings"] if stored else 0
+        if not stored or n_ratings > refit_growth * n_fitted:
+            start = FactorModel.load(workspace) if n_fitted else None
+            iterations = refit_iterations if start else settings.iterations
+            refitted = RatingMatrix(history).factorize(replace(settings, iterations=iterations), start)
+            refitted.save(workspace, batch_no=batch_no, n_ratings=n_ratings)
+        model, model_batch_no = FactorModel.load(workspace), workspace.require("factors").manifest["batch_no"]
+        if model_batch_no < batch_no:
+            model = _with_fresh_seekers(model, requests, history, settings.penalty)
 
-def _last_fit(workspace: Workspace) -> int | None:
-    """The batch in which the stored model was fitted."""
-    version = workspace.latest("factors")
-    return version.manifest["batch_id"] if version else None
+        lists = recommend(requests, data.as_members(members.read()), model, k)
+        dated = lists.selectExpr("*", f"{batch_no}L AS batch_no", f"{model_batch_no}L AS model_batch_no")
+        return workspace.write("recommendations", dated)
 
 
 def _with_fresh_seekers(model: FactorModel, requests: DataFrame, ratings: DataFrame, penalty: float) -> FactorModel:

@@ -1,5 +1,7 @@
 """Recognizing redelivered rows, however long after the first delivery they come."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,20 +24,24 @@ class SeenIds:
         self._bit = F.expr(f"1L << int({quoted(key)} & 63)")
         self._words = totals_table(workspace, name, "word_no", word="bit_or")
 
-    def new_rows(self, batch: DataFrame) -> DataFrame:
-        """One row for each id of the batch that has not been remembered yet."""
-        once_each = batch.dropDuplicates([self._key])
-        if not self._words.batch_ids():
-            return once_each
-        lowest, highest = batch.agg(F.min(self._word_no), F.max(self._word_no)).first()
-        words = self._words.read(lambda rows: rows.where(F.col("word_no").between(lowest or 0, highest or 0)))
+    def pass_on_new(self, batch_id: int, batch: DataFrame, store: Callable[[DataFrame], None]) -> None:
+        """Hand ``store`` one row for each id that no earlier batch had, and then remember the batch's ids.
+
+        In that order, a batch that is replayed after a stop finds the same rows new. It is read only once.
+        """
+        once_each = batch.dropDuplicates([self._key]).persist()
+        try:
+            store(self._unseen(once_each) if self._words.next_batch_id() else once_each)
+            self._words.add(batch_id, once_each.select(self._word_no, self._bit.alias("word")))
+        finally:
+            once_each.unpersist()
+
+    def _unseen(self, rows: DataFrame) -> DataFrame:
+        lowest, highest = rows.agg(F.min(self._word_no), F.max(self._word_no)).first()
+        words = self._words.read(lambda stored: stored.where(F.col("word_no").between(lowest or 0, highest or 0)))
         return (
-            once_each.select("*", self._word_no)
+            rows.select("*", self._word_no)
             .join(words, "word_no", "left")
             .where(F.coalesce("word", F.lit(0)).bitwiseAND(self._bit) == 0)
-            .select(*batch.columns)
+            .select(*rows.columns)
         )
-
-    def remember(self, batch_id: int, batch: DataFrame) -> None:
-        """Add the batch's ids. Do so only after its new rows are stored, so that a replay finds the same ones."""
-        self._words.add(batch_id, batch.select(self._word_no, self._bit.alias("word")))

@@ -1,5 +1,6 @@
 """Dating jobs that rest on the factor model or on chance, and the stored tables."""
 
+import os
 from datetime import datetime
 from unittest.mock import patch
 
@@ -12,7 +13,7 @@ from fitloom.operators.factorization import RatingMatrix
 from fitloom.operators.quarantine import rejected
 from fitloom.plans import dating, intake
 from fitloom.sources.batch_table import BatchTable
-from tests.awkward import HUGE_FIELDS, line_table
+from tests.awkward import HUGE_FIELDS, PROFILE_COLUMNS, line_table, table
 from tests.support import (
     assert_binomial,
     assert_matches_sql,
@@ -264,18 +265,18 @@ def test_buckets_spread_even_the_busiest_members(spark, data_dir, out_dir, works
 
 
 @pytest.mark.parametrize(
-    ("job", "table", "n_unusable"),
+    ("job", "output", "n_unusable"),
     [(dating.profiles_upsert, "members", 1), (dating.ratings_upsert_latest, "current_ratings", 6)],
 )
-def test_upsert_resumes_and_ignores_a_replay(spark, awkward_dir, out_dir, workspace, job, table, n_unusable):
-    with stopped_at(table, version=2):
+def test_upsert_resumes_and_ignores_a_replay(spark, awkward_dir, out_dir, workspace, job, output, n_unusable):
+    with stopped_at(output, version=2):
         job(spark, awkward_dir, out_dir=out_dir)
 
     assert_matches_sql(job(spark, awkward_dir, out_dir=out_dir), job, awkward_dir)
     assert_matches_sql(job(spark, awkward_dir, out_dir=out_dir), job, awkward_dir)
-    assert workspace.latest(f"{table}/parts").name == "v00000004"
+    assert workspace.latest(f"{output}/parts").name == "v00000004"
     assert_matches_sql(job(spark, awkward_dir, out_dir=out_dir, n_batches=5), job, awkward_dir)
-    assert BatchTable(workspace, "quarantine").read().distinct().count() == n_unusable
+    assert BatchTable(workspace, "quarantine").read().count() == n_unusable
 
 
 def test_an_older_delivery_does_not_replace_newer_records(spark, awkward_dir, out_dir, tmp_path):
@@ -288,3 +289,28 @@ def test_an_older_delivery_does_not_replace_newer_records(spark, awkward_dir, ou
     merged = dating.profiles_upsert(spark, older, out_dir=out_dir)
 
     assert_matches_sql(merged, dating.profiles_upsert, awkward_dir)
+
+
+def test_a_grown_log_is_merged_from_its_new_files_alone(spark, tmp_path, out_dir, workspace):
+    landing, unusable = tmp_path / "profiles.parquet", (3, None, "F")
+    write_tables(landing, **{"first [1]": table([(1, 7, "F"), (2, 8, "F"), unusable], PROFILE_COLUMNS)})
+    dating.profiles_upsert(spark, str(tmp_path), out_dir=out_dir)
+
+    # The merged file is corrupted for the test, keeping its size and time, so that reading it again would fail.
+    merged = landing / "first [1].parquet"
+    status = merged.stat()
+    merged.write_bytes(bytes(status.st_size))
+    os.utime(merged, ns=(status.st_atime_ns, status.st_mtime_ns))
+    write_tables(landing, second=table([unusable, (4, 7, "M")], PROFILE_COLUMNS))
+
+    assert rows(dating.profiles_upsert(spark, str(tmp_path), out_dir=out_dir)) == [(7, "M", 4), (8, "F", 2)]
+    assert rows(BatchTable(workspace, "quarantine").read()) == [(None, "F", 3, "incomplete")]
+
+
+def test_an_outlying_id_still_gives_equally_filled_batches(spark, tmp_path, out_dir):
+    log = table([(record_id, record_id, "F") for record_id in [*range(89), 10**12]], PROFILE_COLUMNS)
+
+    dating.profiles_upsert(spark, write_tables(tmp_path, profiles=log), out_dir=out_dir)
+
+    parts = [spark.read.parquet(f"{out_dir}/members/parts/v0000000{no}") for no in (1, 2, 3)]
+    assert [part.count() for part in parts] == [30, 30, 90]

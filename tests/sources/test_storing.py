@@ -8,7 +8,8 @@ import pytest
 
 from fitloom.operators.upsert import totals_table
 from fitloom.sources.batch_table import BatchTable
-from fitloom.sources.scratch import materialize, shared_folder
+from fitloom.sources.files import SharedPath
+from fitloom.sources.scratch import materialize, scratch_scope, shared_folder
 from fitloom.sources.workspace import Workspace
 from tests.support import rows, stopped_at
 
@@ -53,7 +54,7 @@ def test_a_step_is_repeated_only_when_its_inputs_change(workspace):
 
 def test_batches_count_once_and_are_folded_into_few_parts(spark, workspace):
     totals = totals_table(workspace, "totals", "key", n="sum")
-    for batch_id in [*range(17, -1, -1), 3, 17]:
+    for batch_id in [*range(18), 3, 17]:
         totals.add(batch_id, spark.range(1, numPartitions=1).selectExpr(f"{batch_id % 2} AS key", "1L AS n"))
 
     assert rows(totals.read()) == [(0, 9), (1, 9)]
@@ -63,10 +64,10 @@ def test_batches_count_once_and_are_folded_into_few_parts(spark, workspace):
 
 def test_small_batches_leave_a_large_part_untouched(spark, workspace):
     totals = totals_table(workspace, "totals", "key", n="sum")
-    totals.add("load", spark.range(50_000).selectExpr("id AS key", "1L AS n"))
+    totals.add(0, spark.range(50_000).selectExpr("id AS key", "1L AS n"))
     loaded = set(totals.read().inputFiles())
 
-    for batch_id in range(5):
+    for batch_id in range(1, 6):
         totals.add(batch_id, spark.range(1).selectExpr("id AS key", "1L AS n"))
 
     assert loaded < set(totals.read().inputFiles())
@@ -75,7 +76,7 @@ def test_small_batches_leave_a_large_part_untouched(spark, workspace):
 
 def test_an_append_only_table_keeps_repeated_rows_of_different_batches(spark, workspace):
     log = BatchTable(workspace, "log")
-    for batch_id in ("a", "b", "a"):
+    for batch_id in (0, 1, 0):
         log.add(batch_id, spark.range(1))
 
     assert rows(log.read()) == [(0,), (0,)]
@@ -88,6 +89,18 @@ def test_scratch_tables_and_default_workspaces_lie_in_the_shared_folder(spark):
     assert all(folder in file for table in stored for file in table.inputFiles())
 
 
+def test_a_scratch_scope_removes_its_own_tables_and_nothing_else(spark, tmp_path):
+    before = materialize(spark.range(1))
+    with scratch_scope(spark) as keep:
+        inner = materialize(before.union(before))
+        result = keep(inner)
+
+    assert not any(SharedPath(spark, file).exists() for file in inner.inputFiles())
+    assert (before.count(), result.count()) == (1, 2)
+    with pytest.raises(PermissionError):
+        SharedPath(spark, str(tmp_path)).remove_temporary_folder()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     cluster = Mock()

@@ -1,5 +1,7 @@
 """Streaming jobs: what they store, and that a stop at any commit changes nothing."""
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +14,8 @@ from fitloom.plans import intake
 from fitloom.plans.churn.scoring import score_subscribers
 from fitloom.plans.inputs import CHURN
 from fitloom.sources.batch_table import BatchTable
+from fitloom.sources.files import SharedPath
+from fitloom.sources.scratch import shared_folder
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -31,6 +35,42 @@ from tests.support import (
 )
 
 
+def deliver(source_dir: str, landing: Path, name: str, piece_nos, n_pieces: int) -> str:
+    """Put some of the equal pieces of a table into its landing folder, one file each."""
+    whole = pq.read_table(f"{source_dir}/{name}.parquet")
+    size = -(-len(whole) // n_pieces)
+    write_tables(landing / f"{name}.parquet", **{f"piece{no:02}": whole.slice(no * size, size) for no in piece_nos})
+    return str(landing)
+
+
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [
+        (streaming.stream_daily_rating_stats, "ratings"),
+        (streaming.stream_gender_counts, "gender_lines"),
+        (streaming.stream_profile_rating_totals, "rating_lines"),
+        (streaming.stream_wine_summary, "wines"),
+    ],
+)
+def test_a_folder_is_followed_from_its_first_file(spark, awkward_dir, tmp_path, out_dir, job, name):
+    job(spark, deliver(awkward_dir, tmp_path, name, [0], 3), out_dir=out_dir)
+
+    result = job(spark, deliver(awkward_dir, tmp_path, name, [1, 2], 3), out_dir=out_dir)
+
+    assert_matches_sql(result, job, awkward_dir)
+    assert not Path(out_dir, "replay").exists()
+
+
+def test_centers_follow_a_folder_from_its_first_file(spark, awkward_dir, tmp_path, out_dir):
+    job, points = streaming.stream_flower_center_updates, complete_points(read_frame(awkward_dir, "flowers")).coords
+    job(spark, deliver(awkward_dir, tmp_path, "flowers", [0], 3), out_dir=out_dir)
+
+    clusters = job(spark, deliver(awkward_dir, tmp_path, "flowers", [1, 2], 3), out_dir=out_dir).collect()
+
+    assert sum(cluster.n_points for cluster in clusters) == len(points)
+    assert sum(cluster.n_points * np.array(cluster[1:5]) for cluster in clusters) == pytest.approx(points.sum())
+
+
 @pytest.mark.parametrize(
     ("job", "output"),
     [
@@ -77,11 +117,11 @@ def test_text_files_are_taken_in_as_they_arrive(spark, tmp_path, out_dir, worksp
 def test_a_later_run_takes_new_files_and_skips_redeliveries(spark, awkward_dir, tmp_path, out_dir):
     job, ratings = streaming.stream_daily_rating_stats, pq.read_table(f"{awkward_dir}/ratings.parquet")
     write_tables(tmp_path / "ratings.parquet", first=ratings.slice(0, 1200))
-    job(spark, str(tmp_path), out_dir=out_dir, min_batches=1)
+    job(spark, str(tmp_path), out_dir=out_dir)
 
     write_tables(tmp_path / "ratings.parquet", overlapping=ratings.slice(800))
 
-    assert_matches_sql(job(spark, str(tmp_path), out_dir=out_dir, min_batches=1), job, awkward_dir)
+    assert_matches_sql(job(spark, str(tmp_path), out_dir=out_dir), job, awkward_dir)
 
 
 def test_alerts_equal_batch_scores_of_the_saved_tree(spark, data_dir, out_dir, workspace):
@@ -106,15 +146,30 @@ def test_alerts_resume_with_the_same_tree(spark, awkward_dir, sample_dir, tmp_pa
     final = pq.read_table(f"{awkward_dir}/subscribers_final.parquet")
     write_tables(tmp_path, subscribers=pq.read_table(f"{awkward_dir}/subscribers.parquet"))
     write_tables(tmp_path / "subscribers_final.parquet", first=final.slice(0, 90))
-    streaming.stream_churn_alerts(spark, str(tmp_path), out_dir=out_dir, min_batches=1)
+    streaming.stream_churn_alerts(spark, str(tmp_path), out_dir=out_dir)
 
     write_tables(tmp_path, subscribers=pq.read_table(f"{sample_dir}/subscribers.parquet"))
     write_tables(tmp_path / "subscribers_final.parquet", second=final.slice(90))
-    resumed = streaming.stream_churn_alerts(spark, str(tmp_path), out_dir=out_dir, min_batches=1)
+    resumed = streaming.stream_churn_alerts(spark, str(tmp_path), out_dir=out_dir)
 
     assert rows(resumed) == rows(streaming.stream_churn_alerts(spark, awkward_dir))
 
 
+def test_alerts_stopped_in_mid_run_are_appended_once(spark, awkward_dir, tmp_path, out_dir):
+    job = streaming.stream_churn_alerts
+    write_tables(tmp_path, subscribers=pq.read_table(f"{awkward_dir}/subscribers.parquet"))
+    deliver(awkward_dir, tmp_path, "subscribers_final", [0, 1], 3)
+    # The last file is corrupted for the test, so that the run stops when it gets there.
+    (tmp_path / "subscribers_final.parquet" / "piece02.parquet").write_text("cut off")
+    with pytest.raises(Exception, match="piece02"):
+        job(spark, str(tmp_path), out_dir=out_dir)
+    assert not spark.read.parquet(f"{out_dir}/alerts").isEmpty()
+
+    resumed = job(spark, deliver(awkward_dir, tmp_path, "subscribers_final", [2], 3), out_dir=out_dir)
+
+    assert rows(resumed) == rows(job(spark, awkward_dir))
+
+
 def test_centers_are_the_means_of_the_points_they_received(spark, data_dir, out_dir, workspace):
     with stopped_at("clusters", version=3):
         streaming.stream_flower_center_updates(spark, data_dir, out_dir=out_dir)
@@ -133,22 +188,42 @@ def test_centers_are_the_means_of_the_points_they_received(spark, data_dir, out_
     assert cost <= 0.12 * points.var(axis=0).sum()
 
 
-@pytest.mark.parametrize(("refit_every", "model_batch_no"), [(2, 3), (5, 1)])
-def test_refreshed_lists_reflect_all_arrivals(spark, awkward_dir, out_dir, workspace, refit_every, model_batch_no):
-    job = streaming.stream_recommendation_refresh
-    with stopped_at("recommendations", version=3):
-        job(spark, awkward_dir, out_dir=out_dir, refit_every=refit_every)
-    lists = job(spark, awkward_dir, out_dir=out_dir, refit_every=refit_every).collect()
-
+def assert_lists_are_current(lists, awkward_dir, workspace, batch_no, model_batch_no):
     ratings = complete_ratings(awkward_dir)
     assert BatchTable(workspace, "ratings").read().count() == len(ratings)
     users, profiles = factor_vectors(workspace.read("factors"))
-    if model_batch_no < 3:
+    if model_batch_no < batch_no:
         usable = ratings[ratings.profile_id.isin(profiles)]
         users = {user_id: ridge_solution(own, profiles) for user_id, own in usable.groupby("user_id")}
-    expected = []
+    expected, dates = [], (batch_no, model_batch_no)
     for request_id, user_id, pool in requests_with_pools(awkward_dir):
         if user_id in users:
             scores = {member: users[user_id] @ profiles[member] for member in pool & profiles.keys()}
-            expected += [(request_id, user_id, *best, len(scores), 3, model_batch_no) for best in top_ten(scores)]
-    assert_same_rows(lists, expected)
+            expected += [(request_id, user_id, *best, len(scores), *dates) for best in top_ten(scores)]
+    assert_same_rows(lists.collect(), expected)
+
+
+@pytest.mark.parametrize(("output", "version"), [("ratings", 2), ("recommendations", 1)])
+def test_refreshed_lists_reflect_all_arrivals_after_a_stop(spark, awkward_dir, out_dir, workspace, output, version):
+    job = streaming.stream_recommendation_refresh
+    with stopped_at(output, version):
+        job(spark, awkward_dir, out_dir=out_dir)
+
+    assert_lists_are_current(job(spark, awkward_dir, out_dir=out_dir), awkward_dir, workspace, 3, 3)
+    assert workspace.latest("factors").name == "v00000001"
+
+
+def test_fits_parts_and_scratch_do_not_grow_with_the_batches(spark, awkward_dir, tmp_path, out_dir, workspace):
+    write_tables(tmp_path, seekers=pq.read_table(f"{awkward_dir}/seekers.parquet"))
+    deliver(awkward_dir, tmp_path, "profiles", [0], 1)
+    scratch = SharedPath(spark, f"{shared_folder(spark)}/fitloom-scratch")
+    scratch_before = scratch.child_names()
+
+    for piece_nos in ([0], range(1, 9), range(9, 12)):
+        landing = deliver(awkward_dir, tmp_path, "ratings", piece_nos, 12)
+        lists = streaming.stream_recommendation_refresh(spark, landing, out_dir=out_dir, min_batches=12)
+
+    assert_lists_are_current(lists, awkward_dir, workspace, batch_no=12, model_batch_no=9)
+    assert workspace.latest("factors").name == "v00000002"
+    assert len(workspace.latest("ratings/parts").manifest["older_parts"]) < 6
+    assert scratch.child_names() == scratch_before

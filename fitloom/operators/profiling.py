@@ -37,7 +37,7 @@ def describe_schema(table: DataFrame) -> DataFrame:
 
 
 def describe_columns(table: DataFrame) -> DataFrame:
-    """One row per column of any type: its place, name and type, its nulls and, for text, its first and last value."""
+    """One row per column: its place, name, type and nullability, its nulls and, for text, its first and last value."""
     measures = []
     for name, data_type in table.dtypes:
         first, last = (f"{end}({quoted(name)})" if data_type == "string" else "string(NULL)" for end in ("min", "max"))
@@ -47,6 +47,7 @@ def describe_columns(table: DataFrame) -> DataFrame:
         (F.col("position") + 1).alias("column_no"),
         name_at(table.columns).alias("column_name"),
         name_at([data_type for _, data_type in table.dtypes]).alias("data_type"),
+        F.lit([field.nullable for field in table.schema])[F.col("position")].alias("nullable"),
         "n_rows",
         "measured.*",
     )

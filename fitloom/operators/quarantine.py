@@ -37,6 +37,11 @@ def accepted(screened: DataFrame) -> DataFrame:
     return screened.where(~_is_quarantined()).drop(QUARANTINED, "reason", "line_text")
 
 
+def well_formed(screened: DataFrame) -> DataFrame:
+    """The rows of a screened table that could be parsed, whether or not they are usable."""
+    return screened.where(~F.col("reason").eqNullSafe(MALFORMED)).drop(QUARANTINED, "reason", "line_text")
+
+
 def rejected(screened: DataFrame) -> DataFrame:
     """The quarantined rows of a screened table, with their ``reason``."""
     return screened.where(_is_quarantined()).drop(QUARANTINED)

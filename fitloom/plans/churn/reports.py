@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.draws import DEFAULT_SEED
 from fitloom.operators.metrics import two_class_report
+from fitloom.operators.quarantine import well_formed
 from fitloom.operators.sampling import is_held_out
 from fitloom.operators.trees import Tree, save_tree
 from fitloom.plans.churn.training import STAYER_FRACTION, TREE_DEPTH, fit_churn_tree, is_kept_by_rebalancing
@@ -34,18 +35,18 @@ def churn_report(
     """Find out from the raw subscriber files how well a shallow tree predicts who will leave.
 
     Returns the confusion counts, precision, recall and accuracy on a holdout of the training files, one row
-    per outcome. Also stores the training set's ``schema``, ``column_summary`` and ``correlations``, both sets
-    as ``prepared``, and the ``tree`` with its rules and split features.
+    per outcome. Also stores the training set's ``schema``, ``column_summary`` and ``correlations``, taken
+    before incomplete rows are dropped, both sets as ``prepared``, and the ``tree`` with its rules and split features.
     """
     workspace = Workspace(spark, out_dir)
     subscribers = load_subscriber_lines(workspace, data_dir, CHURN.is_complete())
-    training_set = _of_files(subscribers, TRAINING_FILES)
-    examples, held_out = _prepare(training_set), is_held_out("line_id", holdout, seed)
+    delivered = _of_files(well_formed(workspace.read("churn_lines")), TRAINING_FILES)
+    examples, held_out = _prepare(_of_files(subscribers, TRAINING_FILES)), is_held_out("line_id", holdout, seed)
     tree, *_ = run_together(
         spark,
         [
             partial(_learn, workspace, "tree", examples.where(~held_out), max_depth, seed),
-            *profile_steps(workspace, training_set.select(*SUBSCRIBER_CSV.columns)),
+            *profile_steps(workspace, delivered.select(*SUBSCRIBER_CSV.columns)),
             partial(workspace.write, "prepared", _prepare(subscribers), partition_by=["file_set"]),
         ],
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.draws import DEFAULT_SEED
 from fitloom.operators.features import class_sizes
 from fitloom.operators.metrics import accuracy, confusion_matrix
+from fitloom.operators.quarantine import well_formed
 from fitloom.operators.regression import fit_elastic_net
 from fitloom.operators.sampling import is_held_out
 from fitloom.operators.trees import Tree, fit_tree, save_tree
@@ -38,7 +39,8 @@ def wine_quality_report(
     tree learns them in their own order, on a split of its own.
 
     Also stores the typed rows and the quarantine as ``wine_lines``; their ``schema``, ``column_summary`` and
-    ``correlations``; and the ``raw_tree`` with its rules, split features and ``confusion_matrix``.
+    ``correlations``, incomplete rows included; and the ``raw_tree`` with its rules, split features and
+    ``confusion_matrix``.
     """
     workspace = Workspace(spark, out_dir)
     complete = load_lines(workspace, data_dir, "wine_lines", WINE.is_complete())
@@ -59,7 +61,7 @@ def wine_quality_report(
             learn_raw_tree,
             partial(fit_tree, wines.where(in_training), WINE, max_depth, classes=grades, seed=seed),
             partial(fit_elastic_net, wines.where(in_training), WINE, PENALTY, L1_SHARE, QUICK_ITERATIONS),
-            *profile_steps(workspace, complete.select(*WINE_CSV.columns)),
+            *profile_steps(workspace, well_formed(workspace.read("wine_lines")).select(*WINE_CSV.columns)),
         ],
     )
     figures = wines.agg(

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.operators.ordering import running_totals
+from fitloom.operators.skew import join_lookups
 from fitloom.sources.files import SharedPath
 from fitloom.sources.scratch import materialize
 from fitloom.sources.tables import read_table
 
+_MIN_PARTITIONS = "spark.sql.files.minPartitionNum"
+
 
 def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The lines of the text files in the folder ``<data_dir>/<name>``, or else the line table of that name."""
@@ -27,6 +30,7 @@ def with_origin(text: DataFrame) -> DataFrame:
     return text.selectExpr(
         "_metadata.file_path",
         "_metadata.file_block_start",
+        "_metadata.file_block_length",
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "value AS line_text",
     )
@@ -36,12 +40,32 @@ def number_lines(text: DataFrame, after: int = 0) -> DataFrame:
     """Number the rows of :func:`with_origin` in reading order, starting at ``after + 1``.
 
     A line's number is its place within its split plus the lines of all earlier splits. So a huge file is
-    numbered by many tasks, and the numbers do not depend on how it was split.
+    numbered by many tasks, and the numbers do not depend on how it was split. A first pass counts the lines of
+    each split. Only those counts are stored, so the files must stay as they are until the result has been read.
     """
-    split = ["file_path", "file_block_start"]
-    landed = materialize(text.withColumn("place", F.monotonically_increasing_id()))
-    splits = landed.groupBy(*split).agg(F.count("*").alias("n_lines"), F.max("place").alias("last_place"))
-    offsets = running_totals(splits, order_by=split, amounts=["n_lines"]).select(
-        *split, (F.col("running_n_lines") - F.col("last_place") + after).alias("offset")
+    spark = text.sparkSession
+    # Splits would otherwise follow the number of cores, which changes when executors come and go.
+    if spark.conf.get(_MIN_PARTITIONS, None) is None:
+        spark.conf.set(_MIN_PARTITIONS, spark.sparkContext.defaultParallelism)
+
+    origin = ["file_path", "file_block_start", "file_block_length"]
+    placed = text.withColumns(
+        {"split": F.xxhash64(*origin, F.spark_partition_id()), "place": F.monotonically_increasing_id()}
     )
-    return landed.join(materialize(offsets), split).selectExpr("place + offset AS line_id", "file_name", "line_text")
+    counts = placed.groupBy(*origin, "split").agg(F.count("*").alias("n_lines"), F.max("place").alias("last_place"))
+    totals = running_totals(materialize(counts), order_by=origin, amounts=["n_lines"])
+    offsets = materialize(totals.selectExpr("split", f"running_n_lines - last_place + {after} AS offset"))
+    offset = F.coalesce("offset", F.raise_error("The text files were split differently when they were counted"))
+    numbered = join_lookups(placed, "place", {"split": offsets}, "left")
+    return numbered.select((F.col("place") + offset).alias("line_id"), "file_name", "line_text")
+
+
+def with_row_keys(rows: DataFrame) -> DataFrame:
+    """Give rows from files without a key column a ``row_no``, from 1 within their file, and a ``row_key`` to draw by.
+
+    The key stands for the file's name and that number alone. So it is the same whatever other files there are
+    and however the lines were numbered, and it differs between rows that are equal.
+    """
+    numbered = running_totals(rows.withColumn("row", F.lit(1)), ["line_id"], ["row"], within=["file_name"])
+    row_no = F.col("running_row")
+    return numbered.select(*rows.columns, row_no.alias("row_no"), F.xxhash64("file_name", row_no).alias("row_key"))

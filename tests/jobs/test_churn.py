@@ -57,7 +57,11 @@ def test_report_tests_the_tree_on_a_holdout_and_stores_its_steps(spark, data_dir
     assert report[1].accuracy >= 0.82 and report[1].class_recall >= 0.1
 
     assert workspace.read("schema").count() == 20
-    assert rows(workspace.read("column_summary").selectExpr("n_values + n_missing")) == [(len(training),)] * 16
+    summary, lines = workspace.read("column_summary"), job_sql_frame(intake.churn_csv_ingest, data_dir)
+    delivered = lines[lines.file_name.str.startswith("train")]
+    assert rows(summary.selectExpr("n_values + n_missing")) == [(len(delivered),)] * 16
+    assert all(row.n_missing == delivered[row.column_name].isna().sum() for row in summary.collect())
+    assert summary.where("column_name = 'day_minutes'").first().n_missing > 0
     assert workspace.read("correlations").count() == 16 * 16
     prepared = workspace.read("prepared")
     assert prepared.columns == ["line_id", *CHURN.features, "label", "file_set"]

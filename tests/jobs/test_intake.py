@@ -2,11 +2,20 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import from_arrow_type
 
 from fitloom.operators.quarantine import accepted, rejected
 from fitloom.plans import intake
 from fitloom.plans.inputs import TYPED_TABLES
-from tests.support import assert_matches_sql, assert_same_rows, job_sql_frame, read_frame, rows, stopped_at
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    job_sql_frame,
+    read_frame,
+    rows,
+    stopped_at,
+    write_tables,
+)
 
 LOADS = [
     (intake.churn_csv_ingest, "churn_lines"),
@@ -41,12 +50,30 @@ def test_training_and_final_files_are_stored_apart(spark, awkward_dir, out_dir,
     ]
 
 
-def test_text_files_load_like_their_line_table(spark, sample_dir, tmp_path):
-    (tmp_path / "wine_lines").mkdir()
-    for file_name, lines in read_frame(sample_dir, "wine_lines").sort_values("line_id").groupby("file_name"):
-        (tmp_path / "wine_lines" / file_name).write_text("\n".join(lines.line_text) + "\n", encoding="utf-8")
+@pytest.fixture(scope="module")
+def text_dir(sample_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("text")
+    for _, name in LOADS:
+        (folder / name).mkdir()
+        for file_name, lines in read_frame(sample_dir, name).sort_values("line_id").groupby("file_name"):
+            (folder / name / file_name).write_text("\n".join(lines.line_text) + "\n", encoding="utf-8")
+    return str(folder)
 
-    assert_matches_sql(intake.wine_csv_ingest(spark, str(tmp_path)), intake.wine_csv_ingest, sample_dir)
+
+@pytest.fixture(scope="module")
+def line_tables_dir(sample_dir, tmp_path_factory):
+    """The sample lines, numbered through their files in the order of the files' names."""
+    ordered = {name: pq.read_table(f"{sample_dir}/{name}.parquet").sort_by("line_id") for _, name in LOADS}
+    renumbered = {
+        name: lines.sort_by("file_name").set_column(0, "line_id", [list(range(1, len(lines) + 1))])
+        for name, lines in ordered.items()
+    }
+    return write_tables(tmp_path_factory.mktemp("lines"), **renumbered)
+
+
+@pytest.mark.parametrize("job", [*(job for job, _ in LOADS), intake.input_file_audit, intake.csv_schema_report])
+def test_text_files_load_like_their_line_table(spark, text_dir, line_tables_dir, job):
+    assert_matches_sql(job(spark, text_dir), job, line_tables_dir)
 
 
 def test_table_report_describes_every_column(spark, data_dir):
@@ -58,6 +85,6 @@ def test_table_report_describes_every_column(spark, data_dir):
         for column_no, (column_name, values) in enumerate(zip(table.column_names, table.columns), 1):
             texts = [value for value in values.to_pylist() if isinstance(value, str)]
             extremes = min(texts, default=None), max(texts, default=None)
-            expected.append((name, column_no, column_name, len(table), values.null_count, *extremes))
-    assert_same_rows(report.drop("data_type").collect(), expected)
-    assert ("coords", "array<double>") in rows(report.select("column_name", "data_type"))
+            data_type = from_arrow_type(values.type, prefer_timestamp_ntz=True).simpleString()
+            expected.append((name, column_no, column_name, data_type, True, len(table), values.null_count, *extremes))
+    assert_same_rows(report.collect(), expected)

@@ -61,6 +61,7 @@ def test_report_runs_from_files_to_models(spark, sample_dir, out_dir, workspace)
     assert workspace.read("raw_tree/nodes").count() == report.raw_nodes
     assert "alcohol" in workspace.read_json("raw_tree/shape")["split_features"]
     assert [workspace.read(name).count() for name in ("schema", "column_summary", "correlations")] == [12, 12, 144]
+    assert not workspace.read("column_summary").where("n_missing > 0").isEmpty()
 
 
 def test_weights_are_the_exact_minimum(spark, data_dir, wines):

@@ -20,7 +20,10 @@ def test_lines_are_numbered_in_reading_order_however_files_are_split(spark, tmp_
             file.write("\r\n".join(lines).encode())
 
     expected = [(name, line) for name, lines in files.items() for line in lines]
-    assert rows(read_lines(spark, str(tmp_path), "notes")) == [(no, *line) for no, line in enumerate(expected, 1)]
+    lines = read_lines(spark, str(tmp_path), "notes")
+    assert rows(lines) == [(no, *line) for no, line in enumerate(expected, 1)]
+    stored = [file for file in lines.inputFiles() if "/notes/" not in file]
+    assert {data_type for _, data_type in spark.read.parquet(*stored).dtypes} == {"bigint"}
 
 
 def test_csv_types_are_inferred_and_names_keep_their_spaces(spark, tmp_path):

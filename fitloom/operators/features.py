@@ -15,13 +15,10 @@ from pyspark.sql.types import StringType
 from fitloom.functions.names import column, quoted
 from fitloom.functions.numeric import finite_sql
 from fitloom.operators.profiling import count_by
-from fitloom.sources.tables import spread
 
 # The only texts that a flag may hold. They are encoded as 1 and 0.
 FLAG_SET, FLAG_UNSET = "Yes", "No"
 
-MAX_CLASSES = 1000
-
 
 @dataclass(frozen=True)
 class FeatureSet:
@@ -57,7 +54,7 @@ class FeatureSet:
         """The features of an encoded row, in order, as an array of doubles."""
         return F.expr("array({})".format(", ".join(f"double({quoted(name)})" for name in self.features)))
 
-    def training_table(self, examples: DataFrame) -> DataFrame:
+    def training_table(self, examples: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Encoded rows as Spark ML takes them: ``label``, and ``features`` with names and with flags as categories."""
         attributes: dict[str, list[dict]] = {}
         for index, name in enumerate(self.features):
@@ -66,8 +63,7 @@ class FeatureSet:
             else:
                 attributes.setdefault("numeric", []).append({"idx": index, "name": name})
         metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(self.features)}}
-        packed = spread(examples.select("label", self.vector().alias("features")), "features")
-        return packed.select("label", array_to_vector("features").alias("features", metadata=metadata))
+        return examples.select(*keep, "label", array_to_vector(self.vector()).alias("features", metadata=metadata))
 
     def invalid_values(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per value that makes its row incomplete: ``column_name``, ``reason`` and ``bad_text``."""
@@ -114,11 +110,15 @@ def encode_flags(table: DataFrame, columns: Iterable[str], strict: bool = True)
     return table.withColumns(encoded)
 
 
-def class_sizes(table: DataFrame, label: str) -> dict[Hashable, int]:
-    """Rows per non-null label, commonest first, ties in the order of the labels' text."""
-    counts = count_by(table.where(column(label).isNotNull()), label).limit(MAX_CLASSES + 1).collect()
-    if len(counts) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} distinct values, so it is not a class label")
+def class_sizes(table: DataFrame, label: str, max_classes: int | None = None) -> dict[Hashable, int]:
+    """Rows per non-null label, commonest first, ties in the order of the labels' text.
+
+    A caller who may have been handed an id column by mistake can have more than ``max_classes`` labels refused.
+    """
+    sizes = count_by(table.where(column(label).isNotNull()), label)
+    counts = sizes.collect() if max_classes is None else sizes.take(max_classes + 1)
+    if max_classes is not None and len(counts) > max_classes:
+        raise ValueError(f"{label} has more than {max_classes} distinct values, so it is not a class label")
     return dict(sorted(map(tuple, counts), key=lambda entry: (-entry[1], str(entry[0]))))
 
 

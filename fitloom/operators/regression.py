@@ -111,5 +111,4 @@ def _minimize(gram: np.ndarray, cross: np.ndarray, lasso: float) -> np.ndarray:
             excess = np.where(candidate != 0, np.abs(slope - lasso * np.sign(candidate)), np.abs(slope) - lasso)
             if excess.max() <= _OPTIMALITY_TOLERANCE * (np.abs(cross).max() + np.abs(candidate).max()):
                 return candidate
-    log.warning("The elastic net had not converged after %d sweeps", _MAX_SWEEPS)
-    return b
+    raise ArithmeticError(f"The elastic net has not converged after {_MAX_SWEEPS} sweeps")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from fitloom.operators.features import MAX_CLASSES, FeatureSet, class_sizes, encode_flags, index_labels, require_classes
+from fitloom.operators.features import FeatureSet, class_sizes, encode_flags, index_labels, require_classes
 from fitloom.operators.profiling import count_by
 from fitloom.operators.sampling import bucket_no, in_stratified_sample, is_held_out, sample_fraction, split_name
 from fitloom.sources.tables import small_table
@@ -75,8 +75,8 @@ def test_equally_frequent_labels_are_ordered_as_text(spark):
     assert indexed == list(class_sizes(table, "grade")) == [6, 5, 10, 3, 9]
 
 
-def test_columns_that_are_no_class_labels_are_refused(spark):
+def test_columns_that_are_no_class_labels_are_refused_on_request(spark):
     with pytest.raises(ValueError, match="not a class label"):
-        class_sizes(spark.range(MAX_CLASSES + 1), "id")
+        class_sizes(spark.range(1001), "id", max_classes=1000)
     with pytest.raises(ValueError, match=r"Labels \[3, 7\] are outside the declared classes \[0, 1, 2\]"):
         require_classes([7, 0, 3], range(3))

@@ -12,8 +12,13 @@ from fitloom.functions.names import column
 
 def sample_fraction(table: DataFrame, key: str, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:
     """Keep each row with the given probability, without replacement."""
+    return table.where(in_sample(key, fraction, seed))
+
+
+def in_sample(key: str, fraction: float, seed: int = DEFAULT_SEED) -> Column:
+    """Whether :func:`sample_fraction` keeps a row."""
     _check_fraction(fraction)
-    return table.where(uniform(key, "sample", seed) < fraction)
+    return uniform(key, "sample", seed) < fraction
 
 
 def split_name(key: str, weights: Mapping[str, float], seed: int = DEFAULT_SEED) -> Column:

@@ -13,11 +13,13 @@ from fitloom.plans.churn.prepare import (
     churn_labelled_features,
     churn_stratified_sample,
     churn_value_validation,
+    keyless_sample_split,
 )
 from fitloom.plans.churn.reports import churn_final_test_report, churn_rebalanced_report, churn_report
 from fitloom.plans.churn.scoring import (
     churn_alert_thresholds,
     churn_batch_scores,
+    churn_forest_scores,
     churn_metrics_by_state,
     churn_rule_scores,
 )
@@ -34,6 +36,7 @@ __all__ = [
     "churn_drop_correlated",
     "churn_final_set_shift",
     "churn_final_test_report",
+    "churn_forest_scores",
     "churn_labelled_features",
     "churn_metrics_by_state",
     "churn_rebalanced_report",
@@ -43,5 +46,6 @@ __all__ = [
     "churn_tree_nodes",
     "churn_tree_split_features",
     "churn_value_validation",
+    "keyless_sample_split",
     "subscribers_sample",
 ]

@@ -8,10 +8,13 @@ from fitloom.operators.correlation import drop_redundant, find_redundant
 from fitloom.operators.features import class_sizes
 from fitloom.operators.profiling import columns_of_type
 from fitloom.operators.quarantine import incomplete_rows
-from fitloom.operators.sampling import balancing_fractions, class_fraction, in_stratified_sample
+from fitloom.operators.sampling import balancing_fractions, class_fraction, in_sample, in_stratified_sample, split_name
+from fitloom.plans.churn.training import STAYER_FRACTION
 from fitloom.plans.common import report, union_named
 from fitloom.plans.inputs import CHURN
+from fitloom.plans.intake.load import load_subscriber_lines
 from fitloom.session import run_together
+from fitloom.sources.lines import with_row_keys
 from fitloom.sources.tables import read_table
 from fitloom.sources.workspace import Workspace
 
@@ -76,3 +79,44 @@ def churn_stratified_sample(
     balanced = workspace.write("balanced", subscribers.where(in_stratified_sample("row_id", "churn", fractions, seed)))
     report(workspace, "class_sizes", {"before": before, "after": class_sizes(balanced, "churn")})
     return balanced.select("row_id", "churn", class_fraction("churn", fractions).alias("keep_fraction"))
+
+
+def keyless_sample_split(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    fraction: float = 0.1,
+    train_share: float = 0.8,
+    stayer_fraction: float = STAYER_FRACTION,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Sample, split and rebalance subscriber files that have no key column, repeatably.
+
+    A row is known by its file's name and its number among that file's well-formed lines, so equal rows are drawn
+    independently. Stores the rows with their quarantine as ``churn_lines``, and reports the ``sizes`` of all sets.
+    """
+    workspace = Workspace(spark, out_dir)
+    rows = load_subscriber_lines(workspace, data_dir).select("line_id", "file_name", "day_minutes", "churn")
+    draws = with_row_keys(rows).select(
+        "file_name",
+        "row_no",
+        "day_minutes",
+        "churn",
+        in_sample("row_key", fraction, seed).alias("in_sample"),
+        split_name("row_key", {"train": train_share, "test": 1 - train_share}, seed).alias("split_name"),
+        in_stratified_sample("row_key", "churn", {True: 1, False: stayer_fraction}, seed).alias("in_balanced"),
+    )
+    draws = workspace.write("draws", draws)
+    sets = {
+        "sample": "in_sample",
+        "train": "split_name = 'train'",
+        "test": "split_name = 'test'",
+        "churned": "churn",
+        "stayed": "NOT churn",
+        "balanced_churned": "in_balanced AND churn",
+        "balanced_stayed": "in_balanced AND NOT churn",
+    }
+    sizes = draws.agg(*(F.count_if(F.expr(rule)).alias(name) for name, rule in sets.items()))
+    report(workspace, "sizes", sizes.first().asDict())
+    return draws

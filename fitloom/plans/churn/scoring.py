@@ -1,13 +1,17 @@
 """Applying churn trees to subscribers."""
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.functions.draws import DEFAULT_SEED
+from fitloom.operators.classifiers import fit_forest, score_forest
 from fitloom.operators.metrics import threshold_metrics, two_class_metrics
 from fitloom.operators.trees import Node, Tree, load_tree, save_tree
 from fitloom.plans.churn.training import CHURNED, STAYED, TREE_DEPTH, fit_churn_tree, read_examples
+from fitloom.plans.common import report
 from fitloom.plans.inputs import CHURN
-from fitloom.sources.tables import as_table, read_table
+from fitloom.sources.tables import as_table, read_table, small_table
 from fitloom.sources.workspace import Workspace
 
 # The tree in production: heavy daytime callers leave, and so do light ones who keep calling the help desk.
@@ -46,6 +50,40 @@ def churn_batch_scores(
     return workspace.write("scores", scored.select("row_id", "label", "scorable", prediction, "churn_probability"))
 
 
+def churn_forest_scores(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    n_trees: int = 30,
+    max_depth: int = 7,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Score the scorable subscribers of the final set with a random forest, and show what it gains over one tree.
+
+    Stores the ``forest``, the shallow ``tree`` and the ``scores``, and reports both models' ``final_set_metrics``.
+    Given ``model_dir``, the ``out_dir`` of an earlier run, it uses the models stored there instead of fitting.
+    """
+    workspace = Workspace(spark, out_dir)
+    models = Workspace(spark, model_dir) if model_dir else workspace
+    if not model_dir:
+        examples = read_examples(spark, data_dir)
+        if examples.isEmpty():
+            return small_table(spark, [], "row_id bigint, label int, churn_probability double, prediction int")
+        workspace.save_model("forest", fit_forest(examples, CHURN, n_trees, max_depth, seed))
+        save_tree(workspace, "tree", fit_churn_tree(examples, seed=seed))
+
+    final = CHURN.encode(read_table(spark, data_dir, "subscribers_final").where(CHURN.is_scorable()))
+    scored = score_forest(models.load_model("forest", RandomForestClassificationModel), final, CHURN, ["row_id"])
+    columns = "row_id", "label", "probability AS churn_probability", "int(probability > 0.5) AS prediction"
+    scores = workspace.write("scores", scored.selectExpr(*columns))
+    by_model = {"forest": scores, "tree": final.withColumn("prediction", load_tree(models, "tree").predict())}
+    metrics = {name: two_class_metrics(rows).first().asDict() for name, rows in by_model.items()}
+    report(workspace, "final_set_metrics", metrics)
+    return scores
+
+
 def churn_alert_thresholds(spark: SparkSession, data_dir: str, *, max_depth: int = 4) -> DataFrame:
     """Show for every possible alert threshold how many subscribers it would flag and how many churners catch.
 

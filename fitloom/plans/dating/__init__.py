@@ -18,6 +18,7 @@ from fitloom.plans.dating.recommendations import (
     all_user_recommendations,
     mutual_recommendations,
     recommendation_exposure,
+    recommendation_ranking_quality,
     seeker_candidate_pairs,
     seeker_popular_fallback,
     seeker_recommendations,
@@ -42,6 +43,7 @@ __all__ = [
     "ratings_split_coverage",
     "ratings_upsert_latest",
     "recommendation_exposure",
+    "recommendation_ranking_quality",
     "recommender_report",
     "seeker_candidate_pairs",
     "seeker_popular_fallback",

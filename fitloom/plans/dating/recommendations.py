@@ -7,12 +7,16 @@ Jobs that use the factor model fit it on all ratings, store it as ``factors`` an
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.functions.numeric import all_finite
 from fitloom.operators import recommend
 from fitloom.operators.factorization import FactorModel, FactorSettings, RatingMatrix
+from fitloom.operators.ordering import latest_by_key, top_k
+from fitloom.operators.ranking import list_quality
 from fitloom.operators.ratings import PAIR, PROFILE, USER
 from fitloom.operators.search import best_matches
+from fitloom.plans.common import report
 from fitloom.plans.dating import data
-from fitloom.sources.tables import as_table
+from fitloom.sources.tables import as_table, read_table
 from fitloom.sources.workspace import Workspace
 
 
@@ -105,6 +109,26 @@ def recommendation_exposure(
     )
 
 
+def recommendation_ranking_quality(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, k: int = data.LIST_LENGTH, liked_from: float = 7
+) -> DataFrame:
+    """Judge the served predictions as lists, by how well each user's top ones find the profiles that they liked.
+
+    The last prediction served for a pair counts. A user likes a profile if their latest validation rating of it
+    reaches ``liked_from``. Stores ``list_quality``, and reports the ``mean_quality`` over its users.
+    """
+    workspace = Workspace(spark, out_dir)
+    served = read_table(spark, data_dir, "served_predictions").dropna(subset=PAIR).where(all_finite(["predicted"]))
+    lists = top_k(latest_by_key(served, PAIR, ["prediction_id"]), k, [F.desc("predicted"), "profile_id"], ["user_id"])
+    validation = data.read_deliveries(spark, data_dir).where(~data.in_training_by_clock())
+    liked = latest_by_key(validation, PAIR, ["rated_at", "rating_id"]).where(F.col("rating") >= liked_from)
+
+    quality = workspace.write("list_quality", list_quality(lists, liked, k))
+    means = (F.avg(f"{measure}_at_{k}").alias(measure) for measure in ("precision", "recall", "ndcg"))
+    report(workspace, "mean_quality", quality.agg(*means).first().asDict())
+    return quality
+
+
 def seeker_popular_fallback(
     spark: SparkSession, data_dir: str, *, k: int = data.LIST_LENGTH, min_ratings: int = 5
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from fitloom.plans.flowers.deployed import (
     flower_nearest_center,
 )
 from fitloom.plans.flowers.fitting import (
+    cluster_any_width_report,
     cluster_report,
     flower_centers_refine,
     flower_cluster_assignments,
@@ -15,6 +16,7 @@ from fitloom.plans.flowers.fitting import (
 )
 
 __all__ = [
+    "cluster_any_width_report",
     "cluster_report",
     "flower_centers_refine",
     "flower_cluster_assignments",

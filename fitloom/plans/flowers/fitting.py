@@ -1,5 +1,6 @@
 """Learning cluster centers for the flowers. A saved model is the JSON list ``centers`` in the workspace."""
 
+from collections.abc import Sequence
 from dataclasses import asdict
 from functools import cache, partial
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.draws import DEFAULT_SEED
+from fitloom.functions.names import quoted
 from fitloom.functions.vectors import is_finite_vector
 from fitloom.operators.clustering import (
     Centers,
@@ -21,6 +23,7 @@ from fitloom.operators.clustering import (
     weigh_points,
 )
 from fitloom.operators.profiling import fingerprint
+from fitloom.operators.ragged_clustering import cluster_each_width
 from fitloom.plans.flowers.deployed import read_complete_flowers
 from fitloom.plans.inputs import FLOWER_AXES
 from fitloom.plans.intake.load import load_lines
@@ -43,30 +46,62 @@ def cluster_report(
     out_dir: str | None = None,
     k: int = N_CLUSTERS,
     iterations: int = ITERATIONS,
+    axes: Sequence[str] = FLOWER_AXES,
     probe: Point = PROBE,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Cluster the raw point files, and report each center, its costs and whether a new point would join it.
 
     Stores the points as ``flower_lines``, with malformed lines and points of another width in quarantine,
-    and the ``centers``.
+    and the ``centers``. ``axes`` names the coordinates, and ``probe`` must have as many.
     """
+    if len(probe) != len(axes):
+        raise ValueError(f"The probe {list(probe)} does not fit the axes {list(axes)}")
     workspace = Workspace(spark, out_dir)
-    points = load_lines(workspace, data_dir, "flower_lines", is_finite_vector("coords", len(FLOWER_AXES)))
-    centers, fits = _fit_and_measure(weigh_points(points, len(FLOWER_AXES)), k, iterations, seed)
+    points = load_lines(workspace, data_dir, "flower_lines", is_finite_vector("coords", len(axes)))
+    centers, fits = _fit_and_measure(weigh_points(points, len(axes)), k, iterations, seed)
     workspace.write_json("centers", centers)
     n_total, _, _ = total_fit(fits)
     rows = [
         (number, *center, fit.n_points, fit.distance_sum, fit.cost, number == nearest_center(probe, centers), n_total)
         for number, (center, fit) in enumerate(zip(centers, fits))
     ]
+    coordinates = ", ".join(f"{quoted(axis)} double" for axis in axes)
     schema = (
-        f"cluster_id int, {AXES_SCHEMA}, n_points bigint, distance_sum double, cost double, "
+        f"cluster_id int, {coordinates}, n_points bigint, distance_sum double, cost double, "
         "holds_probe boolean, n_total bigint"
     )
     return workspace.write("report", small_table(spark, rows, schema).coalesce(1))
 
 
+def cluster_any_width_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    k: int = N_CLUSTERS,
+    iterations: int = ITERATIONS,
+    n_runs: int = 4,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Cluster point files of unknown width, with centers and costs for every number of coordinates that occurs.
+
+    Stores the points as ``flower_lines``, with malformed lines in quarantine, and the ``report``.
+    """
+    workspace = Workspace(spark, out_dir)
+    models = cluster_each_width(load_lines(workspace, data_dir, "flower_lines"), k, iterations, n_runs, seed)
+    rows = [
+        (n_dims, number, center, fit.n_points, fit.distance_sum, fit.cost, sum(own.n_points for _, own in clusters))
+        for n_dims, clusters in sorted(models.items())
+        for number, (center, fit) in enumerate(clusters)
+    ]
+    schema = (
+        "n_dims int, cluster_id int, center array<double>, n_points bigint, distance_sum double, cost double, "
+        "n_total bigint"
+    )
+    return workspace.write("report", small_table(spark, rows, schema).coalesce(1))
+
+
 def flower_cluster_assignments(
     spark: SparkSession,
     data_dir: str,

@@ -9,6 +9,7 @@ from fitloom.plans.wine.linear import (
     wine_penalty_path,
     wine_regression_errors,
     wine_regression_scores,
+    wine_svm_scores,
 )
 from fitloom.plans.wine.prepare import wine_indexed_features, wine_label_index, wine_train_test_split
 from fitloom.plans.wine.reports import wine_quality_report
@@ -27,6 +28,7 @@ __all__ = [
     "wine_regression_scores",
     "wine_sampled_correlation",
     "wine_summary_by_grade",
+    "wine_svm_scores",
     "wine_three_class_tree",
     "wine_train_test_split",
     "wine_tree_nodes",

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.draws import DEFAULT_SEED
-from fitloom.operators.metrics import class_metrics, confusion_matrix, errors_by_value
+from fitloom.operators.classifiers import fit_svm
+from fitloom.operators.metrics import class_metrics, confusion_matrix, errors_by_value, two_class_metrics
 from fitloom.operators.regression import COEFFICIENT_SCHEMA, LinearModel, elastic_net_path, fit_elastic_net
+from fitloom.plans.common import report
 from fitloom.plans.inputs import WINE
 from fitloom.plans.wine.prepare import TEST, TRAIN, TRAIN_SHARE, read_examples, with_split
 from fitloom.sources.tables import small_table
@@ -75,6 +77,32 @@ def wine_regression_errors(
     return errors_by_value(scores.where(F.col("split_name") == TEST), "quality", "predicted_quality")
 
 
+def wine_svm_scores(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    high_grade: int = 7,
+    train_share: float = TRAIN_SHARE,
+    penalty: float = 0.005,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Score every complete wine with a support vector machine that tells high grades from the rest.
+
+    It is learned on the training part. Stores its ``weights`` and reports the ``test_metrics``.
+    """
+    workspace = Workspace(spark, out_dir)
+    wines = with_split(read_examples(spark, data_dir), "sample_id", train_share, seed)
+    wines = wines.withColumn("label", (F.col("quality") >= high_grade).cast("int"))
+    model = fit_svm(wines.where(F.col("split_name") == TRAIN), WINE, penalty)
+    workspace.write("weights", model.to_table(spark).coalesce(1))
+
+    scores = wines.select("sample_id", "label", "split_name", model.predict().alias("margin"))
+    scores = scores.withColumn("prediction", (F.col("margin") > 0).cast("int"))
+    report(workspace, "test_metrics", two_class_metrics(scores.where(F.col("split_name") == TEST)).first().asDict())
+    return scores
+
+
 def wine_confusion_matrix(spark: SparkSession, data_dir: str, *, model: LinearModel = DEPLOYED_MODEL) -> DataFrame:
     """Count tasted against predicted grades for a linear grading model, as a full grid."""
     matrix = confusion_matrix(_graded(spark, data_dir, model))

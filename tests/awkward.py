@@ -55,6 +55,7 @@ def awkward_tables() -> dict[str, pa.Table]:
         "ratings": _ratings(draw),
         "profiles": _profiles(draw),
         "seekers": _seekers(),
+        "served_predictions": _served_predictions(),
         "flowers": _flowers(draw),
         **_line_tables(draw),
     }
@@ -117,6 +118,13 @@ def _ratings(draw) -> pa.Table:
     return table(records + draw.sample(records, 60) + [records[3]] * 700, RATING_COLUMNS)
 
 
+def _served_predictions() -> pa.Table:
+    draw = random.Random(7)
+    served = [(*_rating(draw)[:2], draw.choice([1.0, 5.5, 5.5, 11.0, None, nan, inf])) for _ in range(2000)]
+    columns = dict.fromkeys(["prediction_id", "user_id", "profile_id"], pa.int64()) | {"predicted": pa.float64()}
+    return table([(no, *row) for no, row in enumerate([*served, (None, 1, 5.0), (1, None, 5.0)])], columns)
+
+
 def _profiles(draw) -> pa.Table:
     entries = [(member, draw.choice("FFMMU")) for member in MEMBERS[2:] * 2] + [(HOT_PROFILE, "F")] * 60
     entries += [(None, "F"), (5, None), (6, "f"), (8, " F"), (9, ""), (10, "♀"), (777, "F"), (951, "F")]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.operators.skew import join_summary
 from fitloom.sources.scratch import materialize
 
 
@@ -32,12 +33,12 @@ def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to its least one."""
-    joined = edges.join(_least_neighbours(edges, "root"), "root", "left")
+    joined = join_summary(edges, _least_neighbours(edges, "root"), ["root"], "left")
     return joined.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(_least_neighbours(edges, "node"), "node")
+    joined = join_summary(edges, _least_neighbours(edges, "node"), ["node"])
     return joined.select(moved.alias("node"), F.col("least").alias("root"))

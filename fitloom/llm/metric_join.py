@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.llm.voronoi import SLACK, join_tile
+from fitloom.operators.skew import join_summary
 from fitloom.sources.scratch import materialize
 
 # As a share of the similarity. At 0.75 one region takes in all texts that are three quarters one template.
@@ -54,15 +55,16 @@ def _choose_pivots(sets: DataFrame, max_radius: float) -> DataFrame:
         hashed = waiting.withColumn("least", F.expr(f"array_min(transform(shared, x -> xxhash64(x, {attempt})))"))
         ranked = F.expr("struct(commonness AS rank, set_id AS pivot, size AS pivot_size, shared AS pivot_shared)")
         leaders = hashed.groupBy("least").agg(F.max(ranked).alias("leader")).select("least", "leader.*")
-        offers = hashed.join(leaders, "least").select("set_id", "least", "pivot", _distance().alias("distance"))
-        offers = materialize(offers)
-        balls.append(offers.where(offers.distance <= max_radius).select("pivot", "distance"))
-        strays = offers.where(offers.distance > max_radius)
-        if strays.groupBy("least").count().where(F.col("count") > _CROWD).isEmpty():
+        offered = join_summary(hashed, leaders, ["least"]).withColumn("distance", _distance())
+        is_stray = F.col("distance") > max_radius
+        own = F.when(is_stray, F.struct(*sets.columns)).alias("stray")
+        offers = materialize(offered.select("least", "pivot", "distance", own))
+        balls.append(offers.where(~is_stray).select("pivot", "distance"))
+        waiting = offers.where(is_stray).select("stray.*")
+        if offers.where(is_stray).groupBy("least").count().where(F.col("count") > _CROWD).isEmpty():
             break
-        waiting = sets.join(strays, "set_id", "semi")
 
-    covered = reduce(DataFrame.union, [*balls, strays.select("set_id", F.lit(0.0))])
+    covered = reduce(DataFrame.union, [*balls, waiting.select("set_id", F.lit(0.0))])
     radii = covered.groupBy("pivot").agg(F.max("distance").alias("radius"))
     return radii.join(sets.selectExpr("set_id AS pivot", "size AS pivot_size", "shared AS pivot_shared"), "pivot")
 
@@ -111,7 +113,7 @@ def _join_cores(windows: DataFrame) -> DataFrame:
     """Sets within half the reach of a pivot all link with each other, so they are counted and never compared."""
     cores = windows.where("in_core")
     counts = cores.where("is_resident").groupBy("pivot").agg(F.sum("n_copies").alias("n_linked"))
-    return cores.join(counts, "pivot").select("set_id", F.col("pivot").alias("reaches"), "n_linked")
+    return join_summary(cores, counts, ["pivot"]).select("set_id", F.col("pivot").alias("reaches"), "n_linked")
 
 
 def _join_tiles(sets: DataFrame, windows: DataFrame, similarity: Fraction, tile_shingles: int) -> DataFrame:
@@ -136,7 +138,7 @@ def _join_tiles(sets: DataFrame, windows: DataFrame, similarity: Fraction, tile_
         return F.explode(F.when(is_dealt, own).otherwise(F.sequence(F.lit(0), n_parts - 1)))
 
     tiles = (
-        seats.join(grids.dropna(), ["pivot", "in_core"])
+        join_summary(seats, grids.dropna(), ["pivot", "in_core"])
         .join(sets.select("set_id", "n_copies", "shared"), "set_id")
         .withColumn("tile_column", places(is_resident, F.col("n_columns")))
         .withColumn("tile_row", places(~is_resident, F.col("n_rows")))

@@ -11,6 +11,7 @@ from fitloom.llm.components import connected_components
 from fitloom.llm.metric_join import join_sets
 from fitloom.llm.shingles import shingle_sets
 from fitloom.llm.text import unused_name
+from fitloom.operators.skew import join_summary
 from fitloom.sources.scratch import materialize, scratch_scope
 
 _SET = ["set_high", "set_low", "size"]
@@ -73,9 +74,10 @@ def _members(docs: DataFrame, width: int, similarity: float, id_col: str, text_c
         roots = connected_components(links.select("set_id", "reaches")).withColumnRenamed("node", "set_id")
         degrees = links.groupBy("set_id").agg((F.sum("n_linked") - 1).alias("n_links"))
         labels = sets.select(*_SET, "set_id").join(degrees, "set_id").join(roots, "set_id", "left")
-        linked = linkable.join(labels.withColumn("root", F.coalesce("root", "set_id")), _SET)
+        linked = join_summary(linkable, labels.withColumn("root", F.coalesce("root", "set_id")), _SET)
+        linked = materialize(linked.select("doc_id", "row_hash", "size", "n_links", "root"))
 
         itself = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "row_hash")
-        led = linked.join(linked.groupBy("root").agg(F.min(itself).alias("leader")), "root")
+        led = join_summary(linked, linked.groupBy("root").agg(F.min(itself).alias("leader")), ["root"])
         alone = described.where("NOT can_link").select("doc_id", "size", F.lit(0), itself)
         return keep(led.select("doc_id", F.col("size").alias("n_shingles"), "n_links", "leader").union(alone))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.names import column
 from fitloom.llm.text import unused_name
-from fitloom.operators.skew import join_lookups
+from fitloom.operators.skew import join_lookups, join_summary
 from fitloom.sources.scratch import materialize
 
 # Common public suffixes of more than one label. Any other host's suffix is its last label.
@@ -152,7 +152,7 @@ def _posteriors(evidence: DataFrame, depth: int = 0) -> DataFrame:
     # The prior's variance is that between members plus the uncertainty about their parent.
     strength, mean = 1 / (correlation + (1 - correlation) / (others + 1)) - 1, others_bad / others
     shapes = {"alpha": strength * mean + F.col("n_bad"), "beta": strength * (1 - mean) + F.expr("n - n_bad")}
-    return evidence.join(above, parents).withColumns(shapes)
+    return join_summary(evidence, above, parents).withColumns(shapes)
 
 
 def _estimate_correlation(evidence: DataFrame, parents: list[str]) -> float:

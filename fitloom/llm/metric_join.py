@@ -33,7 +33,7 @@ def join_sets(sets: DataFrame, similarity: Fraction, tile_shingles: int) -> Data
     the links connect. Summed per set, the last is the number of documents linked with it, its own included.
     ``sets`` is read several times and should be stored. No task gets much over twice ``tile_shingles`` shingles.
     """
-    pivots = _choose_pivots(sets, _REGION_RADIUS * float(similarity))
+    pivots = materialize(_choose_pivots(sets, _REGION_RADIUS * float(similarity)))
     windows = materialize(_fill_windows(sets, pivots, float(similarity)))
     return _join_cores(windows).unionByName(_join_tiles(sets, windows, similarity, tile_shingles))
 

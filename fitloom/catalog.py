@@ -2,7 +2,7 @@
 
 import inspect
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -25,5 +25,5 @@ def purpose(job: Job) -> str:
 
 def equivalent_sql(job: Job) -> str | None:
     """DuckDB SQL that returns what the job returns with its default settings, if there is any."""
-    statement = resources.files(inspect.getmodule(job).__package__) / f"{job.__name__}.sql"
+    statement = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

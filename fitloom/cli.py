@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import is_dataclass, replace
 from typing import Any
 
@@ -13,22 +13,22 @@ from fitloom.session import get_session
 from fitloom.sources.workspace import Workspace
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
+    parser = _parser(jobs)
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name, job in JOBS.items():
+        for name, job in jobs.items():
             print(f"{name:32}{purpose(job)}")
     elif args.command == "describe":
-        print(inspect.getdoc(JOBS[args.job]), end="\n\n")
-        for name, default in _defaults(JOBS[args.job]).items():
+        print(inspect.getdoc(jobs[args.job]), end="\n\n")
+        for name, default in _defaults(jobs[args.job]).items():
             print(f"  {name} = {default!r}")
     else:
         try:
-            options = parse_options(JOBS[args.job], args.set)
+            options = parse_options(jobs[args.job], args.set)
         except (TypeError, ValueError) as error:
             parser.error(str(error))
-        _run(JOBS[args.job], args.data_dir, args.out_dir, options, args.show)
+        _run(jobs[args.job], args.data_dir, args.out_dir, options, args.show)
 
 
 def parse_options(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
@@ -63,14 +63,14 @@ def _defaults(job: Job) -> dict[str, Any]:
     return {name: default for name, default in (job.__kwdefaults__ or {}).items() if name != "out_dir"}
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fitloom", description="Predictive analytics on tables, as PySpark jobs.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name all jobs and say what each is for")
     describe = commands.add_parser("describe", help="explain a job and its options")
     run = commands.add_parser("run", help="run a job and show the first rows of its result")
     for command in (describe, run):
-        command.add_argument("job", choices=JOBS, metavar="job", help="a name from the list")
+        command.add_argument("job", choices=jobs, metavar="job", help="a name from the list")
     run.add_argument("data_dir", help="the folder that holds the input tables")
     run.add_argument("--out-dir", help="where to keep the result and all other outputs; reuse it to resume")
     run.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE", help="change an option")

@@ -21,6 +21,19 @@ from fitloom.llm.token_counts import Vocabulary, count_tokens
 from fitloom.llm.url_filter import judge_urls
 from fitloom.sources.tables import read_table, spread
 
+__all__ = [
+    "benchmark_contamination",
+    "document_token_counts",
+    "language_model_scores",
+    "near_duplicate_groups",
+    "personal_data_spans",
+    "quality_verdicts",
+    "repeated_passages",
+    "repeated_strings",
+    "source_mix",
+    "url_verdicts",
+]
+
 SOURCE_WEIGHTS = (1, 2, 3)
 URL_RULES = {
     "org/": "allow",

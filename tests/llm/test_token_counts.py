@@ -16,6 +16,8 @@ from tests.llm.corpus import assert_rows, frame, mixed_corpus, read_rows
 
 @pytest.fixture(scope="module")
 def model_path():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR must name the folder that holds the vocabulary file")
     return str(Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
 

@@ -104,21 +104,24 @@ def receive(parcels: DataFrame, n_groups: int, handle: Callable[[Inbox], pa.Tabl
 
 def map_groups(rows: DataFrame, n_groups: int, handle: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
     """Call ``handle`` with each value of ``to`` and its rows."""
-    return _grouped(rows, n_groups).applyInArrow(lambda key, own: handle(key[0].as_py(), own), schema)
+    return deliver(rows, n_groups).groupBy("to").applyInArrow(lambda key, own: handle(key[0].as_py(), own), schema)
 
 
 def map_cogroups(
     left: DataFrame, right: DataFrame, n_groups: int, handle: Callable[[int, pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Call ``handle`` with each value of ``to`` and its rows in either table."""
-    both = _grouped(left, n_groups).cogroup(_grouped(right, n_groups))
+    both = deliver(left, n_groups).groupBy("to").cogroup(deliver(right, n_groups).groupBy("to"))
     return both.applyInArrow(lambda key, own, other: handle(key[0].as_py(), own, other), schema)
 
 
-def _grouped(rows: DataFrame, n_groups: int):
-    """Compressed bytes understate the work, so the tasks follow the number of groups and are not coalesced."""
+def deliver(rows: DataFrame, n_groups: int) -> DataFrame:
+    """Shuffle rows to their groups. All steps of one query that read the result share this shuffle.
+
+    Compressed bytes understate the work, so the tasks follow the number of groups and are not coalesced.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, n_groups // _GROUPS_PER_TASK), "to").groupBy("to")
+    return rows.repartition(max(cores, n_groups // _GROUPS_PER_TASK), "to")
 
 
 def _byte_planes(columns: Sequence[np.ndarray]) -> tuple[bytes, np.ndarray]:

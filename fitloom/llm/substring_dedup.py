@@ -10,7 +10,7 @@ from fitloom.functions.arrays import first_of_run, merge_spans, ranges, share_ou
 from fitloom.llm.blocks import Block, Blocks
 from fitloom.llm.count_min import CountMin
 from fitloom.llm.text import Texts, Words
-from fitloom.operators.parcels import Inbox, Route, receive
+from fitloom.operators.parcels import Inbox, Route, deliver, receive
 
 _KIND = "windows"
 _LAST_ID = 2**63 - 1
@@ -43,7 +43,7 @@ def remove_repeated_passages(
     blocks = Blocks(docs, id_col, text_col)
     sketch = CountMin(blocks.n_shards, sketch_depth, counters_per_window)
 
-    estimates = sketch.merge(blocks.map(partial(_sketch_windows, sketch, window)))
+    estimates = deliver(sketch.merge(blocks.map(partial(_sketch_windows, sketch, window))), blocks.count)
     suspects = blocks.receive(estimates, partial(_send_suspects, sketch, window))
     verdicts = receive(suspects, sketch.n_shards, _find_earlier_holders)
     schema = "doc_id long, text binary, n_words long, n_removed long"

@@ -1,8 +1,7 @@
 """Finding passages of evaluation benchmarks in training documents."""
 
 import math
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,7 @@ from fitloom.functions.arrays import merge_spans
 from fitloom.functions.names import column
 from fitloom.llm.text import SPANS, Texts, Words, spans_by_row, unused_name, with_measures
 from fitloom.llm.wu_manber import PhraseSearch
-from fitloom.sources.scratch import materialize
+from fitloom.sources.scratch import materialize, scratch_scope
 
 # Lower-cases A-Z and turns every other ASCII character but letters and digits into a space.
 _PLAIN_WORDS = bytes(value if value > 127 or chr(value).isalnum() else ord(" ") for value in range(256)).lower()
@@ -28,14 +27,14 @@ def mark_contamination(
     text_col: str = "text",
     item_id_col: str = "item_id",
     item_text_col: str = "text",
-    part_bytes: int = 2**20,
+    part_bytes: int = 8 * 2**20,
 ) -> DataFrame:
     """Mark the words of each document that lie in a run of ``window`` words from a benchmark item.
 
     Words are runs of letters, digits and non-ASCII characters, with A-Z lower-cased. A shorter item is matched
-    whole. The search is Wu-Manber's and confirms each match on the words themselves. Documents are not shuffled;
-    the benchmark goes to them in measured parts of at most about ``part_bytes`` of text, one pass for each.
-    A task needs some hundred times that in memory.
+    whole. The search is Wu-Manber's and confirms each match on the words themselves. The benchmark goes to the
+    documents in measured parts of at most about ``part_bytes`` of text, one pass for each. With one part nothing
+    is shuffled; of any further parts only the hits are stored, and joined back.
 
     Adds ``n_words``, ``n_hit``, ``hit_spans`` (word positions, end exclusive; those of different parts may
     overlap), ``item_ids`` (as sorted, distinct strings) and ``contaminated``: whether some words are hit, and at
@@ -47,36 +46,58 @@ def mark_contamination(
     """
     if window < 1:
         raise ValueError("window must be at least 1")
-    item_id, item_text = column(item_id_col).cast("string"), column(item_text_col).cast("string")
-    items = benchmark.select(item_id.alias("id"), item_text.cast("binary").alias("text"))
-    fields, names = f"n_words long, spans {SPANS}, items array<string>", []
-    for part in _parts(items.dropna(subset="text").distinct(), part_bytes):
-        names.append(unused_name())
-        searched = materialize(docs) if len(names) > 1 else docs
-        docs = with_measures(searched, text_col, names[-1], fields, _Matcher(part, window).search)
-
-    spans = F.sort_array(F.concat(*(f"{name}.spans" for name in names)))
-    n_words, n_hit = F.col(f"{names[0]}.n_words"), _covered(spans)
+    items = benchmark.select(*(column(name).cast("string") for name in (item_id_col, item_text_col))).toDF("id", "text")
+    first, *further = _parts(items.dropna(subset="text").distinct(), part_bytes)
+    found, more, key = (unused_name() for _ in range(3))
+    searched, spans, item_ids = _search(docs, text_col, found, first, window), F.col(found).spans, F.col(found)["items"]
+    if further:
+        hits = _store_hits(docs.select(column(text_col).cast("string").alias("text")), further, window).toDF(key, more)
+        searched = searched.join(hits, _digest(column(text_col).cast("string")) == F.col(key), "left")
+        spans = F.coalesce(F.concat(spans, F.col(more).spans), spans)
+        item_ids = F.coalesce(F.array_union(item_ids, F.col(more)["items"]), item_ids)
+
+    n_words, n_hit = F.col(found).n_words, _covered(F.sort_array(spans))
     marks = {
         "n_words": n_words,
         "n_hit": n_hit,
-        "hit_spans": spans,
-        "item_ids": F.sort_array(F.array_distinct(F.concat(*(f"{name}.items" for name in names)))),
+        "hit_spans": F.sort_array(spans),
+        "item_ids": F.sort_array(item_ids),
         "contaminated": (n_hit > 0) & (n_hit * words_per_hit >= n_words),
     }
-    return docs.withColumns(marks).drop(*names)
+    return searched.withColumns(marks).drop(found, more, key)
 
 
-def _parts(items: DataFrame, part_bytes: int) -> Iterator[list]:
+def _search(docs: DataFrame, text_col: str, name: str, part: DataFrame, window: int) -> DataFrame:
+    items = part.toArrow()
+    search = partial(_search_batch, PhraseSearch(Words(Texts(items["text"], _PLAIN_WORDS)), window), items["id"])
+    return with_measures(docs, text_col, name, f"n_words long, spans {SPANS}, items array<string>", search)
+
+
+def _store_hits(texts: DataFrame, parts: list[DataFrame], window: int) -> DataFrame:
+    """For each distinct text that any of the parts hits, its digest and all its ``spans`` and ``items``."""
+    with scratch_scope(texts.sparkSession) as keep:
+        hits = []
+        for part in parts:
+            found = _search(texts, "text", "found", part, window).select(_digest(texts.text).alias("key"), "found.*")
+            hits.append(materialize(found.where("size(spans) > 0").distinct()))
+        merged = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "items")))
+        return keep(reduce(DataFrame.union, hits).groupBy("key").agg(merged.alias("found")))
+
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
+def _parts(items: DataFrame, part_bytes: int) -> list[DataFrame]:
     """The items in one or more parts, each measured to hold at most ``part_bytes`` beside its longest item."""
-    size = F.length("text") + F.coalesce(F.octet_length("id"), F.lit(0))
+    size = F.octet_length("text") + F.coalesce(F.octet_length("id"), F.lit(0))
     n_parts = 1
     while True:
         part_no = F.pmod(F.xxhash64("id", "text"), F.lit(n_parts))
         loads = items.groupBy(part_no).agg((F.sum(size) - F.max(size)).alias("load"))
         heaviest = loads.agg(F.max("load")).first()[0] or 0
         if heaviest <= part_bytes:
-            return (items.where(part_no == number).collect() for number in range(n_parts))
+            return [items.where(part_no == number) for number in range(n_parts)]
         n_parts = math.ceil(n_parts * heaviest / part_bytes)
 
 
@@ -91,30 +112,18 @@ def _covered(spans: Column) -> Column:
     return F.aggregate(spans, F.expr("struct(0L AS total, 0L AS reached)"), extend)["total"]
 
 
-class _Matcher:
-    """The windows of some benchmark items, ready to be searched for."""
-
-    def __init__(self, items: Iterable[tuple[str | None, bytes]], window: int):
-        holders = defaultdict(list)
-        for item_id, text in items:
-            words = bytes(text).translate(_PLAIN_WORDS).split()
-            n_windows = max(len(words) - window + 1, bool(words))
-            for phrase in {b" ".join(words[first : first + window]) for first in range(n_windows)}:
-                holders[phrase].append(item_id)
-        self._holders = dict(holders)
-        self._search = PhraseSearch(list(holders))
-
-    def search(self, batch: pa.Array) -> list:
-        words = Words(Texts(batch, _PLAIN_WORDS))
-        found = list(self._search.find(words))
-        firsts, ends = np.array([match[:2] for match in found], np.int64).reshape(-1, 2).T
-
-        item_ids = [set() for _ in range(len(batch))]
-        for row, phrase in set(zip(words.row_at(firsts).tolist(), (match[2] for match in found), strict=True)):
-            item_ids[row].update(self._holders[phrase])
-        items = pa.array([sorted(ids - {None}) for ids in item_ids], pa.list_(pa.string()))
-
-        # A gap after each text keeps the spans of neighbouring texts from merging.
-        rows, origins = words.row_at(firsts), words.offsets[:-1] + np.arange(len(batch))
-        firsts, ends = merge_spans(firsts + rows, ends + rows)
-        return [words.counts, spans_by_row(np.searchsorted(origins, firsts, "right") - 1, origins, firsts, ends), items]
+def _search_batch(search: PhraseSearch, item_ids: pa.ChunkedArray, batch: pa.Array) -> list:
+    words = Words(Texts(batch, _PLAIN_WORDS))
+    firsts, ends, phrase_nos = search.find(words)
+    rows = words.row_at(firsts)
+
+    holders = [set() for _ in range(len(batch))]
+    for row, phrase_no in np.unique(np.column_stack([rows, phrase_nos]), axis=0).tolist():
+        holders[row].update(search.holders(phrase_no).tolist())
+    items = [list({item_ids[item_no].as_py() for item_no in own} - {None}) for own in holders]
+
+    # A gap after each text keeps the spans of neighbouring texts from merging.
+    origins = words.offsets[:-1] + np.arange(len(batch))
+    firsts, ends = merge_spans(firsts + rows, ends + rows)
+    spans = spans_by_row(np.searchsorted(origins, firsts, "right") - 1, origins, firsts, ends)
+    return [words.counts, spans, pa.array(map(sorted, items), pa.list_(pa.string()))]

@@ -1,65 +1,72 @@
 """Wu-Manber search for many phrases at once, with words as the letters."""
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 
-from fitloom.functions.arrays import mix, ranges, share_out
-from fitloom.llm.text import Texts, Words
+from fitloom.functions.arrays import first_of_run, mix, ranges, share_out
+from fitloom.llm.text import Words
 
 _STRIPE_WORDS = 256
-_SLOTS_PER_BLOCK = 4
+_SLOTS_PER_BLOCK = 16
 
 
 class PhraseSearch:
-    """Finds distinct phrases, each given as words with one space between them.
+    """Finds the phrases of some source texts: each run of ``width`` words, or a shorter text as a whole.
 
     Phrases of each length get their own tables, so that a short one does not shorten the shifts of the others.
+    They are kept as places in the sources, and all tables together take about twelve times the sources' bytes.
     """
 
-    def __init__(self, phrases: list[bytes]):
-        by_length = defaultdict(list)
-        for phrase in phrases:
-            by_length[phrase.count(b" ") + 1].append(phrase)
-        self._tables = [_Tables(length, own) for length, own in by_length.items()]
+    def __init__(self, sources: Words, width: int):
+        rows, firsts, ends = sources.windows(width, or_whole=True)
+        fingerprints = [sources.hash_windows(firsts, ends, seed) for seed in (0, 1)]
+        order = np.lexsort(fingerprints)
+        distinct = np.flatnonzero(first_of_run(*(half[order] for half in fingerprints)))
+        self._holders, self._holder_offsets = rows[order], np.append(distinct, len(order))
 
-    def find(self, words: Words) -> Iterator[tuple[int, int, bytes]]:
-        """First word, end and phrase of every occurrence that lies within one text."""
-        for tables in self._tables:
-            yield from tables.find(words)
+        firsts, lengths = firsts[order[distinct]], (ends - firsts)[order[distinct]]
+        by_length = {length: np.flatnonzero(lengths == length) for length in np.unique(lengths).tolist()}
+        self._tables = [_Tables(sources, firsts, phrase_nos, length) for length, phrase_nos in by_length.items()]
+
+    def find(self, words: Words) -> np.ndarray:
+        """The first words, the ends and the phrase numbers of all occurrences that lie within one text."""
+        return np.hstack([np.zeros((3, 0), np.int64), *(tables.find(words) for tables in self._tables)])
+
+    def holders(self, phrase_no: int) -> np.ndarray:
+        """The numbers of the source texts that hold a phrase."""
+        return self._holders[self._holder_offsets[phrase_no] : self._holder_offsets[phrase_no + 1]]
 
 
 class _Tables:
-    """The shift table and the buckets for phrases of one length."""
+    """The shift table and the buckets for the phrases of one length."""
 
-    def __init__(self, length: int, phrases: list[bytes]):
-        self._length, self._block = length, min(3, (length + 1) // 2)
-        words = Words(Texts(pa.array(phrases)))
-        lasts = words.offsets[1:] - 1
+    def __init__(self, sources: Words, firsts: np.ndarray, phrase_nos: np.ndarray, length: int):
+        self._sources, self._firsts, self._length, self._block = sources, firsts, length, min(3, (length + 1) // 2)
+        lasts = firsts[phrase_nos] + length - 1
 
         longest_shift = length - self._block + 1
-        n_slots = _SLOTS_PER_BLOCK * longest_shift * len(phrases) + 2**16
+        n_slots = _SLOTS_PER_BLOCK * min(longest_shift * len(lasts), len(sources)) + 2**16
         self._shifts = np.full(n_slots, longest_shift, np.min_scalar_type(longest_shift))
         for shift in reversed(range(longest_shift)):
-            self._shifts[share_out(self._hash_blocks(words, lasts - shift), n_slots)] = shift
+            self._shifts[share_out(self._hash_blocks(sources, lasts - shift), n_slots)] = shift
 
-        keys = self._bucket_keys(words, lasts)
+        keys = self._bucket_keys(sources, lasts)
         order = np.argsort(keys)
-        self._keys, self._phrases = keys[order], [phrases[phrase_no] for phrase_no in order]
+        self._keys, self._phrase_nos = keys[order], phrase_nos[order]
 
-    def find(self, words: Words) -> Iterator[tuple[int, int, bytes]]:
+    def find(self, words: Words) -> np.ndarray:
         lasts = self._stops(words)
         lasts = lasts[words.row_at(lasts) == words.row_at(lasts - self._length + 1)]
         keys = self._bucket_keys(words, lasts)
         low, high = (np.searchsorted(self._keys, keys, side) for side in ("left", "right"))
-        lasts, phrase_nos = np.repeat(lasts, high - low), ranges(low, high - low)
-        firsts = lasts - self._length + 1
-        passages = words.texts.cut(words.starts[firsts], words.ends[lasts])
-        for first, phrase_no, passage in zip(firsts.tolist(), phrase_nos.tolist(), passages, strict=True):
-            if b" ".join(passage.split()) == self._phrases[phrase_no]:
-                yield first, first + self._length, self._phrases[phrase_no]
+        firsts, phrase_nos = np.repeat(lasts, high - low) - self._length + 1, self._phrase_nos[ranges(low, high - low)]
+        tested = zip(self._spell(words, firsts), self._spell(self._sources, self._firsts[phrase_nos]), strict=True)
+        is_equal = np.fromiter((passage == phrase for passage, phrase in tested), bool)
+        return np.stack([firsts, firsts + self._length, phrase_nos])[:, is_equal]
+
+    def _spell(self, words: Words, firsts: np.ndarray) -> Iterator[list[bytes]]:
+        return map(bytes.split, words.texts.cut(words.starts[firsts], words.ends[firsts + self._length - 1]))
 
     def _stops(self, words: Words) -> np.ndarray:
         """The words at which the shift is zero. One cursor per stripe of words skips along, all in step."""

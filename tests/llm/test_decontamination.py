@@ -15,6 +15,10 @@ ITEMS = "item_id long, text string"
 WORD = st.sampled_from([b"a", b"b", b"ab"])
 
 
+def words_in(*texts) -> Words:
+    return Words(Texts(pa.array(texts, pa.binary())))
+
+
 def summary(marked):
     return marked.selectExpr("doc_id", "n_words", "n_hit", "array_join(item_ids, ',')", "contaminated")
 
@@ -22,20 +26,22 @@ def summary(marked):
 @settings(deadline=None)
 @given(st.lists(WORD, max_size=600), st.lists(st.lists(WORD, min_size=1, max_size=7), max_size=6))
 def test_the_search_finds_every_occurrence_once(text, patterns):
-    phrases = {b" ".join(pattern) for pattern in patterns}
+    phrases = [b" ".join(pattern) for pattern in patterns]
+    search = PhraseSearch(words_in(*phrases), 7)
 
-    found = PhraseSearch(list(phrases)).find(Words(Texts(pa.array([b"  ".join(text)]))))
+    firsts, ends, phrase_nos = search.find(words_in(b"  ".join(text)))
 
+    found = zip(firsts, ends, (phrases[search.holders(no)[0]] for no in phrase_nos))
     spans = ((first, end) for first in range(len(text)) for end in range(first + 1, min(first + 7, len(text)) + 1))
     passages = ((first, end, b" ".join(text[first:end])) for first, end in spans)
     assert sorted(found) == [passage for passage in passages if passage[2] in phrases]
 
 
 def test_the_shifts_skip_most_words(monkeypatch):
-    search, words, looked_at = PhraseSearch([prose(1, 13).encode()]), Words(Texts(pa.array([prose(2, 50_000)]))), []
+    search, words, looked_at = PhraseSearch(words_in(prose(1, 13)), 13), words_in(prose(2, 50_000)), []
     monkeypatch.setattr(words, "hashes", lambda nos: looked_at.extend(nos) or Words.hashes(words, nos))
 
-    assert not list(search.find(words))
+    assert search.find(words).size == 0
     assert len(looked_at) < len(words) / 3
 
 

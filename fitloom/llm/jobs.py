@@ -111,7 +111,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by thresholds learned for its language and source."""
-    judged = judge_quality(_documents(spark, data_dir))
+    judged = judge_quality(_documents(spark, data_dir), keep_text=False)
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
     return judged.select("doc_id", *counts, "base_failed", "kept", failed_rules)

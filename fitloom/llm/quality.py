@@ -62,6 +62,7 @@ def judge_quality(
     *,
     groups: Sequence[str] = ("lang", "source"),
     text_col: str = "text",
+    keep_text: bool = True,
 ) -> DataFrame:
     """Measure every document and hold it against thresholds learned from the documents of its own group.
 
@@ -69,6 +70,7 @@ def judge_quality(
     group with fewer than ``min_group_size`` of them uses the merged sketches of the next wider one: its language,
     then the whole corpus. Fences, unlike a percentile, reject nothing in a group that is sound throughout.
     The texts are read twice and not shuffled, unless the thresholds are measured too large to broadcast.
+    Without ``keep_text`` they are dropped and their counts stored, so that they are read only once.
 
     Adds the ``COUNTS``, ``base_failed`` (too few words, or too many in repeated windows), ``failed_rules`` and
     ``kept``. These replace columns of the same names; all other columns stay.
@@ -80,6 +82,8 @@ def judge_quality(
     counts, group, fences, draw = (unused_name() for _ in range(4))
     fields = ", ".join(f"{name} long" for name in COUNTS)
     measured = with_measures(docs, text_col, counts, fields, partial(_count, settings.repeat_window))
+    if not keep_text:
+        measured = materialize(measured.drop(column(text_col)))
     own = F.col(counts)
     keys = [_group_key(groups[:depth]) for depth in range(len(groups) + 1)]
     thresholds = _learn_fences(measured.where(~_fails_floor(own, settings)), own, keys, settings)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fitloom.llm.decontamination import mark_contamination
 from fitloom.llm.language_model import score_documents
-from fitloom.llm.mixing import plan_mix, repeating_weights
+from fitloom.llm.mixing import plan_mix, repeating_weights, word_count
 from fitloom.llm.near_duplicates import group_near_duplicates
 from fitloom.llm.personal_data import CERTAIN, find_personal_data
 from fitloom.llm.quality import judge_quality
@@ -19,6 +19,7 @@ from fitloom.llm.substring_dedup import remove_repeated_passages
 from fitloom.llm.suffix_dedup import remove_repeated_strings
 from fitloom.llm.token_counts import Vocabulary, count_tokens
 from fitloom.llm.url_filter import judge_urls
+from fitloom.sources.scratch import materialize
 from fitloom.sources.tables import read_table, spread
 
 __all__ = [
@@ -138,7 +139,8 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix a corpus of unchanged size in which the sources weigh 1, 2 and 3 in turn, each repeated thrice at most."""
-    planned = plan_mix(_documents(spark, data_dir), repeating_weights(SOURCE_WEIGHTS))
+    sizes = materialize(_documents(spark, data_dir).select("doc_id", "source", word_count("text").alias("size")))
+    planned = plan_mix(sizes, repeating_weights(SOURCE_WEIGHTS), size_col="size")
     return planned.select("doc_id", "size", "source_size", "target", F.expr("size * n_copies AS taken"), "n_copies")
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.draws import DEFAULT_SEED, uniform
@@ -40,6 +40,11 @@ def repeating_weights(weights: Sequence[float]) -> Weighting:
     return weigh
 
 
+def word_count(text_col: str) -> Column:
+    """The number of runs of characters between ASCII white space."""
+    return F.regexp_count(column(text_col).cast("string"), F.lit(WORD_PATTERN))
+
+
 def plan_mix(
     docs: DataFrame,
     weighting: Weighting,
@@ -71,7 +76,7 @@ def plan_mix(
         raise ValueError("budget must not be negative, and max_repeats must be positive")
     size, key, draw, source_size, target = (unused_name() for _ in range(5))
     source = column(source_col).cast("string")
-    counted = column(size_col) if size_col else F.regexp_count(column(text_col).cast("string"), F.lit(WORD_PATTERN))
+    counted = column(size_col) if size_col else word_count(text_col)
     sized = docs.withColumn(size, F.coalesce(counted.cast("long"), F.lit(0)))
     sized = sized.withColumn(key, F.xxhash64(source.isNull(), source))
 

@@ -26,15 +26,18 @@ _PIVOT_ATTEMPTS, _CROWD = 8, 32
 _SETS_PER_TILE = 1000
 
 
-def join_sets(sets: DataFrame, similarity: Fraction, tile_shingles: int) -> DataFrame:
+def join_sets(sets: DataFrame, similarity: Fraction, tile_shingles: int, count_links: bool) -> DataFrame:
     """Find all links among distinct sets: ``set_id``, ``size``, ``n_copies``, ``commonness`` and ``shared``.
 
     Returns rows of ``set_id``, ``reaches`` and ``n_linked``. The first two, read as edges, connect exactly what
     the links connect. Summed per set, the last is the number of documents linked with it, its own included.
+    Without ``count_links`` that number is only an upper bound, and the sets that link with one pivot need not be
+    compared with each other, since they are connected through it.
     ``sets`` is read several times and should be stored. No task gets much over twice ``tile_shingles`` shingles.
     """
     pivots = materialize(_choose_pivots(sets, _REGION_RADIUS * float(similarity)))
-    windows = materialize(_fill_windows(sets, pivots, float(similarity)))
+    core_radius = float(1 - similarity) / (2 if count_links else 1)
+    windows = materialize(_fill_windows(sets, pivots, float(similarity), core_radius))
     return _join_cores(windows).unionByName(_join_tiles(sets, windows, similarity, tile_shingles))
 
 
@@ -69,7 +72,7 @@ def _choose_pivots(sets: DataFrame, max_radius: float) -> DataFrame:
     return radii.join(sets.selectExpr("set_id AS pivot", "size AS pivot_size", "shared AS pivot_shared"), "pivot")
 
 
-def _fill_windows(sets: DataFrame, pivots: DataFrame, similarity: float) -> DataFrame:
+def _fill_windows(sets: DataFrame, pivots: DataFrame, similarity: float, core_radius: float) -> DataFrame:
     """A row for each set in the window of each region. It ``is_resident`` in exactly one."""
     reach, distance, radius = 1 - similarity, F.col("distance"), F.col("radius")
     pairs = _nearby_pivots(sets, pivots, similarity).union(pivots.select(F.col("pivot").alias("set_id"), "pivot"))
@@ -81,7 +84,7 @@ def _fill_windows(sets: DataFrame, pivots: DataFrame, similarity: float) -> Data
         "pivot",
         "size",
         "n_copies",
-        (distance <= reach / 2 - SLACK).alias("in_core"),
+        (distance <= core_radius - SLACK).alias("in_core"),
         (nearest.over(Window.partitionBy("set_id"))["pivot"] == F.col("pivot")).alias("is_resident"),
     )
 
@@ -110,7 +113,7 @@ def _rare_end(table: DataFrame, shingles: str, n_needed: Column, left: str) -> D
 
 
 def _join_cores(windows: DataFrame) -> DataFrame:
-    """Sets within half the reach of a pivot all link with each other, so they are counted and never compared."""
+    """The sets in a core are counted and never compared. Within half the reach of a pivot, all link."""
     cores = windows.where("in_core")
     counts = cores.where("is_resident").groupBy("pivot").agg(F.sum("n_copies").alias("n_linked"))
     return join_summary(cores, counts, ["pivot"]).select("set_id", F.col("pivot").alias("reaches"), "n_linked")

@@ -33,7 +33,7 @@ def group_near_duplicates(
     exactly at the threshold links. Repeated rows link with each other, but an equal id alone joins nothing. A
     null id names a group only if it has no other. An empty table gives no rows. Other columns are ignored.
     """
-    members = _members(docs, width, similarity, id_col, text_col)
+    members = _members(docs, width, similarity, id_col, text_col, count_links=True)
     return members.select(
         F.col("doc_id").alias(id_col), "n_shingles", F.col("leader.doc_id").alias("component_id"), "n_links"
     )
@@ -43,7 +43,7 @@ def drop_near_duplicates(
     docs: DataFrame, *, width: int = 5, similarity: float = 0.75, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Keep, with all its columns, one row of each group of :func:`group_near_duplicates`: one with the least id."""
-    leaders = _members(docs, width, similarity, id_col, text_col).select("leader.*").distinct()
+    leaders = _members(docs, width, similarity, id_col, text_col, count_links=False).select("leader.*").distinct()
     key, copy_no = unused_name(), unused_name()
     keyed = docs.withColumn(key, _row_key(column(id_col).cast("long"), row_hash(id_col, text_col)))
     kept = keyed.join(leaders.select(_row_key(leaders.doc_id, leaders.row_hash).alias(key)), key, "semi")
@@ -55,7 +55,9 @@ def _row_key(doc_id: Column, content_hash: Column) -> Column:
     return F.concat_ws(":", doc_id, content_hash)
 
 
-def _members(docs: DataFrame, width: int, similarity: float, id_col: str, text_col: str) -> DataFrame:
+def _members(
+    docs: DataFrame, width: int, similarity: float, id_col: str, text_col: str, count_links: bool
+) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles`` and ``n_links``, and the ``leader`` of its group."""
     if width < 1 or not 0 < similarity <= 1:
         raise ValueError("width must be at least 1, and similarity above 0 and at most 1")
@@ -69,7 +71,7 @@ def _members(docs: DataFrame, width: int, similarity: float, id_col: str, text_c
             F.count("*").alias("n_copies"), F.max("commonness").alias("commonness"), F.first("shared").alias("shared")
         )
         sets = materialize(sets.withColumn("set_id", F.monotonically_increasing_id()))
-        links = materialize(join_sets(sets, exactly, max(1, blocks.block_bytes // _BYTES_PER_SHINGLE)))
+        links = materialize(join_sets(sets, exactly, max(1, blocks.block_bytes // _BYTES_PER_SHINGLE), count_links))
 
         roots = connected_components(links.select("set_id", "reaches")).withColumnRenamed("node", "set_id")
         degrees = links.groupBy("set_id").agg((F.sum("n_linked") - 1).alias("n_links"))

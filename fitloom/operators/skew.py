@@ -91,13 +91,15 @@ def join_lookups(facts: DataFrame, row_key: str, lookups: Mapping[str, DataFrame
     return joined
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "inner", n_files: int | None = None
+) -> DataFrame:
     """Join rows with a summary that has one row per key.
 
     Spark splits the skewed partitions of a join only if both sides come straight from a shuffle, and an aggregate
     on the join's own keys does not. So the summary is stored first.
     """
-    return rows.join(materialize(summary), keys, how)
+    return rows.join(materialize(summary, n_files), keys, how)
 
 
 def join_pools(requests: DataFrame, members: DataFrame, pool: str, member_key: str) -> DataFrame:

@@ -31,14 +31,16 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(table: DataFrame) -> DataFrame:
+def materialize(table: DataFrame, n_files: int | None = None) -> DataFrame:
     """Write the table to scratch Parquet files and return it as read from them.
 
     This cuts the lineage in a way that survives lost executors, lets later steps prune columns, and
     gives the optimizer a real size to choose joins by. The files last until the enclosing
     :func:`scratch_scope` ends or, outside any, until the application does.
+
+    ``n_files`` is for narrow results of wide steps, whose every task would otherwise write a tiny file.
     """
-    return _write(table, _scope.get())
+    return _write(table.repartition(n_files) if n_files else table, _scope.get())
 
 
 @contextmanager

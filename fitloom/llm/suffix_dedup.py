@@ -19,6 +19,8 @@ from fitloom.sources.scratch import materialize, scratch_scope
 
 _SPLIT_FACTOR = 8
 _SHARDS_PER_BLOCK, _KEYS_PER_SHARD = 2, 4
+# A table of a few numbers per segment is about this many times smaller than the texts.
+_BLOCKS_PER_FILE = 32
 
 
 def remove_repeated_strings(
@@ -43,14 +45,14 @@ def remove_repeated_strings(
     blocks = Blocks(docs, id_col, text_col)
     # There is about one anchor for half a string, where the shards are sized for one key in six bytes.
     sketch = CountMin(math.ceil(blocks.n_shards * 12 / length))
-    shard_bytes = math.ceil(blocks.block_bytes / _SHARDS_PER_BLOCK)
+    shard_bytes, n_files = math.ceil(blocks.block_bytes / _SHARDS_PER_BLOCK), blocks.count // _BLOCKS_PER_FILE + 1
 
     with scratch_scope(docs.sparkSession) as keep:
         estimates = sketch.merge(blocks.map(partial(_sketch_anchors, sketch, length)))
         schema = "block long, first long, n_echoes long, anchor long, key long, bytes binary"
         suspects = blocks.receive(estimates, partial(_suspect_segments, sketch, length), schema)
-        segments, n_bytes = _split_crowded(suspects, length, shard_bytes // _KEYS_PER_SHARD)
-        cuts = keep(_repeated_spans(segments, length, n_bytes // shard_bytes + 1))
+        segments, n_bytes = _split_crowded(suspects, length, shard_bytes // _KEYS_PER_SHARD, n_files)
+        cuts = keep(_repeated_spans(segments, length, n_bytes // shard_bytes + 1).repartition(n_files))
 
     schema = f"doc_id long, kept binary, spans {SPANS}, n_bytes long, n_removed long"
     return blocks.map_with(cuts, _cut_spans, schema).withColumnRenamed("doc_id", id_col)
@@ -77,7 +79,7 @@ def _suspect_segments(sketch: CountMin, length: int, block: Block, inbox: Inbox)
     )
 
 
-def _split_crowded(segments: DataFrame, length: int, max_key_bytes: int) -> tuple[DataFrame, int]:
+def _split_crowded(segments: DataFrame, length: int, max_key_bytes: int, n_files: int) -> tuple[DataFrame, int]:
     """Split segments until no key has too many different ones. Returns them and the bytes of the distinct ones.
 
     At a stride of one the key is the whole string, whose copies count once, so the splitting always ends.
@@ -86,14 +88,14 @@ def _split_crowded(segments: DataFrame, length: int, max_key_bytes: int) -> tupl
     while True:
         segments = materialize(segments.withColumn("content", F.unhex(F.sha2("bytes", 256).substr(1, 32))))
         distinct = segments.select("key", "content", F.length("bytes").alias("size")).distinct()
-        loads = materialize(distinct.groupBy("key").agg(F.sum("size").alias("load")))
+        loads = materialize(distinct.groupBy("key").agg(F.sum("size").alias("load")), n_files)
         is_crowded = (F.col("load") > max_key_bytes) & F.lit(stride > 1)
         n_crowded, n_settled = loads.agg(F.count_if(is_crowded), F.sum(F.when(~is_crowded, F.col("load")))).first()
         n_bytes += n_settled or 0
         if not n_crowded:
             return reduce(DataFrame.unionByName, settled, segments), n_bytes
 
-        crowded = materialize(loads.where(is_crowded).select("key").hint("rebalance"))
+        crowded = materialize(loads.where(is_crowded).select("key"))
         settled.append(segments.join(crowded, "key", "anti"))
         stride = math.ceil(stride / _SPLIT_FACTOR)
         segments = _split(segments.join(crowded, "key", "semi"), length, stride)

@@ -7,19 +7,19 @@ from fitloom.operators.skew import join_summary
 from fitloom.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, n_files: int | None = None) -> DataFrame:
     """``node`` and ``root``, the smallest node that it can reach, from two columns of linked integers.
 
     Roots themselves are not listed. The number of steps grows with the logarithm of a component's size, also
-    for chains, and a node's neighbours are only ever aggregated, never gathered.
+    for chains, and a node's neighbours are only ever aggregated, never gathered. Each step is stored in ``n_files``.
     """
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node > root")
     while True:
-        edges = materialize(edges.distinct())
+        edges = materialize(edges.distinct(), n_files)
         if _are_stars(edges):
             return edges
-        edges = _small_star(_large_star(edges))
+        edges = _small_star(_large_star(edges, n_files), n_files)
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -31,14 +31,14 @@ def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
     return edges.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("least"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, n_files: int | None) -> DataFrame:
     """Link the larger neighbours of each node to its least one."""
-    joined = join_summary(edges, _least_neighbours(edges, "root"), ["root"], "left")
+    joined = join_summary(edges, _least_neighbours(edges, "root"), ["root"], "left", n_files)
     return joined.select("node", F.coalesce("least", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, n_files: int | None) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    joined = join_summary(edges, _least_neighbours(edges, "node"), ["node"])
+    joined = join_summary(edges, _least_neighbours(edges, "node"), ["node"], n_files=n_files)
     return joined.select(moved.alias("node"), F.col("least").alias("root"))

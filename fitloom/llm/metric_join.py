@@ -26,7 +26,7 @@ _PIVOT_ATTEMPTS, _CROWD = 8, 32
 _SETS_PER_TILE = 1000
 
 
-def join_sets(sets: DataFrame, similarity: Fraction, tile_shingles: int, count_links: bool) -> DataFrame:
+def join_sets(sets: DataFrame, similarity: Fraction, count_links: bool, tile_shingles: int, n_files: int) -> DataFrame:
     """Find all links among distinct sets: ``set_id``, ``size``, ``n_copies``, ``commonness`` and ``shared``.
 
     Returns rows of ``set_id``, ``reaches`` and ``n_linked``. The first two, read as edges, connect exactly what
@@ -34,11 +34,12 @@ def join_sets(sets: DataFrame, similarity: Fraction, tile_shingles: int, count_l
     Without ``count_links`` that number is only an upper bound, and the sets that link with one pivot need not be
     compared with each other, since they are connected through it.
     ``sets`` is read several times and should be stored. No task gets much over twice ``tile_shingles`` shingles.
+    Intermediate tables that hold few or no shingles are stored in ``n_files``.
     """
-    pivots = materialize(_choose_pivots(sets, _REGION_RADIUS * float(similarity)))
+    pivots = materialize(_choose_pivots(sets, _REGION_RADIUS * float(similarity), n_files))
     core_radius = float(1 - similarity) / (2 if count_links else 1)
-    windows = materialize(_fill_windows(sets, pivots, float(similarity), core_radius))
-    return _join_cores(windows).unionByName(_join_tiles(sets, windows, similarity, tile_shingles))
+    windows = materialize(_fill_windows(sets, pivots, float(similarity), core_radius), n_files)
+    return _join_cores(windows, n_files).unionByName(_join_tiles(sets, windows, similarity, tile_shingles, n_files))
 
 
 def _distance() -> Column:
@@ -47,7 +48,7 @@ def _distance() -> Column:
     return F.when(F.col("set_id") == F.col("pivot"), 0.0).otherwise(distance)
 
 
-def _choose_pivots(sets: DataFrame, max_radius: float) -> DataFrame:
+def _choose_pivots(sets: DataFrame, max_radius: float, n_files: int) -> DataFrame:
     """``pivot``, ``radius``, ``pivot_size`` and ``pivot_shared`` of balls that together hold every set.
 
     Among the sets with the same least shingle hash, the most central is a pivot. Those too far from it try again
@@ -61,7 +62,7 @@ def _choose_pivots(sets: DataFrame, max_radius: float) -> DataFrame:
         offered = join_summary(hashed, leaders, ["least"]).withColumn("distance", _distance())
         is_stray = F.col("distance") > max_radius
         own = F.when(is_stray, F.struct(*sets.columns)).alias("stray")
-        offers = materialize(offered.select("least", "pivot", "distance", own))
+        offers = materialize(offered.select("least", "pivot", "distance", own), n_files)
         balls.append(offers.where(~is_stray).select("pivot", "distance"))
         waiting = offers.where(is_stray).select("stray.*")
         if offers.where(is_stray).groupBy("least").count().where(F.col("count") > _CROWD).isEmpty():
@@ -112,14 +113,17 @@ def _rare_end(table: DataFrame, shingles: str, n_needed: Column, left: str) -> D
     return listed.withColumn(left, F.col(left) - F.col("place")).drop("place")
 
 
-def _join_cores(windows: DataFrame) -> DataFrame:
+def _join_cores(windows: DataFrame, n_files: int) -> DataFrame:
     """The sets in a core are counted and never compared. Within half the reach of a pivot, all link."""
     cores = windows.where("in_core")
     counts = cores.where("is_resident").groupBy("pivot").agg(F.sum("n_copies").alias("n_linked"))
-    return join_summary(cores, counts, ["pivot"]).select("set_id", F.col("pivot").alias("reaches"), "n_linked")
+    counted = join_summary(cores, counts, ["pivot"], n_files=n_files)
+    return counted.select("set_id", F.col("pivot").alias("reaches"), "n_linked")
 
 
-def _join_tiles(sets: DataFrame, windows: DataFrame, similarity: Fraction, tile_shingles: int) -> DataFrame:
+def _join_tiles(
+    sets: DataFrame, windows: DataFrame, similarity: Fraction, tile_shingles: int, n_files: int
+) -> DataFrame:
     """Join the rest of each region: its core with the guests outside the core, and its rim with all guests.
 
     A region too large for one task is cut into a grid of tiles, each with a part of either side.
@@ -141,7 +145,7 @@ def _join_tiles(sets: DataFrame, windows: DataFrame, similarity: Fraction, tile_
         return F.explode(F.when(is_dealt, own).otherwise(F.sequence(F.lit(0), n_parts - 1)))
 
     tiles = (
-        join_summary(seats, grids.dropna(), ["pivot", "in_core"])
+        join_summary(seats, grids.dropna(), ["pivot", "in_core"], n_files=n_files)
         .join(sets.select("set_id", "n_copies", "shared"), "set_id")
         .withColumn("tile_column", places(is_resident, F.col("n_columns")))
         .withColumn("tile_row", places(~is_resident, F.col("n_rows")))

@@ -16,6 +16,8 @@ from fitloom.sources.scratch import materialize, scratch_scope
 
 _SET = ["set_high", "set_low", "size"]
 _BYTES_PER_SHINGLE = 8
+# A table of a few numbers per document is about this many times smaller than the texts.
+_BLOCKS_PER_FILE = 64
 
 
 def group_near_duplicates(
@@ -63,6 +65,7 @@ def _members(
         raise ValueError("width must be at least 1, and similarity above 0 and at most 1")
     exactly = Fraction(similarity).limit_denominator(10**6)
     blocks = Blocks(docs, id_col, text_col)
+    tile_shingles, n_files = blocks.block_bytes // _BYTES_PER_SHINGLE + 1, blocks.count // _BLOCKS_PER_FILE + 1
 
     with scratch_scope(docs.sparkSession) as keep:
         described = materialize(shingle_sets(blocks, width, exactly))
@@ -71,15 +74,16 @@ def _members(
             F.count("*").alias("n_copies"), F.max("commonness").alias("commonness"), F.first("shared").alias("shared")
         )
         sets = materialize(sets.withColumn("set_id", F.monotonically_increasing_id()))
-        links = materialize(join_sets(sets, exactly, max(1, blocks.block_bytes // _BYTES_PER_SHINGLE), count_links))
+        links = materialize(join_sets(sets, exactly, count_links, tile_shingles, n_files), n_files)
 
-        roots = connected_components(links.select("set_id", "reaches")).withColumnRenamed("node", "set_id")
+        roots = connected_components(links.select("set_id", "reaches"), n_files).withColumnRenamed("node", "set_id")
         degrees = links.groupBy("set_id").agg((F.sum("n_linked") - 1).alias("n_links"))
         labels = sets.select(*_SET, "set_id").join(degrees, "set_id").join(roots, "set_id", "left")
-        linked = join_summary(linkable, labels.withColumn("root", F.coalesce("root", "set_id")), _SET)
-        linked = materialize(linked.select("doc_id", "row_hash", "size", "n_links", "root"))
+        linked = join_summary(linkable, labels.withColumn("root", F.coalesce("root", "set_id")), _SET, n_files=n_files)
+        linked = materialize(linked.select("doc_id", "row_hash", "size", "n_links", "root"), n_files)
 
         itself = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "row_hash")
-        led = join_summary(linked, linked.groupBy("root").agg(F.min(itself).alias("leader")), ["root"])
+        led = join_summary(linked, linked.groupBy("root").agg(F.min(itself).alias("leader")), ["root"], n_files=n_files)
         alone = described.where("NOT can_link").select("doc_id", "size", F.lit(0), itself)
-        return keep(led.select("doc_id", F.col("size").alias("n_shingles"), "n_links", "leader").union(alone))
+        members = led.select("doc_id", F.col("size").alias("n_shingles"), "n_links", "leader").union(alone)
+        return keep(members.repartition(n_files))

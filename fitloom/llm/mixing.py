@@ -10,7 +10,7 @@ from fitloom.functions.names import column
 from fitloom.llm.text import WORD_PATTERN, unused_name
 from fitloom.operators.ordering import running_totals
 from fitloom.operators.skew import join_lookups
-from fitloom.sources.scratch import materialize
+from fitloom.sources.scratch import materialize, scratch_scope
 from fitloom.sources.tables import small_table
 
 Weighting = Callable[[DataFrame], DataFrame]
@@ -52,6 +52,7 @@ def plan_mix(
     budget: float = 1.0,
     max_repeats: float = 3.0,
     seed: int = DEFAULT_SEED,
+    n_trials: int = 64,
     size_col: str | None = None,
     id_col: str = "doc_id",
     source_col: str = "source",
@@ -65,6 +66,10 @@ def plan_mix(
     and size falls below the rate's fraction, so reruns and retried tasks agree. Only sums per source are shuffled,
     unless the sources are measured too many to broadcast.
 
+    Such draws can miss a small source's target by a third. So each source tries ``n_trials`` seeds for the hash and
+    takes the one that comes nearest, the first if several tie. That moves a document's chance away from the fraction
+    only if the document alone is a large part of its source's spread. With one trial all draws are independent.
+
     Adds ``size``, ``source_size``, ``target`` (the source's) and ``n_copies``. These replace columns of the same
     names; all other columns stay.
 
@@ -72,23 +77,27 @@ def plan_mix(
     without size or weight has target 0 and no copies. Repeated rows count each time and get the same number of
     copies, as do rows of one size with null ids. An empty table gives no rows.
     """
-    if budget < 0 or max_repeats <= 0:
-        raise ValueError("budget must not be negative, and max_repeats must be positive")
-    size, key, draw, source_size, target = (unused_name() for _ in range(5))
+    if budget < 0 or max_repeats <= 0 or n_trials < 1:
+        raise ValueError("budget must not be negative, and max_repeats and n_trials must be positive")
+    working = size, key, draw, source_size, target, rate, trial = [unused_name() for _ in range(7)]
     source = column(source_col).cast("string")
     counted = column(size_col) if size_col else word_count(text_col)
     sized = docs.withColumn(size, F.coalesce(counted.cast("long"), F.lit(0)))
-    sized = sized.withColumn(key, F.xxhash64(source.isNull(), source))
-
-    sources = materialize(sized.groupBy(source.alias("source"), key).agg(F.sum(size).alias("size")))
-    targets = _share_budget(materialize(weighting(sources)), budget, max_repeats)
-    lookup = targets.select(key, F.col("size").alias(source_size), F.col("target").alias(target))
-
-    rate = F.least(F.coalesce(F.try_divide(target, source_size), F.lit(0.0)), F.lit(float(max_repeats)))
-    n_copies = F.floor(rate) + (uniform(draw, "mix", seed) < rate - F.floor(rate)).cast("long")
-    joined = join_lookups(sized.withColumn(draw, F.xxhash64(column(id_col), size)), draw, {key: lookup})
+    sized = sized.withColumns({key: F.xxhash64(source.isNull(), source), draw: F.xxhash64(column(id_col), size)})
+
+    with scratch_scope(docs.sparkSession) as keep:
+        sizes = materialize(sized.select(source, key, draw, size).toDF("source", "key", "draw", "size"))
+        sources = materialize(sizes.groupBy("source", "key").agg(F.sum("size").alias("size")))
+        targets = _share_budget(materialize(weighting(sources)), budget, max_repeats)
+        ratio = F.coalesce(F.try_divide("target", "size"), F.lit(0.0))
+        rates = targets.select("key", "size", "target", F.least(ratio, F.lit(float(max_repeats))).alias("rate"))
+        seeded = rates.join(_nearest_trials(sizes, rates, seed, n_trials), "key")
+        lookup = keep(seeded.toDF(key, source_size, target, rate, trial))
+
+    joined = join_lookups(sized, draw, {key: lookup}).withColumn(draw, F.xxhash64(draw, trial))
+    n_copies = F.floor(rate) + _extra_copy(draw, rate, seed)
     planned = {"size": F.col(size), "source_size": F.col(source_size), "target": F.col(target), "n_copies": n_copies}
-    return joined.withColumns(planned).drop(size, key, draw, source_size, target)
+    return joined.withColumns(planned).drop(*working)
 
 
 def emit_copies(planned: DataFrame) -> DataFrame:
@@ -97,6 +106,24 @@ def emit_copies(planned: DataFrame) -> DataFrame:
     return taken.withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1)))
 
 
+def _extra_copy(draw: str, rate: str, seed: int) -> Column:
+    """One with the probability of the rate's fraction, and otherwise zero."""
+    return (uniform(draw, "mix", seed) < F.col(rate) - F.floor(rate)).cast("long")
+
+
+def _nearest_trials(sizes: DataFrame, rates: DataFrame, seed: int, n_trials: int) -> DataFrame:
+    """For each source's ``key``, the ``trial`` whose extra copies come nearest to the size that they should add."""
+    tried = (
+        join_lookups(sizes.drop("source"), "draw", {"key": rates.select("key", "rate")})
+        .withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(n_trials - 1))))
+        .withColumn("draw", F.xxhash64("draw", "trial"))
+    )
+    added = F.sum(F.col("size") * _extra_copy("draw", "rate", seed))
+    miss = F.abs(added - F.sum("size") * F.max(F.col("rate") - F.floor("rate")))
+    misses = tried.groupBy("key", "trial").agg(miss.alias("miss"))
+    return misses.groupBy("key").agg(F.min(F.struct("miss", "trial"))["trial"].alias("trial"))
+
+
 def _share_budget(sources: DataFrame, budget: float, max_repeats: float) -> DataFrame:
     """Raise the size per unit of weight until it pushes no further source to its limit."""
     limit, weight = F.col("size") * float(max_repeats), F.col("weight")

@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from fitloom.llm.jobs import source_mix
 from fitloom.llm.mixing import emit_copies, fixed_weights, plan_mix, repeating_weights
@@ -61,6 +62,20 @@ def test_named_weights_given_sizes_and_the_copies_emitted(spark):
     assert_rows(mixed.select("doc_id", "copy_no"), [(1, 0), (1, 1), (2, 0), (4, 0), (4, 1)])
 
 
+def test_trials_bring_small_sources_near_their_targets_and_keep_the_chances(spark):
+    rows = [(no, 5 + no // 100 % 4 * 30, str(no % 100)) for no in range(8000)]
+    docs = frame(spark, rows, "doc_id long, n long, source string")
+
+    def worst_miss(planned):
+        misses = planned.groupBy("source").agg(F.expr("abs(sum(size * n_copies) / max(target) - 1) AS miss"))
+        return misses.agg(F.max("miss")).first()[0]
+
+    single, tried = (plan_mix(docs, fixed_weights({}, 1), budget=0.3, size_col="n", n_trials=n) for n in (1, 64))
+
+    assert worst_miss(tried) < 0.03 < 0.3 < worst_miss(single)
+    assert [row[1] for row in tried.groupBy("size").avg("n_copies").collect()] == pytest.approx([0.3] * 4, abs=0.035)
+
+
 def test_the_job_on_the_sample_corpus(spark, sample_dir):
     sources = dict(read_rows(sample_dir, "documents", "doc_id", "source"))
 

@@ -61,9 +61,19 @@ def _is_address(match: Column) -> Column:
     return F.forall(F.split(match, r"\."), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
 
 
+def _is_long_address(match: Column) -> Column:
+    """Whether there are eight groups, or three to seven and one ``::`` for the rest."""
+    n_groups, n_gaps = (F.regexp_count(match, F.lit(pattern)) for pattern in ("[^:]+", ":(?=:)"))
+    is_whole = F.when(n_gaps == 0, n_groups == 8).otherwise((n_gaps == 1) & n_groups.between(3, 7))
+    return is_whole & match.rlike("[0-9]")
+
+
 _ADDRESS_WORDS = ("address", "host", "ip", "server")
 _CARD_WORDS = ("amex", "card", "carte", "credit", "debit", "karte", "mastercard", "tarjeta", "visa")
 _PHONE_WORDS = ("call", "fax", "mobile", "phone", "tel", "telefon", "telephone", "teléfono", "téléphone")
+# What follows the first digit of four groups of four, and a ten-digit telephone number.
+_REST_OF_CARD = r"[0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}"
+_TEN_DIGITS = r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
 
 # Forms so distinctive that no context takes them below the default threshold.
 CERTAIN = (
@@ -94,7 +104,7 @@ AMBIGUOUS = (
     Recognizer(
         "national_phone",
         "phone",
-        r"(?=[(0-9])(?<![\w+])(?<![0-9][ .-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
+        rf"(?=[(0-9])(?<![\w+])(?<![0-9][ .-]){_TEN_DIGITS}(?![0-9])",
         0.375,
         _PHONE_WORDS,
     ),
@@ -114,12 +124,50 @@ AMBIGUOUS = (
         ("social security", "ssn", "taxpayer"),
         lambda match: ~match.rlike("^(000|666|9)|-00-|-0000"),
     ),
+    Recognizer(
+        "ipv6",
+        "ip",
+        r"(?<![\w:])[0-9A-Fa-f]{4}(?::[0-9A-Fa-f]{0,4}+){2,7}(?<![^:]:)(?![\w:])",
+        0.5,
+        _ADDRESS_WORDS,
+        _is_long_address,
+        lambda text: text.contains(":"),
+    ),
+)
+
+# Certain forms right beside another number, such as a card and its expiry date. The plain patterns read the two as
+# one number, and refuse it.
+ADJOINING = (
+    Recognizer(
+        "card_before_number",
+        "card",
+        rf"[3-6](?<![0-9].)(?<![0-9][ -].){_REST_OF_CARD}(?=[ -][0-9])",
+        0.5,
+        _CARD_WORDS,
+        passes_luhn,
+    ),
+    Recognizer(
+        "card_after_number",
+        "card",
+        rf"[3-6](?<=[0-9][ -].){_REST_OF_CARD}(?![ -]?[0-9])",
+        0.5,
+        _CARD_WORDS,
+        passes_luhn,
+    ),
+    Recognizer(
+        "phone_before_number",
+        "phone",
+        rf"\+[0-9]{{1,3}}[ .-]?{_TEN_DIGITS}(?=[ ().-]++[0-9])",
+        0.625,
+        _PHONE_WORDS,
+        cue=lambda text: text.contains("+"),
+    ),
 )
 
 
 def find_personal_data(
     docs: DataFrame,
-    recognizers: Sequence[Recognizer] = CERTAIN + AMBIGUOUS,
+    recognizers: Sequence[Recognizer] = CERTAIN + AMBIGUOUS + ADJOINING,
     *,
     min_score: float = 0.5,
     text_col: str = "text",

@@ -74,6 +74,24 @@ def test_checksums_confirm_context_decides_and_spans_are_masked(spark):
     assert not re.search("Python|Pandas|Arrow", found._jdf.queryExecution().executedPlan().toString())
 
 
+def test_numbers_side_by_side_and_long_addresses(spark):
+    masked = {
+        "4111 1111 1111 1111 12/29": "[CARD] 12/29",
+        "no. 7 5555-5555-5555-4444.": "no. 7 [CARD].",
+        "+1 (202) 555-0143 4111 1111 1111 1111": "[PHONE] [CARD]",
+        "+1 202-555-0143. 192.0.2.17": "[PHONE]. [IP]",
+        "4111111111111111 5555555555554444": "[CARD] [CARD]",
+        "from 2001:db8::8a2e:370:7334, [2001:DB8:0:0:0:0:2:1]:80": "from [IP], [[IP]]:80",
+    }
+    unchanged = ["4111 1111 1111 1112 12/29", "order 4111 1111 1111 1111 12", "1998 1999 2000 2001 2002 2003"]
+    unchanged += ["2024:10:30:15", "face::add::bad", "2001:db8::1::2", "2001:db8:::1", "00:1b:44:11:3a:b7"]
+    expected = [*masked.items(), *zip(unchanged, unchanged, strict=True)]
+
+    found = find_personal_data(frame(spark, [(None, text) for text, _ in expected]))
+
+    assert_rows(found.select("text", "redacted"), expected)
+
+
 def test_very_long_runs_and_very_many_matches(spark):
     texts = ["a" * 10**6 + " @", "1 " * 10**5, "7" * 10**6, "a@b" + ".c" * 10**5, "é a@b.c" * 30_000]
 

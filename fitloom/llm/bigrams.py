@@ -29,8 +29,8 @@ class Grid:
     side: int
 
     @classmethod
-    def covering(cls, blocks: Blocks) -> "Grid":
-        return cls(math.ceil(math.sqrt(blocks.n_shards)))
+    def covering(cls, n_shards: int) -> "Grid":
+        return cls(math.ceil(math.sqrt(n_shards)))
 
     @property
     def n_shards(self) -> int:

@@ -1,7 +1,8 @@
 """A corpus dealt into blocks of whole documents, which several passes can visit in the same order.
 
 A document's block follows from its id and text alone. So a task that is run again after an executor is lost
-sees exactly the same block, and the passes of one query share a single shuffle of the texts.
+sees exactly the same block, and the passes of one query share a single shuffle of the texts. A row that is repeated
+too often for one block is counted, and its copies are dealt out by number.
 """
 
 import math
@@ -13,13 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.names import column
-from fitloom.operators.parcels import PARCELS, Inbox, map_cogroups, map_groups
+from fitloom.operators.parcels import PARCELS, Inbox, deliver, map_cogroups, map_groups
+from fitloom.sources.scratch import materialize
 
 BLOCK_BYTES = "spark.fitloom.blockBytes"
 
 _MIN_BLOCK_BYTES, _MAX_BLOCK_BYTES = 3 * 2**20, 128 * 2**20
 _TEXT_BYTES_PER_PARCEL = 256
 _BLOCKS_PER_SHARD = 2
+_BUNDLES_PER_BLOCK = 4
 
 
 def row_hash(id_col: str, text_col: str) -> Column:
@@ -53,12 +56,16 @@ class Blocks:
             row_hash(id_col, text_col).alias("row_hash"),
             *(value.alias(name) for name, value in carried.items()),
         )
-        n_bytes = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0] or 1
+        load, repeats = F.sum(_row_bytes()), F.sum(_row_bytes()) - F.max(_row_bytes())
+        loads = rows.groupBy("row_hash").agg(load.alias("load"), repeats.alias("repeats"))
+        n_bytes, most_repeats = loads.agg(F.sum("load"), F.max("repeats")).fillna(1).first()
         fitting = min(max(math.isqrt(n_bytes * _TEXT_BYTES_PER_PARCEL), _MIN_BLOCK_BYTES), _MAX_BLOCK_BYTES)
         self.block_bytes = int(docs.sparkSession.conf.get(BLOCK_BYTES, str(fitting)))
         self.count = math.ceil(n_bytes / self.block_bytes)
         self.n_shards = math.ceil(self.count / _BLOCKS_PER_SHARD)
         self._rows = rows.withColumn("to", F.pmod("row_hash", F.lit(self.count)))
+        if most_repeats > self.block_bytes:
+            self._rows = self._deal_out(loads.where(F.col("repeats") > self.block_bytes).select("row_hash"))
 
     def map(self, handle: Callable[[Block], pa.Table], schema: str = PARCELS) -> DataFrame:
         """Visit every block."""
@@ -75,3 +82,19 @@ class Blocks:
     ) -> DataFrame:
         """Visit every block together with the parcels addressed to it."""
         return self.map_with(parcels, lambda block, own: handle(block, Inbox(block.number, own)), schema)
+
+    def _deal_out(self, heavy: DataFrame) -> DataFrame:
+        """The same rows, with the copies of each ``heavy`` row hash in bundles over the blocks after its own."""
+        # Each of these hashes stands for over a block of text, so there are fewer of them than blocks.
+        rows, heavy = self._rows, F.broadcast(materialize(heavy, 1))
+        counted = materialize(rows.join(heavy, "row_hash", "semi").groupBy(*rows.columns).count())
+        n_copies, bundle_no = F.col("count"), F.col("bundle_no")
+        n_bundles = F.least(n_copies, F.ceil(n_copies * _row_bytes() * _BUNDLES_PER_BLOCK / self.block_bytes))
+        bundles = counted.withColumn("bundle_no", F.explode(F.sequence(F.lit(0), n_bundles - 1)))
+        bundles = deliver(bundles.withColumn("to", (F.col("to") + bundle_no) % self.count), self.count)
+        copies = bundles.withColumn("copy_no", F.explode(F.sequence(bundle_no, n_copies - 1, n_bundles)))
+        return rows.join(heavy, "row_hash", "anti").select(*rows.columns).union(copies.select(*rows.columns))
+
+
+def _row_bytes() -> Column:
+    return F.coalesce(F.octet_length("text"), F.lit(0)) + 8

@@ -43,7 +43,7 @@ def score_documents(
     empty table gives no rows. Other columns are ignored.
     """
     blocks = Blocks(docs, id_col, text_col, is_training=F.coalesce(F.lit(learn_from), F.lit(False)))
-    grid = Grid.covering(blocks)
+    grid = Grid.covering(blocks.n_shards)
     with scratch_scope(docs.sparkSession) as keep:
         encoded = materialize(encode(blocks, grid))
         seatings = sample_seatings(materialize(count_pairs(encoded, grid)), grid, sampling)

@@ -48,9 +48,10 @@ def drop_near_duplicates(
     leaders = _members(docs, width, similarity, id_col, text_col, count_links=False).select("leader.*").distinct()
     key, copy_no = unused_name(), unused_name()
     keyed = docs.withColumn(key, _row_key(column(id_col).cast("long"), row_hash(id_col, text_col)))
-    kept = keyed.join(leaders.select(_row_key(leaders.doc_id, leaders.row_hash).alias(key)), key, "semi")
-    numbered = kept.withColumn(copy_no, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return numbered.where(F.col(copy_no) == 1).drop(key, copy_no)
+    # Spark takes the first row of each key in every task already, so a much-repeated row never crowds the join.
+    numbered = keyed.withColumn(copy_no, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    wanted = leaders.select(_row_key(leaders.doc_id, leaders.row_hash).alias(key))
+    return numbered.where(F.col(copy_no) == 1).join(wanted, key, "semi").drop(key, copy_no)
 
 
 def _row_key(doc_id: Column, content_hash: Column) -> Column:

@@ -19,6 +19,7 @@ from fitloom.llm.substring_dedup import remove_repeated_passages
 from fitloom.llm.suffix_dedup import remove_repeated_strings
 from fitloom.llm.token_counts import Vocabulary, count_tokens
 from fitloom.llm.url_filter import judge_urls
+from fitloom.operators.skew import join_summary
 from fitloom.sources.scratch import materialize
 from fitloom.sources.tables import read_table, spread
 
@@ -87,7 +88,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = read_table(spark, data_dir, "labels").where("doc_id >= 0").groupBy("doc_id").agg(is_bad.alias("is_bad"))
     # Pages that name no document get keys that match nothing and spread over all tasks.
     numbered = pages.withColumn("doc_id", F.coalesce(shown, -1 - F.shiftrightunsigned(F.xxhash64("page_id"), 1)))
-    judged = judge_urls(numbered.join(outcomes, "doc_id", "left"), F.col("is_bad"), URL_RULES)
+    judged = judge_urls(join_summary(numbered, outcomes, ["doc_id"], "left"), F.col("is_bad"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_rate_bound")
 
 

@@ -19,7 +19,7 @@ from fitloom.sources.tables import read_table
 
 def keep_sound(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules of their language and source reject, null and blank ones too."""
-    return judge_quality(_wrapped(docs, "text", "lang", "source")).where("kept").select("document.*")
+    return judge_quality(_wrapped(docs, "doc_id", "text", "lang", "source")).where("kept").select("document.*")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

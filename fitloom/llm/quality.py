@@ -61,6 +61,7 @@ def judge_quality(
     settings: QualityRules = QualityRules(),
     *,
     groups: Sequence[str] = ("lang", "source"),
+    id_col: str = "doc_id",
     text_col: str = "text",
     keep_text: bool = True,
 ) -> DataFrame:
@@ -69,7 +70,8 @@ def judge_quality(
     The quartiles of each rule come from a sketch per group over all its documents that pass the fixed floor. A
     group with fewer than ``min_group_size`` of them uses the merged sketches of the next wider one: its language,
     then the whole corpus. Fences, unlike a percentile, reject nothing in a group that is sound throughout.
-    The texts are read twice and not shuffled, unless the thresholds are measured too large to broadcast.
+    The texts are read twice and not shuffled, unless the thresholds are measured too large to broadcast; a hot
+    group is then split, and ``id_col``, if the table has it, lets the copies of one text part too.
     Without ``keep_text`` they are dropped and their counts stored, so that they are read only once.
 
     Adds the ``COUNTS``, ``base_failed`` (too few words, or too many in repeated windows), ``failed_rules`` and
@@ -89,7 +91,8 @@ def judge_quality(
     thresholds = _learn_fences(measured.where(~_fails_floor(own, settings)), own, keys, settings)
 
     lookup = materialize(thresholds.toDF(group, fences))
-    keyed = measured.withColumns({group: keys[-1], draw: F.xxhash64(own)})
+    row_id = column(id_col) if id_col in docs.columns else F.lit(0)
+    keyed = measured.withColumns({group: keys[-1], draw: F.xxhash64(own, row_id)})
     failed = []
     for rule_no, rule in enumerate(settings.rules):
         ratio, low, high = _ratio(own, rule), F.col(fences)[2 * rule_no], F.col(fences)[2 * rule_no + 1]

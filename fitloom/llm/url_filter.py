@@ -34,6 +34,7 @@ def judge_urls(
     rules: Mapping[str, str] | None = None,
     settings: Reputation = Reputation(),
     *,
+    id_col: str = "page_id",
     url_col: str = "url",
 ) -> DataFrame:
     """Allow or block every page. ``is_bad`` is the outcome of the labelled pages, and null for the others.
@@ -46,7 +47,8 @@ def judge_urls(
 
     Adds ``host``, ``path``, ``rule``, ``verdict``, ``bad_rate`` (the posterior mean) and ``bad_rate_bound`` (its
     lower bound). These replace columns of the same names; all other columns stay. Only counts per host are
-    shuffled, unless the hosts are measured too many to broadcast; a hot host is then split.
+    shuffled, unless the hosts are measured too many to broadcast; a hot host is then split, and ``id_col``, if the
+    table has it, lets the pages of one url, or of none, part too.
 
     A null url, or one without ``://``, has an empty host and path; a long one is parsed whole. Without any
     labels the bad rate is 0. A bound exactly at the limit is allowed, and of equally long rules ``block`` wins.
@@ -55,12 +57,13 @@ def judge_urls(
     rules = rules or {}
     if not set(rules.values()) <= {"allow", "block"}:
         raise ValueError("A rule must say allow or block")
-    host, path, key, rate, bound = (unused_name() for _ in range(5))
+    working = host, path, key, draw, rate, bound = [unused_name() for _ in range(6)]
     url = F.coalesce(column(url_col).cast("string"), F.lit(""))
     authority = F.regexp_extract(url, "://([^/?#]*)", 1)
     lowered = F.translate(authority, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     parsed = pages.withColumns({host: lowered, path: F.regexp_extract(url, "://[^/?#]*([^?#]*)", 1)})
-    parsed = parsed.withColumn(key, F.xxhash64(_bare(F.col(host))))
+    row_id = column(id_col) if id_col in pages.columns else F.lit(0)
+    parsed = parsed.withColumns({key: F.xxhash64(_bare(F.col(host))), draw: F.xxhash64(url, row_id)})
 
     outcomes = parsed.groupBy(_bare(F.col(host)).alias("name")).agg(
         F.count(is_bad).cast("double").alias("n"), F.count_if(is_bad).cast("double").alias("n_bad")
@@ -80,7 +83,7 @@ def judge_urls(
         "bad_rate": F.col(rate),
         "bad_rate_bound": F.col(bound),
     }
-    return join_lookups(parsed, path, {key: lookup}).withColumns(verdicts).drop(host, path, key, rate, bound)
+    return join_lookups(parsed, draw, {key: lookup}).withColumns(verdicts).drop(*working)
 
 
 def beta_quantile(alpha: Column, beta: Column, level: float) -> Column:

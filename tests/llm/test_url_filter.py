@@ -1,5 +1,7 @@
 """Rules for addresses and the reputation of hosts. All addresses and labels are made up for the tests."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -104,3 +106,13 @@ def test_the_job_judges_every_sample_page_and_rules_decide(spark, sample_dir):
 
     assert sorted((row.page_id,) for row in verdicts) == sorted(read_rows(sample_dir, "pages", "page_id"))
     assert all(row.verdict == URL_RULES[row.rule] for row in verdicts if row.rule)
+
+
+def test_the_pages_of_one_url_and_those_without_any_spread_over_the_tasks(spark, as_if_huge):
+    urls = [None, "https://busy.example.com/"]
+    pages = frame(spark, [(no, urls[no % 2]) for no in range(6000)], "page_id long, url string")
+
+    judged = judge_urls(pages, F.col("page_id") % 2 == 1).select("url", "verdict", F.spark_partition_id()).collect()
+
+    assert Counter(row[:2] for row in judged) == {(urls[0], "allow"): 3000, (urls[1], "block"): 3000}
+    assert max(Counter(judged).values()) < 1200

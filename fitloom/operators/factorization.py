@@ -1,9 +1,12 @@
 """Matrix factorization of explicit ratings by alternating least squares.
 
 The ratings are stored once in equal blocks, in the order of users and again in that of profiles, so a member with
-very many ratings simply runs over several blocks. In each half-step a block sums the normal equations of its
-members, and the shard that owns a member adds those sums up, solves once, and sends the vector to the blocks that
-need it. This is the same exact method at every size: blocks change only the order in which sums are added.
+very many ratings simply runs over several blocks. One task works through a lane of neighbouring blocks and solves
+its members on the spot; only those whose ratings may go on elsewhere travel as sums of their normal equations.
+
+While the lanes are few, each needs a large share of the other side's vectors. These are then stored once per
+half-step, and each lane scans them and keeps its share. With more lanes that would read mostly unwanted vectors, so
+a shuffle hands each lane just its own. The method is exact either way: the layout changes only the order of sums.
 
 Spark ML's ``ALS`` is not used, because it takes only 32-bit ids and holds all ratings of a member in one task.
 """
@@ -11,42 +14,34 @@ Spark ML's ``ALS`` is not used, because it takes only 32-bit ids and holds all r
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.arrays import as_lists, as_matrix, mix, offsets_of, share_out, sums_by
+from fitloom.functions.arrays import as_lists, as_matrix
 from fitloom.functions.draws import DEFAULT_SEED
+from fitloom.functions.names import quoted
 from fitloom.functions.vectors import dot, elements_sql
-from fitloom.operators.least_squares import solve, start_vectors, sum_equations
-from fitloom.operators.parcels import PARCELS, Inbox, Route, map_cogroups, parcel
-from fitloom.operators.ratings import PROFILE, SIDES, USER
+from fitloom.operators import rating_lanes
+from fitloom.operators.least_squares import FactorSettings, solve
+from fitloom.operators.parcels import PARCELS, Inbox, receive, small_batches, stream_groups
+from fitloom.operators.ratings import OTHER_SIDE, PAIR, PROFILE, SIDES, USER
 from fitloom.operators.skew import join_lookups, rows_per_shard
-from fitloom.sources.scratch import materialize
+from fitloom.sources.scratch import materialize, scratch_scope
 from fitloom.sources.workspace import Workspace
 
 FACTOR_COLUMNS = ("side", "member_id", "n_ratings", "factors")
 
 _FACTOR_SCHEMA = "side string, member_id bigint, n_ratings bigint, factors array<double>"
-_OTHER_SIDE = {USER: PROFILE, PROFILE: USER}
-_FEWEST_RATINGS_PER_BLOCK = 100_000
-_ITERATIONS_PER_QUERY = 2
-
-
-@dataclass(frozen=True)
-class FactorSettings:
-    """A vector's squared length costs ``penalty`` times its number of ratings."""
-
-    rank: int = 8
-    iterations: int = 8
-    penalty: float = 0.1
-    seed: int = DEFAULT_SEED
+_FEWEST_RATINGS_PER_LANE = 100_000
+_SAMPLED_PER_BLOCK, _MOST_SAMPLED = 200, 1_000_000
+_SHARDS_PER_LANE, _OWNERS_PER_LANE = 12, 4
+_MOST_SCANNING_LANES = 32
 
 
 @dataclass(frozen=True)
@@ -69,12 +64,24 @@ class FactorModel:
         members = self.factors.where(F.col("side") == side)
         return members.selectExpr(f"member_id AS {side}_id", f"factors AS {side}_factors")
 
-    def predict(self, ratings: DataFrame, keep_unscored: bool = False) -> DataFrame:
-        """Add the unclipped ``predicted``. Rows of an unknown user or profile are left out, or else get null."""
+    def predict(self, ratings: DataFrame | RatingMatrix, keep_unscored: bool = False) -> DataFrame:
+        """Add the unclipped ``predicted``. Rows of an unknown user or profile are left out, or else get null.
+
+        A table is joined with both sides' vectors, so each row takes one of them through a shuffle unless the
+        model is small. The ratings of a matrix stay where they are, which suits many ratings or many models.
+        """
+        if isinstance(ratings, RatingMatrix):
+            scored = ratings.scored_by(self)
+            return scored if keep_unscored else scored.where(F.col("predicted").isNotNull())
         vectors = {f"{side}_id": self.vectors(side) for side in SIDES}
         joined = join_lookups(ratings, "rating_id", vectors, "left" if keep_unscored else "inner")
         return joined.select(*ratings.columns, dot("user_factors", "profile_factors", self.rank).alias("predicted"))
 
+    @cached_property
+    def parcels(self) -> DataFrame:
+        """All vectors as a scratch table of parcels, stored on first use."""
+        return materialize(_as_parcels(self, *SIDES))
+
     def with_members(self, newcomers: DataFrame) -> FactorModel:
         """The model with more rows of factors, for members that it does not know yet."""
         return FactorModel(self.factors.unionByName(newcomers.select(*FACTOR_COLUMNS)), self.rank)
@@ -83,14 +90,27 @@ class FactorModel:
 class RatingMatrix:
     """Ratings stored in blocks, ready for any number of fits. They are read several times, so pass a stored table.
 
-    A block holds at most about ``spark.fitloom.rowsPerShard`` ratings.
+    A block holds at most about ``spark.fitloom.rowsPerShard`` ratings, and a lane twelve times as many, packed.
+    Ratings that are ``held_out`` can only be predicted, and are stored in the order of users alone. Predictions
+    come with the user, the profile and the rating, after the integer columns named in ``carry``.
     """
 
-    def __init__(self, ratings: DataFrame):
-        spark, self.n_ratings = ratings.sparkSession, ratings.count()
-        for_all_cores = min(spark.sparkContext.defaultParallelism, self.n_ratings // _FEWEST_RATINGS_PER_BLOCK)
-        self._n_blocks = max(math.ceil(self.n_ratings / rows_per_shard(spark)), for_all_cores, 1)
-        self._stored = materialize(self._in_blocks(ratings, USER).union(self._in_blocks(ratings, PROFILE)))
+    def __init__(self, ratings: DataFrame, held_out: bool = False, carry: Sequence[str] = ()):
+        self._spark, self._held_out, self.n_ratings = ratings.sparkSession, held_out, ratings.count()
+        self._carry, self._types = carry, dict(ratings.dtypes)
+        layout = self._lay_out(ratings, [USER] if held_out else SIDES)
+        self._n_lanes = layout.n_lanes
+
+        ids = (f"bigint({key})" for key in PAIR)
+        carried = (f"bigint({part})" for name in map(quoted, carry) for part in (f"nvl({name}, 0)", f"isnull({name})"))
+        rows = ratings.selectExpr("xxhash64(rating_id)", *ids, "double(rating)", *carried)
+        dealt = rows.mapInArrow(partial(rating_lanes.deal_ratings, layout), PARCELS)
+        n_groups = len(layout.samples) * self._n_lanes * _OWNERS_PER_LANE
+        index = partial(rating_lanes.index_lane, self._n_lanes)
+        with small_batches(self._spark):
+            self._stored = materialize(stream_groups(dealt, n_groups, index, PARCELS))
+        filled = sorted(self._stored.where(F.col("kind").endswith("members")).select("kind", "to").collect())
+        self._filled = {side: [lane_no for kind, lane_no in filled if kind.startswith(side)] for side in SIDES}
 
     def factorize(self, settings: FactorSettings = FactorSettings(), start: FactorModel | None = None) -> FactorModel:
         """Learn a vector for every user and profile. Save the model before scoring with it.
@@ -99,41 +119,66 @@ class RatingMatrix:
         """
         if settings.iterations < 1 or (start and start.rank != settings.rank):
             raise ValueError("A fit takes at least one iteration, and a start of its own rank")
-        known = self._stored.limit(0)
-        if start:
-            known = start.vectors(USER).mapInArrow(partial(_send_known, self._n_blocks, start.rank), PARCELS)
-
-        profiles = self._equations(PROFILE, self._at_owners(USER, known, partial(_send_start, settings)))
-        for iteration in range(1, settings.iterations):
-            profiles = self._half_step(USER, self._half_step(PROFILE, profiles, settings), settings)
-            if (settings.iterations - 1 - iteration) % _ITERATIONS_PER_QUERY == 0:
-                profiles = materialize(profiles)
-
-        final = {USER: self._half_step(PROFILE, profiles, settings), PROFILE: profiles}
-        solved = (self._at_owners(side, final[side], partial(_publish, settings), _FACTOR_SCHEMA) for side in SIDES)
-        return FactorModel(DataFrame.union(*solved), settings.rank)
-
-    def _in_blocks(self, ratings: DataFrame, side: str) -> DataFrame:
-        rows = ratings.selectExpr(f"bigint({side}_id) AS own", f"bigint({_OTHER_SIDE[side]}_id) AS other", "*")
-        ranged = rows.repartitionByRange(self._n_blocks, "own", "rating_id").select("own", "other", "rating")
-        return ranged.mapInArrow(partial(_store_block, side, self._n_blocks), PARCELS)
-
-    def _half_step(self, side: str, equations: DataFrame, settings: FactorSettings) -> DataFrame:
-        """Solve the equations of one side, and form those of the other."""
-        return self._equations(_OTHER_SIDE[side], self._at_owners(side, equations, partial(_send_solved, settings)))
-
-    def _equations(self, side: str, vectors: DataFrame) -> DataFrame:
-        return self._meet(side, ["runs", "ratings"], vectors, _send_equations, PARCELS)
-
-    def _at_owners(self, side: str, parcels: DataFrame, handle: Callable, schema: str = PARCELS) -> DataFrame:
-        return self._meet(side, ["members", "wanted"], parcels, handle, schema)
-
-    def _meet(self, side: str, kinds: list[str], parcels: DataFrame, handle: Callable, schema: str) -> DataFrame:
-        """Bring parcels together with stored ones, which all steps of one query fetch from the same shuffle."""
-        stored = self._stored.where(F.col("kind").isin([f"{side} {kind}" for kind in kinds]))
-        return map_cogroups(
-            stored, parcels, self._n_blocks, lambda no, *both: handle(side, Inbox(no, pa.concat_tables(both))), schema
-        )
+        if self._held_out:
+            raise ValueError("Held-out ratings cannot be fitted")
+
+        solved = {USER: materialize(_as_parcels(start, USER)) if start else self._stored.limit(0)}
+        with scratch_scope(self._spark) as keep, small_batches(self._spark):
+            for iteration in range(1, settings.iterations + 1):
+                store = keep if iteration == settings.iterations else materialize
+                for side, other in ((PROFILE, USER), (USER, PROFILE)):
+                    half_step = partial(rating_lanes.solve_lane, side, settings)
+                    solved[side] = store(self._map_lanes(side, [other], solved[other], settings, half_step, PARCELS))
+        return FactorModel(self._as_factors(solved[USER].union(solved[PROFILE]), settings), settings.rank)
+
+    def scored_by(self, model: FactorModel) -> DataFrame:
+        """Every rating with its ``predicted``, which is null if the model lacks the user or the profile."""
+        extras = [f"{part}_{number}" for number in range(len(self._carry)) for part in ("value", "is_null")]
+        names, settings = [*PAIR, "rating", *extras, "predicted"], FactorSettings(rank=model.rank)
+        schema = ", ".join(f"{name} {'double' if name in ('rating', 'predicted') else 'long'}" for name in names)
+        score = partial(rating_lanes.score_lane, settings, names)
+        columns = {name: F.expr(f"if(is_null_{no} = 0, value_{no}, NULL)") for no, name in enumerate(self._carry)}
+        columns |= {name: F.col(name) for name in (*PAIR, "rating")}
+        as_given = (column.cast(self._types[name]).alias(name) for name, column in columns.items())
+        return self._map_lanes(USER, SIDES, model.parcels, settings, score, schema).select(*as_given, "predicted")
+
+    def _lay_out(self, ratings: DataFrame, sides: Sequence[str]) -> rating_lanes.Layout:
+        """As few lanes as keep all cores busy and each lane within its size."""
+        n_ratings, shard = max(1, self.n_ratings), rows_per_shard(self._spark)
+        cores = max(1, min(self._spark.sparkContext.defaultParallelism, n_ratings // _FEWEST_RATINGS_PER_LANE))
+        n_lanes = cores * math.ceil(n_ratings / (cores * shard * _SHARDS_PER_LANE))
+        blocks_per_lane = math.ceil(n_ratings / (n_lanes * min(shard, rating_lanes.MOST_RATINGS_UNPACKED)))
+        n_sampled = min(n_lanes * blocks_per_lane * _SAMPLED_PER_BLOCK, _MOST_SAMPLED, n_ratings)
+        ids = ratings.selectExpr(*(f"bigint({side}_id) AS {side}" for side in sides))
+        sample = ids.sample(n_sampled / n_ratings, DEFAULT_SEED).toArrow()
+        return rating_lanes.Layout({side: np.sort(sample[side].to_numpy()) for side in sides}, n_lanes, blocks_per_lane)
+
+    def _map_lanes(
+        self, side: str, given: Sequence[str], vectors: DataFrame, settings: FactorSettings, work: Callable, schema: str
+    ) -> DataFrame:
+        """Call ``work`` for each lane of a side, with its blocks and the stored vectors of the ``given`` sides."""
+        lists = [f"{name} {'members' if name == side else 'wanted'}" for name in given]
+        stored = self._stored.where(F.col("kind").isin(*lists, f"{side} runs", f"{side} ratings"))
+        if self._n_lanes > _MOST_SCANNING_LANES:
+            asking = stored.where(F.col("kind").isin(lists)).union(vectors)
+            answers = self._at_owners(asking, partial(rating_lanes.answer_lanes, given, settings), PARCELS)
+            return stream_groups(stored.union(answers), self._n_lanes, work, schema)
+
+        # A lane's own parcels come first, so that it can let the vectors that it does not need pass.
+        lanes = (stored.where(f"`to` = {lane_no}").union(vectors).coalesce(1) for lane_no in self._filled[side])
+        # Spark runs a union of nothing but single partitions as one task. An empty range keeps the lanes apart.
+        nothing = self._spark.range(0).selectExpr(f"inline(CAST(NULL AS array<struct<{schema}>>))")
+        return reduce(DataFrame.union, (lane.mapInArrow(work, schema) for lane in lanes), nothing)
+
+    def _at_owners(self, parcels: DataFrame, handle: Callable[[Inbox], pa.Table], schema: str) -> DataFrame:
+        n_owners = self._n_lanes * _OWNERS_PER_LANE
+        dealt = parcels.mapInArrow(partial(rating_lanes.send_to_owners, n_owners), PARCELS)
+        return receive(dealt, n_owners, handle, schema)
+
+    def _as_factors(self, solved: DataFrame, settings: FactorSettings) -> DataFrame:
+        is_whole = F.col("kind").endswith("vectors")
+        whole = solved.where(is_whole).mapInArrow(partial(_publish_whole, settings), _FACTOR_SCHEMA)
+        return whole.union(self._at_owners(solved.where(~is_whole), partial(_publish_owned, settings), _FACTOR_SCHEMA))
 
 
 def fold_in(ratings: DataFrame, model: FactorModel, penalty: float, side: str = USER) -> DataFrame:
@@ -142,7 +187,7 @@ def fold_in(ratings: DataFrame, model: FactorModel, penalty: float, side: str =
     Gives ``FACTOR_COLUMNS`` and each member's ``rmse``; ratings whose other side is unknown are ignored.
     Only the sums of a member's normal equations are shuffled and reach Python, never the member's ratings.
     """
-    other = _OTHER_SIDE[side]
+    other = OTHER_SIDE[side]
     terms = [*elements_sql(f"{other}_factors", model.rank), "rating"]
     products = ", ".join(f"sum(t{i} * t{j})" for i, j in zip(*np.triu_indices(len(terms))))
     equations = (
@@ -154,71 +199,25 @@ def fold_in(ratings: DataFrame, model: FactorModel, penalty: float, side: str =
     return equations.mapInArrow(partial(_solve_batches, side, model.rank, penalty), f"{_FACTOR_SCHEMA}, rmse double")
 
 
-def _owners(member_ids: np.ndarray, n_owners: int) -> np.ndarray:
-    return share_out(mix(member_ids), n_owners)
-
-
-def _store_block(side: str, n_owners: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep a partition's ratings in runs by member, and tell the owners whom it holds and whose vectors it wants."""
-    if not (batches := list(batches)):
-        return
-    block_no, rows = TaskContext.get().partitionId(), pa.Table.from_batches(batches).sort_by("own")
-    members, n_ratings = np.unique(rows["own"].to_numpy(), return_counts=True)
-    others, places = np.unique(rows["other"].to_numpy(), return_inverse=True)
-    owners, wanted = _owners(members, n_owners), Route(_owners(others, n_owners))
-    (among_answers,) = wanted.match(np.arange(len(others))[None])
-    ratings = rows["rating"].to_numpy().astype(float).view(np.int64)
-    for parcels in (
-        parcel(block_no, f"{side} runs", n_ratings, owners),
-        parcel(block_no, f"{side} ratings", among_answers[places], ratings),
-        Route(owners).send(block_no, f"{side} members", members, n_ratings),
-        wanted.send(block_no, f"{_OTHER_SIDE[side]} wanted", others),
-    ):
-        yield from parcels.to_batches()
-
-
-def _send_equations(side: str, inbox: Inbox) -> pa.Table:
-    (n_ratings, owners), (places, ratings) = inbox.read(f"{side} runs", 2), inbox.read(f"{side} ratings", 2)
-    terms = np.vstack([inbox.read(f"{_OTHER_SIDE[side]} wanted", 1).take(places, axis=1), ratings]).view(float)
-    equations = sum_equations(terms, offsets_of(n_ratings)[:-1])
-    return Route(owners).send(inbox.number, "equations", *(product.view(np.int64) for product in equations))
-
-
-def _solve_owned(settings: FactorSettings, side: str, inbox: Inbox) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted ids, rating counts and vectors of a shard's members, from the sums of all their blocks."""
-    ids, counts = inbox.read(f"{side} members", 2)
-    ids, member_nos = np.unique(ids, return_inverse=True)
-    equations = np.column_stack([np.bincount(member_nos, part) for part in inbox.read("equations", 1).view(float)])
-    n_ratings = sums_by(member_nos, counts, len(ids))
-    return ids, n_ratings, solve(equations, n_ratings, settings.rank, settings.penalty)[0]
-
-
-def _answer_wanted(side: str, inbox: Inbox, ids: np.ndarray, vectors: np.ndarray) -> pa.Table:
-    (wanted,) = inbox.read(f"{side} wanted", 1)
-    return inbox.answer(f"{side} wanted", *vectors[np.searchsorted(ids, wanted)].view(np.int64).T)
-
-
-def _send_solved(settings: FactorSettings, side: str, inbox: Inbox) -> pa.Table:
-    ids, _, vectors = _solve_owned(settings, side, inbox)
-    return _answer_wanted(side, inbox, ids, vectors)
+def _as_parcels(model: FactorModel, *sides: str) -> DataFrame:
+    tables = ((side, model.factors.where(F.col("side") == side)) for side in sides)
+    packed = (table.mapInArrow(partial(_pack_vectors, side, model.rank), PARCELS) for side, table in tables)
+    return reduce(DataFrame.union, packed)
 
 
-def _send_known(n_owners: int, rank: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_vectors(side: str, rank: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, vectors = batch["user_id"].to_numpy(), as_matrix(batch["user_factors"], rank)
-        yield from Route(_owners(ids, n_owners)).send(0, "known", ids, *vectors.view(np.int64).T).to_batches()
+        ids, n_ratings = batch["member_id"].to_numpy(), batch["n_ratings"].to_numpy()
+        yield from rating_lanes.vectors_parcel(side, ids, n_ratings, as_matrix(batch["factors"], rank))
 
 
-def _send_start(settings: FactorSettings, side: str, inbox: Inbox) -> pa.Table:
-    known = inbox.read("known", settings.rank + 1)
-    ids = np.union1d(inbox.read(f"{side} members", 2)[0], known[0])
-    vectors = start_vectors(ids, settings.rank, settings.seed)
-    vectors[np.searchsorted(ids, known[0])] = known[1:].view(float).T
-    return _answer_wanted(side, inbox, ids, vectors)
+def _publish_whole(settings: FactorSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for members in rating_lanes.read_vectors(settings, batches):
+        yield from _factor_rows(*members).to_batches()
 
 
-def _publish(settings: FactorSettings, side: str, inbox: Inbox) -> pa.Table:
-    return _factor_rows(side, *_solve_owned(settings, side, inbox))
+def _publish_owned(settings: FactorSettings, inbox: Inbox) -> pa.Table:
+    return pa.concat_tables(_factor_rows(side, *rating_lanes.solve_owned(side, settings, inbox)) for side in SIDES)
 
 
 def _solve_batches(side: str, rank: int, penalty: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

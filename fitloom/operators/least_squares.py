@@ -4,9 +4,22 @@ A member's *equations* are the sums, over their ratings, of all products of two
 party's factors and the rating. Sums add up, so the ratings of one member may lie in any number of tasks.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 
 from fitloom.functions.arrays import mix
+from fitloom.functions.draws import DEFAULT_SEED
+
+
+@dataclass(frozen=True)
+class FactorSettings:
+    """A vector's squared length costs ``penalty`` times its number of ratings."""
+
+    rank: int = 8
+    iterations: int = 8
+    penalty: float = 0.1
+    seed: int = DEFAULT_SEED
 
 
 def start_vectors(member_ids: np.ndarray, rank: int, seed: int) -> np.ndarray:

@@ -6,12 +6,14 @@ the order asked, which spares the answers from naming any key. Spark does the ro
 """
 
 import struct
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.functions.arrays import first_of_run, offsets_of
 
@@ -19,6 +21,10 @@ PARCELS = "to long, sender long, kind string, payload binary"
 
 _GROUPS_PER_TASK = 4
 _HEADER = "<qH"
+_BATCH_BYTES, _SMALL_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+_batch_lock = threading.Lock()
+_batch_limits: dict[SparkSession, list[str]] = {}
 
 
 def pack(*columns: np.ndarray) -> bytes:
@@ -107,6 +113,16 @@ def map_groups(rows: DataFrame, n_groups: int, handle: Callable[[int, pa.Table],
     return deliver(rows, n_groups).groupBy("to").applyInArrow(lambda key, own: handle(key[0].as_py(), own), schema)
 
 
+def stream_groups(rows: DataFrame, n_groups: int, handle: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
+    """Call ``handle`` for each value of ``to``. It takes the group's rows, and gives its results, batch by batch."""
+
+    # Spark tells by these type hints that it need not load a group whole.
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from handle(batches)
+
+    return deliver(rows, n_groups).groupBy("to").applyInArrow(stream, schema)
+
+
 def map_cogroups(
     left: DataFrame, right: DataFrame, n_groups: int, handle: Callable[[int, pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
@@ -124,6 +140,21 @@ def deliver(rows: DataFrame, n_groups: int) -> DataFrame:
     return rows.repartition(max(cores, n_groups // _GROUPS_PER_TASK), "to")
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Within the block, parcels reach Python a few at a time. The last of concurrent blocks restores the setting."""
+    with _batch_lock:
+        _batch_limits.setdefault(spark, []).append(spark.conf.get(_BATCH_BYTES))
+        spark.conf.set(_BATCH_BYTES, _SMALL_BATCH)
+    try:
+        yield
+    finally:
+        with _batch_lock:
+            spark.conf.set(_BATCH_BYTES, _batch_limits[spark].pop())
+            if not _batch_limits[spark]:
+                del _batch_limits[spark]
+
+
 def _byte_planes(columns: Sequence[np.ndarray]) -> tuple[bytes, np.ndarray]:
     widths, planes = [], []
     for column in columns:

@@ -14,6 +14,7 @@ from fitloom.operators.skew import join_lookups
 from fitloom.sources.scratch import materialize
 
 USER, PROFILE = SIDES = ("user", "profile")
+OTHER_SIDE = {USER: PROFILE, PROFILE: USER}
 PAIR = ("user_id", "profile_id")
 RATING_COLUMNS = ("rating_id", *PAIR, "rating")
 

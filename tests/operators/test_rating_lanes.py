@@ -1,8 +1,12 @@
 """Fitting and scoring in lanes, whether these scan the vectors or are sent their own."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from fitloom.operators import rating_lanes
 from fitloom.operators.factorization import FactorSettings, RatingMatrix
 from fitloom.operators.ratings import RATING_COLUMNS
 from fitloom.operators.skew import ROWS_PER_SHARD
@@ -46,3 +50,18 @@ def test_an_iteration_moves_each_vector_about_once_however_many_blocks_need_it(s
     cost = cost_of(spark, lambda: matrix.factorize(FactorSettings(iterations=2)).factors.count())
 
     assert cost.moved < 2 * (2 * np.zeros((4000, 8)).nbytes)
+
+
+def test_a_lane_never_holds_the_equations_of_all_its_members():
+    n_users, draws = 100_000, np.arange(300_000)
+    rows = pa.record_batch([draws, draws % n_users, draws % 997, np.ones(len(draws))], RATING_COLUMNS)
+    layout = rating_lanes.Layout({"user": np.arange(n_users)}, n_lanes=1, blocks_per_lane=1)
+    lane = list(rating_lanes.index_lane(1, rating_lanes.deal_ratings(layout, [rows])))
+
+    tracemalloc.start()
+    solved = list(rating_lanes.solve_lane("user", FactorSettings(), lane))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    assert sum(len(ids) for _, ids, *_ in rating_lanes.read_vectors(FactorSettings(), solved)) == n_users
+    assert peak < np.zeros((n_users, 9, 9)).nbytes

@@ -10,6 +10,7 @@ N_RATINGS, N_MEMBERS, SHARD = 60_000, 2000, 5000
 
 FITTING_JOBS = {
     "factors": dating.rating_factors,
+    "seekers": dating.seeker_recommendations,
     "mutual": dating.mutual_recommendations,
 }
 

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""Joins and aggregations that stay balanced when one key holds a large share of the rows.
 
 Two session settings tune them: ``spark.fitloom.broadcastBytes``, the most that is ever broadcast, and
 ``spark.fitloom.rowsPerShard``, the most rows of one key that should meet in one task.
@@ -6,12 +6,14 @@ Two session settings tune them: ``spark.fitloom.broadcastBytes``, the most that
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import math
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from fitloom.functions.draws import DEFAULT_SEED
 from fitloom.functions.names import quoted
 from fitloom.sources.scratch import materialize
 from fitloom.sources.tables import small_table
@@ -21,6 +23,7 @@ ROWS_PER_SHARD = "spark.fitloom.rowsPerShard"
 
 _DEFAULTS = {BROADCAST_BYTES: 32 * 2**20, ROWS_PER_SHARD: 1_000_000}
 _BROADCAST_HOT_KEYS = 100_000
+_SAMPLED_PER_SHARD = 200
 _WORD_BYTES = 8
 
 
@@ -91,6 +94,26 @@ def join_lookups(facts: DataFrame, row_key: str, lookups: Mapping[str, DataFrame
     return joined
 
 
+def reduce_in_shards(table: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an aggregation by mostly unique keys, giving each task about ``spark.fitloom.rowsPerShard`` rows.
+
+    Left alone, Spark aggregates before it shuffles, which for such keys saves nothing and holds a whole input split
+    in memory. So only hot keys are reduced first. A sample finds them and the table's size; it affects only which
+    task reduces a key. The table is read more than once, so it should be a stored one.
+    """
+    shard, key_hash = rows_per_shard(table.sparkSession), F.xxhash64(*map(quoted, keys))
+    per_shard = min(shard, _SAMPLED_PER_SHARD)
+    counts = table.sample(per_shard / shard, DEFAULT_SEED).groupBy(key_hash.alias("key_hash")).count()
+    hot_hashes = F.collect_list(F.when(F.col("count") > per_shard / 2, F.col("key_hash")))
+    n_sampled, hot = counts.agg(F.sum("count"), hot_hashes).first()
+    if (n_shards := math.ceil((n_sampled or 0) / per_shard)) <= 1:
+        return reduce(table)
+
+    n_parts = max(n_shards, table.sparkSession.sparkContext.defaultParallelism)
+    reduced = reduce(table.where(~key_hash.isin(hot)).repartition(n_parts, *map(quoted, keys)))
+    return reduced.unionByName(reduce(table.where(key_hash.isin(hot)))) if hot else reduced
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "inner", n_files: int | None = None
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.numeric import all_finite
 from fitloom.operators.ordering import latest_by_key
 from fitloom.operators.ratings import RATING_COLUMNS
+from fitloom.operators.skew import reduce_in_shards
 from fitloom.sources.scratch import materialize
 from fitloom.sources.tables import read_table
 
@@ -21,7 +22,7 @@ def is_complete_rating() -> Column:
 
 def once_per_rating(deliveries: DataFrame) -> DataFrame:
     """Drop redeliveries, which repeat a whole row. A pair that was rated again has a new id and stays."""
-    return deliveries.dropDuplicates(["rating_id"])
+    return reduce_in_shards(deliveries, ["rating_id"], lambda rows: rows.dropDuplicates(["rating_id"]))
 
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

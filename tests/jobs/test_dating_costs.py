@@ -39,3 +39,23 @@ def test_a_job_with_a_fit_moves_few_bytes_per_rating(spark, site_dir, name):
     cost = cost_of(spark, lambda: FITTING_JOBS[name](spark, site_dir).collect())
 
     assert 30 < cost.moved / N_RATINGS < 300
+
+
+@pytest.fixture(scope="module")
+def repeats_dir(spark, tmp_path_factory):
+    """Made-up ratings, of which a third belong to one pair, and one is delivered 20,000 times more."""
+    folder = tmp_path_factory.mktemp("repeats")
+    pair = (f"if(rating_id % 3 = 0, 7, {key}) AS {key}" for key in ("user_id", "profile_id"))
+    ratings = made_up_ratings(spark, N_RATINGS, N_MEMBERS).selectExpr("rating_id", *pair, "rating", "rated_at")
+    copies = ratings.where("rating_id = 1").crossJoin(spark.range(20_000)).drop("id")
+    ratings.union(copies).coalesce(1).write.parquet(f"{folder}/ratings.parquet")
+    return str(folder)
+
+
+def test_no_task_of_the_split_takes_much_more_than_a_shard(spark, repeats_dir):
+    dealt = []
+
+    cost = cost_of(spark, lambda: dealt.extend(dating.ratings_bucket_split(spark, repeats_dir).collect()))
+
+    assert sorted(row.rating_id for row in dealt) == list(range(N_RATINGS))
+    assert cost.most_rows_in_a_task < 1.3 * SHARD

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.operators.skew import join_lookups
+from fitloom.operators.skew import join_lookups, reduce_in_shards
 from fitloom.sources.scratch import materialize
 
 USER, PROFILE = SIDES = ("user", "profile")
@@ -28,8 +28,10 @@ def summarize_matrix(ratings: DataFrame) -> DataFrame:
     """One row with the size, the repeats, the density and the most rated profile of the rating matrix.
 
     Ratings are rolled up to pairs and pairs to members, so each step shuffles less than the one before.
+    The ratings are read more than once, so pass a stored table.
     """
-    pairs = ratings.groupBy(*PAIR).agg(F.count("*").alias("n"), F.sum("rating").alias("rating_sum"))
+    totals = [F.count("*").alias("n"), F.sum("rating").alias("rating_sum")]
+    pairs = reduce_in_shards(ratings, PAIR, lambda rows: rows.groupBy(*PAIR).agg(*totals))
     members = (
         by_side(pairs, "n", "rating_sum")
         .groupBy("side", "member_id")

@@ -17,7 +17,7 @@ from fitloom.sources.workspace import Workspace
 def rating_matrix_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size up the rating matrix before factorizing it: members, repeated pairs, density and the top profile."""
     n_rows = read_table(spark, data_dir, "ratings").agg(F.count("*")).scalar()
-    return summarize_matrix(data.read_ratings(spark, data_dir)).select(n_rows.alias("n_rows"), "*")
+    return summarize_matrix(data.store_ratings(spark, data_dir)).select(n_rows.alias("n_rows"), "*")
 
 
 def profile_rater_estimates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,3 +59,14 @@ def test_no_task_of_the_split_takes_much_more_than_a_shard(spark, repeats_dir):
 
     assert sorted(row.rating_id for row in dealt) == list(range(N_RATINGS))
     assert cost.most_rows_in_a_task < 1.3 * SHARD
+
+
+def test_no_task_of_the_summary_takes_much_more_than_a_shard(spark, repeats_dir, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    ratings, summary = spark.read.parquet(f"{repeats_dir}/ratings.parquet"), []
+
+    cost = cost_of(spark, lambda: summary.extend(dating.rating_matrix_summary(spark, repeats_dir).collect()))
+
+    n_pairs = ratings.select("user_id", "profile_id").distinct().count()
+    assert [(row.n_ratings, row.n_pairs, row.top_profile_id) for row in summary] == [(N_RATINGS, n_pairs, 7)]
+    assert cost.most_rows_in_a_task < 1.3 * SHARD

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from fitloom.operators.factorization import FactorModel, FactorSettings, RatingMatrix, fold_in
 from fitloom.operators.metrics import errors_by_value, rating_errors
+from fitloom.operators.parcels import small_batches
 from fitloom.operators.profiling import fingerprint
 from fitloom.operators.ratings import RATING_COLUMNS, USER, join_predictions
 from fitloom.operators.skew import join_lookups
 from fitloom.plans.common import report
 from fitloom.plans.dating import data
 from fitloom.session import run_together
-from fitloom.sources.scratch import materialize
+from fitloom.sources.scratch import materialize, scratch_scope
 from fitloom.sources.tables import as_table, small_table
 from fitloom.sources.workspace import Workspace
 
@@ -80,11 +81,14 @@ def rating_model_grid(
     ratings = data.store_ratings(spark, data_dir, data.in_training_by_clock())
     digest, n_validation = ratings.agg(fingerprint(), F.expr("count_if(NOT in_training)")).first()
     matrix = RatingMatrix(ratings.where("in_training"))
+    validation = RatingMatrix(ratings.where("NOT in_training"), held_out=True)
     grid = (replace(settings, rank=rank, penalty=float(penalty)) for rank, penalty in product(ranks, penalties))
     trials = dict(enumerate(grid, 1))
 
     def run_trial(number: int) -> list:
-        return _trial_errors(matrix.factorize(trials[number]).save(workspace, f"trials/{number}/factors"), ratings)
+        model = matrix.factorize(trials[number]).save(workspace, f"trials/{number}/factors")
+        with scratch_scope(spark), small_batches(spark):
+            return _trial_errors(model, matrix, validation)
 
     steps = [
         partial(workspace.resume, f"trials/{number}/result", [digest, asdict(trial)], partial(run_trial, number))
@@ -131,11 +135,10 @@ def new_user_fold_in(
     return new_users.selectExpr("member_id AS user_id", "n_ratings", "factors", "rmse")
 
 
-def _trial_errors(model: FactorModel, ratings: DataFrame) -> list:
+def _trial_errors(model: FactorModel, training: RatingMatrix, validation: RatingMatrix) -> list:
     """The number of scored validation ratings, the training error and the validation error."""
-    errors = model.predict(ratings).selectExpr(
-        "count_if(NOT in_training)",
-        "sqrt(avg(pow(predicted - rating, 2)) FILTER (WHERE in_training))",
-        "sqrt(avg(pow(predicted - rating, 2)) FILTER (WHERE NOT in_training))",
+    (_, train_rmse), (n_scored, validation_rmse) = (
+        model.predict(matrix).selectExpr("count(*)", "sqrt(avg(pow(predicted - rating, 2)))").first()
+        for matrix in (training, validation)
     )
-    return list(errors.first())
+    return [n_scored, train_rmse, validation_rmse]

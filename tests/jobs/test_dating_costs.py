@@ -1,5 +1,7 @@
 """How much the dating jobs move, and how many rows meet in one task, when the ratings fill many shards."""
 
+from functools import partial
+
 import pytest
 
 from fitloom.operators.skew import ROWS_PER_SHARD
@@ -12,6 +14,7 @@ FITTING_JOBS = {
     "factors": dating.rating_factors,
     "seekers": dating.seeker_recommendations,
     "mutual": dating.mutual_recommendations,
+    "grid": partial(dating.rating_model_grid, ranks=[8], penalties=[0.1]),
 }
 
 

@@ -1,18 +1,20 @@
 """Exact top-k search by dot product for all users at once, without scoring all pairs.
 
-The candidates lie in one k-d tree. Its top cuts them into cells of bounded size, and the task that holds a cell
-builds the rest, down to a few candidates per leaf.
+The few candidates that stand out for some taste form the *front* cell. All others lie in one k-d tree, whose top
+cuts them into cells of bounded size and each cell into small boxes. The task that holds a cell builds its whole
+tree, down to a few candidates per leaf.
 
-1. Each user visits the most promising cell. Their k-th best score there is the bar to beat.
-2. They then visit only those other cells, and within any cell only those leaves, whose box reaches the bar.
+1. Each user visits the front. Their k-th best score there is the bar to beat, and mostly the final one.
+2. They then visit only those cells, and within any cell only those leaves, that have a box which reaches the bar.
 
 Boxes are drawn in axes along which the users' tastes vary independently, which keeps their corners close to real
-candidates. The axes and the top's cuts come from bounded samples and affect only the cost: the boxes enclose
-every candidate, so the result is exact.
+candidates. The axes, the front's limit and the top's cuts come from bounded samples and affect only the cost: the
+boxes enclose every candidate outside the front, so the result is exact.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -30,16 +32,17 @@ from fitloom.sources.scratch import materialize
 from fitloom.sources.tables import small_table
 
 _MATCH_SCHEMA = "user_id bigint, rank_no int, profile_id bigint, score double"
-# The top has at most 2**16 cells, so it may be broadcast. A cell that is still too large is searched in pieces.
-_MAX_TOP_DEPTH = 16
-_SAMPLE_PER_CELL, _SAMPLED_USERS = 16, 4096
+# The top has at most 2**16 boxes, so it may be broadcast. A cell that is still too large is searched in pieces.
+_MAX_TOP_DEPTH, _BOX_SIZE = 16, 32
+_SAMPLE_PER_CELL, _SAMPLE_PER_BOX, _SAMPLED_USERS = 16, 4, 4096
+# The front takes a sixteenth of the candidates, but between one and three cells' worth.
+_FRONT, _FRONT_SHARE, _MOST_FRONT_CELLS = -1, 1 / 16, 3
+_JUDGES, _JUDGED_CANDIDATES = 512, 4096
 _LEAF_SIZE = 2
 # Within a cell, this many promising candidates for each place in the list are scored first, to set a bar.
 _GUESSES_PER_PLACE = 5
 _USERS_AT_ONCE = 512
 
-CellChoice = Callable[[np.ndarray, np.ndarray], Iterable[tuple[np.ndarray, np.ndarray]]]
-
 
 def best_matches(
     users: DataFrame, candidates: DataFrame, excluded: DataFrame, rank: int, k: int, cell_size: int = 2**15
@@ -48,24 +51,21 @@ def best_matches(
 
     ``users`` has ``user_id`` and ``user_factors``, ``candidates`` has ``profile_id`` and ``profile_factors``,
     and ``excluded`` lists the pairs of ids that must not be returned. Ties go to the lower ``profile_id``.
+    ``users`` and ``excluded`` are read more than once, so they should be stored tables.
     """
     spark = users.sparkSession
-    steps = [
-        partial(materialize, candidates),
-        partial(materialize, excluded.distinct()),
-        partial(_sample, users, "user", rank, _SAMPLED_USERS),
-    ]
-    candidates, excluded, tastes = run_together(spark, steps)
+    steps = [partial(materialize, candidates), partial(_sample, users, "user", rank, _SAMPLED_USERS)]
+    candidates, tastes = run_together(spark, steps)
     if not len(tastes) or not (n_candidates := candidates.count()):
         return small_table(spark, [], _MATCH_SCHEMA)
 
-    index = _Index(candidates, n_candidates, excluded, TasteAxes(tastes), cell_size)
-    best = index.search(users.withColumn("bar", F.lit(-math.inf)), partial(_first_cell, index.top), k)
-    if index.top.n_leaves > 1:
+    index = _Index(candidates, n_candidates, tastes, cell_size)
+    best = index.search_front(users, excluded, k)
+    if index.has_other_cells:
         best = materialize(_best(best, k))
         bars = best.where(F.col("rank_no") == k).selectExpr("user_id", "score AS bar")
         waiting = users.join(bars, "user_id", "left").fillna(-math.inf, ["bar"])
-        best = best.unionByName(index.search(waiting, partial(_other_cells, index.top), k))
+        best = best.unionByName(index.search_others(waiting, excluded, k))
     return _best(best, k)
 
 
@@ -80,6 +80,23 @@ class TasteAxes:
         self.for_users, self.for_candidates = axes / spreads, axes * spreads
 
 
+class Front:
+    """Picks about a ``share`` of all candidates: those that score most unusually high for any of some tastes."""
+
+    def __init__(self, tastes: np.ndarray, sample: np.ndarray, share: float):
+        self._tastes, sample = tastes[:_JUDGES], sample[:_JUDGED_CANDIDATES]
+        self._usual, high = np.quantile(self._tastes @ sample.T, [0.5, 0.998], axis=1)
+        self._scale = np.where(high > self._usual, high - self._usual, np.inf)
+        self._limit = np.quantile(self._prominence(sample), 1 - share)
+
+    def holds(self, vectors: np.ndarray) -> np.ndarray:
+        return self._prominence(vectors) >= self._limit
+
+    def _prominence(self, vectors: np.ndarray) -> np.ndarray:
+        parts = np.array_split(vectors, len(vectors) // _JUDGES + 1)
+        return np.concatenate([((part @ self._tastes.T - self._usual) / self._scale).max(axis=1) for part in parts])
+
+
 class Cell:
     """The candidates that one task holds, in a tree. ``n_scored`` counts the pairs scored so far."""
 
@@ -117,50 +134,67 @@ class Cell:
 
 
 class _Index:
-    """The candidates by ``cell`` and ``piece``, the exclusions of each user in each, and the top of the tree."""
-
-    def __init__(self, candidates: DataFrame, n_candidates: int, excluded: DataFrame, axes: TasteAxes, cell_size: int):
-        self._axes, self._cell_size = axes, cell_size
-        depth = min(max(1, n_candidates // cell_size).bit_length() - 1, _MAX_TOP_DEPTH)
-        sample = _sample(candidates, "profile", axes.rank, _SAMPLE_PER_CELL << depth)
-        place = partial(_place_candidates, axes, halve(sample @ axes.for_candidates, depth)[2])
-        schema = "profile_id long, profile_factors array<double>, cell long, point array<double>"
+    """The candidates by ``cell`` and ``piece``, and the top of the tree. Few candidates all lie in the front."""
+
+    def __init__(self, candidates: DataFrame, n_candidates: int, tastes: np.ndarray, cell_size: int):
+        self._cell_size = cell_size
+        axes = self._axes = TasteAxes(tastes)
+        depth = _depth(n_candidates, cell_size)
+        box_depth = max(depth, _depth(n_candidates, _BOX_SIZE)) if depth else 0
+        self._boxes_per_cell = 2 ** (box_depth - depth)
+        sample = _sample(candidates, "profile", axes.rank, max(_SAMPLE_PER_CELL << depth, _SAMPLE_PER_BOX << box_depth))
+        share = np.clip(_FRONT_SHARE, cell_size / n_candidates, _MOST_FRONT_CELLS * cell_size / n_candidates)
+        front = Front(tastes, sample, share) if depth else None
+        splits = halve(sample @ axes.for_candidates, box_depth)[2]
+        place = partial(_place_candidates, axes, front, splits, self._boxes_per_cell)
+        schema = "profile_id long, profile_factors array<double>, box long, cell long, point array<double>"
         placed = materialize(candidates.select("profile_id", "profile_factors").mapInArrow(place, schema))
 
         corners = (F.array(*(end(F.expr(x)) for x in elements_sql("point", axes.rank))) for end in (F.min, F.max))
-        cells = placed.groupBy("cell").agg(F.ceil(F.count("*") / (4 * cell_size)), *corners).collect()
-        low, high = np.full((2, 2**depth, axes.rank), np.nan)
-        for cell, _, *own in cells:
-            low[cell], high[cell] = own
-        self.top = BoxTree(low, high)
-
-        pieces = small_table(placed.sparkSession, (cell[:2] for cell in cells), "cell long, n_pieces long")
-        self._pieces = F.broadcast(pieces)
+        (low, high), sizes = np.full((2, 2**box_depth, axes.rank), np.nan), Counter()
+        for cell, box, size, *own in placed.groupBy("cell", "box").agg(F.count("*"), *corners).collect():
+            sizes[cell] += size
+            if cell != _FRONT:
+                low[box], high[box] = own
+        self._top, self.has_other_cells = BoxTree(low, high), any(cell != _FRONT for cell in sizes)
+
+        pieces = ((cell, math.ceil(size / (4 * cell_size))) for cell, size in sizes.items())
+        self._pieces = F.broadcast(small_table(placed.sparkSession, pieces, "cell long, n_pieces long"))
         self._candidates = placed.join(self._pieces, "cell").selectExpr(
             "cell", "pmod(xxhash64(profile_id), n_pieces) AS piece", "profile_id", "profile_factors"
         )
-        # A list holds candidates of a single piece, so it stays short however much its user has excluded.
-        located = join_lookups(excluded, "user_id", {"profile_id": self._candidates.drop("profile_factors")})
-        listed = F.collect_list("profile_id").alias("excluded")
-        self._exclusions = located.groupBy("user_id", "cell", "piece").agg(listed)
 
-    def search(self, users: DataFrame, choose: CellChoice, k: int) -> DataFrame:
-        """Each user's best in every piece of the chosen cells. A popular cell serves its users in many groups."""
-        route = partial(_route_users, self._axes, choose)
+    def search_front(self, users: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
+        """Each user's best in the front."""
+        bar, cell = F.lit(-math.inf).alias("bar"), F.lit(_FRONT).cast("long").alias("cell")
+        visits = materialize(users.select("user_id", "user_factors", bar, cell))
+        return self._search(visits, self._candidates.where(F.col("cell") == _FRONT), excluded, k)
+
+    def search_others(self, users: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
+        """Each user's best in those other cells that may hold a candidate who reaches their ``bar``."""
+        route = partial(_route_users, self._axes, self._top, self._boxes_per_cell)
         schema = "user_id long, user_factors array<double>, bar double, cell long"
         visits = materialize(users.select("user_id", "user_factors", "bar").mapInArrow(route, schema))
+        theirs = join_lookups(excluded, "profile_id", {"user_id": visits.select("user_id").distinct()}, "left_semi")
+        return self._search(visits, self._candidates.where(F.col("cell") != _FRONT), materialize(theirs.distinct()), k)
+
+    def _search(self, visits: DataFrame, candidates: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
+        """Each visitor's best in every piece of the visited cell. A popular cell serves its users in many groups."""
+        # A list holds candidates of a single piece, so it stays short however much its user has excluded.
+        located = join_lookups(excluded, "user_id", {"profile_id": candidates.drop("profile_factors")})
+        exclusions = located.groupBy("user_id", "cell", "piece").agg(F.collect_set("profile_id").alias("excluded"))
         groups = F.broadcast(visits.groupBy("cell").agg(F.ceil(F.count("*") / self._cell_size).alias("n_groups")))
         visitors = (
             visits.join(groups, "cell")
             .join(self._pieces, "cell")
             .withColumn("group", F.expr("pmod(xxhash64(user_id), n_groups)"))
             .withColumn("piece", F.expr("explode(sequence(0L, n_pieces - 1))"))
-            .join(self._exclusions, ["user_id", "cell", "piece"], "left")
+            .join(exclusions, ["user_id", "cell", "piece"], "left")
             .drop("n_groups", "n_pieces")
         )
         # Both sides derive from the candidates, and only fresh aliases let Spark tell their columns apart.
-        hosts = self._candidates.join(groups, "cell").selectExpr(
-            *(f"{name} AS {name}" for name in self._candidates.columns), "explode(sequence(0L, n_groups - 1)) AS group"
+        hosts = candidates.join(groups, "cell").selectExpr(
+            *(f"{name} AS {name}" for name in candidates.columns), "explode(sequence(0L, n_groups - 1)) AS group"
         )
         meetings = visitors.groupBy("cell", "piece", "group").cogroup(hosts.groupBy("cell", "piece", "group"))
         search = partial(_search_cell, self._axes, k)
@@ -184,28 +218,34 @@ def _top(rows: np.ndarray, places: np.ndarray, scores: np.ndarray, k: int) -> tu
     return rows[best], places[best], scores[best], rank_nos[rank_nos <= k]
 
 
-def _first_cell(top: BoxTree, queries: np.ndarray, bars: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    yield top.most_promising(queries, 1)
-
-
-def _other_cells(top: BoxTree, queries: np.ndarray, bars: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    _, visited = top.most_promising(queries, 1)
-    for rows, cells in top.reaching(queries, bars):
-        yield rows[cells != visited[rows]], cells[cells != visited[rows]]
+def _depth(n_candidates: int, leaf_size: int) -> int:
+    return min(max(1, n_candidates // leaf_size).bit_length() - 1, _MAX_TOP_DEPTH)
 
 
-def _place_candidates(axes: TasteAxes, splits: Splits, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _place_candidates(
+    axes: TasteAxes, front: Front | None, splits: Splits, boxes_per_cell: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        points = as_matrix(batch["profile_factors"], axes.rank) @ axes.for_candidates
-        yield batch.append_column("cell", pa.array(splits.leaves(points))).append_column("point", as_lists(points))
+        vectors = as_matrix(batch["profile_factors"], axes.rank)
+        points = vectors @ axes.for_candidates
+        boxes = np.where(front.holds(vectors) if front else True, _FRONT, splits.leaves(points))
+        cells = np.where(boxes == _FRONT, _FRONT, boxes // boxes_per_cell)
+        columns = [*batch.columns, boxes, cells, as_lists(points)]
+        yield pa.record_batch(columns, [*batch.column_names, "box", "cell", "point"])
 
 
-def _route_users(axes: TasteAxes, choose: CellChoice, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _route_users(
+    axes: TasteAxes, top: BoxTree, boxes_per_cell: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        # Summed term by term, a query is the same in both rounds, whichever rows share its batch.
-        queries = sum(map(np.outer, as_matrix(batch["user_factors"], axes.rank).T, axes.for_users))
-        for rows, cells in choose(queries, batch["bar"].to_numpy()):
-            yield batch.take(rows).append_column("cell", pa.array(cells))
+        for start in range(0, len(batch), _USERS_AT_ONCE):
+            users = batch.slice(start, _USERS_AT_ONCE)
+            queries = as_matrix(users["user_factors"], axes.rank) @ axes.for_users
+            is_visited = np.zeros((len(users), top.n_leaves // boxes_per_cell), bool)
+            for rows, boxes in top.reaching(queries, users["bar"].to_numpy()):
+                is_visited[rows, boxes // boxes_per_cell] = True
+            rows, cells = np.nonzero(is_visited)
+            yield users.take(rows).append_column("cell", pa.array(cells))
 
 
 def _search_cell(axes: TasteAxes, k: int, users: pa.Table, candidates: pa.Table) -> pa.Table:

@@ -41,8 +41,9 @@ def rating_validation_scores(
     workspace = Workspace(spark, out_dir)
     ratings = data.store_ratings(spark, data_dir, data.in_training_by_clock())
     model = RatingMatrix(ratings.where("in_training")).factorize(settings).save(workspace)
-    validation = ratings.where("NOT in_training").select(*RATING_COLUMNS)
-    scores = workspace.write("scores", model.predict(validation, keep_unscored=True))
+    validation = RatingMatrix(ratings.where("NOT in_training"), held_out=True, carry=["rating_id"])
+    with small_batches(spark):
+        scores = workspace.write("scores", model.predict(validation, keep_unscored=True))
     report(workspace, "validation_error", scores.agg(*rating_errors(F.col("predicted"))).first().asDict())
     return scores.where(F.col("predicted").isNotNull())
 

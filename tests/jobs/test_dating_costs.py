@@ -15,6 +15,7 @@ FITTING_JOBS = {
     "seekers": dating.seeker_recommendations,
     "mutual": dating.mutual_recommendations,
     "grid": partial(dating.rating_model_grid, ranks=[8], penalties=[0.1]),
+    "validation": dating.rating_validation_scores,
     "all_users": dating.all_user_recommendations,
     "exposure": dating.recommendation_exposure,
 }

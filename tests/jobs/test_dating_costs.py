@@ -16,6 +16,7 @@ FITTING_JOBS = {
     "mutual": dating.mutual_recommendations,
     "grid": partial(dating.rating_model_grid, ranks=[8], penalties=[0.1]),
     "validation": dating.rating_validation_scores,
+    "audit": dating.rating_prediction_audit,
     "all_users": dating.all_user_recommendations,
     "exposure": dating.recommendation_exposure,
 }

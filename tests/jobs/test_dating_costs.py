@@ -4,6 +4,7 @@ from functools import partial
 
 import pytest
 
+from fitloom import streaming
 from fitloom.operators.skew import ROWS_PER_SHARD
 from fitloom.plans import dating
 from tests.costs import cost_of, made_up_ratings
@@ -19,6 +20,7 @@ FITTING_JOBS = {
     "audit": dating.rating_prediction_audit,
     "all_users": dating.all_user_recommendations,
     "exposure": dating.recommendation_exposure,
+    "refresh": streaming.stream_recommendation_refresh,
 }
 
 

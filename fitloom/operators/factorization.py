@@ -40,7 +40,7 @@ FACTOR_COLUMNS = ("side", "member_id", "n_ratings", "factors")
 _FACTOR_SCHEMA = "side string, member_id bigint, n_ratings bigint, factors array<double>"
 _FEWEST_RATINGS_PER_LANE = 100_000
 _SAMPLED_PER_BLOCK, _MOST_SAMPLED = 200, 1_000_000
-_SHARDS_PER_LANE, _OWNERS_PER_LANE = 12, 4
+_SHARDS_PER_LANE, _VECTOR_SHARDS_PER_LANE, _OWNERS_PER_LANE = 12, 3, 4
 _MOST_SCANNING_LANES = 32
 
 
@@ -91,6 +91,7 @@ class RatingMatrix:
     """Ratings stored in blocks, ready for any number of fits. They are read several times, so pass a stored table.
 
     A block holds at most about ``spark.fitloom.rowsPerShard`` ratings, and a lane twelve times as many, packed.
+    A lane that needs more than three times as many vectors is cut, so a task's memory does not follow the members.
     Ratings that are ``held_out`` can only be predicted, and are stored in the order of users alone. Predictions
     come with the user, the profile and the rating, after the integer columns named in ``carry``.
     """
@@ -106,7 +107,8 @@ class RatingMatrix:
         rows = ratings.selectExpr("xxhash64(rating_id)", *ids, "double(rating)", *carried)
         dealt = rows.mapInArrow(partial(rating_lanes.deal_ratings, layout), PARCELS)
         n_groups = len(layout.samples) * self._n_lanes * _OWNERS_PER_LANE
-        index = partial(rating_lanes.index_lane, self._n_lanes)
+        most_vectors = _VECTOR_SHARDS_PER_LANE * rows_per_shard(self._spark)
+        index = partial(rating_lanes.index_lane, self._n_lanes, most_vectors=most_vectors)
         with small_batches(self._spark):
             self._stored = materialize(stream_groups(dealt, n_groups, index, PARCELS))
         filled = sorted(self._stored.where(F.col("kind").endswith("members")).select("kind", "to").collect())

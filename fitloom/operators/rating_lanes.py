@@ -11,6 +11,7 @@ Each kind of parcel begins with the side that it is about:
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -61,28 +62,28 @@ def deal_ratings(layout: Layout, batches: Batches) -> Batches:
             yield from sent.set_column(1, "sender", sent["to"]).set_column(0, "to", lane_nos).to_batches()
 
 
-def index_lane(n_lanes: int, batches: Batches) -> Batches:
-    """List whose vectors a lane needs, and let each rating name its other party by their place in that list."""
+def index_lane(n_lanes: int, batches: Batches, most_vectors: float = math.inf) -> Batches:
+    """List whose vectors a lane needs, and let each rating name its other party by their place in that list.
+
+    A lane that needs more than ``most_vectors`` is cut into several, numbered on after the lanes of both sides.
+    """
     packed = defaultdict(list)
     for batch in batches:
         for row in batch.to_pylist():
             packed[row["sender"]].append(row["payload"])
-    lane_no, members, wanted = row["to"], np.zeros(0, np.int64), np.zeros(0, np.int64)
-    side = SIDES[lane_no // n_lanes]
-    for payloads in packed.values():
-        columns = unpack(*payloads)
-        members, wanted = _union(members, columns[0]), _union(wanted, columns[1])
-    yield from parcel(lane_no, f"{side} members", _gaps(members)).to_batches()
-    yield from parcel(lane_no, f"{OTHER_SIDE[side]} wanted", _gaps(wanted)).to_batches()
+    side, lane_nos = SIDES[row["to"] // n_lanes], itertools.count(row["to"], len(SIDES) * n_lanes)
+    for lane_no, (block_nos, members, wanted) in zip(lane_nos, _cut_lane(packed, most_vectors)):
+        yield from parcel(lane_no, f"{side} members", _gaps(members)).to_batches()
+        yield from parcel(lane_no, f"{OTHER_SIDE[side]} wanted", _gaps(wanted)).to_batches()
 
-    for block_no in sorted(packed):
-        columns = unpack(*packed.pop(block_no))
-        order = np.argsort(columns[1])
-        columns[1, order] = np.searchsorted(wanted, columns[1, order])
-        order = np.argsort(columns[0])
-        for column in columns:
-            column[:] = column[order]
-        yield from _block(side, lane_no, block_no, _runs(columns[0]), columns[1:]).to_batches()
+        for block_no in block_nos:
+            columns = unpack(*packed.pop(block_no))
+            order = np.argsort(columns[1])
+            columns[1, order] = np.searchsorted(wanted, columns[1, order])
+            order = np.argsort(columns[0])
+            for column in columns:
+                column[:] = column[order]
+            yield from _block(side, lane_no, block_no, _runs(columns[0]), columns[1:]).to_batches()
 
 
 def solve_lane(side: str, settings: FactorSettings, batches: Batches) -> Batches:
@@ -207,6 +208,20 @@ class _Lane:
                 yield sender, side, kind, payload
 
 
+def _cut_lane(packed: Mapping[int, list[bytes]], most_vectors: float) -> Iterator[tuple]:
+    """Neighbouring blocks that name at most so many members and other parties, with the sorted ids of either."""
+    nobody = [np.zeros(0, np.int64)] * 2
+    block_nos, named = [], nobody
+    for block_no in sorted(packed):
+        ids = unpack(*packed[block_no])[:2]
+        merged = list(map(_union, named, ids))
+        if block_nos and sum(map(len, merged)) > most_vectors:
+            yield block_nos, *named
+            block_nos, merged = [], list(map(_union, nobody, ids))
+        block_nos, named = [*block_nos, block_no], merged
+    yield block_nos, *named
+
+
 def _gathered(batches: Batches) -> Iterator[np.ndarray]:
     """Columns of 64-bit numbers as the rows of a matrix, enough at a time to fill parcels for many blocks."""
     waiting, n_rows = [], 0

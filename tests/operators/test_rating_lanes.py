@@ -1,6 +1,7 @@
 """Fitting and scoring in lanes, whether these scan the vectors or are sent their own."""
 
 import tracemalloc
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ import pytest
 
 from fitloom.operators import rating_lanes
 from fitloom.operators.factorization import FactorSettings, RatingMatrix
+from fitloom.operators.parcels import unpack
 from fitloom.operators.ratings import RATING_COLUMNS
 from fitloom.operators.skew import ROWS_PER_SHARD
 from fitloom.sources.scratch import materialize
@@ -65,3 +67,17 @@ def test_a_lane_never_holds_the_equations_of_all_its_members():
 
     assert sum(len(ids) for _, ids, *_ in rating_lanes.read_vectors(FactorSettings(), solved)) == n_users
     assert peak < np.zeros((n_users, 9, 9)).nbytes
+
+
+def test_a_lane_holds_few_vectors_however_many_members_there_are(spark, configure):
+    sparse = materialize(made_up_ratings(spark, 1200, 5000).select(*RATING_COLUMNS))
+    expected = factor_vectors(RatingMatrix(sparse).factorize(SETTINGS).factors)
+    configure({ROWS_PER_SHARD: 100})
+
+    matrix, n_vectors = RatingMatrix(sparse), Counter()
+
+    for listed in matrix._stored.where("kind LIKE '% members' OR kind LIKE '% wanted'").collect():
+        n_vectors[listed.to] += unpack(listed.payload).size
+    assert max(n_vectors.values()) <= 300
+    for found, vectors in zip(factor_vectors(matrix.factorize(SETTINGS).factors), expected):
+        assert found == {member: pytest.approx(vector, abs=1e-8) for member, vector in vectors.items()}

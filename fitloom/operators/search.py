@@ -19,6 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +53,7 @@ def best_matches(
     ``users`` has ``user_id`` and ``user_factors``, ``candidates`` has ``profile_id`` and ``profile_factors``,
     and ``excluded`` lists the pairs of ids that must not be returned. Ties go to the lower ``profile_id``.
     ``users`` and ``excluded`` are read more than once, so they should be stored tables.
+    The matches are shuffled only once, and each partition of the result holds a range of users.
     """
     spark = users.sparkSession
     steps = [partial(materialize, candidates), partial(_sample, users, "user", rank, _SAMPLED_USERS)]
@@ -60,13 +62,12 @@ def best_matches(
         return small_table(spark, [], _MATCH_SCHEMA)
 
     index = _Index(candidates, n_candidates, tastes, cell_size)
-    best = index.search_front(users, excluded, k)
+    matches = materialize(index.search_front(users, excluded, k))
     if index.has_other_cells:
-        best = materialize(_best(best, k))
-        bars = best.where(F.col("rank_no") == k).selectExpr("user_id", "score AS bar")
+        bars = matches.where(F.col("rank_no") == k).groupBy("user_id").agg(F.max("score").alias("bar"))
         waiting = users.join(bars, "user_id", "left").fillna(-math.inf, ["bar"])
-        best = best.unionByName(index.search_others(waiting, excluded, k))
-    return _best(best, k)
+        matches = matches.unionByName(materialize(index.search_others(waiting, excluded, k)))
+    return top_k(matches.repartitionByRange("user_id"), k, [F.desc("score"), "profile_id"], within=["user_id"])
 
 
 class TasteAxes:
@@ -167,7 +168,7 @@ class _Index:
     def search_front(self, users: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
         """Each user's best in the front."""
         bar, cell = F.lit(-math.inf).alias("bar"), F.lit(_FRONT).cast("long").alias("cell")
-        visits = materialize(users.select("user_id", "user_factors", bar, cell))
+        visits = users.select("user_id", "user_factors", bar, cell)
         return self._search(visits, self._candidates.where(F.col("cell") == _FRONT), excluded, k)
 
     def search_others(self, users: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
@@ -184,12 +185,13 @@ class _Index:
         located = join_lookups(excluded, "user_id", {"profile_id": candidates.drop("profile_factors")})
         exclusions = located.groupBy("user_id", "cell", "piece").agg(F.collect_set("profile_id").alias("excluded"))
         groups = F.broadcast(visits.groupBy("cell").agg(F.ceil(F.count("*") / self._cell_size).alias("n_groups")))
+        # The lists travel as rows of their own, because a join would shuffle the visitors' vectors a second time.
         visitors = (
-            visits.join(groups, "cell")
-            .join(self._pieces, "cell")
-            .withColumn("group", F.expr("pmod(xxhash64(user_id), n_groups)"))
+            visits.join(self._pieces, "cell")
             .withColumn("piece", F.expr("explode(sequence(0L, n_pieces - 1))"))
-            .join(exclusions, ["user_id", "cell", "piece"], "left")
+            .unionByName(exclusions, allowMissingColumns=True)
+            .join(groups, "cell")
+            .withColumn("group", F.expr("pmod(xxhash64(user_id), n_groups)"))
             .drop("n_groups", "n_pieces")
         )
         # Both sides derive from the candidates, and only fresh aliases let Spark tell their columns apart.
@@ -206,10 +208,6 @@ def _sample(vectors: DataFrame, side: str, rank: int, n_rows: int) -> np.ndarray
     return as_matrix(chosen.toArrow()[f"{side}_factors"], rank)
 
 
-def _best(matches: DataFrame, k: int) -> DataFrame:
-    return top_k(matches, k, [F.desc("score"), "profile_id"], within=["user_id"])
-
-
 def _top(rows: np.ndarray, places: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """The ``k`` best entries of each row, followed by their ranks."""
     order = np.lexsort((places, -scores, rows))
@@ -248,8 +246,11 @@ def _route_users(
             yield users.take(rows).append_column("cell", pa.array(cells))
 
 
-def _search_cell(axes: TasteAxes, k: int, users: pa.Table, candidates: pa.Table) -> pa.Table:
+def _search_cell(axes: TasteAxes, k: int, visitors: pa.Table, candidates: pa.Table) -> pa.Table:
+    users, lists = (visitors.filter(pc.is_valid(visitors[name])) for name in ("bar", "excluded"))
     if len(users) == 0:
         return pa.table({})
+    excluded = lists["excluded"].take(pc.index_in(users["user_id"], lists["user_id"]))
+    users = users.drop_columns("excluded").append_column("excluded", excluded).combine_chunks()
     cell = Cell(candidates["profile_id"].to_numpy(), as_matrix(candidates["profile_factors"], axes.rank), axes)
     return pa.concat_tables(cell.search(batch, k) for batch in users.to_batches(_USERS_AT_ONCE))

@@ -87,8 +87,7 @@ def all_user_recommendations(
     rated = data.read_deliveries(spark, data_dir).select(*PAIR)
     excluded = rated.unionByName(users.selectExpr("user_id", "user_id AS profile_id"))
     lists = best_matches(users, candidates, excluded, model.rank, k)
-    by_user = lists.repartitionByRange("user_id").sortWithinPartitions("user_id", "rank_no")
-    return workspace.write("recommendations", by_user)
+    return workspace.write("recommendations", lists.sortWithinPartitions("user_id", "rank_no"))
 
 
 def recommendation_exposure(

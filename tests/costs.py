@@ -9,6 +9,8 @@ class Cost(NamedTuple):
     shuffled: int
     written: int
     most_rows_in_a_task: int
+    rows_shuffled: int
+    rows_written: int
 
     @property
     def moved(self) -> int:
@@ -16,7 +18,7 @@ class Cost(NamedTuple):
 
 
 def cost_of(spark, work: Callable[[], object]) -> Cost:
-    """The bytes that the work shuffled and wrote, and the most rows that one of its tasks took from a shuffle."""
+    """The bytes and rows that the work shuffled and wrote, and the most rows that one task took from a shuffle."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -32,6 +34,8 @@ def cost_of(spark, work: Callable[[], object]) -> Cost:
         sum(task.shuffleWriteMetrics().bytesWritten() for task in tasks),
         sum(task.outputMetrics().bytesWritten() for task in tasks),
         max(task.shuffleReadMetrics().recordsRead() for task in tasks),
+        sum(task.shuffleWriteMetrics().recordsWritten() for task in tasks),
+        sum(task.outputMetrics().recordsWritten() for task in tasks),
     )
 
 

@@ -2,9 +2,11 @@
 
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from fitloom import streaming
+from fitloom.operators.factorization import FactorSettings
 from fitloom.operators.skew import ROWS_PER_SHARD
 from fitloom.plans import dating
 from tests.costs import cost_of, made_up_ratings
@@ -50,6 +52,25 @@ def test_a_job_with_a_fit_moves_few_bytes_per_rating(spark, site_dir, name):
     assert 30 < cost.moved / N_RATINGS < 300
 
 
+@pytest.fixture(scope="module")
+def model_dir(spark, site_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("model"))
+    dating.rating_factors(spark, site_dir, out_dir=folder, settings=FactorSettings(iterations=1))
+    return folder
+
+
+def test_all_users_lists_are_shuffled_once_and_stored_by_ranges_of_users(spark, site_dir, model_dir, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    job, lists, k = partial(dating.all_user_recommendations, spark, site_dir, model_dir=model_dir), [], 50
+
+    cost = cost_of(spark, lambda: lists.append(job(k=k)))
+
+    assert k * N_MEMBERS == lists[0].count() < cost.rows_shuffled < 1.5 * k * N_MEMBERS
+    files = [pq.read_table(path).to_pylist() for path in sorted(lists[0].inputFiles())]
+    places = [(row["user_id"], row["rank_no"]) for file in files for row in file]
+    assert len(files) > 1 and places == sorted(places)
+
+
 @pytest.fixture(scope="module")
 def repeats_dir(spark, tmp_path_factory):
     """Made-up ratings, of which a third belong to one pair, and one is delivered 20,000 times more."""

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.operators.skew import join_lookups, reduce_in_shards
+from fitloom.operators.skew import join_lookups, join_reduced, reduce_in_shards
 from fitloom.sources.scratch import materialize
 
 USER, PROFILE = SIDES = ("user", "profile")
@@ -71,15 +71,11 @@ def join_predictions(ratings: DataFrame, predictions: DataFrame) -> DataFrame:
     """Attach ``predicted`` from a table of pairs, made by any system, to the ratings. Unmatched ones vanish.
 
     Repeated predictions of a pair are averaged first, so a pair rated m times gives m rows and not m squared.
-    The join goes by a hash of the pair, which lets a hot pair be sharded like any hot key.
+    Both tables are read more than once, so pass stored ones.
     """
-    pair_hash = F.xxhash64(*(F.col(key).cast("bigint") for key in PAIR)).alias("pair_hash")
-    once_per_pair = predictions.groupBy(*PAIR).agg(F.avg("predicted").alias("predicted"))
-    own_ids = (F.col(key).alias(f"predicted_{key}") for key in PAIR)
-    lookup = materialize(once_per_pair.select(pair_hash, *own_ids, "predicted"))
-    joined = join_lookups(ratings.select("*", pair_hash), "rating_id", {"pair_hash": lookup})
-    same_pair = " AND ".join(f"{key} = predicted_{key}" for key in PAIR)
-    return joined.where(same_pair).select(*ratings.columns, "predicted")
+    mean = F.avg("predicted").alias("predicted")
+    joined = join_reduced(ratings, predictions, PAIR, lambda rows: rows.groupBy(*PAIR).agg(mean))
+    return joined.select(*ratings.columns, "predicted")
 
 
 @dataclass(frozen=True)

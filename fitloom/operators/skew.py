@@ -101,12 +101,9 @@ def reduce_in_shards(table: DataFrame, keys: Sequence[str], reduce: Callable[[Da
     in memory. So only hot keys are reduced first. A sample finds them and the table's size; it affects only which
     task reduces a key. The table is read more than once, so it should be a stored one.
     """
-    shard, key_hash = rows_per_shard(table.sparkSession), F.xxhash64(*map(quoted, keys))
-    per_shard = min(shard, _SAMPLED_PER_SHARD)
-    counts = table.sample(per_shard / shard, DEFAULT_SEED).groupBy(key_hash.alias("key_hash")).count()
-    hot_hashes = F.collect_list(F.when(F.col("count") > per_shard / 2, F.col("key_hash")))
-    n_sampled, hot = counts.agg(F.sum("count"), hot_hashes).first()
-    if (n_shards := math.ceil((n_sampled or 0) / per_shard)) <= 1:
+    key_hash = F.xxhash64(*map(quoted, keys))
+    n_shards, hot = _sample_keys(table, key_hash)
+    if n_shards <= 1:
         return reduce(table)
 
     n_parts = max(n_shards, table.sparkSession.sparkContext.defaultParallelism)
@@ -114,6 +111,25 @@ def reduce_in_shards(table: DataFrame, keys: Sequence[str], reduce: Callable[[Da
     return reduced.unionByName(reduce(table.where(key_hash.isin(hot)))) if hot else reduced
 
 
+def join_reduced(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The inner join of rows with an aggregation of ``others`` to one row per key, for mostly unique integer keys.
+
+    Each table is shuffled once, and the task that reduces a key also joins it. The rows of hot keys stay where they
+    are, and their few aggregates are broadcast. Both tables are read more than once, so they should be stored ones.
+    """
+    key_hash = F.xxhash64(*(F.col(quoted(key)).cast("bigint") for key in keys))
+    n_shards, hot_hashes = zip(*(_sample_keys(table, key_hash) for table in (rows, others)))
+    is_hot = key_hash.isin(sorted(set().union(*hot_hashes)))
+    n_parts = max(*n_shards, rows.sparkSession.sparkContext.defaultParallelism)
+    own, other = (table.where(~is_hot).repartition(n_parts, *map(quoted, keys)) for table in (rows, others))
+    joined = own.join(reduce(other), list(keys))
+    if not any(hot_hashes):
+        return joined
+    return joined.unionByName(rows.where(is_hot).join(F.broadcast(reduce(others.where(is_hot))), list(keys)))
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "inner", n_files: int | None = None
 ) -> DataFrame:
@@ -140,5 +156,15 @@ def join_pools(requests: DataFrame, members: DataFrame, pool: str, member_key: s
     return dealt.join(copied.hint("merge"), [pool, "pool_part"]).drop("pool_part")
 
 
+def _sample_keys(table: DataFrame, key_hash: Column) -> tuple[int, list[int]]:
+    """About how many shards a table fills, and the hashes of the keys that hold more than half of one."""
+    shard = rows_per_shard(table.sparkSession)
+    per_shard = min(shard, _SAMPLED_PER_SHARD)
+    counts = table.sample(per_shard / shard, DEFAULT_SEED).groupBy(key_hash.alias("key_hash")).count()
+    hot_hashes = F.collect_list(F.when(F.col("count") > per_shard / 2, F.col("key_hash")))
+    n_sampled, hot = counts.agg(F.sum("count"), hot_hashes).first()
+    return math.ceil((n_sampled or 0) / per_shard), hot
+
+
 def _setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))

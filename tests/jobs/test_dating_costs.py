@@ -7,7 +7,7 @@ import pytest
 
 from fitloom import streaming
 from fitloom.operators.factorization import FactorSettings
-from fitloom.operators.skew import ROWS_PER_SHARD
+from fitloom.operators.skew import BROADCAST_BYTES, ROWS_PER_SHARD
 from fitloom.plans import dating
 from tests.costs import cost_of, made_up_ratings
 
@@ -100,3 +100,27 @@ def test_no_task_of_the_summary_takes_much_more_than_a_shard(spark, repeats_dir,
     n_pairs = ratings.select("user_id", "profile_id").distinct().count()
     assert [(row.n_ratings, row.n_pairs, row.top_profile_id) for row in summary] == [(N_RATINGS, n_pairs, 7)]
     assert cost.most_rows_in_a_task < 1.3 * SHARD
+
+
+def test_the_audit_shuffles_each_prediction_once(spark, site_dir, configure):
+    configure({BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+    served, audit = spark.read.parquet(f"{site_dir}/ratings.parquet").withColumnRenamed("rating", "predicted"), []
+    job = partial(dating.rating_prediction_audit, spark, site_dir, predictions=served)
+
+    cost = cost_of(spark, lambda: audit.extend(job().collect()))
+
+    n_validation = sum(row.n_rows for row in audit)
+    assert n_validation == 0.4 * N_RATINGS
+    assert cost.rows_shuffled < 1.1 * (N_RATINGS + 2 * n_validation) and cost.rows_written == n_validation
+
+
+def test_no_task_of_the_audit_takes_a_hot_pair_whole(spark, repeats_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    ratings, audit = spark.read.parquet(f"{repeats_dir}/ratings.parquet"), []
+    served = ratings.selectExpr("int(user_id) AS user_id", "int(profile_id) AS profile_id", "5 AS predicted")
+    job = partial(dating.rating_prediction_audit, spark, repeats_dir, predictions=served)
+
+    cost = cost_of(spark, lambda: audit.extend(job().collect()))
+
+    assert sum(row.n_rows for row in audit) == 0.4 * N_RATINGS and {row.mean_predicted for row in audit} == {5}
+    assert cost.most_rows_in_a_task < 1.3 * SHARD

@@ -39,9 +39,14 @@ class SeenIds:
     def _unseen(self, rows: DataFrame) -> DataFrame:
         lowest, highest = rows.agg(F.min(self._word_no), F.max(self._word_no)).first()
         words = self._words.read(lambda stored: stored.where(F.col("word_no").between(lowest or 0, highest or 0)))
+        # Ids beyond the last stored word are new for certain, so they need not be shuffled to the words.
+        (last_stored,) = words.agg(F.max("word_no")).first()
+        is_beyond = self._word_no.isNotNull() if last_stored is None else self._word_no > last_stored
         return (
-            rows.select("*", self._word_no)
+            rows.where(~is_beyond)
+            .select("*", self._word_no)
             .join(words, "word_no", "left")
             .where(F.coalesce("word", F.lit(0)).bitwiseAND(self._bit) == 0)
             .select(*rows.columns)
+            .unionByName(rows.where(is_beyond))
         )

@@ -94,12 +94,18 @@ class RatingMatrix:
     A lane that needs more than three times as many vectors is cut, so a task's memory does not follow the members.
     Ratings that are ``held_out`` can only be predicted, and are stored in the order of users alone. Predictions
     come with the user, the profile and the rating, after the integer columns named in ``carry``.
+
+    Ratings that are costly to compute are read only once if ``sized_by`` gives a stored table with about the same
+    rows to cut the blocks by. That table affects only how even they are.
     """
 
-    def __init__(self, ratings: DataFrame, held_out: bool = False, carry: Sequence[str] = ()):
-        self._spark, self._held_out, self.n_ratings = ratings.sparkSession, held_out, ratings.count()
+    def __init__(
+        self, ratings: DataFrame, held_out: bool = False, carry: Sequence[str] = (), sized_by: DataFrame | None = None
+    ):
+        self._spark, self._held_out, self._ratings = ratings.sparkSession, held_out, ratings
         self._carry, self._types = carry, dict(ratings.dtypes)
-        layout = self._lay_out(ratings, [USER] if held_out else SIDES)
+        sized = (ratings, self.n_ratings) if sized_by is None else (sized_by, sized_by.count())
+        layout = self._lay_out(*sized, [USER] if held_out else SIDES)
         self._n_lanes = layout.n_lanes
 
         ids = (f"bigint({key})" for key in PAIR)
@@ -114,6 +120,10 @@ class RatingMatrix:
         filled = sorted(self._stored.where(F.col("kind").endswith("members")).select("kind", "to").collect())
         self._filled = {side: [lane_no for kind, lane_no in filled if kind.startswith(side)] for side in SIDES}
 
+    @cached_property
+    def n_ratings(self) -> int:
+        return self._ratings.count()
+
     def factorize(self, settings: FactorSettings = FactorSettings(), start: FactorModel | None = None) -> FactorModel:
         """Learn a vector for every user and profile. Save the model before scoring with it.
 
@@ -144,9 +154,9 @@ class RatingMatrix:
         as_given = (column.cast(self._types[name]).alias(name) for name, column in columns.items())
         return self._map_lanes(USER, SIDES, model.parcels, settings, score, schema).select(*as_given, "predicted")
 
-    def _lay_out(self, ratings: DataFrame, sides: Sequence[str]) -> rating_lanes.Layout:
+    def _lay_out(self, ratings: DataFrame, n_ratings: int, sides: Sequence[str]) -> rating_lanes.Layout:
         """As few lanes as keep all cores busy and each lane within its size."""
-        n_ratings, shard = max(1, self.n_ratings), rows_per_shard(self._spark)
+        n_ratings, shard = max(1, n_ratings), rows_per_shard(self._spark)
         cores = max(1, min(self._spark.sparkContext.defaultParallelism, n_ratings // _FEWEST_RATINGS_PER_LANE))
         n_lanes = cores * math.ceil(n_ratings / (cores * shard * _SHARDS_PER_LANE))
         blocks_per_lane = math.ceil(n_ratings / (n_lanes * min(shard, rating_lanes.MOST_RATINGS_UNPACKED)))

@@ -50,13 +50,16 @@ def recommend(
 
 def recommend_mutual(requests: DataFrame, members: DataFrame, model: FactorModel, k: int) -> DataFrame:
     """Per request, the ``k`` other members of its pool for whom the lower of both directions' scores is highest."""
-    tastes, appeals = model.vectors(USER), model.vectors(PROFILE)
+    asking = {"member_id": requests.selectExpr("user_id AS member_id").distinct()}
+    of_seekers = FactorModel(join_lookups(model.factors, "side", asking, "left_semi"), model.rank)
 
-    def with_both_sides(table: DataFrame, key: str, role: str) -> DataFrame:
+    def with_both_sides(table: DataFrame, known: FactorModel, key: str, role: str) -> DataFrame:
+        tastes, appeals = known.vectors(USER), known.vectors(PROFILE)
         return table.join(tastes.toDF(key, f"{role}_taste"), key).join(appeals.toDF(key, f"{role}_appeal"), key)
 
+    seekers = with_both_sides(requests, of_seekers, "user_id", "seeker")
     return _best_per_request(
-        *_stored(with_both_sides(requests, "user_id", "seeker"), with_both_sides(members, "profile_id", "candidate")),
+        *_stored(seekers, with_both_sides(members, model, "profile_id", "candidate")),
         _themselves(requests).distinct(),
         k,
         seeker_score=dot("seeker_taste", "candidate_appeal", model.rank),

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import all_finite
+from fitloom.operators.factorization import RatingMatrix
 from fitloom.operators.ordering import latest_by_key
 from fitloom.operators.ratings import RATING_COLUMNS
 from fitloom.operators.skew import reduce_in_shards
@@ -41,6 +42,12 @@ def store_ratings(spark: SparkSession, data_dir: str, in_training: Column | None
     return materialize(once_per_rating(read_deliveries(spark, data_dir).select(*RATING_COLUMNS, *flag)))
 
 
+def store_matrix(spark: SparkSession, data_dir: str) -> RatingMatrix:
+    """:func:`read_ratings` in blocks, for jobs that need them only to fit and so can do without a scratch table."""
+    deliveries = read_deliveries(spark, data_dir).select(*RATING_COLUMNS)
+    return RatingMatrix(once_per_rating(deliveries), sized_by=deliveries)
+
+
 def in_training_by_clock() -> Column:
     """A 60/40 split by the last digit of a rating's second, which any other system can reproduce."""
     return F.second("rated_at") % N_BUCKETS < N_TRAINING_BUCKETS

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import all_finite
 from fitloom.operators import recommend
-from fitloom.operators.factorization import FactorModel, FactorSettings, RatingMatrix
+from fitloom.operators.factorization import FactorModel, FactorSettings
 from fitloom.operators.ordering import latest_by_key, top_k
 from fitloom.operators.ranking import list_quality
 from fitloom.operators.ratings import PAIR, PROFILE, USER
@@ -146,4 +146,4 @@ def seeker_popular_fallback(
 def _model(workspace: Workspace, data_dir: str, model_dir: str | None, settings: FactorSettings) -> FactorModel:
     if model_dir:
         return FactorModel.load(Workspace(workspace.spark, model_dir))
-    return RatingMatrix(data.store_ratings(workspace.spark, data_dir)).factorize(settings).save(workspace)
+    return data.store_matrix(workspace.spark, data_dir).factorize(settings).save(workspace)

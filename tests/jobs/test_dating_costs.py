@@ -124,3 +124,9 @@ def test_no_task_of_the_audit_takes_a_hot_pair_whole(spark, repeats_dir, configu
 
     assert sum(row.n_rows for row in audit) == 0.4 * N_RATINGS and {row.mean_predicted for row in audit} == {5}
     assert cost.most_rows_in_a_task < 1.3 * SHARD
+
+
+def test_mutual_lists_are_fitted_without_a_second_copy_of_the_ratings(spark, site_dir):
+    job = partial(dating.mutual_recommendations, spark, site_dir, settings=FactorSettings(iterations=1))
+
+    assert cost_of(spark, lambda: job().collect()).rows_written < N_RATINGS / 4

@@ -5,8 +5,6 @@ A request has ``request_id``, ``user_id`` and the ``pool`` that the user wants t
 because filtering a finished top ten would leave it short.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +13,6 @@ from fitloom.operators.factorization import FactorModel
 from fitloom.operators.ordering import top_k
 from fitloom.operators.ratings import PAIR, PROFILE, USER
 from fitloom.operators.skew import join_lookups, join_pools
-from fitloom.session import run_together
 from fitloom.sources.scratch import materialize
 
 
@@ -41,9 +38,8 @@ def recommend(
 
     Given the ratings ``rated``, the user and the profiles they rated are left out.
     """
-    seekers, candidates = _stored(
-        requests.join(model.vectors(USER), "user_id"), members.join(model.vectors(PROFILE), "profile_id")
-    )
+    seekers = requests.join(model.vectors(USER), "user_id")
+    candidates = members.join(model.vectors(PROFILE), "profile_id")
     excluded = None if rated is None else _acquaintances(requests, rated)
     return _best_per_request(seekers, candidates, excluded, k, score=dot("user_factors", "profile_factors", model.rank))
 
@@ -57,9 +53,9 @@ def recommend_mutual(requests: DataFrame, members: DataFrame, model: FactorModel
         tastes, appeals = known.vectors(USER), known.vectors(PROFILE)
         return table.join(tastes.toDF(key, f"{role}_taste"), key).join(appeals.toDF(key, f"{role}_appeal"), key)
 
-    seekers = with_both_sides(requests, of_seekers, "user_id", "seeker")
     return _best_per_request(
-        *_stored(seekers, with_both_sides(members, model, "profile_id", "candidate")),
+        with_both_sides(requests, of_seekers, "user_id", "seeker"),
+        with_both_sides(members, model, "profile_id", "candidate"),
         _themselves(requests).distinct(),
         k,
         seeker_score=dot("seeker_taste", "candidate_appeal", model.rank),
@@ -91,10 +87,6 @@ def unanswered_requests(requests: DataFrame, model: FactorModel, answers: DataFr
     )
 
 
-def _stored(*tables: DataFrame) -> list[DataFrame]:
-    return run_together(tables[0].sparkSession, [partial(materialize, table) for table in tables])
-
-
 def _themselves(requests: DataFrame) -> DataFrame:
     return requests.selectExpr("user_id", "user_id AS profile_id")
 
@@ -110,7 +102,9 @@ def _best_per_request(
     """Rank by the lowest of the scores, falling, ties to the lower id, and add the request's ``n_candidates``.
 
     That number is the size of the request's pool less its distinct ``excluded`` pairs, so no pair is made twice.
+    Counting reads only the candidates' ids, so their vectors are needed once and are not stored.
     """
+    seekers = materialize(seekers)
     pairs = candidate_pairs(seekers, candidates)
     tallies = seekers.join(candidates.groupBy("pool").count(), "pool").select("request_id", "count")
     if excluded is not None:

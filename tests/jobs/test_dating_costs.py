@@ -130,3 +130,13 @@ def test_mutual_lists_are_fitted_without_a_second_copy_of_the_ratings(spark, sit
     job = partial(dating.mutual_recommendations, spark, site_dir, settings=FactorSettings(iterations=1))
 
     assert cost_of(spark, lambda: job().collect()).rows_written < N_RATINGS / 4
+
+
+@pytest.mark.parametrize("name", ["seekers", "mutual"])
+def test_lists_from_a_stored_model_write_no_copy_of_the_candidates(spark, site_dir, model_dir, name):
+    lists = []
+
+    cost = cost_of(spark, lambda: lists.extend(FITTING_JOBS[name](spark, site_dir, model_dir=model_dir).collect()))
+
+    assert [row.n_candidates for row in lists] == [N_MEMBERS - (name == "mutual")] * 30
+    assert cost.rows_written < N_MEMBERS / 10

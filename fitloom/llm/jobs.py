@@ -132,10 +132,14 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove every string of 400 bytes that occurs twice anywhere in the corpus."""
-    cleaned = remove_repeated_strings(read_table(spark, data_dir, "documents"))
+    """Remove every string of 400 bytes that occurs twice anywhere in the corpus.
+
+    ``n_passage_words`` counts the words in repeated passages of over 50 words, also those too short to be removed.
+    """
+    cleaned = remove_repeated_strings(read_table(spark, data_dir, "documents"), passage_words=51)
     n_spans = F.size("spans").cast("long").alias("n_spans")
-    return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+    kept_sha256 = F.sha2("kept", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans, kept_sha256, "n_passage_words")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Removing every long string of bytes that occurs twice, found as neighbours in suffix arrays."""
 
 import math
+from collections.abc import Callable
 from functools import partial, reduce
 
 import numpy as np
@@ -13,7 +14,7 @@ from fitloom.llm.anchors import Segments, find_segments
 from fitloom.llm.blocks import Block, Blocks
 from fitloom.llm.count_min import CountMin
 from fitloom.llm.suffix_array import SuffixSorter, strings_at
-from fitloom.llm.text import SPANS, Texts, spans_by_row
+from fitloom.llm.text import SPANS, Texts, Words, spans_by_row
 from fitloom.operators.parcels import Inbox, map_groups
 from fitloom.sources.scratch import materialize, scratch_scope
 
@@ -21,10 +22,18 @@ _SPLIT_FACTOR = 8
 _SHARDS_PER_BLOCK, _KEYS_PER_SHARD = 2, 4
 # A table of a few numbers per segment is about this many times smaller than the texts.
 _BLOCKS_PER_FILE = 32
+_WORD_CODE = np.dtype("<u4")
+
+_Reader = Callable[[Block], Texts]
 
 
 def remove_repeated_strings(
-    docs: DataFrame, *, length: int = 400, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    *,
+    length: int = 400,
+    passage_words: int | None = None,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """Cut every byte that lies in a string of ``length`` UTF-8 bytes which also starts anywhere else.
 
@@ -36,34 +45,64 @@ def remove_repeated_strings(
     Returns one row per input row: the integer id, ``kept``, ``spans`` (the maximal removed runs, in bytes, end
     exclusive), ``n_bytes`` and ``n_removed``. ``kept`` is binary, as a cut may fall inside a character.
 
+    A passage of many short words can repeat and still be under ``length`` bytes. With ``passage_words`` the same
+    search also runs over 32-bit hashes of the words, for every passage of that many words which starts anywhere
+    else, however it is spaced. This cuts nothing more. It adds ``passages`` (the maximal runs that they cover, in
+    bytes of the input) and ``n_passage_words`` (the words in those runs).
+
     A null text comes back empty, and one shorter than ``length`` unchanged; a long one is handled whole. Ids
     play no part and may be null or equal; repeated rows are copies of each other. An empty table gives no
     rows. Other columns are ignored.
     """
     if length < 1:
         raise ValueError("length must be at least 1")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("passage_words must be at least 1")
     blocks = Blocks(docs, id_col, text_col)
+    spans, handle = _find_repeats(blocks, _read_bytes, length), _cut_spans
+    schema = f"doc_id long, kept binary, spans {SPANS}, n_bytes long, n_removed long"
+    if passage_words:
+        passages = _find_repeats(blocks, _read_word_codes, passage_words * _WORD_CODE.itemsize)
+        spans = spans.withColumn("is_cut", F.lit(True)).unionByName(passages.withColumn("is_cut", F.lit(False)))
+        handle = partial(_cut_and_report, passage_words)
+        schema += f", passages {SPANS}, n_passage_words long"
+    return blocks.map_with(spans, handle, schema).withColumnRenamed("doc_id", id_col)
+
+
+def _read_bytes(block: Block) -> Texts:
+    return Texts(block.rows["text"])
+
+
+def _read_word_codes(block: Block) -> Texts:
+    return _word_codes(Words(_read_bytes(block)))
+
+
+def _word_codes(words: Words) -> Texts:
+    """The texts with a code of fixed width for each word, so that equally many words make equally long strings."""
+    codes = np.split(words.hashes().astype(_WORD_CODE), words.offsets[:-1])[1:]
+    return Texts(pa.array([own.tobytes() for own in codes], pa.large_binary()))
+
+
+def _find_repeats(blocks: Blocks, read: _Reader, length: int) -> DataFrame:
+    """The spans that repeated strings of ``length`` bytes cover in what ``read`` gives for each block."""
     # There is about one anchor for half a string, where the shards are sized for one key in six bytes.
     sketch = CountMin(math.ceil(blocks.n_shards * 12 / length))
     shard_bytes, n_files = math.ceil(blocks.block_bytes / _SHARDS_PER_BLOCK), blocks.count // _BLOCKS_PER_FILE + 1
+    estimates = sketch.merge(blocks.map(partial(_sketch_anchors, sketch, read, length)))
 
-    with scratch_scope(docs.sparkSession) as keep:
-        estimates = sketch.merge(blocks.map(partial(_sketch_anchors, sketch, length)))
+    with scratch_scope(estimates.sparkSession) as keep:
         schema = "block long, first long, n_echoes long, anchor long, key long, bytes binary"
-        suspects = blocks.receive(estimates, partial(_suspect_segments, sketch, length), schema)
+        suspects = blocks.receive(estimates, partial(_suspect_segments, sketch, read, length), schema)
         segments, n_bytes = _split_crowded(suspects, length, shard_bytes // _KEYS_PER_SHARD, n_files)
-        cuts = keep(_repeated_spans(segments, length, n_bytes // shard_bytes + 1).repartition(n_files))
-
-    schema = f"doc_id long, kept binary, spans {SPANS}, n_bytes long, n_removed long"
-    return blocks.map_with(cuts, _cut_spans, schema).withColumnRenamed("doc_id", id_col)
+        return keep(_repeated_spans(segments, length, n_bytes // shard_bytes + 1).repartition(n_files))
 
 
-def _sketch_anchors(sketch: CountMin, length: int, block: Block) -> pa.Table:
-    return sketch.sketch(block.number, find_segments(Texts(block.rows["text"]), length).key)
+def _sketch_anchors(sketch: CountMin, read: _Reader, length: int, block: Block) -> pa.Table:
+    return sketch.sketch(block.number, find_segments(read(block), length).key)
 
 
-def _suspect_segments(sketch: CountMin, length: int, block: Block, inbox: Inbox) -> pa.Table:
-    texts = Texts(block.rows["text"])
+def _suspect_segments(sketch: CountMin, read: _Reader, length: int, block: Block, inbox: Inbox) -> pa.Table:
+    texts = read(block)
     found = find_segments(texts, length)
     is_suspect = (sketch.estimates(inbox, found.key) > 1) | (found.n_echoes > 0)
     found = Segments(*(values[is_suspect] for values in found))
@@ -120,7 +159,7 @@ def _split(segments: DataFrame, length: int, stride: int) -> DataFrame:
 
 
 def _repeated_spans(segments: DataFrame, length: int, n_shards: int) -> DataFrame:
-    """The spans of bytes to remove from each block."""
+    """The spans of repeated bytes in each block."""
     has_copies = (F.count("*") > 1) | (F.max("n_echoes") > 0)
     distinct = segments.groupBy("key", "content", "bytes").agg(has_copies.alias("has_copies"))
     repeats = map_groups(
@@ -173,3 +212,29 @@ def _cut_spans(block: Block, cuts: pa.Table) -> pa.Table:
             "n_removed": sums_by(rows, ends - starts, len(texts)),
         }
     )
+
+
+def _cut_and_report(passage_words: int, block: Block, spans: pa.Table) -> pa.Table:
+    is_cut = spans["is_cut"].to_numpy()
+    words = Words(_read_bytes(block))
+    firsts, ends = _word_runs(words, spans.filter(~is_cut), passage_words)
+    rows = words.row_at(firsts)
+    return (
+        _cut_spans(block, spans.filter(is_cut))
+        .append_column("passages", spans_by_row(rows, words.texts.starts, words.starts[firsts], words.ends[ends - 1]))
+        .append_column("n_passage_words", pa.array(sums_by(rows, ends - firsts, len(words.texts))))
+    )
+
+
+def _word_runs(words: Words, spans: pa.Table, passage_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The maximal runs of words in spans of their codes. A match that starts inside a code does not count."""
+    codes, width = _word_codes(words), _WORD_CODE.itemsize
+    starts, ends = spans["start"].to_numpy(), spans["end"].to_numpy()
+    origins = codes.starts[codes.row_at(starts)]
+    starts, ends = starts + (origins - starts) % width, ends - (ends - origins) % width
+    is_whole = ends - starts >= passage_words * width
+    # Unlike word numbers, the codes leave a gap between documents, so runs do not merge across them.
+    starts, ends = merge_spans(starts[is_whole], ends[is_whole])
+    rows = codes.row_at(starts)
+    firsts = words.offsets[rows] + (starts - codes.starts[rows]) // width
+    return firsts, firsts + (ends - starts) // width

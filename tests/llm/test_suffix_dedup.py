@@ -14,7 +14,17 @@ from fitloom.llm.jobs import repeated_strings
 from fitloom.llm.suffix_array import COVER, PERIOD, SuffixSorter
 from fitloom.llm.suffix_dedup import remove_repeated_strings
 from fitloom.llm.text import Texts
-from tests.llm.corpus import assert_rows, covered, digest, frame, mixed_corpus, read_rows, windows_of
+from tests.llm.corpus import (
+    assert_rows,
+    covered,
+    digest,
+    frame,
+    mixed_corpus,
+    read_rows,
+    windows_of,
+    words_of,
+    write_corpus,
+)
 
 REPETITIVE = st.lists(st.tuples(st.sampled_from([b"a", b"\0", b"ab", b"\xff", b"aab\n"]), st.integers(1, 150))).map(
     lambda runs: b"".join(unit * times for unit, times in runs)
@@ -30,6 +40,13 @@ def kept_bytes(rows, length):
         yield doc_id, len(text), len(removed), n_spans, bytes(byte for no, byte in enumerate(text) if no not in removed)
 
 
+def passage_words(rows, width):
+    texts = [tuple(words_of(text)) for _, text in rows]
+    counts = Counter(hash(window) for words in texts for window in windows_of(words, width))
+    for words in texts:
+        yield covered(words, width, lambda window: counts[hash(window)] > 1)
+
+
 def test_the_cover_has_every_difference():
     assert set(np.subtract.outer(COVER, COVER).ravel() % PERIOD) == set(range(PERIOD))
 
@@ -81,7 +98,37 @@ def test_overlaps_count_and_matches_never_cross_documents(spark):
     assert result[1].spans == [(1, 6)]
 
 
+def test_passages_match_brute_force_and_leave_the_cuts_alone(spark, small_blocks):
+    rows = mixed_corpus()
+    expected = zip(kept_bytes(rows, 400), passage_words(rows, 51), strict=True)
+
+    result = remove_repeated_strings(frame(spark, rows), passage_words=51)
+
+    found = result.selectExpr("doc_id", "n_bytes", "n_removed", "size(spans)", "kept", "n_passage_words")
+    assert_rows(found, [(*cut, len(words)) for cut, words in expected])
+
+
+def test_passages_are_whole_words_however_spaced_and_never_cross_documents(spark):
+    rows = [(1, "é a b c d"), (2, "a\tb\n c dx"), (3, "p q"), (4, "r"), (5, "p q r"), (6, "z z z z"), (7, None)]
+
+    result = remove_repeated_strings(frame(spark, rows), passage_words=3).orderBy("doc_id").collect()
+
+    assert [row.passages for row in result] == [[(3, 8)], [(0, 6)], [], [], [], [(0, 7)], []]
+    assert [row.n_passage_words for row in result] == [3, 3, 0, 0, 0, 4, 0]
+
+
+def test_the_job_reports_passages_of_over_fifty_words_that_are_too_short_to_cut(spark, tmp_path):
+    over, fifty = (" ".join(f"{letter}{no}" for no in range(n_words)) for letter, n_words in [("a", 51), ("b", 50)])
+    rows = [(1, f"one {over} two"), (2, f"three {over}"), (3, f"{fifty} four"), (4, f"{fifty} five")]
+
+    result = repeated_strings(spark, write_corpus(tmp_path, rows))
+
+    assert_rows(result, [(no, len(text), 0, 0, digest(text), 51 if over in text else 0) for no, text in rows])
+
+
 def test_the_job_on_the_sample_corpus(spark, sample_dir):
-    expected = kept_bytes(read_rows(sample_dir, "documents", "doc_id", "text"), 400)
+    rows = read_rows(sample_dir, "documents", "doc_id", "text")
+    both = zip(kept_bytes(rows, 400), passage_words(rows, 51), strict=True)
+    expected = [(*counts, digest(kept), len(words)) for (*counts, kept), words in both]
 
-    assert_rows(repeated_strings(spark, sample_dir), [(*counts, digest(kept)) for *counts, kept in expected])
+    assert_rows(repeated_strings(spark, sample_dir), expected)
